@@ -1,0 +1,44 @@
+"""The stored drift baseline: `baseline.json` with its bin edges, and the profile table that it points to."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from valuewatch.functions.homes import Features
+from valuewatch.functions.times import format_stamp
+from valuewatch.operators.drift import Baseline
+from valuewatch.sources import storage
+
+_PROFILE_SCHEMA = """
+    feature string, bucket string, feature_type string, lower_edge double, upper_edge double, n bigint, share double"""
+
+
+def has_baseline(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds a baseline."""
+    return storage.exists(spark, f"{folder}/baseline.json")
+
+
+def save_baseline(baseline: Baseline, folder: str) -> DataFrame:
+    """Replace the folder's baseline and return the stored profile. A job that uses the old one is not disturbed."""
+    spark = baseline.counts.sparkSession
+    stamp = format_stamp()
+    profile = f"baseline_profiles/{stamp}-{uuid.uuid4().hex}.parquet"
+    baseline.profile().write.parquet(f"{folder}/{profile}")
+    document = {
+        "created_at_utc": stamp,
+        "profile": profile,
+        "categorical": baseline.features.categorical,
+        "edges": baseline.edges,
+    }
+    storage.write_json(spark, f"{folder}/baseline.json", document)
+    return spark.read.schema(_PROFILE_SCHEMA).parquet(f"{folder}/{profile}")
+
+
+def load_baseline(spark: SparkSession, folder: str) -> Baseline:
+    """The folder's baseline, with its own features and edges. Raises `MissingInputError` if none is stored."""
+    document = storage.require_json(spark, f"{folder}/baseline.json")
+    profile = spark.read.schema(_PROFILE_SCHEMA).parquet(f"{folder}/{document['profile']}")
+    features = Features(tuple(document["categorical"]), tuple(document["edges"]))
+    return Baseline(features, document["edges"], profile.select("feature", "bucket", "n"))
