@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from valuewatch.errors import MissingInputError
@@ -94,7 +95,7 @@ class ModelRegistry:
         """The metadata of the production run; None if it is absent or unreadable."""
         try:
             metadata = storage.read_json(self._spark, self._pointer)
-        except ValueError:
+        except (ValueError, Py4JJavaError):
             return None
         return metadata if isinstance(metadata, dict) else None
 

@@ -131,5 +131,7 @@ def _level_entries(
         return F.struct(partner.cast("string").alias("other"), value.alias("value"))
 
     with_numbers = (entry(F.lit(name), F.col(name)) for name in scales)
-    of_single = F.array(entry(term, n + alpha), entry(F.lit(None), F.col(TARGET)), *with_numbers)
-    return margins.select(term.alias("term"), F.inline(F.when(term == other, of_single).otherwise(F.array(entry(other, n)))))
+    right_side = entry(F.lit(None), F.col(TARGET))
+    of_single = F.array(entry(term, n + alpha), entry(F.lit(INTERCEPT), n), *with_numbers, right_side)
+    entries = F.when(term == other, of_single).otherwise(F.array(entry(other, n)))
+    return margins.select(term.alias("term"), F.inline(entries))

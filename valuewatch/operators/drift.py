@@ -118,8 +118,8 @@ def psi_term(baseline_share: Column, recent_share: Column) -> Column:
 
 def _jensen_shannon_term(baseline_share: Column, recent_share: Column) -> Column:
     p, q = baseline_share + EPSILON, recent_share + EPSILON
-    middle = (p + q) / 2
-    return (p * F.log(p / middle) + q * F.log(q / middle)) / 2
+    gap = (p - q) / (p + q)
+    return (p * F.log1p(gap) + q * F.log1p(-gap)) / 2
 
 
 def _is_numeric(features: Features) -> Column:

@@ -87,16 +87,26 @@ def common_fields(records: DataFrame) -> list[str]:
 def widen(records: DataFrame, fields: Sequence[str], keep: Sequence[str], *, english: bool) -> DataFrame:
     """The `keep` columns and one text column per field, under its English name if `english` is set.
 
-    No field is lost. Those without a column, because they are rare or because their name clashes with another
-    column's, are kept as a JSON object in the last column, `other_fields`.
+    No value is lost. Those without a column, because their field is rare or its name clashes with another's,
+    are kept as a JSON object in the last column, `other_fields`.
     """
     taken = {name.lower(): None for name in (*keep, OTHER_FIELDS, "")}
-    placed = {}
+    column_of = {}
     for field in fields:
         name = ENGLISH_NAMES.get(field, field) if english else field
         if taken.setdefault(name.lower(), name) == name:
-            placed[field] = name
+            column_of[field] = name
     record = F.col("record")
-    columns = ((english_field(name) if english else record[name]).alias(name) for name in dict.fromkeys(placed.values()))
-    others = F.to_json(F.map_filter(record, lambda field, _: ~field.isin(list(placed))))
-    return records.select(*keep, *columns, F.nullif(others, F.lit("{}")).alias(OTHER_FIELDS))
+    renamed = {field: name for field, name in column_of.items() if field != name}
+
+    def has_no_column(field: Column, _: Column) -> Column:
+        is_unplaced = ~field.isin(list(column_of))
+        if not renamed:
+            return is_unplaced
+        twin = F.map_from_arrays(F.lit(list(renamed)), F.lit(list(renamed.values())))[field]
+        return F.when(field.isin(list(renamed)), F.map_contains_key(record, twin)).otherwise(is_unplaced)
+
+    value_of = english_field if english else record.getItem
+    others = F.nullif(F.to_json(F.map_filter(record, has_no_column)), F.lit("{}"))
+    columns = (value_of(name).alias(name) for name in dict.fromkeys(column_of.values()))
+    return records.select(*keep, *columns, others.alias(OTHER_FIELDS))

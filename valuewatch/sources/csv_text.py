@@ -20,8 +20,8 @@ _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
 
 def _unquote(cell: Column) -> Column:
-    body = F.regexp_replace(cell, rf'^"({_QUOTED_BODY})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(cell)
+    body, rest = (F.regexp_extract(cell, rf'^"({_QUOTED_BODY})"?([^,]*)', group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), rest)).otherwise(cell)
 
 
 def split_cells(record: Column) -> Column:
