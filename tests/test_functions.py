@@ -114,7 +114,12 @@ def test_bins_agree_with_numpy_on_the_edges_themselves(check):
     edges = histograms.bin_edges(0.1, 7.3, 20)
     values = [*edges, *np.nextafter(edges[1:], -np.inf).tolist()]
     table = {value: int(np.histogram([value], edges)[0].argmax()) + 1 for value in values}
-    check(lambda value: histograms.bin_number(value, edges), "double", table | dict.fromkeys([None, 0.09, 7.31]))
+    check(lambda value: histograms.bin_number(value, F.lit(edges)), "double", table | dict.fromkeys([None, 0.09, 7.31]))
+
+
+def test_a_value_skips_bins_that_rounding_has_left_without_width(check):
+    edges = F.lit([0.3, 0.3, 0.3, 0.1 + 0.2, 0.1 + 0.2])
+    check(lambda value: histograms.bin_number(value, edges), "double", {0.3: 3, 0.1 + 0.2: 4})
 
 
 def test_bin_edges_of_constants_and_of_nothing(check):
@@ -125,6 +130,6 @@ def test_bin_edges_of_constants_and_of_nothing(check):
 
 def test_bucket_quantiles(check):
     def median(total, *cumulative):
-        return histograms.bucket_quantile(0.5, total, cumulative, [10.0, 20.0])
+        return histograms.bucket_quantile(0.5, total, F.array(*cumulative), [10.0, 20.0])
 
     check(median, "long long long", {(4, 4, 4): 5, (4, 2, 4): 10, (4, 0, 4): 15, (4, 0, 1): 20})

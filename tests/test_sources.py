@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import records, tuples
 from valuewatch.errors import JobError, MissingInputError
 from valuewatch.sources import folders, sinks, storage
-from valuewatch.sources.csv_text import read_records, split_files
+from valuewatch.sources.csv_text import header_position, read_records, split_files
 from valuewatch.sources.json_text import with_json_object
 from valuewatch.sources.tables import literal_table, read_table
 from valuewatch.sources.versioned import VersionedTable, by_month
@@ -33,7 +33,7 @@ def test_csv_text_is_read_like_the_csv_module_reads_it(spark):
         for number, row in enumerate(list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:], start=1)
     }
     files = literal_table(spark, texts.items(), "file_name string, file_text string")
-    rows = records(read_records(split_files(files), {name: [name] for name in "xyz"}))
+    rows = records(read_records(split_files(files), {name: header_position([name]) for name in "xyz"}))
     assert {(row["file_name"], row["record_no"]): [row["x"], row["y"], row["z"]] for row in rows} == expected
 
 
@@ -42,7 +42,7 @@ def test_headers_are_chosen_per_file_and_long_cells_stay_whole(spark):
     quoted = '"' + remark.replace('"', '""') + '"'
     texts = [("1", "\N{ZERO WIDTH NO-BREAK SPACE}second, first ,first\nb,,c\n"), ("2", f"second\n{quoted}"), ("3", "other\nx")]
     files = literal_table(spark, texts, "file_name string, file_text string")
-    cells = read_records(split_files(files), {"cell": ["first", "second"]})
+    cells = read_records(split_files(files), {"cell": header_position(["first", "second"])})
     assert tuples(cells, "file_name", "cell") == [("1", None), ("2", remark), ("3", None)]
 
 

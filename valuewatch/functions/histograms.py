@@ -34,38 +34,33 @@ def bin_edge_array(low: Column, high: Column, bins: int) -> Column:
     return F.array_append(lower_edges, high)
 
 
-def _first_match(cases: Sequence[tuple[Column, Column | int | None]]) -> Column:
-    chain = F.when(*cases[0])
-    for condition, result in cases[1:]:
-        chain = chain.when(condition, result)
-    return chain
+def bin_number(value: Column, edges: Column) -> Column:
+    """The bin that holds the value, from 1; null outside the array of edges. Only the last includes its upper edge.
 
-
-def bin_number(value: Column, edges: Sequence[float | Column]) -> Column:
-    """The bin that holds the value, from 1; null outside the edges. Only the last bin includes its upper edge.
-
-    Values are compared with the edges themselves. Dividing by the bin width would be shorter, but it
-    can move a value that lies exactly on an edge into the bin below.
+    Dividing by the bin width can misplace a value that lies on an edge, so that guess is checked against the
+    edges. The few values that fail the check are placed by counting the edges below them.
     """
-    inner = [(value < edge, number) for number, edge in enumerate(edges[1:-1], start=1)]
-    return _first_match([(value < edges[0], None), *inner, (value <= edges[-1], len(edges) - 1)])
+    bins = F.array_size(edges) - 1
+    low, high = edges[0], edges[bins]
+    guess = F.least(F.width_bucket(value, low, high, bins), bins).cast("int")
+    is_right = (edges[guess - 1] <= value) & ((value < edges[guess]) | (guess == bins))
+    by_counting = F.least(F.array_size(F.filter(edges, lambda edge: edge <= value)), bins)
+    return F.when(value.between(low, high), F.when(is_right, guess).otherwise(by_counting))
 
 
 def bucket_number(value: Column, bounds: Sequence[float]) -> Column:
     """The number, from 1, of the first bound that the value does not exceed; one more above them all."""
-    bounded = [(value <= bound, number) for number, bound in enumerate(bounds, start=1)]
-    return _first_match([*bounded, (value.isNotNull(), len(bounds) + 1)])
+    return sum(((value > bound).cast("int") for bound in bounds), F.lit(1))
 
 
-def bucket_quantile(fraction: float, total: Column, cumulative: Sequence[Column], bounds: Sequence[float]) -> Column:
-    """Estimate a quantile from cumulative bucket counts, assuming an even spread inside each bucket.
+def bucket_quantile(fraction: float, total: Column, cumulative: Column, bounds: Sequence[float]) -> Column:
+    """Estimate a quantile from an array of cumulative bucket counts, assuming an even spread inside each bucket.
 
     The first bucket starts at 0. A quantile beyond the last bound is reported as that bound.
     """
     rank = total * fraction
-    buckets = zip((0.0, *bounds), bounds, (F.lit(0), *cumulative), cumulative)
-    cases = [
-        (through >= rank, lower + (upper - lower) * (rank - below) / (through - below))
-        for lower, upper, below, through in buckets
-    ]
-    return _first_match(cases).otherwise(bounds[-1])
+    bucket = F.array_size(F.filter(cumulative, lambda count: count < rank))
+    edges, counts = F.lit([0.0, *bounds]), F.array_prepend(cumulative, 0)
+    lower, upper = F.get(edges, bucket), F.get(edges, bucket + 1)
+    below, through = F.get(counts, bucket), F.get(counts, bucket + 1)
+    return F.coalesce(lower + (upper - lower) * (rank - below) / (through - below), F.lit(bounds[-1]))

@@ -44,7 +44,7 @@ MODEL_FEATURES = Features((*REQUEST_FEATURES.categorical, "age_bucket"), (*REQUE
 LAND, CONDO, HOUSE = "土地", "マンション", "戸建て"
 # The property type that each rule of `property_type_rule` gives, from rule 1 on.
 RULE_TYPES = (LAND, CONDO, HOUSE, CONDO, LAND, HOUSE)
-# Words of a raw type label that name each property type.
+# Words of a raw type label that name each property type, in any letter case.
 TYPE_WORDS = {LAND: ("土地", "land"), CONDO: ("マンション", "condo", "共同住宅"), HOUSE: ("戸建", "detached")}
 # Unified structure labels with the fragments of a raw label that select them; the first match wins.
 STRUCTURE_WORDS = {"RC": ("RC", "鉄筋コンクリート"), "木造": ("木", "W"), "鉄骨": ("鉄骨", "S")}
@@ -65,7 +65,7 @@ _PERIOD = r"(20[0-9]{2})[^1-4]*([1-4])"
 
 def period_date(period: Column) -> Column:
     """The middle of the quarter that a text such as `2022年第1四半期`, `20221` or `2022 Q1` names."""
-    year, quarter = (F.regexp_extract(period, _PERIOD, group).try_cast("int") for group in (1, 2))
+    year, quarter = (empty_as_null(F.regexp_extract(period, _PERIOD, group)).cast("int") for group in (1, 2))
     return F.make_date(year, quarter * 3 - 1, F.lit(15))
 
 
@@ -87,13 +87,13 @@ def is_tokyo(prefecture: Column) -> Column:
 
 def property_type_rule(label: Column, land_area: Column, floor_area: Column) -> Column:
     """The number of the first rule that classifies a trade, from its label or else from its areas."""
-    lowered = F.lower(label)
+    names = {kind: label.rlike(f"(?i){'|'.join(words)}") for kind, words in TYPE_WORDS.items()}
     has_floor = floor_area > 0
     has_no_plot = land_area.isNull() | (land_area < MIN_AREA_M2)
     return (
-        F.when(contains_any(lowered, TYPE_WORDS[LAND]), 1)
-        .when(contains_any(lowered, TYPE_WORDS[CONDO]) | (has_floor & has_no_plot), 2)
-        .when(contains_any(lowered, TYPE_WORDS[HOUSE]), 3)
+        F.when(names[LAND], 1)
+        .when(names[CONDO] | (has_floor & has_no_plot), 2)
+        .when(names[HOUSE], 3)
         .when(has_floor, 4)
         .when((land_area > 0) & floor_area.isNull(), 5)
         .otherwise(6)

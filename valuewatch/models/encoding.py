@@ -7,12 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.functions.homes import MODEL_FEATURES, Features
+from valuewatch.functions.numbers import is_finite
 from valuewatch.operators.execution import Materialized, measure
 from valuewatch.operators.joins import lookup
 from valuewatch.operators.ranking import number_rows
@@ -39,9 +42,14 @@ def scale_of(name: str) -> Column:
              ELSE array(double(min({name})), 1D) END AS {name}""")
 
 
+def is_complete(features: Features = MODEL_FEATURES) -> Column:
+    """Whether a row has a finite value for every numeric feature."""
+    return reduce(and_, (is_finite(F.col(name)) for name in features.numeric), F.lit(True))
+
+
 def complete_rows(rows: DataFrame, features: Features = MODEL_FEATURES) -> DataFrame:
-    """The rows whose numeric features are all present."""
-    return rows.dropna(subset=list(features.numeric)) if features.numeric else rows
+    """The rows that are `is_complete`."""
+    return rows.where(is_complete(features))
 
 
 def level_term(feature: str) -> Column:

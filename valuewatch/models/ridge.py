@@ -6,11 +6,12 @@ depends on the levels alone, and solving those gives the exact minimiser without
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.errors import MissingInputError
@@ -19,7 +20,6 @@ from valuewatch.models.encoding import Scale, attach_levels, level_term, read_le
 from valuewatch.operators.execution import Materialized, measure
 from valuewatch.operators.linear_system import solve
 from valuewatch.sources import storage
-from valuewatch.sources.tables import literal_table
 
 ALPHA = 2.0
 INTERCEPT = "intercept"
@@ -44,15 +44,13 @@ class RidgeModel:
     @classmethod
     def fit(cls, train: DataFrame, features: Features = MODEL_FEATURES, alpha: float = ALPHA) -> RidgeModel:
         """Fit on rows that have a price and all numeric features. Raises `MissingInputError` without rows."""
-        moments = _moments(train, features)
-        if not moments.n:
+        n_rows, mean_price, *spreads = train.agg(F.count("*"), F.avg(TARGET), *map(scale_of, features.numeric)).first()
+        if not n_rows:
             raise MissingInputError("There is no complete row to train on.")
-        scales = {name: Scale(*moments[name]) for name in features.numeric}
-        entries = _numeric_entries(train.sparkSession, moments, scales, alpha)
-        if features.categorical:
-            entries = entries.union(_level_entries(train, features.categorical, scales, moments.mean_price, alpha))
+        scales = {name: Scale(*spread) for name, spread in zip(features.numeric, spreads)}
+        entries = _normal_equations(train, features.categorical, scales, mean_price, alpha)
         # Prices are centred for the solver, so their mean returns in the intercept.
-        uncentred = F.col("weight") + F.when(F.col("term") == INTERCEPT, moments.mean_price).otherwise(0.0)
+        uncentred = F.col("weight") + F.when(F.col("term") == INTERCEPT, mean_price).otherwise(0.0)
         dense = {name: F.max(F.when(F.col("term") == name, F.col("weight"))) for name in (INTERCEPT, *scales)}
         weights = measure(solve(entries).withColumn("weight", uncentred), **dense)
         return cls(features.categorical, scales, weights.metrics, weights, alpha)
@@ -94,44 +92,36 @@ class RidgeModel:
         return cls(tuple(document["categorical"]), scales, document["dense_weights"], weights, document["alpha"])
 
 
-def _moments(train: DataFrame, features: Features) -> Row:
-    pairs = combinations_with_replacement((*features.numeric, TARGET), 2)
-    return train.agg(
-        F.count("*").alias("n"),
-        F.avg(TARGET).alias("mean_price"),
-        *map(scale_of, features.numeric),
-        *(F.expr(f"covar_pop({first}, {second}) AS {first}_with_{second}") for first, second in pairs),
-    ).first()
-
-
-def _numeric_entries(spark: SparkSession, moments: Row, scales: dict[str, Scale], alpha: float) -> DataFrame:
-    """The equations' entries among the intercept and the numbers. Centred columns are orthogonal to the former."""
-    entries = [(INTERCEPT, INTERCEPT, float(moments.n)), (INTERCEPT, None, 0.0)]
-    for name, scale in scales.items():
-        entries.append((name, None, moments.n * moments[f"{name}_with_{TARGET}"] / scale.deviation))
-    for first, second in combinations_with_replacement(scales, 2):
-        product = moments.n * moments[f"{first}_with_{second}"] / (scales[first].deviation * scales[second].deviation)
-        entries.append((first, second, product + (alpha if first == second else 0.0)))
-    return literal_table(spark, entries, "term string, other string, value double")
-
-
-def _level_entries(
+def _normal_equations(
     train: DataFrame, categorical: tuple[str, ...], scales: dict[str, Scale], mean_price: float, alpha: float
 ) -> DataFrame:
-    """The entries that involve a level: how often it occurs, alone and with another, and the sums over its rows."""
-    summed = {name: scale.standardize(F.col(name)) for name, scale in scales.items()}
-    summed |= {TARGET: F.col(TARGET) - mean_price, "n": F.lit(1.0)}
-    cells = train.groupBy(*categorical).agg(*(F.sum(value).alias(name) for name, value in summed.items()))
-    cells = cells.withColumns({feature: level_term(feature) for feature in categorical})
-    singles_and_pairs = [*combinations(categorical, 1), *combinations(categorical, 2)]
-    margins = cells.groupingSets(singles_and_pairs, *categorical).agg(*(F.sum(name).alias(name) for name in summed))
-    term, other, n = F.coalesce(*categorical), F.coalesce(*reversed(categorical)), F.col("n")
-
-    def entry(partner: Column, value: Column) -> Column:
-        return F.struct(partner.cast("string").alias("other"), value.alias("value"))
-
-    with_numbers = (entry(F.lit(name), F.col(name)) for name in scales)
-    right_side = entry(F.lit(None), F.col(TARGET))
-    of_single = F.array(entry(term, n + alpha), entry(F.lit(INTERCEPT), n), *with_numbers, right_side)
-    entries = F.when(term == other, of_single).otherwise(F.array(entry(other, n)))
-    return margins.select(term.alias("term"), F.inline(entries))
+    """The sums of products of every two terms, and of every term with the price, in the form that `solve` takes.
+
+    Rows are first summed per combination of all their levels. The margins of those few sums give the entries:
+    over all rows for two numbers, per level for a level and a number, and per pair of levels for two levels.
+    """
+    numbers = {name: scale.standardize(F.col(name)) for name, scale in scales.items()}
+    numbers |= {INTERCEPT: F.lit(1.0), TARGET: F.col(TARGET) - mean_price}
+    dense = (INTERCEPT, *scales, TARGET)
+    products = {f"{a}_by_{b}": (a, b) for a, b in combinations_with_replacement(dense, 2) if a != TARGET}
+    sums = (F.expr(f"sum({a} * {b}) AS {name}") for name, (a, b) in products.items())
+    cells = train.withColumns(numbers).groupBy(*categorical).agg(*sums)
+    margins = (
+        cells.select(*(level_term(feature).alias(feature) for feature in categorical), *products)
+        .groupingSets([levels for size in range(3) for levels in combinations(categorical, size)], *categorical)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in products))
+        .withColumn("levels", F.array_compact(F.array(*categorical).cast("array<string>")))
+    )
+
+    def entries(triples: Iterable[tuple[str, str, str]]) -> str:
+        structs = (f"named_struct('term', {term}, 'other', {other}, 'value', {value})" for term, other, value in triples)
+        return f"array({', '.join(structs)})"
+
+    count = f"{INTERCEPT}_by_{INTERCEPT}"
+    overall = entries((f"'{a}'", f"'{b}'", name) for name, (a, b) in products.items())
+    with_numbers = (("levels[0]", f"'{name}'", f"{INTERCEPT}_by_{name}") for name in dense)
+    of_level = entries([("levels[0]", "levels[0]", count), *with_numbers])
+    of_pair = entries([("levels[0]", "levels[1]", count)])
+    listed = margins.selectExpr(f"inline(CASE size(levels) WHEN 0 THEN {overall} WHEN 1 THEN {of_level} ELSE {of_pair} END)")
+    penalty = F.when((F.col("term") == F.col("other")) & (F.col("term") != INTERCEPT), alpha).otherwise(0.0)
+    return listed.withColumns({"other": F.nullif("other", F.lit(TARGET)), "value": F.col("value") + penalty})

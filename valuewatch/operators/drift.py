@@ -32,9 +32,9 @@ SCORE_COLUMNS = ("feature", "feature_type", "metric", "value", "status")
 
 
 def count_buckets(
-    rows: DataFrame, features: Features, edges: Mapping[str, Sequence[float | Column]], by: Sequence[str] = ()
+    rows: DataFrame, features: Features, edges: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Bucket counts of `rows` per group of `by`, given the bin edges of each numeric feature."""
+    """Bucket counts of `rows` per group of `by`, given the array of bin edges of each numeric feature."""
 
     def bucket(name: str) -> Column:
         value = F.col(name)
@@ -58,11 +58,11 @@ class Baseline:
     def learn(cls, rows: DataFrame, features: Features = REQUEST_FEATURES) -> Baseline:
         """Profile `rows`, with bins that span each numeric feature's values."""
         edges = {name: bin_edges(low, high, BINS) for name, (low, high) in extremes(rows, features.numeric).items()}
-        return cls(features, edges, checkpoint(count_buckets(rows, features, edges)))
+        return cls(features, edges, checkpoint(count_buckets(rows, features, _as_arrays(edges))))
 
     def count(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Bucket counts of other rows in this baseline's bins."""
-        return count_buckets(rows, self.features, self.edges, by)
+        return count_buckets(rows, self.features, _as_arrays(self.edges), by)
 
     def compare(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The `drift_scores` of `rows`, per group of `by`."""
@@ -110,6 +110,10 @@ class Baseline:
         )
 
 
+def _as_arrays(edges: Mapping[str, list[float]]) -> dict[str, Column]:
+    return {name: F.lit(values) for name, values in edges.items()}
+
+
 def psi_term(baseline_share: Column, recent_share: Column) -> Column:
     """One bin's part of the population stability index."""
     p, q = (F.greatest(share, F.lit(EPSILON)) for share in (baseline_share, recent_share))

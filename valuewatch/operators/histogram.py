@@ -15,9 +15,8 @@ CHART_BINS = 30
 
 def extremes(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float | None]]:
     """The least and the greatest value of each column, from one scan."""
-    if not columns:
-        return {}
-    return rows.selectExpr(*(f"array(double(min({name})), double(max({name}))) AS {name}" for name in columns)).first().asDict()
+    spans = [f"array(double(min({name})), double(max({name}))) AS {name}" for name in columns]
+    return rows.selectExpr(*spans).first().asDict() if spans else {}
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], *measures: Column, bins: int = CHART_BINS) -> DataFrame:
@@ -33,7 +32,10 @@ def histograms(rows: DataFrame, columns: Sequence[str], *measures: Column, bins:
         if low is not None
         for number in range(1, bins + 1)
     ]
-    places = (F.struct(F.lit(name).alias("column_name"), bin_number(F.col(name), edges[name]).alias("bin")) for name in columns)
-    filled = rows.select("*", F.inline(F.array(*places))).groupBy("column_name", "bin").agg(*measures)
+
+    def place(name: str) -> Column:
+        return F.struct(F.lit(name).alias("column_name"), bin_number(F.col(name), F.lit(edges[name])).alias("bin"))
+
+    filled = rows.select("*", F.inline(F.array(*map(place, columns)))).groupBy("column_name", "bin").agg(*measures)
     schema = "column_name string, bin int, lower_edge double, upper_edge double"
     return literal_table(rows.sparkSession, grid, schema).join(filled, ["column_name", "bin"], "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from valuewatch.operators.execution import Materialized, measure
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS = 250_000
 MAX_SALTS = 4096
 _HOT_KEY_CANDIDATES = 100
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from valuewatch.functions.numbers import parse_number
 from valuewatch.sources.json_text import with_json_object
@@ -68,8 +69,6 @@ def explode_records(responses: DataFrame) -> DataFrame:
 def english_field(name: str) -> Column:
     """A field of `record` under its English name or, where that is absent, under its Japanese one."""
     record = F.col("record")
-    if name not in _SOURCE_NAMES:
-        return record[name]
     return F.when(F.map_contains_key(record, name), record[name]).otherwise(record[_SOURCE_NAMES[name]])
 
 
@@ -90,23 +89,27 @@ def widen(records: DataFrame, fields: Sequence[str], keep: Sequence[str], *, eng
     No value is lost. Those without a column, because their field is rare or its name clashes with another's,
     are kept as a JSON object in the last column, `other_fields`.
     """
-    taken = {name.lower(): None for name in (*keep, OTHER_FIELDS, "")}
-    column_of = {}
-    for field in fields:
-        name = ENGLISH_NAMES.get(field, field) if english else field
-        if taken.setdefault(name.lower(), name) == name:
-            column_of[field] = name
-    record = F.col("record")
-    renamed = {field: name for field, name in column_of.items() if field != name}
-
-    def has_no_column(field: Column, _: Column) -> Column:
-        is_unplaced = ~field.isin(list(column_of))
-        if not renamed:
-            return is_unplaced
-        twin = F.map_from_arrays(F.lit(list(renamed)), F.lit(list(renamed.values())))[field]
-        return F.when(field.isin(list(renamed)), F.map_contains_key(record, twin)).otherwise(is_unplaced)
-
-    value_of = english_field if english else record.getItem
-    others = F.nullif(F.to_json(F.map_filter(record, has_no_column)), F.lit("{}"))
-    columns = (value_of(name).alias(name) for name in dict.fromkeys(column_of.values()))
-    return records.select(*keep, *columns, others.alias(OTHER_FIELDS))
+    sources = _fields_by_column(fields, keep, english=english)
+    placed = [field for names in sources.values() for field in names]
+    # A map is searched linearly, so one trip through JSON is much cheaper than a lookup for every column.
+    as_struct = F.from_json(F.to_json("record"), StructType([StructField(field, StringType()) for field in placed]))
+    values = {field: F.col("values").getField(field) for field in placed}
+    outranked = F.array(*(F.when(values[first].isNotNull(), field) for first, *rest in sources.values() for field in rest))
+    opened = records.withColumn("values", as_struct).withColumn("outranked", outranked.cast("array<string>"))
+    others = F.map_filter("record", lambda field, _: ~field.isin(placed) | F.array_contains("outranked", field))
+    return opened.select(
+        *keep,
+        *(F.coalesce(*(values[field] for field in names)).alias(column) for column, names in sources.items()),
+        F.nullif(F.to_json(others), F.lit("{}")).alias(OTHER_FIELDS),
+    )
+
+
+def _fields_by_column(fields: Sequence[str], reserved: Sequence[str], *, english: bool) -> dict[str, list[str]]:
+    """The fields that fill each column, the one of the column's own name first. Column names differ in any case."""
+    owners: dict[str, str | None] = {name.lower(): None for name in (*reserved, OTHER_FIELDS, "")}
+    sources: dict[str, list[str]] = {}
+    for field in sorted(fields, key=lambda name: name in ENGLISH_NAMES):
+        column = ENGLISH_NAMES.get(field, field) if english else field
+        if owners.setdefault(column.lower(), column) == column:
+            sources.setdefault(column, []).append(field)
+    return sources

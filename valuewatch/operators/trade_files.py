@@ -29,15 +29,17 @@ HEADER_CHOICES = {
     "type_raw": ("Type", "取引の事情等", "種類"),
 }
 _NUMBERS = ("sale_price_yen", "area_m2", "total_floor_area_m2", "building_year", "coverage_ratio", "floor_area_ratio")
-# The headers of brokers' files, which arrive in the target schema.
-_BROKER_HEADERS = (
-    *homes.REQUEST_FEATURES.categorical,
-    "transaction_date",
-    "build_year",
-    "exclusive_area_m2",
-    "ward_price_index_t",
-    "sale_price_yen",
-)
+# The headers that hold the same in brokers' files, which arrive in the target schema.
+_BROKER_HEADERS = {
+    "prefecture": "prefecture",
+    "city_ward": "city_ward",
+    "sale_price_yen": "sale_price_yen",
+    "area_m2": "exclusive_area_m2",
+    "building_year": "build_year",
+    "building_structure": "building_structure",
+    "period_raw": "transaction_date",
+    "type_raw": "property_type",
+}
 # Name prefixes of the CSV files to prepare, the preferred first.
 PREFERRED_PREFIXES = ("trades_normalized_", "trades_", "")
 
@@ -65,7 +67,8 @@ def _with_numbers(records: DataFrame) -> DataFrame:
 
 def normalize(files: DataFrame) -> DataFrame:
     """Every record of the files as `file_name` and the typed columns of `HEADER_CHOICES`."""
-    return _with_numbers(read_records(split_files(files), HEADER_CHOICES)).select("file_name", *HEADER_CHOICES)
+    positions = {name: header_position(choices) for name, choices in HEADER_CHOICES.items()}
+    return _with_numbers(read_records(split_files(files), positions)).select("file_name", *HEADER_CHOICES)
 
 
 def _has(header: str) -> Column:
@@ -86,24 +89,27 @@ def _with_route(files: DataFrame) -> DataFrame:
     return located.withColumns({"route": route, "has_area": _has("exclusive_area_m2")}).drop("price_position")
 
 
+def _routed_position(name: str) -> Column:
+    position = F.when(F.col("route") == NORMALIZE, header_position(HEADER_CHOICES[name]))
+    return position.otherwise(header_position([_BROKER_HEADERS[name]])) if name in _BROKER_HEADERS else position
+
+
 def priced_records(files: DataFrame) -> DataFrame:
-    """Every record with its file's `route` and the `sale_price_yen` that the route gives.
+    """Every record in the normalized columns, with its file's `route` and the `sale_price_yen` that it gives.
 
-    Rows hold the normalized columns and, prefixed by `broker_`, the cells of the target schema. A file without
-    records gives one row whose `record_no` is null.
+    A file without records gives one row whose `record_no` is null.
     """
-    columns = {**HEADER_CHOICES, **{f"broker_{header}": [header] for header in _BROKER_HEADERS}}
-    records = _with_numbers(read_records(_with_route(split_files(files)), columns, keep_empty_files=True))
-    route = F.col("route")
-    index, area = parse_number(F.col("broker_ward_price_index_t")), parse_number(F.col("broker_exclusive_area_m2"))
+    positions = {name: _routed_position(name) for name in HEADER_CHOICES}
+    positions["price_index"] = header_position(["ward_price_index_t"])
+    records = _with_numbers(read_records(_with_route(split_files(files)), positions, keep_empty_files=True))
+    route, index = F.col("route"), F.col("price_index")
     price = (
-        F.when(F.col("record_no").isNull(), None)
-        .when(route == NORMALIZE, F.col("sale_price_yen"))
-        .when(route == DIRECT, parse_number(F.col("broker_sale_price_yen")))
-        .when(route == PROXY_AREA, homes.proxy_price(index, area))
+        F.when(F.col("record_no").isNull() | (route == FAIL), None)
+        .when(route == PROXY_AREA, homes.proxy_price(index, F.col("area_m2")))
         .when(route == PROXY_INDEX, homes.proxy_price(index, None))
+        .otherwise(F.col("sale_price_yen"))
     )
-    return records.withColumn("sale_price_yen", price)
+    return records.withColumn("price_index", parse_number(index)).withColumn("sale_price_yen", price)
 
 
 def summarize_routes(records: DataFrame) -> DataFrame:
@@ -115,17 +121,15 @@ def summarize_routes(records: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Bring `priced_records` of every route to the one shape that cleaning takes."""
-    area = F.when(F.col("has_area"), parse_number(F.col("broker_exclusive_area_m2"))).otherwise(homes.DEFAULT_AREA_M2)
-    from_broker = {
-        **{name: F.col(f"broker_{name}") for name in homes.REQUEST_FEATURES.categorical},
-        "transaction_date": parse_date(F.col("broker_transaction_date")),
-        "building_year": parse_number(F.col("broker_build_year")),
-        "effective_area_m2": homes.raised_area(area),
-        "coverage_ratio": None,
-        "floor_area_ratio": None,
+    """Bring `priced_records` to the shape that cleaning takes. Brokers state outright what others leave to rules."""
+    stated = {
+        "transaction_date": parse_date(F.col("period_raw")),
+        "property_type": F.col("type_raw"),
+        "effective_area_m2": F.when(F.col("has_area"), homes.raised_area(F.col("area_m2"))).otherwise(
+            homes.DEFAULT_AREA_M2
+        ),
     }
     is_normalized = F.col("route") == NORMALIZE
     return classify(records.where("record_no IS NOT NULL")).withColumns(
-        {name: F.when(is_normalized, F.col(name)).otherwise(value) for name, value in from_broker.items()}
+        {name: F.when(is_normalized, F.col(name)).otherwise(value) for name, value in stated.items()}
     )

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from valuewatch.functions.homes import MODEL_FEATURES, TARGET, serving_features
 from valuewatch.functions.labels import or_unknown
-from valuewatch.models.encoding import complete_rows
+from valuewatch.models.encoding import complete_rows, is_complete
 from valuewatch.models.registry import ModelRegistry, Run
 from valuewatch.models.ridge import RidgeModel
 from valuewatch.operators.accuracy import counted_sales, error_metrics, pair_up
-from valuewatch.operators.execution import run_together
+from valuewatch.operators.execution import run_together, where_parsed
 from valuewatch.operators.outcomes import current_sales, labelled_outcomes
 from valuewatch.operators.runs import with_promotions
 from valuewatch.operators.trades import TEST_MONTHS, clean, parse_registry_trades, split_by_time
@@ -41,7 +41,7 @@ def retrain_with_outcomes(spark: SparkSession, data_dir: str, output_dir: str |
     trades = clean(parse_registry_trades(read_table(spark, data_dir, "trades")))
     outcomes = labelled_outcomes(read_log(spark, data_dir).rows, current_sales(read_table(spark, data_dir, "actuals")))
     combined = trades.select(*columns, F.lit(True).alias("is_trade")).union(outcomes.select(*columns, F.lit(False)))
-    split = split_by_time(complete_rows(combined))
+    split = split_by_time(where_parsed(combined, is_complete()))
     candidates = {"trades_only": split.train.where("is_trade"), "with_outcomes": split.train}
     trials = run_together(spark, *(partial(_ridge_trial, train, split.test) for train in candidates.values()))
 

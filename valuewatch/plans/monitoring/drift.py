@@ -124,7 +124,7 @@ def drift_by_prefecture(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline_rows, recent_rows = (log.last_days(days).dropna(subset=by) for days in (BASELINE_DAYS, RECENT_DAYS))
     spans = (bin_edge_array(F.min(name), F.max(name), BINS).alias(f"{name}_edges") for name in features.numeric)
     own_bins = measure(baseline_rows.groupBy(*by).agg(*spans))
-    edges = {name: [F.expr(f"{name}_edges[{index}]") for index in range(BINS + 1)] for name in features.numeric}
+    edges = {name: F.col(f"{name}_edges") for name in features.numeric}
 
     def count(rows: DataFrame) -> DataFrame:
         return checkpoint(count_buckets(lookup(rows, own_bins, by), features, edges, by))

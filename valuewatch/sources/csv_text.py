@@ -53,24 +53,22 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(
-    files: DataFrame, columns: Mapping[str, Sequence[str]], *, keep_empty_files: bool = False
-) -> DataFrame:
+def read_records(files: DataFrame, positions: Mapping[str, Column], *, keep_empty_files: bool = False) -> DataFrame:
     """One row per record of `split_files` rows, with the file's other columns and `record_no` from 1.
 
-    `columns` maps each text column to return to its header choices. The choice is made per file, so an empty
-    cell never falls back to another header. With `keep_empty_files` a file without records gives one row whose
+    `positions` gives each text column to return its `header_position`. That is settled per file, so an empty cell
+    never falls back to another header. With `keep_empty_files` a file without records gives one row whose
     `record_no` is null.
     """
     carried = [name for name in files.columns if name not in ("header", "records")]
-    positions = files.select(*carried, "records", *(header_position(columns[name]).alias(name) for name in columns))
+    located = files.select(*carried, "records", *(position.alias(name) for name, position in positions.items()))
     # An inner explode would add a size filter that splits every file a second time.
-    records = positions.select(*carried, *columns, F.posexplode_outer("records").alias("index", "record"))
+    records = located.select(*carried, *positions, F.posexplode_outer("records").alias("index", "record"))
     if not keep_empty_files:
         records = records.where(F.col("index").isNotNull())
     cells = F.col("cells")
     return records.withColumn("cells", split_cells(F.col("record"))).select(
         *carried,
         (F.col("index") + 1).alias("record_no"),
-        *(cell_at(cells, F.col(name)).alias(name) for name in columns),
+        *(cell_at(cells, F.col(name)).alias(name) for name in positions),
     )

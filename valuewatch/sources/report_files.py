@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from valuewatch.functions.numbers import parse_number
 from valuewatch.functions.times import parse_stamp
 from valuewatch.sources import storage
-from valuewatch.sources.csv_text import read_records, split_files
+from valuewatch.sources.csv_text import header_position, read_records, split_files
 from valuewatch.sources.json_text import with_json_object
 from valuewatch.sources.sinks import csv_writer
 from valuewatch.sources.tables import literal_table
@@ -71,8 +71,8 @@ def last_modified(files: DataFrame) -> DataFrame:
 
 def drift_records(files: DataFrame) -> DataFrame:
     """One row per record of `drift_files` rows."""
-    records = read_records(split_files(files), {name: [header] for name, header in _DRIFT_HEADERS.items()})
-    return records.withColumn("value", parse_number(F.col("value")))
+    positions = {name: header_position([header]) for name, header in _DRIFT_HEADERS.items()}
+    return read_records(split_files(files), positions).withColumn("value", parse_number(F.col("value")))
 
 
 def parse_summaries(files: DataFrame) -> DataFrame:

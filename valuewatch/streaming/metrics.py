@@ -115,7 +115,7 @@ def _bucketed(
 ) -> tuple[dict[str, Total], dict[str, Column]]:
     """The count and the cumulative bucket counts of a column, and the quantiles that follow from them."""
     buckets = {f"n_to_bound_{number}": tally(F.col(column) <= bound) for number, bound in enumerate(bounds, start=1)}
-    total, cumulative = F.col("n"), [F.col(name) for name in buckets]
+    total, cumulative = F.col("n"), F.array(*buckets)
     estimates = {name: bucket_quantile(fraction, total, cumulative, bounds) for name, fraction in quantiles.items()}
     return {"n": tally(), **buckets}, estimates
 
