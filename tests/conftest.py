@@ -17,6 +17,7 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.sql.session.timeZone": "Asia/Tokyo",
     }
     session = build_session("valuewatch tests", settings)

@@ -5,7 +5,7 @@ import shutil
 
 import pytest
 
-from tests.support import add_rows, price_request, read_json, records, run_sql, tuples
+from tests.support import add_rows, assert_same_rows, price_request, read_json, records, run_sql, tuples
 from valuewatch.errors import InvalidInputError, JobError, MissingInputError
 from valuewatch.models.registry import ModelRegistry, Run
 from valuewatch.models.ridge import RidgeModel
@@ -78,6 +78,25 @@ def test_training_uses_the_features_that_the_sets_have(spark, trades, data, out,
     assert summary["best_model"] == read_json(out / "production.json")["tag"]
 
 
+def test_sets_may_be_csv(spark, trades, data):
+    columns = ["property_type", "building_age_years", "sale_price_yen"]
+    as_parquet = write_sets(trades, data, *columns)
+    for path in as_parquet.values():
+        spark.read.parquet(path).write.csv(f"{path}.csv", header=True)
+    as_csv = {name: f"{path}.csv" for name, path in as_parquet.items()}
+    results = [training.train_and_promote(spark, str(data), n_rounds=1, **sets) for sets in (as_csv, as_parquet)]
+    assert_same_rows(*(result.where("model_tag = 'ridge'").select("n_train", "n_test", "mae") for result in results))
+
+
+def test_run_metadata_may_spell_its_metrics_in_capitals(spark, data):
+    metadata = {"tag": "xgb", "saved_at_utc": "20250101T000000Z", "test_metrics": {"MAE": 5e6, "MAPE": 12}}
+    # The second file is made-up damage.
+    for name, text in (("first", json.dumps(metadata, indent=2)), ("second", '{"tag": "xg')):
+        (data / "model_runs" / name).mkdir(parents=True)
+        (data / "model_runs" / name / "metadata.json").write_text(text)
+    assert tuples(history.model_history(spark, str(data)), "run_dir", "mae", "rmse", "mape") == [("first", 5e6, 0, 12)]
+
+
 def test_training_refuses_missing_sets_targets_and_features(spark, trades, data):
     with pytest.raises(MissingInputError):
         training.train_and_promote(spark, str(data), train_path=f"{data}/absent", test_path=f"{data}/absent")

@@ -1,8 +1,10 @@
 """Every job whose result SQL can state gives the rows that DuckDB computes from the same tables."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 from valuewatch.catalog import jobs, restatements
 
 JOBS = jobs()
@@ -15,4 +17,6 @@ def test_job_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected = run_sql(data_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    result = JOBS[name](spark, data_dir)
+    assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))

@@ -92,6 +92,17 @@ def test_hold_times_carry_across_batches_and_months(spark, data, out):
     assert alerts_after(days=-100) == [("low_volume", at(days=-100), at(days=-100, minutes=10), None)]
 
 
+def test_late_rows_at_the_end_of_a_month_are_seen_in_the_next(spark, data, out):
+    stream_alerts(spark, add_rows(data, prediction_log=[prediction(at(days=-40)), prediction(at(days=40))]), str(out))
+    busy = [prediction(at(minutes=-2))] * 30
+    assert tuples(stream_alerts(spark, add_rows(data, prediction_log=busy), str(out)), "started_at", "resolved_at") == [
+        (at(days=-40), at(minutes=-2)),
+        (at(minutes=3), None),
+    ]
+    later = stream_alerts(spark, add_rows(data, prediction_log=[prediction(at(days=1))]), str(out))
+    assert tuples(later, "started_at") == [(at(days=-40),), (at(minutes=3),)]
+
+
 def test_drift_is_not_watched_without_a_baseline(spark, odd_dir, data):
     with pytest.raises(MissingInputError, match="baseline"):
         stream_daily_drift(spark, odd_dir, baseline_dir=str(data))

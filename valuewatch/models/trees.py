@@ -18,6 +18,7 @@ from valuewatch.operators.execution import Materialized, checkpoint, measure
 from valuewatch.sources import storage
 from valuewatch.sources.tables import literal_table
 
+BOOSTING_ROUNDS = 600
 PRIOR_ROWS = 5
 
 
@@ -25,7 +26,7 @@ PRIOR_ROWS = 5
 class TreeSettings:
     """The settings of the booster."""
 
-    n_rounds: int = 600
+    n_rounds: int = BOOSTING_ROUNDS
     max_depth: int = 6
     learning_rate: float = 0.05
     min_leaf_rows: int = 4

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuewatch.functions.times import DAY, MINUTE, SECOND, step_at_or_after, step_time
-from valuewatch.operators.execution import checkpoint
 from valuewatch.sources.prediction_log import ERROR, SUCCESS
+from valuewatch.sources.tables import literal_table
 
 TICK = 30 * SECOND
 WINDOW_TICKS = 5 * MINUTE // TICK
@@ -58,49 +58,63 @@ def _block(tick: Column) -> Column:
     return F.floor(tick / _BLOCK_TICKS)
 
 
-def _rule_changes(counts: DataFrame, first_tick: int) -> DataFrame:
-    """The ticks at which a rule starts or stops holding: `alert_name`, `tick` and the new state, `holds`.
+def tick_span(counts: DataFrame) -> tuple[int | None, int | None]:
+    """The first and the last tick of `tick_counts`."""
+    return tuple(counts.agg(F.min("tick"), F.max("tick")).first())
+
+
+def _states(ticks: DataFrame, state: Callable[[AlertRule], Column]) -> DataFrame:
+    """One row of `tick`, `alert_name` and `holds` for each rule whose state is not null."""
+    states = ticks.select("tick", *(state(rule).alias(rule.name) for rule in RULES))
+    return states.unpivot("tick", None, "alert_name", "holds").where("holds IS NOT NULL")
+
+
+def rule_changes(counts: DataFrame) -> DataFrame:
+    """The ticks at which a rule starts or stops holding: `tick`, `alert_name` and the new state, `holds`.
 
     Each tick's counts are added where they enter the window and subtracted where they leave it, and a running
     sum gives what a tick sees. The sum runs per day; counts that straddle midnight are given to both days.
     """
     tick = F.col("tick")
-    blocks = counts.withColumn("block", F.explode(F.sequence(_block(tick), _block(tick + WINDOW_TICKS))))
-    moves = blocks.withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1))))
-    moves = moves.withColumn("tick", F.when(F.col("sign") > 0, tick).otherwise(tick + WINDOW_TICKS))
-    steps = moves.repartition("block").groupBy("block", "tick").agg(*(F.expr(f"sum(sign * {n}) AS {n}") for n in COUNTS))
+    steps = (
+        counts.withColumn("block", F.explode(F.sequence(_block(tick), _block(tick + WINDOW_TICKS))))
+        .repartition("block")
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .groupBy("block", F.when(F.col("sign") > 0, tick).otherwise(tick + WINDOW_TICKS).alias("tick"))
+        .agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in COUNTS))
+    )
     so_far = Window.partitionBy("block").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
     seen = steps.withColumn("now", F.struct(*(F.sum(name).over(so_far).alias(name) for name in COUNTS)))
     now = F.col("now")
     before = F.struct(*((now[name] - F.col(name)).alias(name) for name in COUNTS))
+    in_own_block = seen.where(_block(tick) == F.col("block"))
+    return _states(in_own_block, lambda rule: F.when(rule.holds(now) != rule.holds(before), rule.holds(now)))
 
-    def change(rule: AlertRule) -> Column:
-        held = rule.holds(before) & (tick != first_tick)
-        return F.when(rule.holds(now) != held, rule.holds(now)).alias(rule.name)
 
-    changes = seen.where(_block(tick) == F.col("block")).select("tick", *map(change, RULES))
-    return changes.unpivot("tick", None, "alert_name", "holds").where("holds IS NOT NULL")
-
-
-def episodes(counts: DataFrame) -> DataFrame:
-    """The unbroken runs of ticks in which a rule holds, from the first to the last tick of stored `tick_counts`.
+def episodes(changes: DataFrame, first_tick: int | None, last_tick: int | None) -> DataFrame:
+    """Pair up stored `rule_changes` into the unbroken runs of ticks in which a rule holds, within the given ticks.
 
     Returns `alert_name`, the run's first and last tick as `started_at` and `ended_at`, `fired_at` if it outlasted
     the hold time, and `resolved_at`, the tick after it, unless it is still running.
     """
     tick = F.col("tick")
-    first_tick, last_tick = counts.agg(F.zeroifnull(F.min(tick)), F.zeroifnull(F.max(tick))).first()
-    judged = checkpoint(_rule_changes(counts, first_tick).where(tick <= last_tick).withColumn("block", _block(tick)))
+    # A rule that holds in silence has held since before the log began, so its run starts at the first tick.
+    silence = F.struct(*(F.lit(0).alias(name) for name in COUNTS))
+    outset = literal_table(changes.sparkSession, [(first_tick,)], "tick bigint")
+    opening = _states(outset, lambda rule: F.when(rule.holds(silence), True))
+    judged = changes.unionByName(opening).where(tick <= last_tick).withColumn("block", _block(tick))
+
     # A day's last change is followed by the first change of a later day. Those make one row per alert and day.
-    firsts = judged.groupBy("alert_name", "block").agg(F.min("tick").alias("tick"))
-    in_later_block = F.lead("tick").over(Window.partitionBy("alert_name").orderBy("block"))
-    in_same_block = F.lead("tick").over(Window.partitionBy("alert_name", "block").orderBy("tick"))
-    starts = judged.withColumn("next_tick", in_same_block).where("holds")
-    runs = starts.join(firsts.select("alert_name", "block", in_later_block.alias("later_tick")), ["alert_name", "block"])
+    days = ["alert_name", "block"]
+    in_same_day = F.lead("tick").over(Window.partitionBy(*days).orderBy("tick", F.desc("holds")))
+    in_later_day = F.lead(F.min("tick")).over(Window.partitionBy("alert_name").orderBy("block"))
+    starts = judged.withColumn("next_tick", in_same_day).where("holds")
+    runs = starts.join(judged.groupBy(*days).agg(in_later_day.alias("later_tick")), days)
+
     resolved = F.coalesce("next_tick", "later_tick")
     ended = F.coalesce(resolved - 1, F.lit(last_tick))
     fired = tick + F.coalesce(*(F.when(F.col("alert_name") == rule.name, rule.hold_time // TICK) for rule in RULES))
-    return runs.select(
+    return runs.where(tick <= ended).select(
         "alert_name",
         step_time(tick, TICK).alias("started_at"),
         step_time(ended, TICK).alias("ended_at"),

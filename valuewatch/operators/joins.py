@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuewatch.operators.execution import Materialized, measure
+from valuewatch.operators.execution import Materialized, measure, run_together
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 250_000
@@ -28,21 +28,25 @@ def lookup(rows: DataFrame, table: DataFrame | Materialized, on: Sequence[str],
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner- or left-join `rows` to `table`, spreading each hot key of `rows` over many tasks.
+    """Inner- or left-join `rows` to `table`, spreading each hot key over many tasks.
 
-    A sketch finds the hot keys, and only their rows of `table` are replicated. The sketch affects the balance
-    and never the result. The salt is the input partition's number: unlike a hash of the row it separates exact
-    copies, and unlike a random number it is the same when a lost task runs again.
+    A sketch finds the hot keys of `rows` and, in an inner join, of `table` too. Only the rows that match a hot key
+    on the other side are replicated. The sketch affects the balance and never the result.
     """
     key = F.xxhash64(*on)
-    salts = _salts_per_hot_key(rows, key)
-    if not salts:
-        return rows.join(table, list(on), how)
-    salts_by_key = F.create_map(*(F.lit(number).cast("long") for entry in salts.items() for number in entry))
-    n_salts = F.when(key.isin(list(salts)), salts_by_key[key].cast("int")).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), n_salts))
-    replicated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(replicated, [*on, "salt"], how).drop("salt")
+    left_salts, right_salts = run_together(
+        rows.sparkSession,
+        lambda: _salts_per_hot_key(rows, key),
+        lambda: _salts_per_hot_key(table, key) if how == "inner" else {},
+    )
+    salts = []
+    if left_salts:
+        salts.append("left_salt")
+        rows, table = _salt(rows, table, key, left_salts, "left_salt")
+    if right_salts:
+        salts.append("right_salt")
+        table, rows = _salt(table, rows, key, right_salts, "right_salt")
+    return rows.join(table, [*on, *salts], how).drop(*salts)
 
 
 def _salts_per_hot_key(rows: DataFrame, key: Column) -> dict[int, int]:
@@ -50,3 +54,17 @@ def _salts_per_hot_key(rows: DataFrame, key: Column) -> dict[int, int]:
     return {
         item: min(math.ceil(count / HOT_KEY_ROWS), MAX_SALTS) for item, count in frequent or () if count > HOT_KEY_ROWS
     }
+
+
+def _salt(hot: DataFrame, other: DataFrame, key: Column, salts: dict[int, int], name: str) -> tuple[DataFrame, ...]:
+    """Give each hot row one of its key's salts, and each matching row of the other side all of them.
+
+    The salt is the input partition's number: unlike a hash of the row it separates exact copies, and unlike a
+    random number it is the same when a lost task runs again.
+    """
+    by_key = F.create_map(*(F.lit(number).cast("long") for entry in salts.items() for number in entry))
+    n_salts = F.when(key.isin(list(salts)), by_key[key].cast("int")).otherwise(1)
+    return (
+        hot.withColumn(name, F.pmod(F.spark_partition_id(), n_salts)),
+        other.withColumn(name, F.explode(F.sequence(F.lit(0), n_salts - 1))),
+    )

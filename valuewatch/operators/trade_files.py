@@ -10,7 +10,14 @@ from valuewatch.functions import homes
 from valuewatch.functions.numbers import parse_number
 from valuewatch.functions.times import parse_date
 from valuewatch.operators.trades import classify
-from valuewatch.sources.csv_text import cell_at, header_position, read_records, split_cells, split_files
+from valuewatch.sources.csv_text import (
+    cell_at,
+    header_position,
+    read_records,
+    split_cells,
+    split_files,
+    spread_large_files,
+)
 
 # The columns of a normalized trade, each with the headers that may hold it, the preferred first.
 HEADER_CHOICES = {
@@ -68,7 +75,8 @@ def _with_numbers(records: DataFrame) -> DataFrame:
 def normalize(files: DataFrame) -> DataFrame:
     """Every record of the files as `file_name` and the typed columns of `HEADER_CHOICES`."""
     positions = {name: header_position(choices) for name, choices in HEADER_CHOICES.items()}
-    return _with_numbers(read_records(split_files(files), positions)).select("file_name", *HEADER_CHOICES)
+    records = read_records(spread_large_files(split_files(files)), positions)
+    return _with_numbers(records).select("file_name", *HEADER_CHOICES)
 
 
 def _has(header: str) -> Column:
@@ -101,7 +109,8 @@ def priced_records(files: DataFrame) -> DataFrame:
     """
     positions = {name: _routed_position(name) for name in HEADER_CHOICES}
     positions["price_index"] = header_position(["ward_price_index_t"])
-    records = _with_numbers(read_records(_with_route(split_files(files)), positions, keep_empty_files=True))
+    routed = spread_large_files(_with_route(split_files(files)))
+    records = _with_numbers(read_records(routed, positions, keep_empty_files=True))
     route, index = F.col("route"), F.col("price_index")
     price = (
         F.when(F.col("record_no").isNull() | (route == FAIL), None)

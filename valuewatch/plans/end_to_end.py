@@ -13,10 +13,11 @@ from pyspark.sql.types import StructType
 
 from valuewatch.errors import JobError
 from valuewatch.functions.times import format_stamp
+from valuewatch.models.trees import BOOSTING_ROUNDS
 from valuewatch.operators.drift import alert_counts
 from valuewatch.operators.runs import passes_gate
 from valuewatch.operators.trades import TEST, TEST_MONTHS, TRAIN
-from valuewatch.plans.modelling.training import QUICK_ROUNDS, train_and_promote
+from valuewatch.plans.modelling.training import train_and_promote
 from valuewatch.plans.monitoring.drift import drift_report
 from valuewatch.plans.monitoring.reports import analysis_report
 from valuewatch.plans.trades.preparation import prepare_trades
@@ -65,7 +66,7 @@ class _RunRecord:
 
 
 def end_to_end_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_rounds: int = QUICK_ROUNDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
     """Run preparation, training, the quality gate, drift monitoring and reporting, and return their key figures.
 

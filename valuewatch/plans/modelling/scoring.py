@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from valuewatch.functions.homes import MODEL_FEATURES
 from valuewatch.models.explanation import explain
 from valuewatch.models.registry import ModelRegistry, PriceModel
+from valuewatch.models.trees import BOOSTING_ROUNDS
 from valuewatch.operators import requests
 from valuewatch.operators.execution import checkpoint, run_together
-from valuewatch.plans.modelling.training import QUICK_ROUNDS, fit_trees, ridge_run
+from valuewatch.plans.modelling.training import fit_trees, ridge_run
 from valuewatch.plans.trades.preparation import prepared_trades
 from valuewatch.sources import sinks, storage
 from valuewatch.sources.tables import read_table
@@ -88,7 +89,7 @@ def score_requests(
     return log_predictions(model, checked, folder).select("request_id", "external_id", "prediction_yen", "model_tag")
 
 
-def explain_tree_prices(spark: SparkSession, data_dir: str, *, n_rounds: int = QUICK_ROUNDS) -> DataFrame:
+def explain_tree_prices(spark: SparkSession, data_dir: str, *, n_rounds: int = BOOSTING_ROUNDS) -> DataFrame:
     """Split the boosted-tree price of each valid request into the Shapley values of its ten features.
 
     `base_yen` and the ten `<feature>_yen` columns add up to `prediction_yen`.

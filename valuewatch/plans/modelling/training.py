@@ -11,24 +11,23 @@ from pyspark.sql import functions as F
 from valuewatch.errors import InvalidInputError, MissingInputError
 from valuewatch.functions.homes import MODEL_FEATURES, TARGET
 from valuewatch.functions.labels import ALL
-from valuewatch.functions.numbers import is_finite
+from valuewatch.functions.numbers import is_finite, parse_number
 from valuewatch.functions.times import format_stamp
 from valuewatch.models.encoding import Encoding, complete_rows
 from valuewatch.models.evaluation import regression_metrics
 from valuewatch.models.registry import ModelRegistry, Run
 from valuewatch.models.ridge import RidgeModel
-from valuewatch.models.trees import BoostedTrees, TreeSettings
+from valuewatch.models.trees import BOOSTING_ROUNDS, BoostedTrees, TreeSettings
 from valuewatch.operators.execution import run_together
 from valuewatch.operators.ranking import top_places
 from valuewatch.operators.trades import SplitTrades
 from valuewatch.plans.trades.preparation import prepared_trades
 from valuewatch.sources import storage
+from valuewatch.sources.folders import read_csv
 from valuewatch.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
 
-# The jobs boost briefly unless told otherwise. Pass `n_rounds=TreeSettings.n_rounds` for the full ensemble.
-QUICK_ROUNDS = 20
 TOP_TERMS = 10
 
 _SCORE_NAMES = {
@@ -94,7 +93,7 @@ def evaluate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_boosted_trees(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_rounds: int = QUICK_ROUNDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
     """Fit gradient-boosted trees on the train set, record the run, and price the held-out last six months."""
     trades = prepared_trades(spark, data_dir)
@@ -103,7 +102,7 @@ def train_boosted_trees(
     return run.model.predict(trades.test).select("trade_id", TARGET, "prediction_yen", F.lit(n_rounds).alias("n_rounds"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, *, n_rounds: int = QUICK_ROUNDS) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, *, n_rounds: int = BOOSTING_ROUNDS) -> DataFrame:
     """Rank the ten most influential terms of each model: by absolute weight for ridge, by share of gain for trees."""
     trades = prepared_trades(spark, data_dir)
     models = run_together(spark, lambda: fit_ridge(trades), lambda: fit_trees(trades, n_rounds))
@@ -119,12 +118,12 @@ def train_and_promote(
     *,
     train_path: str | None = None,
     test_path: str | None = None,
-    n_rounds: int = QUICK_ROUNDS,
+    n_rounds: int = BOOSTING_ROUNDS,
 ) -> DataFrame:
     """Train ridge and boosted trees, record both runs, and promote each only if it lowers the production test MAE.
 
-    The sets are the Parquet tables at `train_path` and `test_path`; without those, the data folder's trades are
-    prepared on the way. Both models use the features that both sets have, and the rows with all their numbers.
+    The sets are the Parquet or `.csv` tables at `train_path` and `test_path`; without those, the data folder's
+    trades are prepared on the way. Both models use the features that both sets have, and the rows with all numbers.
     The output folder is a `ModelRegistry` and also receives `training_summary.json`.
     """
     if train_path is None and test_path is None:
@@ -167,7 +166,8 @@ def train_and_promote(
 def _read_set(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None or not storage.exists(spark, path):
         raise MissingInputError(f"Training needs both a train and a test set, but there is none at {path}.")
-    rows = spark.read.parquet(path)
+    rows = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
     if TARGET not in rows.columns:
         raise InvalidInputError(f"The set at {path} lacks the target {TARGET}.")
-    return rows
+    as_text = [name for name, kind in rows.dtypes if kind == "string" and name in (TARGET, *MODEL_FEATURES.numeric)]
+    return rows.withColumns({name: parse_number(F.col(name)) for name in as_text})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from valuewatch.functions.histograms import PRICE_BOUNDS_YEN, bucket_number
 from valuewatch.functions.labels import or_unknown
 from valuewatch.functions.numbers import finite
 from valuewatch.functions.times import add_utc_months, utc_date
@@ -99,6 +100,13 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return binned.fillna(0, ["n"]).drop("column_name")
 
 
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count pairs by the band of their predicted and of their actual price: a scatter plot for any number of pairs."""
+    prices = {"predicted_band": "prediction_yen", "actual_band": "sale_price_yen"}
+    bands = (bucket_number(F.col(price), PRICE_BOUNDS_YEN).alias(name) for name, price in prices.items())
+    return _all_pairs(spark, data_dir).groupBy(*bands).agg(*error_metrics("n_matches", "mae", "bias"))
+
+
 def fresh_match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each property type only on sales closed within six months of the prediction, and count the rest."""
     is_fresh = F.col("sold_at") <= add_utc_months(F.col("ts_utc"), FRESH_MONTHS)

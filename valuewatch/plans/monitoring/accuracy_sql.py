@@ -1,6 +1,7 @@
 """The results of `accuracy` in DuckDB SQL."""
 
 from valuewatch.plans.common_sql import LOG, PAIRS, RUNS, finite
+from valuewatch.plans.monitoring.distributions_sql import price_band
 
 
 def histogram(rows: str, value: str) -> str:
@@ -47,6 +48,12 @@ SELECT bin, lower_edge, upper_edge, count(miss) AS n, avg(sale_price_yen) AS mea
        avg(prediction_yen) AS mean_predicted
 FROM {histogram("pairs", "miss")} GROUP BY ALL"""
 
+ACTUAL_VS_PREDICTED = f"""
+WITH {PAIRS}
+SELECT {price_band("prediction_yen")} AS predicted_band, {price_band("sale_price_yen")} AS actual_band,
+       count(*) AS n_matches, avg(abs_error) AS mae, avg(miss) AS bias
+FROM pairs GROUP BY ALL"""
+
 FRESH_MATCH_ACCURACY = f"""
 WITH {PAIRS}
 SELECT coalesce(property_type, 'unknown') AS property_type,

@@ -143,4 +143,5 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `fired_at` is null for an episode that ended before its hold time was up. `operators.alerts` has the rules.
     """
-    return alerts.episodes(checkpoint(alerts.tick_counts(read_log(spark, data_dir).rows))).drop("resolved_at")
+    counts = checkpoint(alerts.tick_counts(read_log(spark, data_dir).rows))
+    return alerts.episodes(checkpoint(alerts.rule_changes(counts)), *alerts.tick_span(counts)).drop("resolved_at")

@@ -5,6 +5,12 @@ from valuewatch.plans.common_sql import LOG
 LATENCY_BOUNDS = "[1, 2.5, 5, 7.5, 10, 25, 50, 75, 100, 250, 500, 1000]::DOUBLE[]"
 PRICE_BOUNDS = "[10e6, 25e6, 50e6, 75e6, 100e6, 150e6, 200e6, 500e6]::DOUBLE[]"
 
+
+def price_band(price: str) -> str:
+    """SQL for the number of the first price bound that a price does not exceed."""
+    return f"(1 + len([bound FOR bound IN {PRICE_BOUNDS} IF bound < {price}]))::INT"
+
+
 LATENCY_TREND = f"""
 WITH {LOG}
 SELECT event_date, count(*) AS n, avg(latency_ms) AS mean_ms, quantile_cont(latency_ms, 0.5) AS p50_ms,
@@ -21,8 +27,7 @@ FROM log WHERE property_type IS NOT NULL AND prediction_yen IS NOT NULL GROUP BY
 PRICE_WARD_HEATMAP = f"""
 WITH {LOG}
 SELECT *, n_predictions / sum(n_predictions) OVER (PARTITION BY city_ward) AS share
-FROM (SELECT city_ward, (1 + len([bound FOR bound IN {PRICE_BOUNDS} IF bound < prediction_yen]))::INT AS band,
-             count(*) AS n_predictions
+FROM (SELECT city_ward, {price_band("prediction_yen")} AS band, count(*) AS n_predictions
       FROM log WHERE city_ward IS NOT NULL AND prediction_yen IS NOT NULL GROUP BY ALL)"""
 
 METRIC_BUCKETS = f"""

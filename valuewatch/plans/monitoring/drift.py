@@ -13,7 +13,7 @@ from valuewatch.operators.execution import checkpoint, measure, run_together
 from valuewatch.operators.joins import lookup
 from valuewatch.plans.trades.preparation import prepared_trades
 from valuewatch.sources import report_files, storage
-from valuewatch.sources.baselines import has_baseline, load_baseline, save_baseline
+from valuewatch.models.baselines import has_baseline, load_baseline, save_baseline
 from valuewatch.sources.prediction_log import BASELINE_DAYS, RECENT_DAYS, PredictionLog, read_log
 
 

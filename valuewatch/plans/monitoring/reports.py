@@ -23,7 +23,7 @@ from valuewatch.operators.quantiles import describe
 from valuewatch.operators.runs import RUN_ORDER, usable_runs
 from valuewatch.plans.monitoring.drift import trailing_baseline
 from valuewatch.sources import report_files, sinks, storage
-from valuewatch.sources.baselines import load_baseline, save_baseline
+from valuewatch.models.baselines import load_baseline, save_baseline
 from valuewatch.sources.prediction_log import BASELINE_DAYS, RECENT_DAYS, read_log
 from valuewatch.sources.schemas import TABLES
 from valuewatch.sources.tables import literal_table, read_table

@@ -18,6 +18,13 @@ SELECT feature, coalesce(label, 'unknown') AS category, count(*) AS n_requests,
        count(*) FILTER (status = 'error') AS n_errors, n_errors / n_requests AS error_ratio
 FROM log UNPIVOT INCLUDE NULLS (label FOR feature IN (prefecture, property_type)) GROUP BY feature, category"""
 
+SERVICE_LEVELS = f"""
+WITH {LOG}
+SELECT event_date, count(*) AS n_requests, avg(if(status = 'error', 1, 0)) AS error_rate,
+       count(DISTINCT date_trunc('minute', ts)) AS active_minutes,
+       count(DISTINCT date_trunc('minute', ts)) FILTER (status = 'success') / active_minutes AS availability
+FROM log GROUP BY event_date"""
+
 VOLUME_SPIKE_DAYS = f"""
 WITH {LOG}
 SELECT *, avg(n_predictions) OVER (history ROWS 2 PRECEDING) AS recent_mean,

@@ -9,7 +9,7 @@ from valuewatch.errors import MissingInputError
 from valuewatch.operators import trade_files
 from valuewatch.operators.trade_files import HEADER_CHOICES
 from valuewatch.sources import sinks, storage
-from valuewatch.sources.csv_text import header_position, split_cells, split_files
+from valuewatch.sources.csv_text import header_position, split_cells, split_files, spread_large_files
 from valuewatch.sources.tables import read_table
 
 MIN_ROWS = 100
@@ -35,31 +35,29 @@ def route_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_files.summarize_routes(trade_files.priced_records(_csv_files(spark, data_dir)))
 
 
+def _count_filled(filled: Column, record: Column) -> Column:
+    cells = F.slice(split_cells(record), 1, F.size(filled))
+    return F.zip_with(filled, cells, lambda count, cell: F.when(cell != "", count + 1).otherwise(count))
+
+
 def _column_profile(files: DataFrame) -> DataFrame:
     """One row per file and column with its `null_share`, and `is_<name>` for each of the required columns."""
-    positions = {f"{name}_position": header_position(choices) for name, choices in _REQUIRED_COLUMNS.items()}
-
-    def add_record(filled, record):
-        cells = F.slice(split_cells(record), 1, F.size(filled))
-        return F.zip_with(filled, cells, lambda count, cell: F.when(cell != "", count + 1).otherwise(count))
-
-    counted = split_files(files).withColumns(
-        {
-            "n_rows": F.size("records").cast("long"),
-            "filled": F.aggregate("records", F.array_repeat(F.lit(0), F.size("header")), add_record),
-            **positions,
-        }
+    filled = F.aggregate("records", F.array_repeat(F.lit(0), F.size("header")), _count_filled)
+    counted = spread_large_files(split_files(files)).select(
+        "file_name",
+        F.size("records").alias("n_rows"),
+        F.arrays_zip("header", filled.alias("filled")).alias("columns"),
+        *(header_position(choices).alias(name) for name, choices in _REQUIRED_COLUMNS.items()),
     )
-    columns = counted.select("file_name", "n_rows", *positions, F.posexplode(F.arrays_zip("header", "filled")))
     position = F.col("pos") + 1
-    return columns.select(
+    columns = counted.select("*", F.posexplode_outer("columns")).groupBy(
         "file_name",
         position.alias("position"),
         F.col("col.header").alias("column_name"),
-        "n_rows",
-        F.try_divide(F.col("n_rows") - F.col("col.filled"), "n_rows").alias("null_share"),
-        *(position.eqNullSafe(F.col(f"{name}_position")).alias(f"is_{name}") for name in _REQUIRED_COLUMNS),
+        *(position.eqNullSafe(F.col(name)).alias(f"is_{name}") for name in _REQUIRED_COLUMNS),
     )
+    null_share = F.try_divide(F.sum("n_rows") - F.sum("col.filled"), F.sum("n_rows"))
+    return columns.agg(F.sum("n_rows").alias("n_rows"), null_share.alias("null_share"))
 
 
 def trade_file_null_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,39 @@
+"""Short versions of the jobs that fit boosted trees, for trying new data or a new cluster in seconds.
+
+Each does all the work of its full job on all the rows, but boosts for 20 rounds instead of 600.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from valuewatch.plans.end_to_end import end_to_end_run
+from valuewatch.plans.modelling.scoring import explain_tree_prices
+from valuewatch.plans.modelling.training import feature_importance, train_and_promote, train_boosted_trees
+
+TRIAL_ROUNDS = 20
+
+
+def trial_train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run `train_boosted_trees` with a short ensemble."""
+    return train_boosted_trees(spark, data_dir, n_rounds=TRIAL_ROUNDS)
+
+
+def trial_train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run `train_and_promote` with a short ensemble, in a registry of its own."""
+    return train_and_promote(spark, data_dir, n_rounds=TRIAL_ROUNDS)
+
+
+def trial_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run `feature_importance` with a short ensemble."""
+    return feature_importance(spark, data_dir, n_rounds=TRIAL_ROUNDS)
+
+
+def trial_explain_tree_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run `explain_tree_prices` with a short ensemble."""
+    return explain_tree_prices(spark, data_dir, n_rounds=TRIAL_ROUNDS)
+
+
+def trial_end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run `end_to_end_run` with a short ensemble, in a folder of its own."""
+    return end_to_end_run(spark, data_dir, n_rounds=TRIAL_ROUNDS)

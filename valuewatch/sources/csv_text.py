@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from valuewatch.functions.labels import empty_as_null
 
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+RECORDS_PER_CHUNK = 10_000
+
 # The quantifiers are possessive so that a very long cell cannot overflow the regex engine's stack.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_BODY}"?+)?+[^,\r\n]*+'
@@ -42,25 +45,38 @@ def header_position(choices: Sequence[str]) -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace `file_text` by `header`, its trimmed column names, and `records`, its other non-empty records."""
+    """Replace `file_text` by `header`, its trimmed column names, `records`, the other non-empty ones, and `n_bytes`."""
     lines = F.regexp_extract_all(F.ltrim("file_text", F.lit("\ufeff")), F.lit(_RECORD), 0)
     header = split_cells(F.coalesce(F.get("lines", 0), F.lit("")))
     return (
-        files.withColumn("lines", lines)
+        files.withColumns({"lines": lines, "n_bytes": F.octet_length("file_text")})
         .withColumn("header", F.transform(header, lambda name: F.trim(name)))
         .withColumn("records", F.slice("lines", 2, F.size("lines")))
         .drop("file_text", "lines")
     )
 
 
+def spread_large_files(files: DataFrame) -> DataFrame:
+    """Cut each large file of `split_files` rows into several rows of fewer records, and spread those over tasks.
+
+    Only finding the record boundaries is then left to one task per file. Small files are not shuffled.
+    """
+    is_large = F.col("n_bytes") > LARGE_FILE_BYTES
+    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_CHUNK))
+    chunks = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_CHUNK))
+    carried = [name for name in files.columns if name != "records"]
+    cut = files.where(is_large).select(*carried, F.posexplode(chunks).alias("chunk", "records"))
+    return files.where(~is_large).unionByName(cut.repartition("file_name", "chunk").drop("chunk"))
+
+
 def read_records(files: DataFrame, positions: Mapping[str, Column], *, keep_empty_files: bool = False) -> DataFrame:
-    """One row per record of `split_files` rows, with the file's other columns and `record_no` from 1.
+    """One row per record of `split_files` rows, with the row's other columns and its `record_no` there, from 1.
 
     `positions` gives each text column to return its `header_position`. That is settled per file, so an empty cell
     never falls back to another header. With `keep_empty_files` a file without records gives one row whose
     `record_no` is null.
     """
-    carried = [name for name in files.columns if name not in ("header", "records")]
+    carried = [name for name in files.columns if name not in ("header", "records", "n_bytes")]
     located = files.select(*carried, "records", *(position.alias(name) for name, position in positions.items()))
     # An inner explode would add a size filter that splits every file a second time.
     records = located.select(*carried, *positions, F.posexplode_outer("records").alias("index", "record"))

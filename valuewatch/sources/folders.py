@@ -13,8 +13,9 @@ from valuewatch.errors import InvalidInputError, MissingInputError
 from valuewatch.functions.numbers import parse_number
 from valuewatch.functions.times import parse_date, parse_log_time, utc_date
 from valuewatch.sources import storage
-from valuewatch.sources.schemas import TABLES
 
+# The test metrics of a run, each with the other spelling that its metadata may use.
+_METRIC_SPELLINGS = {"mae": "MAE", "rmse": "RMSE", "mape": "MAPE", "train_seconds": "TrainSeconds"}
 _REQUIRED_DELIVERY_COLUMNS = ("external_id", "sale_price_yen")
 _OPTIONAL_DELIVERY_COLUMNS = ("ts_utc", "city_ward", "delivered_on")
 
@@ -24,6 +25,11 @@ def _require(spark: SparkSession, folder: str) -> None:
         raise MissingInputError(f"There is no folder {folder}.")
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file, or a folder of files with one layout, as text columns named by the header."""
+    return spark.read.csv(path, header=True, multiLine=True, escape='"')
+
+
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per UTF-8 file below a folder: `file_name` (its path inside), `modified_at` and `file_text`."""
     _require(spark, folder)
@@ -58,10 +64,12 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_run_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """One row per `metadata.json` below a model history folder. An unreadable file gives a row of nulls."""
     _require(spark, folder)
-    runs = spark.read.json(
-        folder, schema=TABLES["model_runs"], multiLine=True, recursiveFileLookup=True, pathGlobFilter="metadata.json"
-    )
-    return runs.withColumn("run_dir", F.element_at(F.split("_metadata.file_path", "/"), -2))
+    schema = "tag string, saved_at_utc string, test_metrics map<string, double>"
+    runs = spark.read.json(folder, schema, multiLine=True, recursiveFileLookup=True, pathGlobFilter="metadata.json")
+    stored = F.col("test_metrics")
+    metrics = (F.coalesce(stored[name], stored[other]).alias(name) for name, other in _METRIC_SPELLINGS.items())
+    run_dir = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return runs.select(run_dir.alias("run_dir"), "tag", "saved_at_utc", F.struct(*metrics).alias("test_metrics"))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +85,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    raw = spark.read.csv(f"{folder}/{name}", header=True, multiLine=True, escape='"')
+    raw = read_csv(spark, f"{folder}/{name}")
     headers = [header.strip("\ufeff ") for header in raw.columns]
     if missing := [column for column in _REQUIRED_DELIVERY_COLUMNS if column not in headers]:
         raise InvalidInputError(f"The delivery {name} lacks the columns {', '.join(missing)}.")

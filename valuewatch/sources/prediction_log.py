@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from valuewatch.functions.homes import REQUEST_FEATURES
 from valuewatch.functions.numbers import finite, parse_number
 from valuewatch.functions.times import DAY, parse_log_time, utc_date
+from valuewatch.sources import storage
 from valuewatch.sources.json_text import with_json_object
 from valuewatch.sources.schemas import REQUEST_FIELDS
 from valuewatch.sources.tables import has_table, read_stream, read_table
@@ -22,6 +25,7 @@ BASELINE_DAYS = 30
 RECENT_DAYS = 7
 
 _EPOCH = date(1970, 1, 1)
+_DATE_FOLDER = re.compile(r"event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})")
 _REQUEST_NUMBERS = [name for name, kind in REQUEST_FIELDS.items() if kind == "double"]
 # Every value is declared as text, so that a number written as text, or the reverse, does not cost the line.
 _LINE_FIELDS = f"""
@@ -30,9 +34,11 @@ _LINE_FIELDS = f"""
 
 
 def flatten(log: DataFrame) -> DataFrame:
-    """The dated rows of a nested log, batch or stream, in the shape of the `flat_log` table plus `event_date`."""
-    request = F.col("request")
+    """The dated rows of a log, batch or stream, in the shape of the `flat_log` table plus `event_date`."""
     event_date = F.col("event_date") if "event_date" in log.columns else utc_date(F.col("ts_utc"))
+    if "request" not in log.columns:
+        return log.withColumn("event_date", event_date)
+    request = F.col("request")
     return log.where("ts_utc IS NOT NULL").select(
         "ts_utc",
         F.coalesce(request["external_id"], "external_id").alias("external_id"),
@@ -77,20 +83,31 @@ def _instant(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
+def _span_of(rows: DataFrame) -> tuple[int, int] | None:
+    first, last = rows.selectExpr("unix_micros(min(ts_utc))", "unix_micros(max(ts_utc))").first()
+    return None if first is None else (first, last)
+
+
 @dataclass(frozen=True)
 class PredictionLog:
     """The flat, dated rows of the log. Its windows hang on the log's own times, never on the clock.
 
-    The two extreme times are fetched once and turned into constant filters, which reach the file scan.
+    The two extreme times are fetched once and turned into constant filters, which reach the file scan. A log
+    that is stored by date names its folders in `stored_dates`; only the first and the last are read for those times.
     """
 
     rows: DataFrame
+    stored_dates: Sequence[date] = ()
 
     @cached_property
     def span(self) -> tuple[int, int] | None:
         """The earliest and the latest time in microseconds since 1970; None for an empty log."""
-        first, last = self.rows.selectExpr("unix_micros(min(ts_utc))", "unix_micros(max(ts_utc))").first()
-        return None if first is None else (first, last)
+        if self.stored_dates:
+            ends = (min(self.stored_dates), max(self.stored_dates))
+            span = _span_of(self.rows.where(F.col("event_date").isin(*ends)))
+            if span and tuple(map(_date_of, span)) == ends:
+                return span
+        return _span_of(self.rows)
 
     @property
     def latest_time(self) -> Column:
@@ -123,28 +140,20 @@ class PredictionLog:
         return self.rows.where(F.col("ts_utc").between(_instant(first), _instant(last)) & in_dates)
 
 
-def _is_flat(spark: SparkSession, data_dir: str) -> bool:
-    return not has_table(spark, data_dir, "prediction_log") and has_table(spark, data_dir, "flat_log")
-
-
-def _with_event_date(flat: DataFrame) -> DataFrame:
-    return flat if "event_date" in flat.columns else flat.withColumn("event_date", utc_date(F.col("ts_utc")))
-
-
-def read_flat_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `flat_log` that ingestion wrote to a folder."""
-    return _with_event_date(read_table(spark, data_dir, "flat_log"))
+def _log_table(spark: SparkSession, data_dir: str) -> str:
+    is_flat = not has_table(spark, data_dir, "prediction_log") and has_table(spark, data_dir, "flat_log")
+    return "flat_log" if is_flat else "prediction_log"
 
 
 def read_log(spark: SparkSession, data_dir: str) -> PredictionLog:
     """The data folder's `prediction_log` or, failing that, the `flat_log` that ingestion wrote there."""
-    if _is_flat(spark, data_dir):
-        return PredictionLog(read_flat_log(spark, data_dir))
-    return PredictionLog(flatten(read_table(spark, data_dir, "prediction_log")))
+    name = _log_table(spark, data_dir)
+    table = read_table(spark, data_dir, name)
+    folders = storage.list_names(spark, f"{data_dir}/{name}.parquet") if "event_date" in table.columns else []
+    dates = [date.fromisoformat(found[1]) for found in map(_DATE_FOLDER.fullmatch, folders) if found]
+    return PredictionLog(flatten(table), dates)
 
 
 def follow_log(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of `read_log` as a stream."""
-    if _is_flat(spark, data_dir):
-        return _with_event_date(read_stream(spark, data_dir, "flat_log", files_per_batch))
-    return flatten(read_stream(spark, data_dir, "prediction_log", files_per_batch))
+    return flatten(read_stream(spark, data_dir, _log_table(spark, data_dir), files_per_batch))

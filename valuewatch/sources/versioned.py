@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from valuewatch.errors import MissingInputError
-from valuewatch.operators.execution import cached
 from valuewatch.sources import storage
 from valuewatch.sources.tables import literal_table
 
@@ -116,9 +115,11 @@ class VersionedTable:
         if not self.partitions():
             self.replace(changes, (), batch_id)
             return
-        with cached(changes):
-            touched = self._partitions_of(changes)
+        try:
+            touched = self._partitions_of(changes.persist())
             self.replace(combine(self.read(touched), changes), touched, batch_id)
+        finally:
+            changes.unpersist()
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the only rows of `keys`. The key columns must determine the partition."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +20,33 @@ def stream_alerts(
 ) -> DataFrame:
     """Keep the table `alerts` of the episodes that fired current; `resolved_at` is null while one is still firing.
 
-    The stream stores the counts of every 30-second tick and derives the episodes from them after each batch.
-    Pending hold times thus survive restarts, silent ticks are judged too, and late rows correct past episodes.
+    The stream stores the counts of every 30-second tick, judges the months that a batch touched again, and pairs up
+    the ticks at which a rule changed. Pending hold times thus survive restarts, silent ticks are judged too, and
+    late rows correct past episodes.
     """
     table_dir = f"{storage.output_folder(spark, output_dir, 'stream_alerts')}/alerts"
+    month = by_month(utc_date(step_time(F.col("tick"), alerts.TICK)))
     fired = VersionedTable(spark, table_dir)
-    ticks = VersionedTable(spark, f"{table_dir}/tick_counts", by_month(utc_date(step_time(F.col("tick"), alerts.TICK))))
+    ticks = VersionedTable(spark, f"{table_dir}/tick_counts", month)
+    changes = VersionedTable(spark, f"{table_dir}/rule_changes", month)
     totals = RunningTotals(["tick"], {name: Total(F.sum, name) for name in alerts.COUNTS})
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         totals.add(ticks, alerts.tick_counts(batch), batch_id)
-        episodes = alerts.episodes(ticks.read()).where("fired_at IS NOT NULL").drop("ended_at")
-        fired.replace(episodes, fired.partitions(), batch_id)
+        # The last minutes of a month are still seen by the first ticks of the next.
+        affected = _with_neighbours(ticks.last_written(), +1)
+        rejudged = alerts.rule_changes(ticks.read(_with_neighbours(affected, -1)))
+        changes.replace(rejudged.where(month.isin(affected)), affected, batch_id)
+        months = ticks.partitions()
+        episodes = alerts.episodes(changes.read(), *alerts.tick_span(ticks.read(months[:1] + months[-1:])))
+        fired.replace(episodes.where("fired_at IS NOT NULL").drop("ended_at"), fired.partitions(), batch_id)
 
     stream = follow_log(spark, data_dir, pace.files_per_batch).select("ts_utc", "status", "latency_ms")
     run_stream(stream, judge, table_dir, pace)
     return fired.read()
+
+
+def _with_neighbours(months: list[str], direction: int) -> list[str]:
+    """The months, named by their first days, and the one after (+1) or before (-1) each."""
+    inside_neighbours = (date.fromisoformat(month) + timedelta(days=14 + 30 * direction) for month in months)
+    return sorted({*months, *(day.replace(day=1).isoformat() for day in inside_neighbours)})

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from valuewatch.operators.execution import cached, run_together
 from valuewatch.plans.monitoring.ingestion import FLAT_LOG_TABLE, QUARANTINE_TABLE, rejected_lines, sort_lines, usable_lines
 from valuewatch.sources import sinks, storage
-from valuewatch.sources.prediction_log import ERROR, read_flat_log
-from valuewatch.sources.tables import read_stream
+from valuewatch.sources.prediction_log import ERROR, flatten
+from valuewatch.sources.tables import read_stream, read_table
 from valuewatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -34,7 +34,7 @@ def stream_ingest_log(
             )
 
     run_stream(sort_lines(read_stream(spark, data_dir, "log_lines", pace.files_per_batch)), append, log_dir, pace)
-    days = read_flat_log(spark, folder).groupBy("event_date")
+    days = flatten(read_table(spark, folder, "flat_log")).groupBy("event_date")
     return days.agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("status") == ERROR).alias("n_errors"),
