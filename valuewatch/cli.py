@@ -38,10 +38,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table instead of showing it")
+        command.add_argument("--save", metavar="PATH", help="store the whole result as a new Parquet table")
         _add_job_options(command, job)
     return parser
 

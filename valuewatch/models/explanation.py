@@ -53,7 +53,8 @@ def explain(model: BoostedTrees, rows: DataFrame) -> DataFrame:
         values = np.ascontiguousarray(inputs.to_numpy().T)
         totals = np.zeros_like(values)
         for tests, table in tables.value:
-            pattern = sum(((values[at] > low) & (values[at] <= high)) << bit for bit, (at, low, high) in enumerate(tests))
+            passed = ((values[at] > low) & (values[at] <= high) for at, low, high in tests)
+            pattern = sum(passes << bit for bit, passes in enumerate(passed))
             for (at, _, _), by_pattern in zip(tests, table):
                 totals[at] += by_pattern[pattern]
         return pd.DataFrame(totals.T, columns=names)

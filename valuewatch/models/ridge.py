@@ -60,7 +60,8 @@ class RidgeModel:
         level_weights = [f"{feature}_weight" for feature in self.categorical]
         parts = [scale.standardize(F.col(name)) * self.dense_weights[name] for name, scale in self.scales.items()]
         price = sum([*parts, *map(F.zeroifnull, level_weights)], F.lit(self.dense_weights[INTERCEPT]))
-        return attach_levels(rows, self.weights, self.categorical, "weight").withColumn(column, price).drop(*level_weights)
+        weighted = attach_levels(rows, self.weights, self.categorical, "weight")
+        return weighted.withColumn(column, price).drop(*level_weights)
 
     def terms(self) -> DataFrame:
         """Every `term` with its `weight` in yen. The null level of a feature is written `feature=`."""
@@ -113,15 +114,16 @@ def _normal_equations(
         .withColumn("levels", F.array_compact(F.array(*categorical).cast("array<string>")))
     )
 
-    def entries(triples: Iterable[tuple[str, str, str]]) -> str:
-        structs = (f"named_struct('term', {term}, 'other', {other}, 'value', {value})" for term, other, value in triples)
-        return f"array({', '.join(structs)})"
+    def entries(triples: Iterable[tuple[str, str, str]]) -> Column:
+        structs = ("named_struct('term', {}, 'other', {}, 'value', {})".format(*triple) for triple in triples)
+        return F.expr(f"array({', '.join(structs)})")
 
     count = f"{INTERCEPT}_by_{INTERCEPT}"
     overall = entries((f"'{a}'", f"'{b}'", name) for name, (a, b) in products.items())
     with_numbers = (("levels[0]", f"'{name}'", f"{INTERCEPT}_by_{name}") for name in dense)
     of_level = entries([("levels[0]", "levels[0]", count), *with_numbers])
     of_pair = entries([("levels[0]", "levels[1]", count)])
-    listed = margins.selectExpr(f"inline(CASE size(levels) WHEN 0 THEN {overall} WHEN 1 THEN {of_level} ELSE {of_pair} END)")
+    n_levels = F.size("levels")
+    listed = margins.select(F.inline(F.when(n_levels == 0, overall).when(n_levels == 1, of_level).otherwise(of_pair)))
     penalty = F.when((F.col("term") == F.col("other")) & (F.col("term") != INTERCEPT), alpha).otherwise(0.0)
     return listed.withColumns({"other": F.nullif("other", F.lit(TARGET)), "value": F.col("value") + penalty})

@@ -69,7 +69,8 @@ class Baseline:
         counts = self.count(rows, by)
         if not by:
             every_feature = [(name, None, 0) for name in self.features.names]
-            counts = counts.union(literal_table(rows.sparkSession, every_feature, "feature string, bucket string, n long"))
+            seeds = literal_table(rows.sparkSession, every_feature, "feature string, bucket string, n bigint")
+            counts = counts.union(seeds)
         return drift_scores(self.counts, checkpoint(counts), self.features, by)
 
     def bins(self) -> DataFrame:
@@ -174,7 +175,8 @@ def drift_scores(baseline: DataFrame, recent: DataFrame, features: Features, by:
 
     # A side without any category is all smoothing, which renormalises to even shares.
     against_even = _jensen_shannon_term(q, F.col("even_share"))
-    known = _with_shares(baseline, features, baseline_keys).where("is_counted").withColumn("if_lacking", term(q, nothing))
+    known = _with_shares(baseline, features, baseline_keys).where("is_counted")
+    known = known.withColumn("if_lacking", term(q, nothing))
     whole = known.groupBy(*baseline_keys).agg(
         F.sum("n").alias("n_baseline"),
         F.count("*").alias("baseline_buckets"),

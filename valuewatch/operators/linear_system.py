@@ -44,7 +44,7 @@ def _solve_directly(entries: DataFrame) -> DataFrame:
 
 def _solve_iteratively(entries: DataFrame) -> DataFrame:
     """Conjugate gradients with the diagonal as preconditioner. Only two dot products are fetched per step."""
-    mirrored = entries.where("term != other").select(F.col("other").alias("term"), F.col("term").alias("other"), "value")
+    mirrored = entries.where("term != other").select("other", "term", "value").toDF("term", "other", "value")
     matrix = checkpoint(entries.where("other IS NOT NULL").unionByName(mirrored))
     start = entries.groupBy("term").agg(
         F.expr("sum(value) FILTER (WHERE other = term) AS diagonal"),
@@ -73,5 +73,8 @@ def _descend(matrix: DataFrame, state: Materialized, momentum: float) -> Materia
     image = lookup(matrix, vector, ["other"]).groupBy("term").agg(F.expr("sum(value * direction) AS image"))
     probed = measure(turned.rows.join(image, "term"), curvature=F.expr("sum(direction * image)"))
     step = state.metrics["misfit"] / probed.metrics["curvature"]
-    moved = {"weight": F.col("weight") + F.col("direction") * step, "residual": F.col("residual") - F.col("image") * step}
+    moved = {
+        "weight": F.col("weight") + F.col("direction") * step,
+        "residual": F.col("residual") - F.col("image") * step,
+    }
     return _with_misfit(probed.rows.withColumns(moved).drop("image"))

@@ -50,7 +50,8 @@ OTHER_FIELDS = "other_fields"
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace `body_text` by `records`, a list of field maps, and add the response's `outcome`."""
     succeeded = F.col("http_status") == 200
-    parsed = with_json_object(responses, "body", F.when(succeeded, F.col("body_text")), "data array<map<string,string>>")
+    text = F.when(succeeded, F.col("body_text"))
+    parsed = with_json_object(responses, "body", text, "data array<map<string, string>>")
     outcome = (
         F.when(~succeeded, FAILED)
         .when(F.col("body").isNull(), MALFORMED)
@@ -94,7 +95,8 @@ def widen(records: DataFrame, fields: Sequence[str], keep: Sequence[str], *, eng
     # A map is searched linearly, so one trip through JSON is much cheaper than a lookup for every column.
     as_struct = F.from_json(F.to_json("record"), StructType([StructField(field, StringType()) for field in placed]))
     values = {field: F.col("values").getField(field) for field in placed}
-    outranked = F.array(*(F.when(values[first].isNotNull(), field) for first, *rest in sources.values() for field in rest))
+    twins = [(first, field) for first, *rest in sources.values() for field in rest]
+    outranked = F.array(*(F.when(values[first].isNotNull(), field) for first, field in twins))
     opened = records.withColumn("values", as_struct).withColumn("outranked", outranked.cast("array<string>"))
     others = F.map_filter("record", lambda field, _: ~field.isin(placed) | F.array_contains("outranked", field))
     return opened.select(

@@ -84,12 +84,14 @@ def end_to_end_run(
 
     def train() -> dict[str, Any]:
         sets = {"train_path": f"{folder}/{TRAIN}.parquet", "test_path": f"{folder}/{TEST}.parquet"}
-        runs = {run.model_tag: run for run in train_and_promote(spark, data_dir, folder, n_rounds=n_rounds, **sets).collect()}
-        best = next(run for run in runs.values() if run.is_best)
-        return {"ridge_mae": runs["ridge"].mae, "best_model": best.model_tag, "best_mae": best.mae, "best_mape": best.mape}
+        runs = train_and_promote(spark, data_dir, folder, n_rounds=n_rounds, **sets).collect()
+        best = next(run for run in runs if run.is_best)
+        errors = {f"{run.model_tag}_mae": run.mae for run in runs}
+        return {**errors, "best_model": best.model_tag, "best_mae": best.mae, "best_mape": best.mape}
 
     def gate() -> dict[str, Any]:
-        best = literal_table(spark, [(record.figures["best_mae"], record.figures["best_mape"])], "mae double, mape double")
+        errors = (record.figures["best_mae"], record.figures["best_mape"])
+        best = literal_table(spark, [errors], "mae double, mape double")
         return best.select(passes_gate(F.col("mae"), F.col("mape")).alias("gate_passed")).first().asDict()
 
     def report() -> dict[str, Any]:

@@ -66,10 +66,12 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     earliest = min((year.first for year in years), default=None)
 
     def replay(cutoff: date, as_of: date) -> tuple:
-        n_train, run = _ridge_trial(rows.where(traded_on <= cutoff), rows.where((traded_on > cutoff) & (traded_on <= as_of)))
+        known = rows.where(traded_on <= as_of)
+        n_train, run = _ridge_trial(known.where(traded_on <= cutoff), known.where(traded_on > cutoff))
         return as_of, n_train, run.n_test, run.mae, run.rmse
 
-    results = run_together(spark, *(partial(replay, year.cutoff, year.as_of) for year in years if earliest <= year.cutoff))
+    replays = [partial(replay, year.cutoff, year.as_of) for year in years if earliest <= year.cutoff]
+    results = run_together(spark, *replays)
     return with_promotions(literal_table(spark, results, f"as_of date, {_TRIAL_COLUMNS}"), ["as_of"])
 
 

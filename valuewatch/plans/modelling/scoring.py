@@ -32,17 +32,19 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     checked = checkpoint(_validated(spark, data_dir).drop("event_date"))
     folder = storage.output_folder(spark, output_dir, "validate_requests")
     valid = checked.where("is_valid").drop("is_valid", "broken_fields")
+    invalid = checked.where("NOT is_valid").drop("is_valid")
     run_together(
         spark,
         lambda: sinks.replace_table(valid, f"{folder}/valid_requests.parquet"),
-        lambda: sinks.replace_table(checked.where("NOT is_valid").drop("is_valid"), f"{folder}/invalid_requests.parquet"),
+        lambda: sinks.replace_table(invalid, f"{folder}/invalid_requests.parquet"),
     )
     return checked.select("request_id", "is_valid", "broken_fields")
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn valid requests into the ten model features, with the serving defaults and the training definitions."""
-    return requests.with_features(_validated(spark, data_dir).where("is_valid")).select("request_id", *MODEL_FEATURES.names)
+    valid = _validated(spark, data_dir).where("is_valid")
+    return requests.with_features(valid).select("request_id", *MODEL_FEATURES.names)
 
 
 def production_model(spark: SparkSession, data_dir: str, folder: str, registry_dir: str | None) -> PriceModel:

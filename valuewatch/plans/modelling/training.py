@@ -99,7 +99,8 @@ def train_boosted_trees(
     trades = prepared_trades(spark, data_dir)
     run = Run.train(lambda: fit_trees(trades, n_rounds), trades.test)
     ModelRegistry(spark, storage.output_folder(spark, output_dir, "train_boosted_trees")).record(run)
-    return run.model.predict(trades.test).select("trade_id", TARGET, "prediction_yen", F.lit(n_rounds).alias("n_rounds"))
+    priced = run.model.predict(trades.test)
+    return priced.select("trade_id", TARGET, "prediction_yen", F.lit(n_rounds).alias("n_rounds"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, *, n_rounds: int = BOOSTING_ROUNDS) -> DataFrame:

@@ -52,8 +52,9 @@ def match_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reported sales that no prediction can be matched to, those without an id included."""
     sales = read_table(spark, data_dir, "actuals").withColumn("sale_price_yen", finite(F.col("sale_price_yen")))
-    listings = read_log(spark, data_dir).rows.select("external_id").dropna().distinct().withColumn("is_known", F.lit(True))
-    return lookup(sales, listings, ["external_id"], "left").where("is_known IS NULL").drop("is_known")
+    listings = read_log(spark, data_dir).rows.select("external_id").dropna().distinct()
+    marked = lookup(sales, listings.withColumn("is_known", F.lit(True)), ["external_id"], "left")
+    return marked.where("is_known IS NULL").drop("is_known")
 
 
 def mae_by_ward(
@@ -140,7 +141,8 @@ def metrics_by_production_run(spark: SparkSession, data_dir: str) -> DataFrame:
     tenures = promoted.select("run_dir", "saved_at", F.col("mae").alias("test_mae"), replaced_at.alias("replaced_at"))
     until = F.coalesce("replaced_at", F.greatest("saved_at", log.latest_time))
     first_month, last_month = (F.trunc(utc_date(time), "month") for time in (F.col("saved_at"), until))
-    by_month = tenures.withColumn("month_start", F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))))
+    months = F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))
+    by_month = tenures.withColumn("month_start", F.explode(months))
     pairs = pair_up(log.rows, counted_sales(read_table(spark, data_dir, "actuals"))).select("*", _month_start())
     live = (
         lookup(pairs, by_month, ["month_start"])

@@ -43,7 +43,8 @@ def _pairs_in_range(spark: SparkSession, data_dir: str, first_date: date | None,
 
 def _filter_options(shown: DataFrame) -> DataFrame:
     choices = shown.unpivot([], FILTERS, "filter_name", "choice").where("choice IS NOT NULL")
-    return choices.groupBy("filter_name", "choice").agg(F.count("*").alias("n_predictions")).orderBy("filter_name", "choice")
+    counts = choices.groupBy("filter_name", "choice").agg(F.count("*").alias("n_predictions"))
+    return counts.orderBy("filter_name", "choice")
 
 
 def _tiles(shown: DataFrame) -> DataFrame:

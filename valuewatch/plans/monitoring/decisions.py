@@ -100,7 +100,13 @@ def alert_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: first_run_mae(read_table(spark, data_dir, "model_runs")),
     )
     mae_increase = live_mae / first_mae - 1 if live_mae is not None and first_mae else None
-    values = {"latency_p95": latency.p95, "psi": psi, "jsd": jsd, "error_rate": error_rate, "mae_increase": mae_increase}
+    values = {
+        "latency_p95": latency.p95,
+        "psi": psi,
+        "jsd": jsd,
+        "error_rate": error_rate,
+        "mae_increase": mae_increase,
+    }
     rows = [(metric, value, *GRID_LIMITS[metric]) for metric, value in values.items()]
     status = grade(F.col("value"), Limits(F.col("warn"), F.col("alert")), inclusive=False)
     grid = literal_table(spark, rows, "metric string, value double, warn double, alert double")
@@ -112,7 +118,8 @@ def _worse_wards(monthly: DataFrame, actuals: DataFrame) -> DataFrame:
     wards = ward_errors(pair_up(monthly, counted_sales(actuals)), "month_start")
     history = Window.partitionBy("city_ward").orderBy("month_start")
     is_consecutive = F.add_months(F.lag("month_start").over(history), 1) == F.col("month_start")
-    compared = wards.withColumn("is_worse", is_consecutive & (F.col("mae") > WORSE_WARD_FACTOR * F.lag("mae").over(history)))
+    has_risen = F.col("mae") > WORSE_WARD_FACTOR * F.lag("mae").over(history)
+    compared = wards.withColumn("is_worse", is_consecutive & has_risen)
     major = top_places(compared, ["month_start"], [F.desc("n_matches"), "city_ward"], MAJOR_WARDS)
     return major.groupBy("month_start").agg(F.count_if("is_worse").alias("worse_wards"))
 
@@ -135,7 +142,8 @@ def monthly_retrain_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     drift = scores.groupBy(*by).agg(F.count_if(F.col("status") == ALERT).alias("drift_alerts"))
     months = drift.join(wards, by, "left").join(latency, by, "left").fillna(0, ["worse_wards"])
     is_slow = F.coalesce(F.col("p95_ms") > LATENCY_P95_LIMITS_MS.alert, F.lit(False))
-    return months.withColumn("retrain", (F.col("drift_alerts") > TOLERATED_DRIFT_ALERTS) | (F.col("worse_wards") > 0) | is_slow)
+    has_drifted = F.col("drift_alerts") > TOLERATED_DRIFT_ALERTS
+    return months.withColumn("retrain", has_drifted | (F.col("worse_wards") > 0) | is_slow)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,11 @@ def metric_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
         cumulative("latency_ms", LATENCY_BOUNDS_MS, 1000).alias("latency"),
         cumulative("prediction_yen", PRICE_BOUNDS_YEN, 1).alias("price"),
     )
-    buckets = hours.unpivot("hour_start", None, "metric", "buckets").select("metric", "hour_start", F.posexplode("buckets"))
-    return buckets.selectExpr("metric", "hour_start", "pos + 1 AS bucket", "col.bound AS upper_bound", "col.n AS n_cumulative")
+    return (
+        hours.unpivot("hour_start", None, "metric", "buckets")
+        .select("metric", "hour_start", F.posexplode("buckets"))
+        .selectExpr("metric", "hour_start", "pos + 1 AS bucket", "col.bound AS upper_bound", "col.n AS n_cumulative")
+    )
 
 
 def _estimates(column: str, quantiles: Mapping[str, float]) -> list[Column]:

@@ -51,7 +51,7 @@ def ingest_prediction_log(spark: SparkSession, data_dir: str, output_dir: str |
     logger.info("Ingested %d of %d log lines.", n_usable, lines.n_rows)
     folder = storage.output_folder(spark, output_dir, "ingest_prediction_log")
     flat = usable_lines(lines.rows)
-    by_date = sinks.spread_by_partition(flat, n_usable, "event_date", "line_id").write.format("parquet")
+    by_date = sinks.spread_by_partition(flat, n_usable, "event_date", "ts_utc", "line_id").write.format("parquet")
     run_together(
         spark,
         lambda: sinks.replace_partitions(by_date, f"{folder}/{FLAT_LOG_TABLE}", "event_date"),

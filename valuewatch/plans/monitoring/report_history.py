@@ -40,7 +40,8 @@ def drift_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when((F.col("feature_type") == kind) & (F.col("status") == ALERT), 1).otherwise(0).alias(f"{kind}_alert")
         for kind in (NUMERIC, CATEGORICAL)
     )
-    return report_files.drift_records(_drift_files(spark, data_dir)).select("file_name", "report_ts", *SCORE_COLUMNS, *flags)
+    records = report_files.drift_records(_drift_files(spark, data_dir))
+    return records.select("file_name", "report_ts", *SCORE_COLUMNS, *flags)
 
 
 def drift_report_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +59,5 @@ def latest_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the most recently modified drift report, its features ranked from the least drifted to the most."""
     records = report_files.drift_records(report_files.last_modified(_drift_files(spark, data_dir)))
     order = Window.partitionBy("file_name").orderBy(F.asc_nulls_last("value"), F.asc_nulls_last("feature"), "record_no")
-    return records.select(F.row_number().over(order).alias("place"), "file_name", "feature", "metric", "value", "status")
+    place = F.row_number().over(order).alias("place")
+    return records.select(place, "file_name", "feature", "metric", "value", "status")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from valuewatch.errors import JobError, MissingInputError
 from valuewatch.functions.times import format_stamp
+from valuewatch.models.baselines import load_baseline, save_baseline
 from valuewatch.models.registry import ModelRegistry
 from valuewatch.operators.accuracy import counted_sales, error_metrics, pair_up
 from valuewatch.operators.drift import alert_counts
@@ -23,7 +24,6 @@ from valuewatch.operators.quantiles import describe
 from valuewatch.operators.runs import RUN_ORDER, usable_runs
 from valuewatch.plans.monitoring.drift import trailing_baseline
 from valuewatch.sources import report_files, sinks, storage
-from valuewatch.models.baselines import load_baseline, save_baseline
 from valuewatch.sources.prediction_log import BASELINE_DAYS, RECENT_DAYS, read_log
 from valuewatch.sources.schemas import TABLES
 from valuewatch.sources.tables import literal_table, read_table
@@ -65,7 +65,8 @@ def monitor_run(
     def check_drift() -> dict[str, int]:
         if create_baseline:
             save_baseline(trailing_baseline(log, baseline_days), folder)
-        return alert_counts(report_files.write_drift_file(load_baseline(spark, folder).compare(recent), files["drift_csv"]))
+        scores = load_baseline(spark, folder).compare(recent)
+        return alert_counts(report_files.write_drift_file(scores, files["drift_csv"]))
 
     alerts, latency, wards = run_together(
         spark,

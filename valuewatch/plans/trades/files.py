@@ -62,8 +62,8 @@ def _column_profile(files: DataFrame) -> DataFrame:
 
 def trade_file_null_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of empty or absent cells in every column of every landed CSV file that has records."""
-    profile = _column_profile(_csv_files(spark, data_dir))
-    return profile.where("null_share IS NOT NULL").select("file_name", "position", "column_name", "n_rows", "null_share")
+    profile = _column_profile(_csv_files(spark, data_dir)).where("null_share IS NOT NULL")
+    return profile.select("file_name", "position", "column_name", "n_rows", "null_share")
 
 
 def validate_trade_files(

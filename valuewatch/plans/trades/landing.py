@@ -48,7 +48,8 @@ def land_city_trades(spark: SparkSession, data_dir: str, output_dir: str | None
         combined = responses.widen(records, responses.common_fields(records), lineage, english=True)
         folder = storage.output_folder(spark, output_dir, "land_city_trades")
         sinks.csv_writer(combined).save(f"{folder}/city_trades", mode="overwrite")
-    return records.select(*lineage, *(responses.english_field(field).alias(name) for name, field in _LISTED_FIELDS.items()))
+    listed = (responses.english_field(field).alias(name) for name, field in _LISTED_FIELDS.items())
+    return records.select(*lineage, *listed)
 
 
 def land_prefecture_trades(

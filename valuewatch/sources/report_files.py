@@ -21,7 +21,13 @@ SUMMARY_NAME = "summary_{}.json"
 WARD_ERRORS_NAME = "mae_by_ward_{}.csv"
 
 # The columns of a drift table, with their headers in a drift file.
-_DRIFT_HEADERS = {"feature": "feature", "feature_type": "type", "metric": "metric", "value": "value", "status": "status"}
+_DRIFT_HEADERS = {
+    "feature": "feature",
+    "feature_type": "type",
+    "metric": "metric",
+    "value": "value",
+    "status": "status",
+}
 _SUMMARY_FIELDS = """
     generated_at_utc string, recent_window_days int, drift_csv string,
     latency struct<count bigint, p50_ms double, p95_ms double, max_ms double>,

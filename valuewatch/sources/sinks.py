@@ -37,13 +37,19 @@ def replace_partitions(writer: DataFrameWriter, path: str, *columns: str) -> Non
     writer.partitionBy(*columns).option("partitionOverwriteMode", "dynamic").save(path, mode="overwrite")
 
 
-def spread_by_partition(rows: DataFrame, n_rows: int, partition: str, tie_break: str) -> DataFrame:
+def write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Add a stream's batch to a Parquet table in subfolders of its own, so that a replay replaces itself."""
+    writer = rows.withColumn("batch_id", F.lit(batch_id)).write.format("parquet")
+    replace_partitions(writer, path, *partitions, "batch_id")
+
+
+def spread_by_partition(rows: DataFrame, n_rows: int, partition: str, *tie_breaks: str) -> DataFrame:
     """Arrange about `n_rows` rows so that each partition is written as few files by equally busy tasks.
 
-    Ranges keep a partition's rows together, and `tie_break` lets a huge partition span many ranges.
+    Ranges keep a partition's rows together, and `tie_breaks` let a huge partition span many ranges.
     """
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_FILE))
-    return rows.repartitionByRange(tasks, partition, tie_break)
+    return rows.repartitionByRange(tasks, partition, *tie_breaks)
 
 
 def append_unseen(rows: DataFrame, n_rows: int, path: str, key: str, partition: str) -> None:

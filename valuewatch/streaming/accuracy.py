@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.functions.times import DAY, utc_date
 from valuewatch.operators.accuracy import counted_sales, pair_up, priced_predictions, priced_sales
-from valuewatch.operators.execution import cached, measure
+from valuewatch.operators.execution import measure
 from valuewatch.operators.joins import salted_join
 from valuewatch.sources import sinks, storage
 from valuewatch.sources.prediction_log import follow_log
@@ -61,25 +61,31 @@ def stream_match_outcomes(
     )
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("batch_id", F.lit(batch_id))) as arrived:
-            arranged = arrived.hint("rebalance", "side", "month").write.format("parquet")
-            sinks.replace_partitions(arranged, waiting_dir, "side", "month", "batch_id")
-            reach = [F.trunc(utc_date(edge("at")) + days, "month") for edge, days in ((F.min, -MATCH_DAYS), (F.max, MATCH_DAYS))]
-            first_month, last_month, sides = arrived.agg(*reach, F.collect_set("side")).first()
-        waiting = spark.read.schema(_WAITING_SCHEMA).parquet(waiting_dir).where(F.col("month").between(first_month, last_month))
+        observation = Observation()
+        observed = batch.observe(observation, *_months_in_reach(), F.bool_or(F.col("side") == _SALE).alias("has_sales"))
+        sinks.write_batch(observed.hint("rebalance", "side", "month"), waiting_dir, batch_id, "side", "month")
+        arrived = observation.get
+        reach = F.col("month").between(arrived.get("first_month"), arrived.get("last_month"))
+        waiting = spark.read.schema(_WAITING_SCHEMA).parquet(waiting_dir).where(reach)
         new, old = waiting.where(F.col("batch_id") == batch_id), waiting.where(F.col("batch_id") < batch_id)
         matches = _matches(new, waiting)
-        if batch_id > 0 and _SALE in sides:
+        if batch_id > 0 and arrived.get("has_sales"):
             matches = matches.union(_matches(old, new))
-        sinks.replace_partitions(matches.withColumn("batch_id", F.lit(batch_id)).write.format("parquet"), matches_dir, "batch_id")
+        sinks.write_batch(matches, matches_dir, batch_id)
 
     run_stream(events, match, matches_dir, pace)
     return spark.read.schema(_MATCH_SCHEMA).parquet(matches_dir).drop("batch_id")
 
 
 def _as_events(rows: DataFrame, side: str, time: str, price: str) -> DataFrame:
-    month = F.trunc(utc_date(F.col(time)), "month")
-    return rows.select("external_id", time, price, F.lit(side), month).toDF("external_id", "at", "price", "side", "month")
+    events = rows.selectExpr("external_id", f"{time} AS at", f"{price} AS price", f"'{side}' AS side")
+    return events.withColumn("month", F.trunc(utc_date(F.col("at")), "month"))
+
+
+def _months_in_reach() -> list[Column]:
+    """Aggregates for the first and the last month in which any of the events can have a partner."""
+    days = {"first_month": utc_date(F.min("at")) - MATCH_DAYS, "last_month": utc_date(F.max("at")) + MATCH_DAYS}
+    return [F.trunc(day, "month").cast("string").alias(name) for name, day in days.items()]
 
 
 def _matches(with_predictions: DataFrame, with_sales: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.operators.execution import cached, run_together
-from valuewatch.plans.monitoring.ingestion import FLAT_LOG_TABLE, QUARANTINE_TABLE, rejected_lines, sort_lines, usable_lines
+from valuewatch.plans.monitoring import ingestion
 from valuewatch.sources import sinks, storage
 from valuewatch.sources.prediction_log import ERROR, flatten
 from valuewatch.sources.tables import read_stream, read_table
@@ -16,24 +16,26 @@ from valuewatch.streaming.runner import CATCH_UP, Pace, run_stream
 def stream_ingest_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append new log files to the tables that `ingest_prediction_log` writes, and reconcile the flat log by day.
+    """Do the work of `ingest_prediction_log` on each new log file, and reconcile the written flat log by day.
 
-    Each batch has its own subfolder within a date, so a batch that is replayed overwrites itself.
+    Each batch has its own subfolder within a date, so a replayed batch replaces itself. The batch job does not
+    write such subfolders: give each of the two its own output folder. A file is read once, so it must be complete
+    when it appears, as rotated logs are.
     """
     folder = storage.output_folder(spark, output_dir, "stream_ingest_log")
-    log_dir = f"{folder}/{FLAT_LOG_TABLE}"
+    log_dir, quarantine_dir = f"{folder}/{ingestion.FLAT_LOG_TABLE}", f"{folder}/{ingestion.QUARANTINE_TABLE}"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as lines:
-            flat, rejected = (part(lines).withColumn("batch_id", F.lit(batch_id)) for part in (usable_lines, rejected_lines))
-            by_date = sinks.spread_by_partition(flat, flat.count(), "event_date", "ts_utc")
+        with cached(ingestion.sort_lines(batch)) as lines:
+            flat = ingestion.usable_lines(lines)
+            by_date = sinks.spread_by_partition(flat, flat.count(), "event_date", "ts_utc", "line_id")
             run_together(
                 spark,
-                lambda: sinks.replace_partitions(by_date.write.format("parquet"), log_dir, "event_date", "batch_id"),
-                lambda: sinks.replace_partitions(rejected.write.format("parquet"), f"{folder}/{QUARANTINE_TABLE}", "batch_id"),
+                lambda: sinks.write_batch(by_date, log_dir, batch_id, "event_date"),
+                lambda: sinks.write_batch(ingestion.rejected_lines(lines), quarantine_dir, batch_id),
             )
 
-    run_stream(sort_lines(read_stream(spark, data_dir, "log_lines", pace.files_per_batch)), append, log_dir, pace)
+    run_stream(read_stream(spark, data_dir, "log_lines", pace.files_per_batch), append, log_dir, pace)
     days = flatten(read_table(spark, folder, "flat_log")).groupBy("event_date")
     return days.agg(
         F.count("*").alias("n_rows"),

@@ -59,10 +59,9 @@ def stream_daily_rollup(
         "max_price": Total(F.max, "prediction_yen"),
     }
     means = {"mean_ms": F.try_divide("total_ms", "n_timed"), "mean_price": F.try_divide("total_price", "n_priced")}
-    stream = follow_log(spark, data_dir, pace.files_per_batch).select(*keys, "latency_ms", "prediction_yen")
-    table = RunningTotals(keys, totals, means).follow(
-        stream.fillna(UNKNOWN, labels), _table_dir(spark, output_dir, "daily_rollup"), pace, by_month(F.col("event_date"))
-    )
+    rows = follow_log(spark, data_dir, pace.files_per_batch).select(*keys, "latency_ms", "prediction_yen")
+    rollup, table_dir = RunningTotals(keys, totals, means), _table_dir(spark, output_dir, "daily_rollup")
+    table = rollup.follow(rows.fillna(UNKNOWN, labels), table_dir, pace, by_month(F.col("event_date")))
     return table.select(*keys, "n_predictions", "mean_ms", "max_ms", "mean_price", "min_price", "max_price")
 
 
@@ -103,9 +102,8 @@ def stream_prefecture_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the table `prefecture_rates`: each prefecture's successful predictions per five-minute window."""
-    rates = RunningTotals(
-        ["window_start", "prefecture"], {"n_predictions": tally()}, {"per_second": F.col("n_predictions") / WINDOW_SECONDS}
-    )
+    per_second = F.col("n_predictions") / WINDOW_SECONDS
+    rates = RunningTotals(["window_start", "prefecture"], {"n_predictions": tally()}, {"per_second": per_second})
     stream = _successes(spark, data_dir, pace, "prefecture").fillna(UNKNOWN, ["prefecture"])
     return rates.follow(stream, _table_dir(spark, output_dir, "prefecture_rates"), pace, _by_window_month())
 
@@ -139,7 +137,8 @@ def stream_price_quantiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the table `price_quantiles`: the five-minute mean price, and its quartiles estimated from fixed buckets."""
-    totals, quartiles = _bucketed("prediction_yen", PRICE_BOUNDS_YEN, {"p25_price": 0.25, "p50_price": 0.5, "p75_price": 0.75})
+    fractions = {"p25_price": 0.25, "p50_price": 0.5, "p75_price": 0.75}
+    totals, quartiles = _bucketed("prediction_yen", PRICE_BOUNDS_YEN, fractions)
     figures = {"mean_price": F.col("total_price") / F.col("n"), **quartiles}
     table = RunningTotals(["window_start"], {**totals, "total_price": Total(F.sum, "prediction_yen")}, figures).follow(
         _successes(spark, data_dir, pace, "prediction_yen").where("prediction_yen IS NOT NULL"),
