@@ -21,10 +21,14 @@ TYPES = [None, "", "All", "ﾏﾝｼｮﾝ", *["マンション", "戸建て", "
 STRUCTURES = [None, "", "rc", "鉄骨", "鉄骨造", "その他", "鉄骨鉄筋コンクリート", "ブロック造", *["RC", "SRC", "木造"] * 3]
 NO_NUMBERS = [None, "", " ", "1,200", "35d", "2F", "60%", "１２", "NaN", "inf", "1e999", "0x10", "7\n", "-"]
 PERIODS = [None, "平成30年", "2023", "2023年第３四半期", "1999 Q1", "2021\nQ2"] + [
-    form.format(year, quarter) for form in ("{}年第{}四半期", "{}{}.0") for year in (2020, 2021, 2023) for quarter in (1, 2, 3, 4)
+    form.format(year, quarter)
+    for form in ("{}年第{}四半期", "{}{}.0")
+    for year in (2020, 2021, 2023)
+    for quarter in (1, 2, 3, 4)
 ]
 TYPE_LABELS = [None, "", "宅地(土地と建物)", "Island home", "中古マンション等", "CONDO", "共同住宅", "Detached", "戸建", "その他"]
-DATES = [None, "", "2023-02-30", "2023-1-5", " 2023-01-05", *["2023-05-01", "2024-02-29", "2024-03-01", "2024-08-31"] * 3]
+REAL_DATES = ["2023-05-01", "2024-02-29", "2024-03-01", "2024-08-31"]
+DATES = [None, "", "2023-02-30", "2023-1-5", " 2023-01-05", *REAL_DATES * 3]
 
 
 def _number_text(pick, *usual):
@@ -86,16 +90,20 @@ def _actuals(pick):
 
 def _price_requests(pick):
     rows = [
-        {"request_id": number, "received_at": at(hours=pick(range(100))), "api_version": pick([1, 2, 3]), **_request(pick)}
-        for number in range(400)
+        {"request_id": n, "received_at": at(hours=pick(range(100))), "api_version": pick([1, 2, 3]), **_request(pick)}
+        for n in range(400)
     ]
     return rows + rows[:60]
 
 
 def _log_lines(pick):
     def line():
-        time = pick(["2025-03-01T23:59:59", "2025-03-02T00:00:00.5", "2025-03-02T15:00:00.123456Z", "2025-04-30T01:02:03Z"])
-        bad_time = pick([None, "", 20250301, "2025-02-30T00:00:00", "2025-03-01T24:00:00", "2025-03-01 10:00:00", "2025-03-01"])
+        time = pick(
+            ["2025-03-01T23:59:59", "2025-03-02T00:00:00.5", "2025-03-02T15:00:00.123456Z", "2025-04-30T01:02:03Z"]
+        )
+        bad_time = pick(
+            [None, "", 20250301, "2025-02-30T00:00:00", "2025-03-01T24:00:00", "2025-03-01 10:00:00", "2025-03-01"]
+        )
         record = {
             "ts_utc": pick([time] * 5 + [bad_time]),
             "request": pick([_request(pick)] * 8 + [None, {}, "", "text", json.dumps(HOME), [HOME], 7]),
@@ -107,7 +115,8 @@ def _log_lines(pick):
             "client": {"ts_utc": "never", "note": "}{"},
         }
         text = json.dumps({name: value for name, value in record.items() if pick(range(12))}, ensure_ascii=pick([0, 1]))
-        broken = [text[:-1], text[:40], text * 2, f"{text},{text}", f"{text}}}", f"{text} x", f"[{text}]", "null", "7", "", " \t"]
+        broken = [text[:-1], text[:40], text * 2, f"{text},{text}", f"{text}}}", f"{text} x", f"[{text}]"]
+        broken += ["null", "7", "", " \t"]
         return pick([text] * 6 + [f"  {text} ", pick([*broken, text.replace('"', "'")])])
 
     return [{"line_id": number, "log_file": pick(["a.jsonl", "b.jsonl"]), "line_text": line()} for number in range(500)]
@@ -118,7 +127,9 @@ def _trade_cells(pick):
         "prefecture": pick(PREFECTURES),
         "city_ward": pick(WARDS),
         "district_name": pick([None, "灯台", "two\r\nlines"]),
-        "sale_price_yen": _number_text(pick, "0", "-5", "100000", "12000000", " 3.5e7 ", "+48000000.", "91000000", "64000000"),
+        "sale_price_yen": _number_text(
+            pick, "0", "-5", "100000", "12000000", " 3.5e7 ", "+48000000.", "91000000", "64000000"
+        ),
         "area_m2": _number_text(pick, "0", "-1", "9.9", "10", "80", "120", ".5"),
         "total_floor_area_m2": _number_text(pick, "0", "3", "45", "70", "110"),
         "building_year": _number_text(pick, "0", "1985", "2003", "2011", "2015.5", "2020", "2030"),
@@ -222,7 +233,8 @@ def _trade_responses(pick):
 def _index_trades(pick):
     def row(number):
         source = pick(["priced.csv", "index_only.csv", "all_nan.csv"])
-        prices = {"priced.csv": [None, NAN, 0.0, 500.0, 42e6, 42e6], "index_only.csv": [None], "all_nan.csv": [NAN, INF]}
+        some_prices = [None, NAN, 0.0, 500.0, 42e6, 42e6]
+        prices = {"priced.csv": some_prices, "index_only.csv": [None], "all_nan.csv": [NAN, INF]}
         return {
             "record_id": number,
             "source_file": source,
@@ -257,8 +269,10 @@ def _model_runs():
 def _report_files(pick):
     def drift():
         values = ["", "nan", "0.1", "0.1", "0.10001", "3e-1"]
-        cells = (["a", "a", "b", ""], ["numeric", "categorical", "Numeric"], ["PSI", "JSD"], values, ["OK", "WARN", "ALERT", "ok"])
-        return _csv_text(pick, ["feature", "type", "metric", "value", "status"], [list(map(pick, cells)) for _ in range(14)])
+        statuses = ["OK", "WARN", "ALERT", "ok"]
+        cells = (["a", "a", "b", ""], ["numeric", "categorical", "Numeric"], ["PSI", "JSD"], values, statuses)
+        header = ["feature", "type", "metric", "value", "status"]
+        return _csv_text(pick, header, [list(map(pick, cells)) for _ in range(14)])
 
     def summary(stamp, **fields):
         return json.dumps({"generated_at_utc": stamp, **fields}, indent=2)
@@ -297,7 +311,9 @@ def odd_tables(seed=7):
         "trade_files": _trade_files(pick),
         "trade_responses": _trade_responses(pick),
         "index_trades": _index_trades(pick),
-        "prefectures": [{"pref_code": code, "pref_name": name} for code, name in (("13", "東京"), ("26", "朧都"), ("30", "府川"))],
+        "prefectures": [
+            {"pref_code": code, "pref_name": name} for code, name in (("13", "東京"), ("26", "朧都"), ("30", "府川"))
+        ],
         "municipalities": [{"city_code": city, "city_name": "柊沢区", "pref_code": code} for city, code in cities.items()],
         "model_runs": _model_runs(),
         "report_files": _report_files(pick),

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from valuewatch.catalog import job_modules, jobs
 from valuewatch.sources.schemas import TABLES
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -100,6 +101,18 @@ def read_json(path):
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def restatements():
+    """The DuckDB SQL of each job that has some: the constant of a `_sql` module that bears the job's name."""
+    names = jobs()
+    return {
+        name.lower(): statement
+        for module in job_modules()
+        if module.__name__.endswith("_sql")
+        for name, statement in vars(module).items()
+        if name.isupper() and name.lower() in names
+    }
+
+
 def run_sql(data_dir, statement):
     """Run DuckDB SQL over the tables of a data folder and return an Arrow table."""
     with duckdb.connect() as connection:

@@ -16,7 +16,8 @@ def crowded_dir(spark, tmp_path_factory):
     folder, draw = tmp_path_factory.mktemp("crowded"), random.Random(2)
     for part in range(8):
         values = [draw.lognormvariate(part / 4, 1) for _ in range(15_000)]
-        add_rows(folder, prediction_log=[prediction(at(), external_id=str(x), latency_ms=x, prediction_yen=x) for x in values])
+        log = [prediction(at(), external_id=str(x), latency_ms=x, prediction_yen=x) for x in values]
+        add_rows(folder, prediction_log=log)
     return str(folder)
 
 
@@ -45,9 +46,11 @@ def assert_ranks_are_close(estimated, exact, fractions, maximum):
 def test_latency_percentiles(spark, data_dir):
     exact = f"""
         WITH {LOG} SELECT period, coalesce(model_tag, 'unknown'), list(latency_ms) AS observed
-        FROM (SELECT *, unnest(['All', event_date::VARCHAR]) AS period FROM log) WHERE latency_ms IS NOT NULL GROUP BY ALL"""
+        FROM (SELECT *, unnest(['All', event_date::VARCHAR]) AS period FROM log)
+        WHERE latency_ms IS NOT NULL GROUP BY ALL"""
     estimated = distributions.approx_latency_percentiles(spark, data_dir)
-    assert_ranks_are_close(estimated, run_sql(data_dir, exact), {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}, "max_ms")
+    fractions = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    assert_ranks_are_close(estimated, run_sql(data_dir, exact), fractions, "max_ms")
 
 
 def test_ward_price_spread(spark, data_dir):
@@ -55,7 +58,8 @@ def test_ward_price_spread(spark, data_dir):
         WITH {LOG} SELECT city_ward, property_type, list(prediction_yen) AS observed
         FROM log WHERE city_ward || property_type || prediction_yen IS NOT NULL GROUP BY ALL"""
     estimated = distributions.approx_ward_price_spread(spark, data_dir)
-    assert_ranks_are_close(estimated, run_sql(data_dir, exact), {"q1": 0.25, "median_price": 0.5, "q3": 0.75}, "max_price")
+    fractions = {"q1": 0.25, "median_price": 0.5, "q3": 0.75}
+    assert_ranks_are_close(estimated, run_sql(data_dir, exact), fractions, "max_price")
 
 
 def test_regional_coverage(spark, data_dir):

@@ -51,7 +51,8 @@ def test_age_buckets_include_their_upper_bound(check):
 
 def test_building_age(check):
     traded = date(2020, 2, 15)
-    check(homes.building_age, "date double", {(traded, 2020): 0, (traded, 1990): 30, (traded, 2021): None, (None, 1990): None})
+    ages = {(traded, 2020): 0, (traded, 1990): 30, (traded, 2021): None, (None, 1990): None}
+    check(homes.building_age, "date double", ages)
 
 
 def test_property_type_rules_apply_in_order(check):
@@ -89,7 +90,8 @@ def test_proxy_prices(check):
 
 def test_grades(check):
     limits = labels.Limits(warn=0.1, alert=0.25)
-    check(lambda x: labels.grade(x, limits, inclusive=True), "double", {None: "OK", 0.09: "OK", 0.1: "WARN", 0.25: "ALERT"})
+    grades = {None: "OK", 0.09: "OK", 0.1: "WARN", 0.25: "ALERT"}
+    check(lambda x: labels.grade(x, limits, inclusive=True), "double", grades)
     check(lambda x: labels.grade(x, limits, inclusive=False), "double", {0.1: "OK", 0.25: "WARN", 0.26: "ALERT"})
 
 
@@ -105,9 +107,11 @@ def test_adding_months_keeps_the_time_and_clamps_the_day(check):
 
 def test_log_times_and_stamps_must_be_real(check):
     real = {"2025-03-01T10:00:00": utc(2025, 3, 1, 10), "2025-03-01T10:00:00.25Z": utc(2025, 3, 1, 10, 0, 0, 250000)}
-    unreal = [None, "", "2025-02-30T00:00:00", "2025-03-01T24:00:00", "2025-03-01T10:00:60", "2025-03-01T10:00:00+09:00"]
+    unreal = [None, "", "2025-02-30T00:00:00", "2025-03-01T24:00:00", "2025-03-01T10:00:60"]
+    unreal += ["2025-03-01T10:00:00+09:00"]
     check(times.parse_log_time, "string", real | dict.fromkeys(unreal))
-    check(times.parse_stamp, "string", {"20250309T041500Z": utc(2025, 3, 9, 4, 15), "20251309T041500Z": None, "2025": None})
+    stamps = {"20250309T041500Z": utc(2025, 3, 9, 4, 15), "20251309T041500Z": None, "2025": None}
+    check(times.parse_stamp, "string", stamps)
 
 
 def test_bins_agree_with_numpy_on_the_edges_themselves(check):
@@ -122,6 +126,19 @@ def test_a_value_skips_bins_that_rounding_has_left_without_width(check):
     check(lambda value: histograms.bin_number(value, edges), "double", {0.3: 3, 0.1 + 0.2: 4})
 
 
+def test_bins_agree_with_a_search_of_the_edges_for_ranges_of_any_size(spark):
+    draw = np.random.default_rng(2)
+    rows = []
+    for _ in range(400):
+        low = draw.choice([-1, 0, 1]) * 10.0 ** draw.uniform(-320, 300)
+        high = low + (abs(low) or 10.0 ** draw.uniform(-320, 300)) * 10.0 ** draw.uniform(-17, 2)
+        edges = histograms.bin_edges(low, high, 20)
+        values = np.clip([*edges, *np.nextafter(edges, -np.inf), *np.nextafter(edges, np.inf)], edges[0], edges[-1])
+        rows += [(value, edges, min(sum(edge <= value for edge in edges), 20)) for value in values]
+    table = literal_table(spark, rows, "value double, edges array<double>, expected int")
+    assert table.where(~histograms.bin_number(F.col("value"), F.col("edges")).eqNullSafe(F.col("expected"))).isEmpty()
+
+
 def test_bin_edges_of_constants_and_of_nothing(check):
     table = {(5, 5): [4.5, 5, 5.5], (None, None): [0, 0.5, 1], (2, 6): [2, 4, 6]}
     assert {span: histograms.bin_edges(*span, 2) for span in table} == table

@@ -43,7 +43,9 @@ def test_only_a_strictly_lower_error_promotes_and_the_history_replays_alike(spar
 
 
 # Made-up damage to the production metadata.
-@pytest.mark.parametrize("text", ['{"tag": "ri', "[]", '{"test_metrics": {"mae": NaN}}', json.dumps({"test_metrics": "lost"})])
+@pytest.mark.parametrize(
+    "text", ['{"tag": "ri', "[]", '{"test_metrics": {"mae": NaN}}', json.dumps({"test_metrics": "lost"})]
+)
 def test_an_unreadable_production_error_counts_as_infinite(spark, ridge, out, text):
     registry = ModelRegistry(spark, str(out))
     offer(registry, ridge, 1.0)
@@ -71,7 +73,8 @@ def write_sets(trades, folder, *columns):
 def test_training_uses_the_features_that_the_sets_have(spark, trades, data, out, feature):
     sets = write_sets(trades, data, feature, "sale_price_yen")
     ridge, trees = records(training.train_and_promote(spark, str(data), str(out), n_rounds=2, **sets))
-    assert ridge["promoted"] and trees["promoted"] == trees["is_best"] == (trees["mae"] < ridge["mae"]) != ridge["is_best"]
+    assert ridge["promoted"]
+    assert trees["promoted"] == trees["is_best"] == (trees["mae"] < ridge["mae"]) != ridge["is_best"]
     assert ridge["n_train"] == (trades.train if feature == "city_ward" else trades.train.dropna(subset=feature)).count()
     summary = read_json(out / "training_summary.json")
     assert [*summary["features"]["categorical"], *summary["features"]["numeric"]] == [feature]
@@ -139,7 +142,8 @@ def test_the_whole_cycle_and_a_rerun_that_has_lost_its_inputs(spark, odd_dir, da
     alerts = [row["feature_type"] for row in records(run_sql(odd_dir, DRIFT_REPORT)) if row["status"] == "ALERT"]
     assert (result.n_train, result.n_test) == (splits.count("train"), splits.count("test"))
     assert (result.numeric_alerts, result.categorical_alerts) == (alerts.count("numeric"), alerts.count("categorical"))
-    assert [(result.report_days,)] == tuples(run_sql(odd_dir, "SELECT count(DISTINCT ts_utc::DATE) FROM prediction_log"))
+    days = run_sql(odd_dir, "SELECT count(DISTINCT ts_utc::DATE) FROM prediction_log")
+    assert [(result.report_days,)] == tuples(days)
     held_out = training.evaluate_ridge(spark, odd_dir).where("split = 'test' AND property_type = 'All'").first()
     assert result.best_mae <= result.ridge_mae == pytest.approx(held_out.mae)
     assert result.success and result.gate_passed == (result.best_mae < 20e6 and result.best_mape < 50)

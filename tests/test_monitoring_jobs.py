@@ -23,7 +23,8 @@ def test_equal_distributions_do_not_drift_and_reports_pile_up(spark, data, out):
 
 def test_disjoint_categories_are_as_far_apart_as_can_be(spark, data):
     log = [prediction(), prediction(at(days=60), city_ward="新区", effective_area_m2=500.0, coverage_ratio=None)]
-    scores = {row["feature"]: row for row in records(drift.drift_from_launch(spark, add_rows(data, prediction_log=log)))}
+    report = drift.drift_from_launch(spark, add_rows(data, prediction_log=log))
+    scores = {row["feature"]: row for row in records(report)}
     assert scores["city_ward"]["value"] == pytest.approx(math.sqrt(math.log(2)))
     assert scores["effective_area_m2"]["value"] == pytest.approx(math.log(1e12))
     assert (scores["coverage_ratio"]["value"], scores["coverage_ratio"]["status"]) == (None, "OK")
@@ -63,7 +64,8 @@ def test_the_weekly_run_leaves_reports_that_the_other_jobs_read(spark, data, out
     summary = read_json(max(out.glob("report_files/summary_*.json")))
     assert [row.city_ward for row in spark.read.csv(summary["mae_by_ward_csv"], header=True).collect()] == ["1区", "0区"]
     assert spark.read.csv(summary["drift_csv"], header=True).columns == ["feature", "type", "metric", "value", "status"]
-    assert tuples(report_history.monitor_summary_series(spark, str(out)), "is_latest", "p95_ms") == [(False, 3.75), (True, 3.75)]
+    series = report_history.monitor_summary_series(spark, str(out))
+    assert tuples(series, "is_latest", "p95_ms") == [(False, 3.75), (True, 3.75)]
     assert tuples(reports.analysis_report(spark, str(out)).groupBy("section").count()) == [("drift", 8)]
 
 
@@ -90,7 +92,8 @@ def test_the_dashboard_takes_an_inclusive_date_range(spark, data, out):
     data_dir = add_rows(data, prediction_log=[prediction(time, city_ward=ward) for time, ward in zip(times, "dcba")])
     shown = {"first_date": date(2025, 3, 1), "last_date": date(2025, 3, 2)}
     tiles = dashboard.dashboard_refresh(spark, data_dir, str(out), **shown).where("property_type = 'All'")
-    assert tuples(tiles, "city_ward", "n_predictions", "cost_per_1k") == [("All", 2, 0.0002), ("b", 1, 0.0002), ("c", 1, 0.0002)]
+    expected = [("All", 2, 0.0002), ("b", 1, 0.0002), ("c", 1, 0.0002)]
+    assert tuples(tiles, "city_ward", "n_predictions", "cost_per_1k") == expected
     assert [row.choice for row in spark.read.parquet(f"{out}/filter_options.parquet").collect()] == ["b", "c", "マンション"]
     assert read_json(out / "log_dates.json") == {"first_date": "2025-02-28", "last_date": "2025-03-03"}
     one_ward = dashboard.dashboard_histograms(spark, data_dir, city_ward="b", property_type="All", **shown)
@@ -106,7 +109,9 @@ def test_ward_errors_are_written_in_ascending_order(spark, odd_dir, out):
 
 def test_any_fired_trigger_recommends_retraining(spark, data, out):
     runs = [model_run("20250101T000000Z", 10e6)]
-    data_dir = add_rows(data, prediction_log=[prediction()], actuals=[sale("a", 62e6)], model_runs=runs, report_files=[])
+    data_dir = add_rows(
+        data, prediction_log=[prediction()], actuals=[sale("a", 62e6)], model_runs=runs, report_files=[]
+    )
     decisions.retrain_triggers(spark, data_dir, str(out))
     assert read_json(out / "retrain_recommendation.json")["retrain"] is False
     decisions.retrain_triggers(spark, add_rows(data, actuals=[sale("a", 63e6)]), str(out))
@@ -128,7 +133,23 @@ def test_raw_log_files_become_a_table_that_monitoring_reads(spark, data, out):
         ingestion.ingest_prediction_log(spark, str(data), str(out))
     assert (out / "flat_log.parquet" / "event_date=2025-03-01").is_dir()
     assert tuples(latency_trend(spark, str(out)), "event_date", "n", "max_ms") == [(date(2025, 3, 1), 2, 7.5)]
-    assert tuples(spark.read.parquet(f"{out}/quarantined_lines.parquet"), "reason") == [("bad_time",), ("blank",), ("malformed",)]
+    quarantined = spark.read.parquet(f"{out}/quarantined_lines.parquet")
+    assert tuples(quarantined, "reason") == [("bad_time",), ("blank",), ("malformed",)]
+
+
+def test_grown_and_new_log_files_add_only_their_new_lines(spark, data, out):
+    def ingest(folder, *latencies):
+        # Made-up log lines, and one that is damaged on purpose.
+        lines = [json.dumps({"ts_utc": "2025-03-01T23:00:00", "latency_ms": ms}) for ms in latencies] + ["{"]
+        (data / folder / "log_lines").mkdir(parents=True, exist_ok=True)
+        (data / folder / "log_lines" / "log.jsonl").write_text("\n".join(lines))
+        ingestion.ingest_prediction_log(spark, str(data / folder), str(out))
+        return [ms for (ms,) in tuples(spark.read.parquet(f"{out}/flat_log.parquet"), "latency_ms")]
+
+    assert ingest("first", 1, 2) == [1, 2]
+    assert ingest("first", 1, 2, 2) == [1, 2, 2]
+    assert ingest("late", 3) == [1, 2, 2, 3]
+    assert spark.read.parquet(f"{out}/quarantined_lines.parquet").count() == 2
 
 
 def test_deliveries_merge_to_the_same_table_in_any_order(spark, odd_dir, data, out, stop_once):
@@ -162,7 +183,8 @@ def test_deliveries_are_read_from_csv_by_their_own_headers(spark, data):
 
 def test_a_corrected_sale_replaces_its_training_rows(spark, data, out):
     log = [prediction(external_id=listing) for listing in "abc"]
-    sales.feed_back_outcomes(spark, add_rows(data / "first", prediction_log=log, actuals=list(map(sale, "abc"))), str(out))
+    first = add_rows(data / "first", prediction_log=log, actuals=list(map(sale, "abc")))
+    sales.feed_back_outcomes(spark, first, str(out))
     later = add_rows(data / "later", prediction_log=log, actuals=[sale("a", 70e6), sale("b", 0.0)])
     for _ in range(2):
         stored = sales.feed_back_outcomes(spark, later, str(out))

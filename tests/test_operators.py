@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import physical_plan, records, tuples
 from valuewatch.operators import joins, linear_system, quantiles
-from valuewatch.operators.execution import measure, stage
+from valuewatch.operators.execution import measure, measure_stored, spread, stage
 from valuewatch.operators.ranking import number_rows, top_places
 from valuewatch.sources.tables import literal_table
 
@@ -97,7 +97,7 @@ def test_a_lookup_broadcasts_by_bytes_and_not_by_rows(spark, monkeypatch):
         assert ("salt" not in physical_plan(joins.lookup(skewed_rows(spark), table, ["key"]))) == is_broadcast
 
 
-@pytest.mark.parametrize("materialize", [measure, stage])
+@pytest.mark.parametrize("materialize", [measure, stage, measure_stored])
 @pytest.mark.parametrize("size", [0, 50])
 def test_materializing_measures_in_the_same_pass(spark, materialize, size):
     stored = materialize(spark.range(size), last=F.max("id"))
@@ -105,6 +105,27 @@ def test_materializing_measures_in_the_same_pass(spark, materialize, size):
     assert stored.metrics == {"last": size - 1 if size else None}
 
 
+def test_rows_that_no_task_computes_are_measured_as_empty(spark):
+    stored = measure_stored(literal_table(spark, [], "id bigint").repartition(2))
+    assert (stored.n_rows, stored.n_bytes) == (0, 0)
+
+
+@pytest.mark.parametrize(("hot_key_rows", "uses_window"), [(10_000, True), (100, False)])
+def test_group_totals_use_a_window_only_for_few_rows(spark, monkeypatch, hot_key_rows, uses_window):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    rows = skewed_rows(spark).dropna()
+    totalled = joins.with_group_totals(measure(rows), ["key"], size=F.count("*")).rows
+    sizes = Counter(key for (key,) in tuples(rows))
+    assert ("Window" in physical_plan(totalled)) == uses_window
+    assert tuples(totalled) == [(key, sizes[key]) for (key,) in tuples(rows)]
+
+
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=cores + 1)))
+
+
 def test_rows_are_numbered_across_ranges(spark):
     coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(coalescing, False)

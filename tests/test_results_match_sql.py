@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, physical_plan, run_sql
-from valuewatch.catalog import jobs, restatements
+from tests.support import assert_same_rows, physical_plan, restatements, run_sql
+from valuewatch.catalog import jobs
 
 JOBS = jobs()
 STATEMENTS = restatements()

@@ -108,7 +108,13 @@ def test_shadow_scoring(spark, data_dir, dense):
     pairs = run_sql(data_dir, statement).to_pandas()
     pairs = pairs.fillna({"coverage_ratio": 60, "floor_area_ratio": 200, "model_tag": "unknown"})
     expected = [
-        (tag, len(rows), rows.abs_error.mean(), dense.errors(rows)[0], np.abs(rows.prediction_yen - dense.predict(rows)).mean())
+        (
+            tag,
+            len(rows),
+            rows.abs_error.mean(),
+            dense.errors(rows)[0],
+            np.abs(rows.prediction_yen - dense.predict(rows)).mean(),
+        )
         for tag, rows in pairs.groupby("model_tag")
     ]
     assert tuples(retraining.shadow_score_log(spark, data_dir)) == [in_yen(row) for row in expected]

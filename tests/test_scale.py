@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, assert_same_rows, at, physical_plan, prediction, run_sql
-from valuewatch.catalog import jobs, restatements
-from valuewatch.operators import joins, quantiles, trades
+from tests.support import add_rows, assert_same_rows, at, physical_plan, prediction, restatements, run_sql
+from valuewatch.catalog import jobs
+from valuewatch.operators import joins, quantiles, responses, trades
 from valuewatch.sources import csv_text
 from valuewatch.sources.prediction_log import read_log
 from valuewatch.sources.tables import literal_table, read_table
@@ -40,6 +40,10 @@ def everything_is_large(monkeypatch):
         "live_metrics",
         "metrics_by_production_run",
         "feed_back_outcomes",
+        "refresh_landed_trades",
+        "create_baseline",
+        "drift_trend",
+        "drift_category_detail",
         "drift_by_prefecture",
         "stream_live_mae",
         "stream_match_outcomes",
@@ -83,6 +87,11 @@ def test_cleaning_parses_each_number_once_and_does_not_shuffle(spark, small_dir)
     assert "Exchange" not in plan and "remarks" not in plan
 
 
+def test_each_response_is_parsed_once(spark, small_dir):
+    parsed = responses.parse_responses(read_table(spark, small_dir, "trade_responses"))
+    assert physical_plan(responses.explode_records(parsed)).count("StructField(data,ArrayType") == 1
+
+
 def test_each_log_line_is_parsed_once(spark, small_dir):
     plan = physical_plan(JOBS["log_line_quality"](spark, small_dir))
     assert plan.count("StructField(ts_utc,StringType") == 1

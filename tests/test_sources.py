@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import records, tuples
 from valuewatch.errors import JobError, MissingInputError
-from valuewatch.sources import folders, sinks, storage
+from valuewatch.sources import folders, sinks, storage, versioned
 from valuewatch.sources.csv_text import header_position, read_records, split_files
 from valuewatch.sources.json_text import with_json_object
 from valuewatch.sources.tables import literal_table, read_table
@@ -40,7 +40,8 @@ def test_csv_text_is_read_like_the_csv_module_reads_it(spark):
 def test_headers_are_chosen_per_file_and_long_cells_stay_whole(spark):
     remark = 'a "long", long\nremark' * 20_000
     quoted = '"' + remark.replace('"', '""') + '"'
-    texts = [("1", "\N{ZERO WIDTH NO-BREAK SPACE}second, first ,first\nb,,c\n"), ("2", f"second\n{quoted}"), ("3", "other\nx")]
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}second, first ,first\nb,,c\n"
+    texts = [("1", marked), ("2", f"second\n{quoted}"), ("3", "other\nx")]
     files = literal_table(spark, texts, "file_name string, file_text string")
     cells = read_records(split_files(files), {"cell": header_position(["first", "second"])})
     assert tuples(cells, "file_name", "cell") == [("1", None), ("2", remark), ("3", None)]
@@ -76,7 +77,8 @@ def test_text_files_are_named_by_their_path_inside_the_folder(spark, data):
     (landing / "a copy+1%.csv").write_text("東京", encoding="utf-8")
     (landing / "sub" / "b.csv").write_bytes(b"\xff")
     files = folders.read_text_files(spark, str(landing))
-    assert tuples(files, "file_name", "file_text") == [("a copy+1%.csv", "東京"), ("sub/b.csv", "\N{REPLACEMENT CHARACTER}")]
+    expected = [("a copy+1%.csv", "東京"), ("sub/b.csv", "\N{REPLACEMENT CHARACTER}")]
+    assert tuples(files, "file_name", "file_text") == expected
 
 
 def test_an_absent_table_is_reported(spark, data):
@@ -128,8 +130,22 @@ def test_a_merge_that_stops_midway_leaves_the_table_as_it_was(spark, out, stop_o
     assert tuples(table.read()) == [(JANUARY, 6)]
 
 
+def test_a_writer_removes_only_the_old_versions_that_it_wrote_itself(spark, out, monkeypatch):
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+    VersionedTable(spark, str(out), by_month(F.col("day"))).merge(daily(spark, (FEBRUARY, 1)), add_up)
+    [of_earlier_run] = (out / "versions").iterdir()
+    table = VersionedTable(spark, str(out), by_month(F.col("day")))
+    table.merge(daily(spark, (JANUARY, 1), (FEBRUARY, 1)), add_up)
+    for _ in range(3):
+        previous = table.read()
+        table.merge(daily(spark, (FEBRUARY, 1)), add_up)
+    assert tuples(table.read()) == [(JANUARY, 1), (FEBRUARY, 5)]
+    assert tuples(previous) == [(JANUARY, 1), (FEBRUARY, 4)]
+    assert of_earlier_run.exists() and len(list((out / "versions").iterdir())) == 4
+
+
 def test_appending_skips_known_keys_and_the_remains_of_a_crashed_write(spark, out):
-    sinks.append_unseen(daily(spark, (JANUARY, 1)), 1, str(out), "n", "day")
+    sinks.append_unseen(daily(spark, (JANUARY, 1)), 1, str(out), "day", key="n")
     shutil.copytree(out / "day=2025-01-05", out / "_temporary/0/task_202501050000_0001_m_000000/day=2025-01-06")
-    sinks.append_unseen(daily(spark, (JANUARY, 1), (JANUARY, 2)), 2, str(out), "n", "day")
+    sinks.append_unseen(daily(spark, (JANUARY, 1), (JANUARY, 2)), 2, str(out), "day", key="n")
     assert tuples(spark.read.parquet(str(out)), "day", "n") == [(JANUARY, 1), (JANUARY, 2)]

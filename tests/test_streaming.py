@@ -9,8 +9,8 @@ from datetime import date
 import pytest
 
 from tests.odd_data import odd_tables
-from tests.support import add_rows, assert_same_rows, at, prediction, run_sql, tuples
-from valuewatch.catalog import jobs, restatements
+from tests.support import add_rows, assert_same_rows, at, prediction, restatements, run_sql, tuples
+from valuewatch.catalog import jobs
 from valuewatch.errors import MissingInputError
 from valuewatch.plans.modelling.scoring import score_requests
 from valuewatch.plans.monitoring.drift import drift_from_launch
@@ -18,12 +18,15 @@ from valuewatch.sources import sinks, storage
 from valuewatch.sources.versioned import VersionedTable
 from valuewatch.streaming.alerts import stream_alerts
 from valuewatch.streaming.drift import stream_daily_drift
+from valuewatch.streaming.export import stream_metric_feed
 from valuewatch.streaming.ingestion import stream_ingest_log
 from valuewatch.streaming.metrics import stream_request_counters
 from valuewatch.streaming.runner import Pace
 from valuewatch.streaming.scoring import stream_score_requests
 
 STATEMENTS = {name: statement for name, statement in restatements().items() if name.startswith("stream_")}
+# The feed's result is meant to depend on how late its rows come.
+LATENESS_FREE = sorted(STATEMENTS.keys() - {"stream_metric_feed"})
 STREAMED = ("prediction_log", "log_lines", "actuals", "price_requests")
 # Where to stop the jobs that write twice per batch: between the two writes.
 BETWEEN_WRITES = {
@@ -39,7 +42,7 @@ def shuffled_thirds(*names):
     return [{name: rows[part::3] for name, rows in tables.items()} for part in range(3)]
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
+@pytest.mark.parametrize("name", LATENESS_FREE)
 def test_shuffled_batches_and_a_stop_change_nothing(spark, odd_dir, data, out, stop_once, name):
     job, streamed = jobs()[name], set(STREAMED)
     if name == "stream_live_mae":
@@ -103,6 +106,17 @@ def test_late_rows_at_the_end_of_a_month_are_seen_in_the_next(spark, data, out):
     assert tuples(later, "started_at") == [(at(days=-40),), (at(minutes=3),)]
 
 
+def test_the_feed_appends_each_window_once_it_has_closed(spark, data, out):
+    def feed_after(*minutes):
+        log = [prediction(at(minutes=minute)) for minute in minutes]
+        feed = stream_metric_feed(spark, add_rows(data, prediction_log=log), str(out))
+        return tuples(feed, "window_start", "n_requests")
+
+    assert feed_after(1, 14) == []
+    assert feed_after(2, 15) == [(at(), 2)]
+    assert feed_after(3, 11, 25) == [(at(), 2), (at(minutes=10), 2)]
+
+
 def test_drift_is_not_watched_without_a_baseline(spark, odd_dir, data):
     with pytest.raises(MissingInputError, match="baseline"):
         stream_daily_drift(spark, odd_dir, baseline_dir=str(data))
@@ -115,9 +129,12 @@ def test_raw_log_files_flow_on_into_the_panels(spark, data, out):
     for number in (1, 2):
         # A made-up log line, followed by a damaged one.
         (data / "log_lines" / f"{number}.jsonl").write_text(json.dumps({"ts_utc": "2025-03-01T20:00:00"}) + "\n{\n")
-        assert tuples(stream_ingest_log(spark, str(data), str(out)), "event_date", "n_rows") == [(date(2025, 3, 1), number)]
-        assert tuples(stream_request_counters(spark, str(out), str(out)), "status", "n_requests") == [("success", number)]
-    assert tuples(spark.read.parquet(f"{out}/quarantined_lines.parquet"), "line_text", "reason") == [("{", "malformed")] * 2
+        days = stream_ingest_log(spark, str(data), str(out))
+        assert tuples(days, "event_date", "n_rows") == [(date(2025, 3, 1), number)]
+        counters = stream_request_counters(spark, str(out), str(out))
+        assert tuples(counters, "status", "n_requests") == [("success", number)]
+    quarantined = spark.read.parquet(f"{out}/quarantined_lines.parquet")
+    assert tuples(quarantined, "line_text", "reason") == [("{", "malformed")] * 2
 
 
 def test_a_running_stream_keeps_its_table_current(spark, data, out):
@@ -134,7 +151,8 @@ def test_a_running_stream_keeps_its_table_current(spark, data, out):
         running = pool.submit(stream_request_counters, spark, data_dir, str(out), pace=Pace("200 milliseconds"))
         try:
             assert wait_for(0) == [(1,)]
-            spark.read.parquet(f"{data}/prediction_log.parquet").write.parquet(f"{data}/prediction_log.parquet", mode="append")
+            logged = spark.read.parquet(f"{data}/prediction_log.parquet")
+            logged.write.parquet(f"{data}/prediction_log.parquet", mode="append")
             assert wait_for(1) == [(2,)]
         finally:
             for query in spark.streams.active:

@@ -32,7 +32,8 @@ def test_city_trades_lose_no_field(spark, data, out, monkeypatch, caplog):
     monkeypatch.setattr(responses, "MAX_FIELD_COLUMNS", 5)
     remark = ' "as is",\nsold '
     usual = [{"TradePrice": "1", "tradeprice": "2", "a.b": remark}, {"取引価格（総額）": "3", "city_code": "x"}]
-    fetches = [response(1, usual), response(2, [*usual, {"Rare": "4"}]), response(3, []), response(4, usual, http_status=503)]
+    fetches = [response(1, usual), response(2, [*usual, {"Rare": "4"}])]
+    fetches += [response(3, []), response(4, usual, http_status=503)]
     with caplog.at_level(logging.INFO, "valuewatch"):
         land_city_trades(spark, add_rows(data, trade_responses=fetches, **PLACES), str(out))
     assert "{'usable': 2, 'failed': 1, 'malformed': 0, 'empty': 1}" in caplog.text
@@ -71,7 +72,8 @@ def test_a_rerun_replaces_only_the_prefecture_datasets_it_covers(spark, data, ou
     assert tuples(report, "pref_code", "from_period", "n_rows") == [("13", 20221, 2)]
     for name, price in (("raw", "取引価格（総額）"), ("normalized", "TradePrice")):
         sizes = read_csv(spark, out / name).groupBy("dataset", price).count()
-        assert tuples(sizes, "dataset", "count") == [("13_20221_20222", 2), ("13_20231_20232", 1), ("26_20221_20222", 1)]
+        expected = [("13_20221_20222", 2), ("13_20231_20232", 1), ("26_20221_20222", 1)]
+        assert tuples(sizes, "dataset", "count") == expected
     assert prepare_trade_folder(spark, data_dir, landing_dir=str(out / "normalized")).count() == 4
     with pytest.raises(InvalidInputError, match="朧"):
         land_prefecture_trades(spark, data_dir, prefecture="朧")
@@ -115,7 +117,8 @@ def test_a_real_landing_folder_is_read_by_its_preferred_files(spark, data, out):
         (landing / name).write_text(text, encoding="utf-8-sig")
     (landing / "trades_2.csv").write_text("Prefecture\n東京都\n", encoding="utf-8")
     prepared = prepare_trade_folder(spark, str(data), str(out), landing_dir=str(landing))
-    assert tuples(prepared, "file_name", "property_type", "transaction_date") == [("trades_1.csv", "土地", date(2022, 2, 15))]
+    expected = [("trades_1.csv", "土地", date(2022, 2, 15))]
+    assert tuples(prepared, "file_name", "property_type", "transaction_date") == expected
     assert tuples(read_csv(spark, out / "unpriced_files")) == [("trades_2.csv", "fail")]
     assert read_json(out / "data_dictionary.json")["rows"] == {"read": 2, "kept": 1, "train": 0, "test": 1}
 
@@ -124,7 +127,8 @@ def test_file_validation_needs_a_file_and_reports_every_column(spark, data, out)
     data_dir = add_rows(data, trade_files=[{"file_name": "old.bak", "file_text": ""}])
     with pytest.raises(MissingInputError):
         validate_trade_files(spark, data_dir)
-    add_rows(data, trade_files=[{"file_name": "a.csv", "file_text": "Prefecture,Type,Note\n" + "x,y\n" * 75 + "x,,z\n" * 25}])
+    text = "Prefecture,Type,Note\n" + "x,y\n" * 75 + "x,,z\n" * 25
+    add_rows(data, trade_files=[{"file_name": "a.csv", "file_text": text}])
     assert not validate_trade_files(spark, data_dir).first().passed
     assert validate_trade_files(spark, data_dir, str(out), null_limit=0.25).first().passed
     shares = spark.read.parquet(f"{out}/null_shares.parquet")

@@ -64,12 +64,18 @@ def test_contributions_are_the_shapley_values(spark, odd_dir):
     roots = [tree._java_obj.rootNode() for tree in model.ensemble.trees]
     for row in model.inputs.transform(explain(model, trades.test.orderBy("trade_id").limit(4))).collect():
         worth = {
-            frozenset(known): np.dot(model.ensemble.treeWeights, [expected_value(root, row.inputs, known) for root in roots])
+            frozenset(known): np.dot(
+                model.ensemble.treeWeights, [expected_value(root, row.inputs, known) for root in roots]
+            )
             for size in range(4)
             for known in combinations(range(3), size)
         }
         shapley = [
-            sum((worth[known | {feature}] - worth[known]) / (3 * math.comb(2, len(known))) for known in worth if feature not in known)
+            sum(
+                (worth[known | {feature}] - worth[known]) / (3 * math.comb(2, len(known)))
+                for known in worth
+                if feature not in known
+            )
             for feature in range(3)
         ]
         assert list(row.contributions) == pytest.approx(shapley, abs=1e-3)

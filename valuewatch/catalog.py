@@ -15,7 +15,8 @@ from valuewatch import plans, streaming
 Job = Callable[..., DataFrame]
 
 
-def _modules() -> Iterator[ModuleType]:
+def job_modules() -> Iterator[ModuleType]:
+    """Every module of the packages that hold jobs."""
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             yield importlib.import_module(found.name)
@@ -32,19 +33,7 @@ def jobs() -> dict[str, Job]:
     """The public functions in `plans` and `streaming` that take a session and a data folder and return rows."""
     return {
         name: job
-        for module in _modules()
+        for module in job_modules()
         for name, job in inspect.getmembers(module, _is_job)
         if job.__module__ == module.__name__
     }
-
-
-def restatements() -> dict[str, str]:
-    """The DuckDB SQL of each job that has some: the constant of a `_sql` module that bears the job's name."""
-    names = jobs()
-    return {
-        name.lower(): statement
-        for module in _modules()
-        if module.__name__.endswith("_sql")
-        for name, statement in vars(module).items()
-        if name.isupper() and name.lower() in names
-    }

@@ -12,6 +12,9 @@ LATENCY_BOUNDS_MS = (1.0, 2.5, 5.0, 7.5, 10.0, 25.0, 50.0, 75.0, 100.0, 250.0, 5
 PRICE_BOUNDS_YEN = (10e6, 25e6, 50e6, 75e6, 100e6, 150e6, 200e6, 500e6)
 
 _HALF_WIDTH = 0.5
+# The ranges in which rounding error is far below a bin's width: as a share of the values, and absolutely.
+_NARROWEST_SHARE = 1e-9
+_WIDEST = 1e300
 
 
 def bin_edges(low: float | None, high: float | None, bins: int) -> list[float]:
@@ -37,15 +40,17 @@ def bin_edge_array(low: Column, high: Column, bins: int) -> Column:
 def bin_number(value: Column, edges: Column) -> Column:
     """The bin that holds the value, from 1; null outside the array of edges. Only the last includes its upper edge.
 
-    Dividing by the bin width can misplace a value that lies on an edge, so that guess is checked against the
-    edges. The few values that fail the check are placed by counting the edges below them.
+    Dividing by the bin width can misplace a value that lies on an edge, so division only finds the nearest edge
+    and a comparison decides the side. Edges so close that rounding merges them are counted instead; for constant
+    edges Catalyst drops whichever way is not needed.
     """
     bins = F.array_size(edges) - 1
     low, high = edges[0], edges[bins]
-    guess = F.least(F.width_bucket(value, low, high, bins), bins).cast("int")
-    is_right = (edges[guess - 1] <= value) & ((value < edges[guess]) | (guess == bins))
-    by_counting = F.least(F.array_size(F.filter(edges, lambda edge: edge <= value)), bins)
-    return F.when(value.between(low, high), F.when(is_right, guess).otherwise(by_counting))
+    nearest = ((value - low) / (high - low) * bins + 0.5).cast("int")
+    by_division = nearest + (value >= edges[nearest]).cast("int")
+    by_counting = F.array_size(F.filter(edges, lambda edge: edge <= value))
+    are_distinct = (high - low).between(F.abs(high) * _NARROWEST_SHARE + 1 / _WIDEST, _WIDEST)
+    return F.when(value.between(low, high), F.least(F.when(are_distinct, by_division).otherwise(by_counting), bins))
 
 
 def bucket_number(value: Column, bounds: Sequence[float]) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from valuewatch.functions.homes import MODEL_FEATURES, Features
 from valuewatch.functions.numbers import is_finite
-from valuewatch.operators.execution import Materialized, measure
+from valuewatch.operators.execution import Materialized, measure, measure_stored
 from valuewatch.operators.joins import lookup
 from valuewatch.operators.ranking import number_rows
 from valuewatch.sources import storage
@@ -32,7 +32,7 @@ class Scale(NamedTuple):
         return (value - self.mean) / self.deviation
 
 
-def scale_of(name: str) -> Column:
+def _scale_of(name: str) -> Column:
     """An aggregate that gives the fields of a column's `Scale`.
 
     A constant is recognised by its extremes, because rounding can leave its computed deviation just above zero.
@@ -77,7 +77,7 @@ def attach_levels(rows: DataFrame, levels: Materialized, categorical: Sequence[s
 
 def read_levels(spark: SparkSession, path: str, value: str) -> Materialized:
     """Load a saved table of `term` and the column declared by `value`."""
-    return measure(spark.read.schema(f"term string, {value}").parquet(path))
+    return measure_stored(spark.read.schema(f"term string, {value}").parquet(path))
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ class Encoding:
     @classmethod
     def fit(cls, train: DataFrame, features: Features = MODEL_FEATURES) -> Encoding:
         """Learn from `train`. Ids run from 0 in feature order, within a feature by code point with null last."""
-        scales = train.agg(*map(scale_of, features.numeric)).first().asDict()
+        scales = train.agg(*map(_scale_of, features.numeric)).first().asDict()
         terms = explode_levels(train, features.categorical).distinct()
         feature_position = F.array_position(F.lit(list(features.categorical)), term_feature("term"))
         numbered = number_rows(terms, [feature_position, ~F.col("term").contains("="), "term"], "id")

@@ -54,9 +54,9 @@ def explain(model: BoostedTrees, rows: DataFrame) -> DataFrame:
         totals = np.zeros_like(values)
         for tests, table in tables.value:
             passed = ((values[at] > low) & (values[at] <= high) for at, low, high in tests)
-            pattern = sum(passes << bit for bit, passes in enumerate(passed))
+            pattern = sum(passes * np.uint16(1 << bit) for bit, passes in enumerate(passed)).astype(np.intp)
             for (at, _, _), by_pattern in zip(tests, table):
-                totals[at] += by_pattern[pattern]
+                totals[at] += by_pattern.take(pattern)
         return pd.DataFrame(totals.T, columns=names)
 
     priced = model.price_inputs(model.inputs.transform(rows)).withColumn("inputs", vector_to_array(F.col("inputs")))

@@ -1,28 +1,25 @@
 """The ridge baseline: a linear price model on standardized numbers and one indicator per category level.
 
-The fit needs only sums. Two aggregate scans reduce any number of rows to the normal equations, whose size
-depends on the levels alone, and solving those gives the exact minimiser without iterating over the rows.
+The fit solves the normal equations, which gives the exact minimiser without iterating over the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import combinations, combinations_with_replacement
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.errors import MissingInputError
 from valuewatch.functions.homes import MODEL_FEATURES, TARGET, Features
-from valuewatch.models.encoding import Scale, attach_levels, level_term, read_levels, scale_of
+from valuewatch.models.encoding import Scale, attach_levels, read_levels
+from valuewatch.models.normal_equations import INTERCEPT, TrainingSums
 from valuewatch.operators.execution import Materialized, measure
 from valuewatch.operators.linear_system import solve
 from valuewatch.sources import storage
 
 ALPHA = 2.0
-INTERCEPT = "intercept"
 
 
 @dataclass(frozen=True)
@@ -36,6 +33,7 @@ class RidgeModel:
     dense_weights: dict[str, float]
     weights: Materialized
     alpha: float
+    n_train: int
 
     @property
     def parameters(self) -> dict[str, Any]:
@@ -44,16 +42,30 @@ class RidgeModel:
     @classmethod
     def fit(cls, train: DataFrame, features: Features = MODEL_FEATURES, alpha: float = ALPHA) -> RidgeModel:
         """Fit on rows that have a price and all numeric features. Raises `MissingInputError` without rows."""
-        n_rows, mean_price, *spreads = train.agg(F.count("*"), F.avg(TARGET), *map(scale_of, features.numeric)).first()
-        if not n_rows:
+        return cls.from_sums(TrainingSums.of(train, features), alpha)
+
+    @classmethod
+    def from_sums(cls, sums: TrainingSums, alpha: float = ALPHA) -> RidgeModel:
+        """`fit` on rows that are already summed.
+
+        The sums are of unscaled numbers, whose weights are the standardized ones over the deviation. So each is
+        penalised by `alpha` times its feature's variance, and converted afterwards.
+        """
+        if not sums.n_rows:
             raise MissingInputError("There is no complete row to train on.")
-        scales = {name: Scale(*spread) for name, spread in zip(features.numeric, spreads)}
-        entries = _normal_equations(train, features.categorical, scales, mean_price, alpha)
-        # Prices are centred for the solver, so their mean returns in the intercept.
-        uncentred = F.col("weight") + F.when(F.col("term") == INTERCEPT, mean_price).otherwise(0.0)
-        dense = {name: F.max(F.when(F.col("term") == name, F.col("weight"))) for name in (INTERCEPT, *scales)}
-        weights = measure(solve(entries).withColumn("weight", uncentred), **dense)
-        return cls(features.categorical, scales, weights.metrics, weights, alpha)
+        scales = {name: sums.scale(name) for name in sums.features.numeric}
+        term, weight = F.col("term"), F.col("weight")
+        penalties = {INTERCEPT: 0.0} | {name: alpha * scale.deviation**2 for name, scale in scales.items()}
+        penalty = F.when(term == F.col("other"), _by_term(penalties, F.lit(alpha))).otherwise(0.0)
+        solution = solve(sums.equations().withColumn("value", F.col("value") + penalty))
+        solved = measure(solution, **{name: F.max(F.when(term == name, weight)) for name in penalties})
+
+        unscaled = solved.metrics
+        shift = sum(unscaled[name] * (scale.mean - sums.centres[name]) for name, scale in scales.items())
+        dense_weights = {INTERCEPT: unscaled[INTERCEPT] + sums.centres[TARGET] + shift}
+        dense_weights |= {name: unscaled[name] * scale.deviation for name, scale in scales.items()}
+        weights = solved.narrowed(lambda rows: rows.withColumn("weight", _by_term(dense_weights, weight)))
+        return cls(sums.features.categorical, scales, dense_weights, weights, alpha, sums.n_rows)
 
     def predict(self, rows: DataFrame, column: str = "prediction_yen") -> DataFrame:
         """Add the model's price. A level unseen in training contributes nothing; a missing number gives null."""
@@ -81,6 +93,7 @@ class RidgeModel:
             "scales": {name: scale._asdict() for name, scale in self.scales.items()},
             "dense_weights": self.dense_weights,
             "alpha": self.alpha,
+            "n_train": self.n_train,
         }
         storage.write_json(self.weights.rows.sparkSession, f"{folder}/model.json", document)
 
@@ -88,42 +101,15 @@ class RidgeModel:
     def load(cls, spark: SparkSession, folder: str) -> RidgeModel:
         """Load what `save` stored."""
         document = storage.require_json(spark, f"{folder}/model.json")
-        scales = {name: Scale(**scale) for name, scale in document["scales"].items()}
-        weights = read_levels(spark, f"{folder}/weights.parquet", "weight double")
-        return cls(tuple(document["categorical"]), scales, document["dense_weights"], weights, document["alpha"])
-
-
-def _normal_equations(
-    train: DataFrame, categorical: tuple[str, ...], scales: dict[str, Scale], mean_price: float, alpha: float
-) -> DataFrame:
-    """The sums of products of every two terms, and of every term with the price, in the form that `solve` takes.
-
-    Rows are first summed per combination of all their levels. The margins of those few sums give the entries:
-    over all rows for two numbers, per level for a level and a number, and per pair of levels for two levels.
-    """
-    numbers = {name: scale.standardize(F.col(name)) for name, scale in scales.items()}
-    numbers |= {INTERCEPT: F.lit(1.0), TARGET: F.col(TARGET) - mean_price}
-    dense = (INTERCEPT, *scales, TARGET)
-    products = {f"{a}_by_{b}": (a, b) for a, b in combinations_with_replacement(dense, 2) if a != TARGET}
-    sums = (F.expr(f"sum({a} * {b}) AS {name}") for name, (a, b) in products.items())
-    cells = train.withColumns(numbers).groupBy(*categorical).agg(*sums)
-    margins = (
-        cells.select(*(level_term(feature).alias(feature) for feature in categorical), *products)
-        .groupingSets([levels for size in range(3) for levels in combinations(categorical, size)], *categorical)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in products))
-        .withColumn("levels", F.array_compact(F.array(*categorical).cast("array<string>")))
-    )
-
-    def entries(triples: Iterable[tuple[str, str, str]]) -> Column:
-        structs = ("named_struct('term', {}, 'other', {}, 'value', {})".format(*triple) for triple in triples)
-        return F.expr(f"array({', '.join(structs)})")
-
-    count = f"{INTERCEPT}_by_{INTERCEPT}"
-    overall = entries((f"'{a}'", f"'{b}'", name) for name, (a, b) in products.items())
-    with_numbers = (("levels[0]", f"'{name}'", f"{INTERCEPT}_by_{name}") for name in dense)
-    of_level = entries([("levels[0]", "levels[0]", count), *with_numbers])
-    of_pair = entries([("levels[0]", "levels[1]", count)])
-    n_levels = F.size("levels")
-    listed = margins.select(F.inline(F.when(n_levels == 0, overall).when(n_levels == 1, of_level).otherwise(of_pair)))
-    penalty = F.when((F.col("term") == F.col("other")) & (F.col("term") != INTERCEPT), alpha).otherwise(0.0)
-    return listed.withColumns({"other": F.nullif("other", F.lit(TARGET)), "value": F.col("value") + penalty})
+        return cls(
+            categorical=tuple(document["categorical"]),
+            scales={name: Scale(**scale) for name, scale in document["scales"].items()},
+            dense_weights=document["dense_weights"],
+            weights=read_levels(spark, f"{folder}/weights.parquet", "weight double"),
+            alpha=document["alpha"],
+            n_train=document["n_train"],
+        )
+
+
+def _by_term(values: dict[str, float], otherwise: Column) -> Column:
+    return F.coalesce(*(F.when(F.col("term") == term, value) for term, value in values.items()), otherwise)

@@ -14,7 +14,7 @@ from valuewatch.errors import MissingInputError
 from valuewatch.functions.homes import MODEL_FEATURES, TARGET, Features
 from valuewatch.functions.numbers import finite
 from valuewatch.models.encoding import attach_levels, explode_levels, read_levels
-from valuewatch.operators.execution import Materialized, checkpoint, measure
+from valuewatch.operators.execution import Materialized, checkpoint, measure, spread
 from valuewatch.sources import storage
 from valuewatch.sources.tables import literal_table
 
@@ -105,7 +105,7 @@ class BoostedTrees:
     ) -> BoostedTrees:
         """Fit on rows that have a price. Raises `MissingInputError` without rows."""
         inputs = TreeInputs.fit(train, features)
-        examples = checkpoint(inputs.transform(train).select("inputs", TARGET))
+        examples = checkpoint(inputs.transform(spread(train)).select("inputs", TARGET))
         return cls(inputs, settings.estimator().fit(examples), settings)
 
     def predict(self, rows: DataFrame, column: str = "prediction_yen") -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from valuewatch.functions.histograms import bin_edges, bin_number
 from valuewatch.functions.homes import REQUEST_FEATURES, Features
 from valuewatch.functions.labels import ALERT, Limits, grade
-from valuewatch.operators.execution import checkpoint
+from valuewatch.operators.execution import Materialized, measure
 from valuewatch.operators.histogram import extremes
+from valuewatch.operators.joins import lookup, with_group_totals
 from valuewatch.sources.tables import literal_table
 
 BINS = 20
@@ -39,11 +40,12 @@ def count_buckets(
     def bucket(name: str) -> Column:
         value = F.col(name)
         label = F.coalesce(bin_number(value, edges[name]).cast("string"), F.lit(OUTSIDE))
-        return F.when(value.isNotNull(), label).alias(name)
+        return F.when(value.isNotNull(), label)
 
-    buckets = rows.select(*by, *features.categorical, *map(bucket, features.numeric))
-    long_form = buckets.unpivot(list(by), list(features.names), "feature", "bucket")
-    return long_form.groupBy(*by, "feature", "bucket").agg(F.count("*").alias("n"))
+    buckets = rows.select(*by, F.array(*features.categorical, *map(bucket, features.numeric)).alias("buckets"))
+    long_form = buckets.select(*by, F.posexplode_outer("buckets").alias("position", "bucket"))
+    counts = long_form.groupBy(*by, "position", "bucket").agg(F.count("*").alias("n"))
+    return counts.select(*by, F.lit(list(features.names))[F.col("position")].alias("feature"), "bucket", "n")
 
 
 @dataclass(frozen=True)
@@ -52,26 +54,25 @@ class Baseline:
 
     features: Features
     edges: dict[str, list[float]]
-    counts: DataFrame
+    counts: Materialized
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Features = REQUEST_FEATURES) -> Baseline:
         """Profile `rows`, with bins that span each numeric feature's values."""
         edges = {name: bin_edges(low, high, BINS) for name, (low, high) in extremes(rows, features.numeric).items()}
-        return cls(features, edges, checkpoint(count_buckets(rows, features, _as_arrays(edges))))
+        return cls(features, edges, measure(count_buckets(rows, features, _as_arrays(edges))))
 
     def count(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Bucket counts of other rows in this baseline's bins."""
         return count_buckets(rows, self.features, _as_arrays(self.edges), by)
 
     def compare(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The `drift_scores` of `rows`, per group of `by`."""
-        counts = self.count(rows, by)
-        if not by:
-            every_feature = [(name, None, 0) for name in self.features.names]
-            seeds = literal_table(rows.sparkSession, every_feature, "feature string, bucket string, n bigint")
-            counts = counts.union(seeds)
-        return drift_scores(self.counts, checkpoint(counts), self.features, by)
+        """The `drift_scores` of `rows`, per group of `by`. Without groups every feature is scored, even on no rows."""
+        counts = measure(self.count(rows, by))
+        if not by and not counts.n_rows:
+            nothing = [(name, None, 0) for name in self.features.names]
+            counts = measure(literal_table(rows.sparkSession, nothing, "feature string, bucket string, n bigint"))
+        return drift_scores(self.counts, counts, self.features, by)
 
     def bins(self) -> DataFrame:
         """Every bin of the numeric features: `feature`, `bucket`, `lower_edge` and `upper_edge`."""
@@ -81,11 +82,11 @@ class Baseline:
             for number, (lower, upper) in enumerate(zip(edges, edges[1:]), start=1)
         ]
         schema = "feature string, bucket string, lower_edge double, upper_edge double"
-        return literal_table(self.counts.sparkSession, rows, schema)
+        return literal_table(self.counts.rows.sparkSession, rows, schema)
 
     def profile(self) -> DataFrame:
         """One row per bin, empty ones included, and per category, with its count and its share of the feature."""
-        shares = _with_shares(self.counts, self.features, ["feature"]).where("is_counted")
+        shares = _with_shares(self.counts, self.features, ["feature"]).rows.where("is_counted")
         return shares.join(self.bins(), ["feature", "bucket"], "full").select(
             "feature",
             "bucket",
@@ -98,14 +99,14 @@ class Baseline:
 
     def side_by_side(self, rows: DataFrame) -> DataFrame:
         """Per bin or category found on either side: `n_baseline`, `n_recent`, and each as a share of its side."""
-        sides = self.counts.selectExpr("feature", "bucket", "n AS n_baseline", "0L AS n_recent").union(
+        sides = self.counts.rows.selectExpr("feature", "bucket", "n AS n_baseline", "0L AS n_recent").union(
             self.count(rows).selectExpr("feature", "bucket", "0L", "n")
         )
         sums = [F.sum(side).alias(side) for side in ("n_baseline", "n_recent")]
-        aligned = checkpoint(sides.where(_is_counted(self.features)).groupBy("feature", "bucket").agg(*sums))
-        totals = aligned.groupBy("feature").agg(*sums).toDF("feature", "baseline_total", "recent_total")
-        return aligned.join(totals, "feature").select(
-            *aligned.columns,
+        aligned = measure(sides.where(_is_counted(self.features)).groupBy("feature", "bucket").agg(*sums))
+        totals = {"baseline_total": F.sum("n_baseline"), "recent_total": F.sum("n_recent")}
+        return with_group_totals(aligned, ["feature"], **totals).rows.select(
+            *aligned.rows.columns,
             _share("n_baseline", "baseline_total").alias("baseline_share"),
             _share("n_recent", "recent_total").alias("recent_share"),
         )
@@ -143,18 +144,17 @@ def _share(count: Column | str, total: str) -> Column:
     return F.zeroifnull(F.try_divide(count, total))
 
 
-def _with_shares(counts: DataFrame, features: Features, keys: Sequence[str]) -> DataFrame:
+def _with_shares(counts: Materialized, features: Features, keys: Sequence[str]) -> Materialized:
     """Add each bucket's `share` of its group, and the `even_share` it would have if all were equally full."""
-    flagged = counts.withColumn("is_counted", _is_counted(features) & (F.col("n") > 0))
-    totals = flagged.groupBy(*keys).agg(
-        F.expr("sum(n) FILTER (WHERE is_counted) AS total"), F.expr("count_if(is_counted) AS n_buckets")
-    )
-    shares = {"share": _share("n", "total"), "even_share": _share(F.lit(1), "n_buckets")}
-    return flagged.join(totals, list(keys)).withColumns(shares).drop("total", "n_buckets")
+    is_counted = _is_counted(features) & (F.col("n") > 0)
+    totals = {"total": F.sum(F.when(is_counted, F.col("n"))), "n_buckets": F.count(F.when(is_counted, 1))}
+    totalled = with_group_totals(counts, keys, **totals)
+    shares = {"is_counted": is_counted, "share": _share("n", "total"), "even_share": _share(F.lit(1), "n_buckets")}
+    return totalled.widened(totalled.rows.withColumns(shares))
 
 
-def drift_scores(baseline: DataFrame, recent: DataFrame, features: Features, by: Sequence[str] = ()) -> DataFrame:
-    """Score and grade every group and feature of the bucket counts `recent`. Both inputs are read twice.
+def drift_scores(baseline: Materialized, recent: Materialized, features: Features, by: Sequence[str] = ()) -> DataFrame:
+    """Score and grade every group and feature of the bucket counts `recent`.
 
     The baseline serves all groups, except along those columns of `by` that it has too. Returns `by`,
     `SCORE_COLUMNS`, the numbers of values `n_baseline` and `n_recent`, and `n_outside`: the recent values beyond
@@ -164,43 +164,47 @@ def drift_scores(baseline: DataFrame, recent: DataFrame, features: Features, by:
     groups times buckets rows. Instead each group starts from the sum for lacking all of them, which is computed
     once, and takes back the part of those it has.
     """
-    baseline_keys = [*(name for name in by if name in baseline.columns), "feature"]
+    baseline_keys = [*(name for name in by if name in baseline.rows.columns), "feature"]
     keys = [*by, "feature"]
-    is_numeric = _is_numeric(features)
-    p, q, nothing = F.col("baseline_share"), F.col("share"), F.lit(0.0)
-
-    def term(baseline_share: Column, recent_share: Column) -> Column:
-        jsd = _jensen_shannon_term(baseline_share, recent_share)
-        return F.when(is_numeric, psi_term(baseline_share, recent_share)).otherwise(jsd)
-
-    # A side without any category is all smoothing, which renormalises to even shares.
-    against_even = _jensen_shannon_term(q, F.col("even_share"))
-    known = _with_shares(baseline, features, baseline_keys).where("is_counted")
-    known = known.withColumn("if_lacking", term(q, nothing))
-    whole = known.groupBy(*baseline_keys).agg(
+    shares = _with_shares(baseline, features, baseline_keys).narrowed(lambda rows: rows.where("is_counted"))
+    known = shares.narrowed(lambda rows: rows.select(*baseline_keys, "bucket", F.col("share").alias("baseline_share")))
+    whole = shares.narrowed(lambda rows: rows.groupBy(*baseline_keys).agg(*_baseline_sums(features)))
+    buckets = lookup(_with_shares(recent, features, keys).rows, known, [*baseline_keys, "bucket"], "left")
+    groups = buckets.groupBy(*keys).agg(*_recent_sums(features))
+    return _graded(lookup(groups, whole, baseline_keys, "left").fillna(0), features, by)
+
+
+def _term(features: Features, baseline_share: Column, recent_share: Column) -> Column:
+    shares = (baseline_share, recent_share)
+    return _by_kind(features, psi_term(*shares), _jensen_shannon_term(*shares))
+
+
+def _against_even() -> Column:
+    """A bucket's term if the other side has no category at all: its smoothing then renormalises to even shares."""
+    return _jensen_shannon_term(F.col("share"), F.col("even_share"))
+
+
+def _baseline_sums(features: Features) -> list[Column]:
+    return [
         F.sum("n").alias("n_baseline"),
         F.count("*").alias("baseline_buckets"),
-        F.sum("if_lacking").alias("all_lacking"),
-        F.sum(against_even).alias("baseline_against_even"),
-    )
-    known = known.select(*baseline_keys, "bucket", q.alias("baseline_share"), "if_lacking")
-    is_counted = F.col("is_counted")
-    is_outside = F.when(is_numeric, F.col("bucket") == OUTSIDE).otherwise(is_counted & p.isNull())
-    groups = (
-        _with_shares(recent, features, keys)
-        .join(known, [*baseline_keys, "bucket"], "left")
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(n) FILTER (WHERE bucket IS NOT NULL) AS n_recent"),
-            F.sum(F.when(is_outside, F.col("n"))).alias("n_outside"),
-            F.count_if(is_counted).alias("recent_buckets"),
-            F.count(p).alias("shared_buckets"),
-            F.sum("if_lacking").alias("not_lacking"),
-            F.sum(F.when(is_counted, term(F.zeroifnull(p), q))).alias("present"),
-            F.sum(F.when(is_counted, against_even)).alias("recent_against_even"),
-        )
-    )
-    return _graded(groups.join(whole, baseline_keys, "left").fillna(0), features, by)
+        F.sum(_term(features, F.col("share"), F.lit(0.0))).alias("all_lacking"),
+        F.sum(_against_even()).alias("baseline_against_even"),
+    ]
+
+
+def _recent_sums(features: Features) -> list[Column]:
+    known, is_counted = F.col("baseline_share"), F.col("is_counted")
+    is_outside = _by_kind(features, F.col("bucket") == OUTSIDE, is_counted & known.isNull())
+    return [
+        F.sum(F.when(F.col("bucket").isNotNull(), F.col("n"))).alias("n_recent"),
+        F.sum(F.when(is_outside, F.col("n"))).alias("n_outside"),
+        F.count_if(is_counted).alias("recent_buckets"),
+        F.count(known).alias("shared_buckets"),
+        F.sum(F.when(known.isNotNull(), _term(features, known, F.lit(0.0)))).alias("not_lacking"),
+        F.sum(F.when(is_counted, _term(features, F.zeroifnull(known), F.col("share")))).alias("present"),
+        F.sum(F.when(is_counted, _against_even())).alias("recent_against_even"),
+    ]
 
 
 def _graded(sums: DataFrame, features: Features, by: Sequence[str]) -> DataFrame:

@@ -29,9 +29,14 @@ class Materialized:
     metrics: dict[str, Any] = field(default_factory=dict)
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Materialized:
-        """Apply a filter or projection. The measured sizes remain as upper bounds."""
+        """Apply a filter, projection or aggregation. The measured sizes remain as upper bounds."""
         return replace(self, rows=narrow(self.rows))
 
+    def widened(self, rows: DataFrame) -> Materialized:
+        """Stand for `rows`: the same rows with further columns of a fixed width."""
+        added = len(rows.columns) - len(self.rows.columns)
+        return replace(self, rows=rows, n_bytes=self.n_bytes + self.n_rows * added * _FIELD_BYTES)
+
 
 def _variable_bytes(column: StructField) -> Column | None:
     if isinstance(column.dataType, StringType):
@@ -45,9 +50,9 @@ def _materialize(rows: DataFrame, metrics: dict[str, Column], store: Callable[[D
     widths = [width for column in rows.schema if (width := _variable_bytes(column)) is not None]
     count = F.count(F.lit(1))
     size = sum((F.zeroifnull(F.sum(width)) for width in widths), count * (_FIELD_BYTES * len(rows.columns)))
+    aggregates = [metric.alias(name) for name, metric in {"n_rows": count, "n_bytes": size, **metrics}.items()]
     observation = Observation()
-    named = (metric.alias(name) for name, metric in metrics.items())
-    stored = store(rows.observe(observation, count.alias("n_rows"), size.alias("n_bytes"), *named))
+    stored = store(rows.observe(observation, *aggregates))
     observed = observation.get
     return Materialized(stored, observed["n_rows"], observed["n_bytes"], {name: observed[name] for name in metrics})
 
@@ -74,6 +79,16 @@ def stage(rows: DataFrame, **metrics: Column) -> Materialized:
     return _materialize(rows, metrics, store)
 
 
+def measure_stored(rows: DataFrame, **metrics: Column) -> Materialized:
+    """Like `measure`, for rows that come straight from a stored table, and so need no copy."""
+
+    def scan(observed: DataFrame) -> DataFrame:
+        observed.write.format("noop").mode("append").save()
+        return rows
+
+    return _materialize(rows, metrics, scan)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block, such as one batch of a stream. Lost ones are recomputed."""
@@ -83,6 +98,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(scan: DataFrame) -> int:
+    """How many tasks suit work on a stored table: as many as read it, and at least one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a small stored table out to all cores, ahead of work that costs far more than a shuffle.
+
+    Spark splits files by their compressed size and never inside a row group, so minutes of parsing can land in one
+    task. A scan with more tasks than there are cores is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if task_count(scan) == cores else scan
+
+
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to parse, without parsing them again.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuewatch.operators.execution import Materialized, measure, run_together
@@ -19,12 +19,28 @@ _HOT_KEY_CANDIDATES = 100
 def lookup(rows: DataFrame, table: DataFrame | Materialized, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner- or left-join possibly skewed `rows` to `table`.
 
-    The table is measured first. It is broadcast if it proves small, and joined by `salted_join` otherwise.
+    The table is measured first. It is broadcast if it proves small, and joined by `salted_join` otherwise: by
+    hashing if its share of each shuffle partition is that small, which saves sorting `rows`, and else by sorting.
     """
     measured = table if isinstance(table, Materialized) else measure(table)
     if measured.n_bytes <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(measured.rows), list(on), how)
-    return salted_join(rows, measured.rows, on, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits_in_tasks = measured.n_bytes <= BROADCAST_LIMIT_BYTES * partitions
+    return salted_join(rows, measured.rows.hint("shuffle_hash" if fits_in_tasks else "merge"), on, how)
+
+
+def with_group_totals(rows: Materialized, keys: Sequence[str], **totals: Column) -> Materialized:
+    """Add aggregates of its group to every row. The keys must not be null.
+
+    A window does that in one shuffle, but gathers each group in one task. It is used only if the rows were measured
+    to be too few for a hot group; otherwise the aggregates are computed apart and joined back.
+    """
+    if rows.n_rows <= HOT_KEY_ROWS:
+        group = Window.partitionBy(*keys)
+        return rows.widened(rows.rows.withColumns({name: total.over(group) for name, total in totals.items()}))
+    groups = rows.rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.widened(lookup(rows.rows, groups, keys))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -38,8 +38,11 @@ def _solve_directly(entries: DataFrame) -> DataFrame:
     columns = pc.index_in(table["other"], terms).fill_null(size).to_numpy()
     bordered = np.zeros((size + 1, size + 1))
     bordered[rows, columns] = bordered[columns, rows] = table["value"].to_numpy()
-    weights = np.linalg.solve(bordered[:size, :size], bordered[:size, size])
-    return literal_table(entries.sparkSession, zip(terms.to_pylist(), weights.tolist()), "term string, weight double")
+    # Scaled to a diagonal of ones, terms of very different sizes are solved equally precisely.
+    scale = 1 / np.sqrt(bordered.diagonal()[:size])
+    weights = scale * np.linalg.solve(bordered[:size, :size] * scale * scale[:, None], bordered[:size, size] * scale)
+    solution = zip(terms.to_pylist(), weights.tolist())
+    return literal_table(entries.sparkSession, solution, "term string, weight double").coalesce(1)
 
 
 def _solve_iteratively(entries: DataFrame) -> DataFrame:

@@ -39,9 +39,9 @@ def current_sales(actuals: DataFrame) -> DataFrame:
 def labelled_outcomes(predictions: DataFrame, sales: DataFrame) -> DataFrame:
     """Training rows: each of `current_sales` with the features of the last usable request made before it.
 
-    Requests that tie for last give one row per distinct set of features. Copies collapse before the first
-    shuffle, and Spark keeps only each task's best-ranked rows before the second, so a listing that was priced
-    very often does not gather in one task.
+    Requests that tie for last give one row per distinct set of features. Requests with equal features collapse
+    before the first shuffle, and Spark keeps only each task's best-ranked rows before the second, so a listing
+    that was priced very often does not gather in one task.
     """
     closed = sales.where(f"ts_utc IS NOT NULL AND {TARGET} > 0").selectExpr("external_id", "ts_utc AS sold_at", TARGET)
     requests = predictions.where("prefecture != '' AND city_ward != '' AND effective_area_m2 > 0").select(
@@ -51,8 +51,9 @@ def labelled_outcomes(predictions: DataFrame, sales: DataFrame) -> DataFrame:
         *REQUEST_FEATURES.numeric,
     )
     earlier = lookup(requests, closed, ["external_id"]).where("ts_utc <= sold_at")
-    candidates = earlier.withColumns(serving_features()).distinct()
+    variants = earlier.withColumns(serving_features()).groupBy(*closed.columns, *REQUEST_FEATURES.names)
+    candidates = variants.agg(F.max("ts_utc").alias("ts_utc"))
     recency = F.rank().over(Window.partitionBy("external_id").orderBy(F.desc("ts_utc")))
-    latest = candidates.withColumn("recency", recency).where("recency = 1")
+    latest = candidates.withColumn("recency", recency).where("recency = 1").withColumns(serving_features())
     sold_on = utc_date(F.col("sold_at")).alias("transaction_date")
     return latest.select("external_id", *MODEL_FEATURES.names, TARGET, sold_on)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from valuewatch.functions.numbers import parse_number
 from valuewatch.sources.json_text import with_json_object
@@ -63,8 +64,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def explode_records(responses: DataFrame) -> DataFrame:
     """One row per `record` of parsed responses, with `record_no` from 1. Unusable responses have none."""
-    records = responses.select("*", F.posexplode("records").alias("record_no", "record")).drop("records")
-    return records.withColumn("record_no", F.col("record_no") + 1)
+    # An inner explode would add a size filter that parses every response a second time.
+    records = responses.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
+    return records.where("record_no IS NOT NULL").withColumn("record_no", F.col("record_no") + 1)
 
 
 def english_field(name: str) -> Column:
@@ -91,18 +93,19 @@ def widen(records: DataFrame, fields: Sequence[str], keep: Sequence[str], *, eng
     are kept as a JSON object in the last column, `other_fields`.
     """
     sources = _fields_by_column(fields, keep, english=english)
-    placed = [field for names in sources.values() for field in names]
-    # A map is searched linearly, so one trip through JSON is much cheaper than a lookup for every column.
-    as_struct = F.from_json(F.to_json("record"), StructType([StructField(field, StringType()) for field in placed]))
-    values = {field: F.col("values").getField(field) for field in placed}
-    twins = [(first, field) for first, *rest in sources.values() for field in rest]
-    outranked = F.array(*(F.when(values[first].isNotNull(), field) for first, field in twins))
-    opened = records.withColumn("values", as_struct).withColumn("outranked", outranked.cast("array<string>"))
-    others = F.map_filter("record", lambda field, _: ~field.isin(placed) | F.array_contains("outranked", field))
-    return opened.select(
+    record = F.col("record")
+    cells = {column: F.coalesce(*(record[field] for field in names)) for column, names in sources.items()}
+
+    def is_placed(field: Column) -> Column:
+        stand_ins = [(field == other) & record[own].isNull() for own, *others in sources.values() for other in others]
+        return reduce(or_, stand_ins, field.isin([names[0] for names in sources.values()]))
+
+    others = F.to_json(F.map_filter(record, lambda field, value: value.isNotNull() & ~is_placed(field)))
+    n_placed = sum((cell.isNotNull().cast("int") for cell in cells.values()), F.lit(0))
+    return records.select(
         *keep,
-        *(F.coalesce(*(values[field] for field in names)).alias(column) for column, names in sources.items()),
-        F.nullif(F.to_json(others), F.lit("{}")).alias(OTHER_FIELDS),
+        *(cell.alias(column) for column, cell in cells.items()),
+        F.when(F.size(record) > n_placed, F.nullif(others, F.lit("{}"))).alias(OTHER_FIELDS),
     )
 
 

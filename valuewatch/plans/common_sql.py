@@ -17,7 +17,8 @@ def finite(value: str) -> str:
 
 def stamp(text: str) -> str:
     """SQL that reads a file stamp, and anything else as null."""
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{8}}T[0-9]{{6}}Z') THEN try_strptime({text}, '%Y%m%dT%H%M%SZ') END"
+    is_stamp = f"regexp_full_match({text}, '[0-9]{{8}}T[0-9]{{6}}Z')"
+    return f"CASE WHEN {is_stamp} THEN try_strptime({text}, '%Y%m%dT%H%M%SZ') END"
 
 
 AGE_BUCKET = """CASE WHEN building_age_years <= -1 THEN NULL WHEN building_age_years <= 5 THEN '0-5'
@@ -74,7 +75,8 @@ csv_rows AS (
     FROM ({files})),
 csv_files AS (SELECT *, coalesce([trim(name, ' ') FOR name IN lines[1]], []) AS header FROM csv_rows),
 csv_records AS (
-    SELECT * EXCLUDE (lines), generate_subscripts(lines[2:], 1) AS record_no, unnest(lines[2:]) AS cells FROM csv_files)"""
+    SELECT * EXCLUDE (lines), generate_subscripts(lines[2:], 1) AS record_no, unnest(lines[2:]) AS cells
+    FROM csv_files)"""
 
 
 def header_position(*choices: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from valuewatch.functions.homes import MODEL_FEATURES, TARGET, serving_features
 from valuewatch.functions.labels import or_unknown
 from valuewatch.models.encoding import complete_rows, is_complete
+from valuewatch.models.normal_equations import TrainingSums
 from valuewatch.models.registry import ModelRegistry, Run
 from valuewatch.models.ridge import RidgeModel
 from valuewatch.operators.accuracy import counted_sales, error_metrics, pair_up
@@ -27,8 +28,12 @@ from valuewatch.sources.tables import literal_table, read_table
 _TRIAL_COLUMNS = "n_train bigint, n_test bigint, mae double, rmse double"
 
 
-def _ridge_trial(train: DataFrame, test: DataFrame) -> tuple[int, Run]:
-    return train.count(), Run.train(lambda: RidgeModel.fit(train), test)
+def _ridge_trial(sums: TrainingSums, test: DataFrame) -> Run:
+    return Run.train(lambda: RidgeModel.from_sums(sums), test)
+
+
+def _trial_figures(run: Run) -> tuple:
+    return run.model.n_train, run.n_test, run.mae, run.rmse
 
 
 def retrain_with_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,36 +47,40 @@ def retrain_with_outcomes(spark: SparkSession, data_dir: str, output_dir: str |
     outcomes = labelled_outcomes(read_log(spark, data_dir).rows, current_sales(read_table(spark, data_dir, "actuals")))
     combined = trades.select(*columns, F.lit(True).alias("is_trade")).union(outcomes.select(*columns, F.lit(False)))
     split = split_by_time(where_parsed(combined, is_complete()))
-    candidates = {"trades_only": split.train.where("is_trade"), "with_outcomes": split.train}
-    trials = run_together(spark, *(partial(_ridge_trial, train, split.test) for train in candidates.values()))
+    sums = TrainingSums.of(split.train, by=["is_trade"])
+    candidates = {"trades_only": sums.where("is_trade"), "with_outcomes": sums}
+    runs = run_together(spark, *(partial(_ridge_trial, train, split.test) for train in candidates.values()))
 
     registry = ModelRegistry(spark, storage.output_folder(spark, output_dir, "retrain_with_outcomes"))
-    winner = min((run for _, run in trials), key=lambda run: run.comparable_mae)
+    winner = min(runs, key=lambda run: run.comparable_mae)
     rows = []
-    for name, (n_train, run) in zip(candidates, trials):
-        registry.promote_if_better(registry.record(run, candidate=name, n_train=n_train))
-        rows.append((name, split.cutoff, n_train, run.n_test, run.mae, run.rmse, run is winner))
+    for name, run in zip(candidates, runs):
+        registry.promote_if_better(registry.record(run, candidate=name, n_train=run.model.n_train))
+        rows.append((name, split.cutoff, *_trial_figures(run), run is winner))
     return literal_table(spark, rows, f"candidate string, cutoff_date date, {_TRIAL_COLUMNS}, is_production boolean")
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay yearly retraining: fit ridge on what was known at each year's last trade, and apply the promotion rule.
 
-    Each year holds out its own last six months. A year without train rows before them is skipped.
+    Each year holds out its own last six months. A year without train rows before them is skipped. The trades are
+    summed once, by the first cutoff that includes them, and all years are fitted from those sums.
     """
     rows = complete_rows(prepared_trades(spark, data_dir).rows)
     traded_on = F.col("transaction_date")
     spans = rows.groupBy(F.year(traded_on)).agg(F.min(traded_on).alias("first"), F.max(traded_on).alias("as_of"))
     years = spans.withColumn("cutoff", F.add_months("as_of", -TEST_MONTHS)).collect()
     earliest = min((year.first for year in years), default=None)
+    folds = sorted((year.cutoff, year.as_of) for year in years if earliest <= year.cutoff)
+    first_cutoff = F.coalesce(*(F.when(traded_on <= cutoff, cutoff) for cutoff, _ in folds), F.lit(None).cast("date"))
+    trainable = rows.withColumn("first_cutoff", first_cutoff).where("first_cutoff IS NOT NULL")
+    sums = TrainingSums.of(trainable, by=["first_cutoff"])
 
     def replay(cutoff: date, as_of: date) -> tuple:
-        known = rows.where(traded_on <= as_of)
-        n_train, run = _ridge_trial(known.where(traded_on <= cutoff), known.where(traded_on > cutoff))
-        return as_of, n_train, run.n_test, run.mae, run.rmse
+        held_out = rows.where((traded_on > cutoff) & (traded_on <= as_of))
+        return as_of, *_trial_figures(_ridge_trial(sums.where(F.col("first_cutoff") <= cutoff), held_out))
 
-    replays = [partial(replay, year.cutoff, year.as_of) for year in years if earliest <= year.cutoff]
-    results = run_together(spark, *replays)
+    results = run_together(spark, *(partial(replay, *fold) for fold in folds))
     return with_promotions(literal_table(spark, results, f"as_of date, {_TRIAL_COLUMNS}"), ["as_of"])
 
 

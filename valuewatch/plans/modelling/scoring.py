@@ -10,7 +10,7 @@ from valuewatch.models.explanation import explain
 from valuewatch.models.registry import ModelRegistry, PriceModel
 from valuewatch.models.trees import BOOSTING_ROUNDS
 from valuewatch.operators import requests
-from valuewatch.operators.execution import checkpoint, run_together
+from valuewatch.operators.execution import checkpoint, run_together, spread
 from valuewatch.plans.modelling.training import fit_trees, ridge_run
 from valuewatch.plans.trades.preparation import prepared_trades
 from valuewatch.sources import sinks, storage
@@ -66,10 +66,14 @@ def log_predictions(model: PriceModel, checked: DataFrame, folder: str) -> DataF
     entries = requests.as_log_rows(model.predict(requests.with_features(checked.where("is_valid"))), model.tag)
     rejected = checked.where("NOT is_valid").withColumn("month", F.trunc("event_date", "month")).drop("is_valid")
     n_valid, n_rejected = checked.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)").first()
+
+    def append(rows: DataFrame, n_rows: int, table: str, partition: str) -> None:
+        sinks.append_unseen(rows, n_rows, f"{folder}/{table}", partition, "request_id", key="request_id")
+
     run_together(
         checked.sparkSession,
-        lambda: sinks.append_unseen(entries, n_valid, f"{folder}/{LOG_TABLE}", "request_id", "event_date"),
-        lambda: sinks.append_unseen(rejected, n_rejected, f"{folder}/{QUARANTINE_TABLE}", "request_id", "month"),
+        lambda: append(entries, n_valid, LOG_TABLE, "event_date"),
+        lambda: append(rejected, n_rejected, QUARANTINE_TABLE, "month"),
     )
     return entries
 
@@ -96,6 +100,11 @@ def explain_tree_prices(spark: SparkSession, data_dir: str, *, n_rounds: int = B
 
     `base_yen` and the ten `<feature>_yen` columns add up to `prediction_yen`.
     """
-    explained = explain(fit_trees(prepared_trades(spark, data_dir), n_rounds), request_features(spark, data_dir))
+    model, features = run_together(
+        spark,
+        lambda: fit_trees(prepared_trades(spark, data_dir), n_rounds),
+        lambda: checkpoint(request_features(spark, data_dir)),
+    )
+    explained = explain(model, spread(features))
     parts = (F.col(f"contributions.{name}").alias(f"{name}_yen") for name in MODEL_FEATURES.names)
     return explained.select("request_id", "prediction_yen", "base_yen", *parts)

@@ -75,9 +75,8 @@ def train_ridge(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     The run is recorded with the number of train rows that were left out for a missing number.
     """
     trades = prepared_trades(spark, data_dir)
-    run, n_rows, n_train = run_together(
-        spark, lambda: ridge_run(trades), trades.train.count, complete_rows(trades.train).count
-    )
+    run, n_rows = run_together(spark, lambda: ridge_run(trades), trades.train.count)
+    n_train = run.model.n_train
     logger.info("Left out %d of %d train rows for missing numbers.", n_rows - n_train, n_rows)
     registry = ModelRegistry(spark, storage.output_folder(spark, output_dir, "train_ridge"))
     registry.record(run, n_train=n_train, n_left_out=n_rows - n_train)

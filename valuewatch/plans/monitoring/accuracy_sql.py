@@ -65,7 +65,8 @@ FROM pairs GROUP BY ALL"""
 METRICS_BY_MODEL_TAG = f"""
 WITH {PAIRS},
 traffic AS (
-    SELECT month_start, coalesce(model_tag, 'unknown') AS model_tag, count(*) AS n_predictions, avg(latency_ms) AS mean_ms
+    SELECT month_start, coalesce(model_tag, 'unknown') AS model_tag,
+           count(*) AS n_predictions, avg(latency_ms) AS mean_ms
     FROM log GROUP BY ALL),
 errors AS (
     SELECT month_start, coalesce(model_tag, 'unknown') AS model_tag, count(*) AS n, avg(abs_error) AS mae,

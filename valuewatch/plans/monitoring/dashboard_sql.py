@@ -47,7 +47,8 @@ FROM filtered GROUP BY ALL"""
 
 BEST_WORST_WARDS = f"""
 WITH {PAIRS}, {_shown("pairs")},
-wards AS (SELECT city_ward, count(*) AS n_matches, avg(abs_error) AS mae FROM shown WHERE city_ward IS NOT NULL GROUP BY ALL)
+wards AS (SELECT city_ward, count(*) AS n_matches, avg(abs_error) AS mae
+          FROM shown WHERE city_ward IS NOT NULL GROUP BY ALL)
 SELECT 'best' AS side, (row_number() OVER (ORDER BY mae, city_ward))::INT AS place, * FROM wards QUALIFY place <= 3
 UNION ALL
 SELECT 'worst', (row_number() OVER (ORDER BY mae DESC, city_ward))::INT AS place, * FROM wards QUALIFY place <= 3"""

@@ -32,7 +32,8 @@ FROM readings"""
 MONTHLY_RETRAIN_RULE = f"""
 WITH {PAIRS}, {against_launch("month_start")},
 wards AS (
-    SELECT month_start, city_ward, count(*) AS n, avg(abs_error) AS mae FROM pairs WHERE city_ward IS NOT NULL GROUP BY ALL),
+    SELECT month_start, city_ward, count(*) AS n, avg(abs_error) AS mae
+    FROM pairs WHERE city_ward IS NOT NULL GROUP BY ALL),
 major AS (FROM wards QUALIFY row_number() OVER (PARTITION BY month_start ORDER BY n DESC, city_ward) <= 10),
 worse AS (
     SELECT major.month_start FROM major JOIN wards earlier USING (city_ward)

@@ -21,7 +21,8 @@ FROM log WHERE latency_ms IS NOT NULL GROUP BY event_date"""
 PRICE_BOX = f"""
 WITH {LOG}
 SELECT property_type, count(*) AS n, min(prediction_yen) AS min_price, quantile_cont(prediction_yen, 0.25) AS q1,
-       median(prediction_yen) AS median_price, quantile_cont(prediction_yen, 0.75) AS q3, max(prediction_yen) AS max_price
+       median(prediction_yen) AS median_price, quantile_cont(prediction_yen, 0.75) AS q3,
+       max(prediction_yen) AS max_price
 FROM log WHERE property_type IS NOT NULL AND prediction_yen IS NOT NULL GROUP BY ALL"""
 
 PRICE_WARD_HEATMAP = f"""

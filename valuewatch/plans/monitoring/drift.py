@@ -10,7 +10,7 @@ from valuewatch.functions.histograms import bin_edge_array
 from valuewatch.functions.homes import MODEL_FEATURES, REQUEST_FEATURES, serving_features
 from valuewatch.models.baselines import has_baseline, load_baseline, save_baseline
 from valuewatch.operators.drift import BINS, SCORE_COLUMNS, Baseline, count_buckets, drift_scores, psi_term
-from valuewatch.operators.execution import checkpoint, measure, run_together
+from valuewatch.operators.execution import Materialized, measure, run_together
 from valuewatch.operators.joins import lookup
 from valuewatch.plans.trades.preparation import prepared_trades
 from valuewatch.sources import report_files, storage
@@ -126,8 +126,8 @@ def drift_by_prefecture(spark: SparkSession, data_dir: str) -> DataFrame:
     own_bins = measure(baseline_rows.groupBy(*by).agg(*spans))
     edges = {name: F.col(f"{name}_edges") for name in features.numeric}
 
-    def count(rows: DataFrame) -> DataFrame:
-        return checkpoint(count_buckets(lookup(rows, own_bins, by), features, edges, by))
+    def count(rows: DataFrame) -> Materialized:
+        return measure(count_buckets(lookup(rows, own_bins, by), features, edges, by))
 
     baseline, recent = run_together(spark, lambda: count(baseline_rows), lambda: count(recent_rows))
     return drift_scores(baseline, recent, features, by).drop("n_outside")
@@ -135,7 +135,7 @@ def drift_by_prefecture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_serve_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the ten features that the model was served in the last 7 days with those it was trained on."""
-    baseline = Baseline.learn(prepared_trades(spark, data_dir).train, MODEL_FEATURES)
+    baseline = Baseline.learn(prepared_trades(spark, data_dir, MODEL_FEATURES.names).train, MODEL_FEATURES)
     served = read_log(spark, data_dir).last_days(RECENT_DAYS).where("has_request").withColumns(serving_features())
     return baseline.compare(served).select(*SCORE_COLUMNS)
 
@@ -143,7 +143,7 @@ def train_serve_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the categories that clients send but the model never saw in training, and so prices blindly."""
     names, keys = list(REQUEST_FEATURES.categorical), ["feature", "category"]
-    trained = prepared_trades(spark, data_dir).train.unpivot([], names, *keys).distinct()
+    trained = prepared_trades(spark, data_dir, names).train.unpivot([], names, *keys).distinct()
     sent = read_log(spark, data_dir).rows.unpivot("ts_utc", names, *keys).where("category IS NOT NULL")
     seen = sent.groupBy(*keys).agg(
         F.count("*").alias("n_requests"), F.min("ts_utc").alias("first_seen"), F.max("ts_utc").alias("last_seen")

@@ -17,7 +17,8 @@ def comparison(baseline: str, recent: str, numbers: str = _NUMBERS, categories:
 sides AS (SELECT 'baseline' AS side, * FROM ({baseline}) UNION ALL BY NAME SELECT 'recent' AS side, * FROM ({recent})),
 numbers AS (SELECT side, scope, period, feature, x FROM sides UNPIVOT INCLUDE NULLS (x FOR feature IN ({numbers}))),
 texts AS (
-    SELECT side, scope, period, feature, bucket FROM sides UNPIVOT INCLUDE NULLS (bucket FOR feature IN ({categories}))),
+    SELECT side, scope, period, feature, bucket
+    FROM sides UNPIVOT INCLUDE NULLS (bucket FOR feature IN ({categories}))),
 spans AS (
     SELECT scope, feature, if(min(x) = max(x), 0.5, 0)::DOUBLE AS margin,
            coalesce(min(x) - margin, 0) AS lo, coalesce(max(x) + margin, 1) AS hi
@@ -35,7 +36,8 @@ counts AS (
     SELECT side, scope, period, feature, 'categorical', bucket, count(bucket) FROM texts GROUP BY ALL),
 baseline_counts AS (SELECT scope, feature, bucket, n AS n_baseline FROM counts WHERE side = 'baseline'),
 recent_counts AS (SELECT scope, period, feature, feature_type, bucket, n AS n_recent FROM counts WHERE side = 'recent'),
-scored AS (SELECT scope, period, feature, feature_type, sum(n_recent)::BIGINT AS n_values FROM recent_counts GROUP BY ALL),
+scored AS (SELECT scope, period, feature, feature_type, sum(n_recent)::BIGINT AS n_values
+           FROM recent_counts GROUP BY ALL),
 buckets AS (
     SELECT scope, period, feature, feature_type, bucket FROM scored JOIN bins USING (scope, feature)
     UNION SELECT scope, period, feature, feature_type, bucket FROM scored JOIN baseline_counts USING (scope, feature)
@@ -59,7 +61,8 @@ measured AS (
                                                                      (1 - gap) * (1 + gap))))) / 4 AS divergence,
            CASE WHEN metric = 'JSD' THEN sqrt(divergence) WHEN n_values > 0 THEN sum(psi_term) END AS value,
            coalesce(sum(n_baseline), 0)::BIGINT AS baseline_values, n_values AS recent_values,
-           (n_values - coalesce(sum(n_recent) FILTER (feature_type = 'numeric' OR n_baseline > 0), 0))::BIGINT AS n_outside
+           (n_values - coalesce(sum(n_recent) FILTER (feature_type = 'numeric' OR n_baseline > 0), 0))::BIGINT
+               AS n_outside
     FROM scored LEFT JOIN shares USING (scope, period, feature, feature_type)
     GROUP BY scope, period, feature, feature_type, n_values),
 scores AS (
@@ -70,7 +73,8 @@ scores AS (
 
 def against_launch(period: str, rows: str = "log") -> str:
     """A `comparison` of `rows`, by the expression `period`, with the log's first 30 days."""
-    return comparison("SELECT *, 0 AS scope FROM first_30_days", f"SELECT *, 0 AS scope, {period} AS period FROM {rows}")
+    recent = f"SELECT *, 0 AS scope, {period} AS period FROM {rows}"
+    return comparison("SELECT *, 0 AS scope FROM first_30_days", recent)
 
 
 SCORE = "feature, feature_type, metric, value, status"
@@ -111,8 +115,10 @@ WITH {LOG}, {_BY_PREFECTURE}
 SELECT scope AS prefecture, {SCORE}, baseline_values AS n_baseline, recent_values AS n_recent FROM scores"""
 
 _TRAINED_AND_SERVED = comparison(
-    f"SELECT {_NUMBERS}, is_tokyo::DOUBLE AS is_tokyo, {_CATEGORIES}, age_bucket, 0 AS scope FROM prepared WHERE split = 'train'",
-    f"""SELECT * REPLACE (coalesce(coverage_ratio, 60) AS coverage_ratio, coalesce(floor_area_ratio, 200) AS floor_area_ratio),
+    f"""SELECT {_NUMBERS}, is_tokyo::DOUBLE AS is_tokyo, {_CATEGORIES}, age_bucket, 0 AS scope
+        FROM prepared WHERE split = 'train'""",
+    f"""SELECT * REPLACE (coalesce(coverage_ratio, 60) AS coverage_ratio,
+                          coalesce(floor_area_ratio, 200) AS floor_area_ratio),
                {IS_TOKYO} AS is_tokyo, {AGE_BUCKET} AS age_bucket, 0 AS scope, 0 AS period
         FROM last_7_days WHERE has_request""",
     f"{_NUMBERS}, is_tokyo",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.errors import MissingInputError
-from valuewatch.operators.execution import measure, run_together
+from valuewatch.operators.execution import measure, run_together, spread
 from valuewatch.sources import sinks, storage
 from valuewatch.sources.prediction_log import BAD_TIME, BLANK, MALFORMED, parse_lines
 from valuewatch.sources.tables import read_table
@@ -21,12 +21,13 @@ QUARANTINE_TABLE = "quarantined_lines.parquet"
 
 def sort_lines(lines: DataFrame) -> DataFrame:
     """`parse_lines`, keeping the raw text only of the lines that go to quarantine."""
-    return parse_lines(lines).withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+    parsed = parse_lines(spread(lines))
+    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
 def usable_lines(sorted_lines: DataFrame) -> DataFrame:
     """The rows of the flat log among `sort_lines` rows."""
-    return sorted_lines.where("reason IS NULL").drop("line_text", "reason")
+    return sorted_lines.where("reason IS NULL").drop("log_file", "line_text", "reason")
 
 
 def rejected_lines(sorted_lines: DataFrame) -> DataFrame:
@@ -37,8 +38,9 @@ def rejected_lines(sorted_lines: DataFrame) -> DataFrame:
 def ingest_prediction_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the raw log of both server versions into the table `flat_log.parquet`, stored by date.
 
-    Blank, malformed and undated lines go to `quarantined_lines.parquet` with their reason. A rerun replaces the
-    dates it covers, so it adds no duplicates. Raises `MissingInputError` if the log is absent or holds no record.
+    Blank, malformed and undated lines go to `quarantined_lines.parquet` with their reason. Both tables only
+    receive the lines that they lack, so the job can be rerun on the same files, on grown ones or on new ones.
+    Raises `MissingInputError` if the log is absent or holds no record.
     """
     lines = measure(
         sort_lines(read_table(spark, data_dir, "log_lines")),
@@ -50,21 +52,21 @@ def ingest_prediction_log(spark: SparkSession, data_dir: str, output_dir: str |
         raise MissingInputError("The prediction log holds no record.")
     logger.info("Ingested %d of %d log lines.", n_usable, lines.n_rows)
     folder = storage.output_folder(spark, output_dir, "ingest_prediction_log")
-    flat = usable_lines(lines.rows)
-    by_date = sinks.spread_by_partition(flat, n_usable, "event_date", "ts_utc", "line_id").write.format("parquet")
+    flat, rejected = usable_lines(lines.rows), rejected_lines(lines.rows)
+    log_dir, quarantine_dir = f"{folder}/{FLAT_LOG_TABLE}", f"{folder}/{QUARANTINE_TABLE}"
     run_together(
         spark,
-        lambda: sinks.replace_partitions(by_date, f"{folder}/{FLAT_LOG_TABLE}", "event_date"),
-        lambda: sinks.replace_table(rejected_lines(lines.rows), f"{folder}/{QUARANTINE_TABLE}"),
+        lambda: sinks.append_unseen(flat, n_usable, log_dir, "event_date", "ts_utc", "line_id"),
+        lambda: sinks.append_unseen(rejected, lines.n_rows - n_usable, quarantine_dir, "reason", "log_file", "line_id"),
     )
-    return flat.drop("log_file", "has_request", "event_date")
+    return flat.drop("has_request", "event_date")
 
 
 def log_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw log line per file: blank, malformed, without a readable time, or usable."""
     is_usable = F.col("reason").isNull()
     return (
-        parse_lines(read_table(spark, data_dir, "log_lines"))
+        parse_lines(spread(read_table(spark, data_dir, "log_lines")))
         .groupBy("log_file")
         .agg(
             F.count("*").alias("n_lines"),

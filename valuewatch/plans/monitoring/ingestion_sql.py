@@ -9,7 +9,8 @@ objects AS (
     FROM log_lines),
 lines AS (
     SELECT *, record ->> 'ts_utc' AS time_text,
-           CASE WHEN regexp_full_match(time_text, '[0-9]{4}(-[0-9]{2}){2}T([01][0-9]|2[0-3])(:[0-5][0-9]){2}([.][0-9]+)?Z?')
+           CASE WHEN regexp_full_match(time_text,
+                    '[0-9]{4}(-[0-9]{2}){2}T([01][0-9]|2[0-3])(:[0-5][0-9]){2}([.][0-9]+)?Z?')
                 THEN try_cast(rtrim(time_text, 'Z') AS TIMESTAMP) END AS ts_utc
     FROM objects)"""
 

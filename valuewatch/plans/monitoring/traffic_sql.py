@@ -34,7 +34,8 @@ WINDOW history AS (PARTITION BY prefecture ORDER BY event_date)"""
 
 TRAILING_HOUR_VOLUME = f"""
 WITH {LOG},
-steps AS (SELECT ceil(epoch_us(ts) / 300e6)::BIGINT AS step, count(*) FILTER (status = 'success') AS n FROM log GROUP BY ALL),
+steps AS (SELECT ceil(epoch_us(ts) / 300e6)::BIGINT AS step, count(*) FILTER (status = 'success') AS n
+          FROM log GROUP BY ALL),
 ticks AS (SELECT unnest(range(min(step), max(step) + 1)) AS step FROM steps)
 SELECT make_timestamp(step * 300000000) AS tick,
        coalesce(sum(n) OVER (ORDER BY step ROWS 11 PRECEDING), 0)::BIGINT AS n_predictions

@@ -57,7 +57,8 @@ TRADE_QUALITY_PROFILE = f"""
 WITH cells AS (
     SELECT column_name, coalesce(text, '') = '' AS is_missing, {number("text")} AS value
     FROM trades UNPIVOT INCLUDE NULLS (
-        text FOR column_name IN (trade_price, area, total_floor_area, building_year, coverage_ratio, floor_area_ratio))),
+        text FOR column_name IN (trade_price, area, total_floor_area, building_year,
+                                 coverage_ratio, floor_area_ratio))),
 quartiles AS (
     SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM cells GROUP BY ALL)
 SELECT column_name, count(*) FILTER (is_missing) AS n_missing,

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.errors import MissingInputError
 from valuewatch.operators import trade_files
+from valuewatch.operators.execution import spread
 from valuewatch.operators.trade_files import HEADER_CHOICES
 from valuewatch.sources import sinks, storage
 from valuewatch.sources.csv_text import header_position, split_cells, split_files, spread_large_files
@@ -22,7 +23,7 @@ _REQUIRED_COLUMNS = {
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trade_files.csv_files(read_table(spark, data_dir, "trade_files"))
+    return spread(trade_files.csv_files(read_table(spark, data_dir, "trade_files")))
 
 
 def normalize_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from valuewatch.errors import InvalidInputError, MissingInputError
 from valuewatch.operators import responses
-from valuewatch.operators.execution import checkpoint, measure, run_together, where_parsed
+from valuewatch.operators.execution import checkpoint, measure, run_together, spread, task_count, where_parsed
 from valuewatch.operators.joins import lookup
 from valuewatch.operators.places import with_prefecture_code
 from valuewatch.operators.quantiles import describe
@@ -31,6 +31,10 @@ _LISTED_FIELDS = {
 _DATASET_KEYS = ("pref_code", "from_period", "to_period")
 
 
+def _parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.parse_responses(spread(read_table(spark, data_dir, "trade_responses")))
+
+
 def land_city_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land every usable response as one combined CSV dataset of trades that remember their city.
 
@@ -38,7 +42,7 @@ def land_city_trades(spark: SparkSession, data_dir: str, output_dir: str | None
     every field of every record, and is not written if no response is usable. Returns the main fields, as text.
     """
     counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in responses.OUTCOMES}
-    fetched = responses.parse_responses(read_table(spark, data_dir, "trade_responses"))
+    fetched = _parsed_responses(spark, data_dir)
     parsed = measure(fetched.select("response_id", "city_code", "outcome", "records"), **counts)
     logger.info("Responses by outcome: %s", parsed.metrics)
     cities = read_table(spark, data_dir, "municipalities").select("city_code", "city_name")
@@ -76,29 +80,37 @@ def land_prefecture_trades(
         fetched = fetched.where(F.col("from_period") >= from_period)
     if to_period is not None:
         fetched = fetched.where(F.col("to_period") <= to_period)
-    opened = responses.explode_records(responses.parse_responses(lookup(fetched, cities, ["city_code"])))
+    # Ranges keep a dataset's responses together, so that it is written as few files, yet split a huge one.
+    located = lookup(fetched, cities, ["city_code"])
+    arranged = located.repartitionByRange(task_count(fetched), *_DATASET_KEYS, "response_id")
+    opened = responses.explode_records(responses.parse_responses(arranged))
     price = responses.record_price().alias("price")
-    records = measure(opened.select(*_DATASET_KEYS, "city_code", "response_id", "record", price))
+    records = measure(opened.select(*_DATASET_KEYS, "city_code", "record", price))
     if not records.n_rows:
         raise MissingInputError("No response is usable for this prefecture and period range.")
 
     folder = storage.output_folder(spark, output_dir, "land_prefecture_trades")
     fields = responses.common_fields(records.rows)
     named = records.rows.withColumn("dataset", F.concat_ws("_", *_DATASET_KEYS))
-    arranged = sinks.spread_by_partition(named, records.n_rows, "dataset", "response_id")
 
     def write(name: str, *, english: bool) -> None:
-        table = responses.widen(arranged, fields, ["dataset"], english=english)
+        table = responses.widen(named, fields, ["dataset"], english=english)
         sinks.replace_partitions(sinks.csv_writer(table), f"{folder}/{name}", "dataset")
 
-    prices, _, _ = run_together(
+    statistics, _, _ = run_together(
         spark,
-        lambda: describe(records.rows, _DATASET_KEYS, "price", {"median_price": 0.5}),
+        lambda: _dataset_statistics(records.rows, prefectures),
         lambda: write("raw", english=False),
         lambda: write("normalized", english=True),
     )
-    sizes = records.rows.groupBy(*_DATASET_KEYS).agg(
-        F.count_distinct("city_code").alias("n_cities"), F.count("*").alias("n_rows")
+    return statistics
+
+
+def _dataset_statistics(records: DataFrame, prefectures: DataFrame) -> DataFrame:
+    counts = checkpoint(records.groupBy(*_DATASET_KEYS, "city_code", "price").count())
+    prices = describe(counts, _DATASET_KEYS, "price", {"median_price": 0.5}, weight="count")
+    sizes = counts.groupBy(*_DATASET_KEYS).agg(
+        F.count_distinct("city_code").alias("n_cities"), F.sum("count").alias("n_rows")
     )
     return (
         sizes.join(prices, list(_DATASET_KEYS), "left")
@@ -130,8 +142,7 @@ def refresh_landed_trades(spark: SparkSession, data_dir: str, output_dir: str |
     A newer answer replaces all of the page's trades, also those it no longer lists. Older, unusable and
     replayed responses change nothing, so the job can be rerun after a stop. Returns the trades' prices.
     """
-    parsed = responses.parse_responses(read_table(spark, data_dir, "trade_responses"))
-    usable = where_parsed(parsed, F.col("outcome") == responses.USABLE)
+    usable = where_parsed(_parsed_responses(spark, data_dir), F.col("outcome") == responses.USABLE)
     answers = checkpoint(usable.select("page_id", "response_id", "city_code", "fetched_at", "records"))
     folder = storage.output_folder(spark, output_dir, "refresh_landed_trades")
     table = VersionedTable(spark, f"{folder}/landed_trades", by_hash("page_id"))
@@ -144,7 +155,7 @@ def _of_newest_answer(rows: DataFrame, *tie_breaks: str) -> DataFrame:
     """The rows of each page's newest response. They are matched by response, so a much fetched page is no hot key."""
     identity = ["fetched_at", "response_id", *tie_breaks]
     newest = rows.groupBy("page_id").agg(F.max(F.struct(*identity)).alias("newest")).select("newest.*")
-    return rows.join(newest, identity, "left_semi")
+    return lookup(rows, newest, identity)
 
 
 def _merge_pages(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -154,7 +165,7 @@ def _merge_pages(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each city's usable, failed, malformed and empty responses, to show which cities need another fetch."""
-    parsed = responses.parse_responses(read_table(spark, data_dir, "trade_responses"))
+    parsed = _parsed_responses(spark, data_dir)
     cities = read_table(spark, data_dir, "municipalities").select("city_code", "city_name")
     counts = parsed.groupBy("city_code").agg(
         *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in responses.OUTCOMES),

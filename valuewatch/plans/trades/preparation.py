@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.functions.homes import MODEL_FEATURES, RATIO_DEFAULTS, TARGET
 from valuewatch.functions.times import format_stamp
 from valuewatch.operators import trade_files, trades
-from valuewatch.operators.execution import measure, run_together
+from valuewatch.operators.execution import measure, run_together, spread
 from valuewatch.operators.trades import TEST, TEST_MONTHS, TRAIN, SplitTrades
 from valuewatch.sources import sinks, storage
 from valuewatch.sources.folders import read_text_files
@@ -21,12 +21,13 @@ logger = logging.getLogger(__name__)
 
 _KNOWN_ONLY_AFTER_SALE = (TARGET, "price_per_sqm", "transaction_date")
 PREPARED_COLUMNS = (*MODEL_FEATURES.names, *_KNOWN_ONLY_AFTER_SALE)
+_TRAINING_COLUMNS = ("trade_id", *MODEL_FEATURES.names, TARGET)
 
 
-def prepared_trades(spark: SparkSession, data_dir: str) -> SplitTrades:
-    """The rows of `prepare_trades` for use within another job, without publishing the sets."""
+def prepared_trades(spark: SparkSession, data_dir: str, columns: Sequence[str] = _TRAINING_COLUMNS) -> SplitTrades:
+    """The rows of `prepare_trades` for use within another job. Only `columns` and the date are derived and kept."""
     parsed = trades.parse_registry_trades(read_table(spark, data_dir, "trades"))
-    return trades.split_by_time(trades.clean(parsed).select("trade_id", *PREPARED_COLUMNS))
+    return trades.split_by_time(trades.clean(parsed).select(*dict.fromkeys([*columns, "transaction_date"])))
 
 
 def prepare_trades(
@@ -57,7 +58,7 @@ def prepare_trade_folder(
     Writes what `prepare_trades` writes, and the list `unpriced_files` of the files that yield no price.
     """
     landed = read_text_files(spark, landing_dir) if landing_dir else read_table(spark, data_dir, "trade_files")
-    records = trade_files.priced_records(trade_files.preferred_files(landed))
+    records = trade_files.priced_records(spread(trade_files.preferred_files(landed)))
     folder = storage.output_folder(spark, output_dir, "prepare_trade_folder")
 
     def report_unpriced_files() -> None:
@@ -92,7 +93,7 @@ def _publish_sets(parsed: DataFrame, columns: Sequence[str], folder: str, test_m
     intake = Observation()
     kept = trades.clean(parsed.observe(intake, F.count("*").alias("n_read"))).select(*columns)
     split = trades.split_by_time(kept, test_months)
-    n_read = intake.get.get("n_read", 0)
+    n_read = intake.get["n_read"]
     logger.info("Kept %d of %d trades; the test set starts after %s.", split.n_kept, n_read, split.cutoff)
 
     def write(name: str, rows: DataFrame) -> int:
@@ -112,10 +113,10 @@ def _publish_sets(parsed: DataFrame, columns: Sequence[str], folder: str, test_m
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the prepared trades: its type, its role and how many rows of each set have a value."""
-    split = prepared_trades(spark, data_dir)
+    split = prepared_trades(spark, data_dir, PREPARED_COLUMNS)
     kinds = dict(split.rows.dtypes)
 
-    def entry(name: str):
+    def entry(name: str) -> Column:
         role = "target" if name == TARGET else "feature" if name in MODEL_FEATURES.names else "after_sale"
         filled = (F.count(F.when(F.col("split") == side, F.col(name))).alias(f"n_{side}") for side in (TRAIN, TEST))
         labels = {"column_name": name, "data_type": kinds[name], "role": role}

@@ -50,7 +50,8 @@ typed AS (
 {_CLASSIFIED}, parsed AS (FROM classified), {_PREPARED}"""
 
 _HOME = "prefecture, city_ward, property_type, building_structure, age_bucket, effective_area_m2, building_age_years"
-_PREPARED_COLUMNS = f"{_HOME}, coverage_ratio, floor_area_ratio, is_tokyo, sale_price_yen, price_per_sqm, transaction_date"
+_PREPARED_COLUMNS = f"""
+    {_HOME}, coverage_ratio, floor_area_ratio, is_tokyo, sale_price_yen, price_per_sqm, transaction_date"""
 
 
 def _date(text: str) -> str:
@@ -76,7 +77,8 @@ SELECT record_id, {_HOME}, is_tokyo, sale_price_yen, is_proxy, price_per_sqm, tr
 
 _PREFERRED_FILES = """
     SELECT * FROM trade_files WHERE file_name GLOB '*.csv'
-    QUALIFY rank() OVER (ORDER BY file_name GLOB 'trades_normalized_*.csv' DESC, file_name GLOB 'trades_*.csv' DESC) = 1"""
+    QUALIFY rank() OVER (
+        ORDER BY file_name GLOB 'trades_normalized_*.csv' DESC, file_name GLOB 'trades_*.csv' DESC) = 1"""
 
 PREPARE_TRADE_FOLDER = f"""
 WITH {csv_files(_PREFERRED_FILES)}, {ROUTED_RECORDS},

@@ -52,17 +52,21 @@ def spread_by_partition(rows: DataFrame, n_rows: int, partition: str, *tie_break
     return rows.repartitionByRange(tasks, partition, *tie_breaks)
 
 
-def append_unseen(rows: DataFrame, n_rows: int, path: str, key: str, partition: str) -> None:
-    """Append the rows whose unique `key` a partitioned table does not hold yet, so a replay adds nothing twice.
-
-    Copies of a key must share the value of the calendar column `partition`: only those partitions are searched.
+def append_unseen(
+    rows: DataFrame, n_rows: int, path: str, partition: str, *tie_breaks: str, key: str | None = None
+) -> None:
+    """Append the rows that a partitioned table does not hold yet, so that a replay adds nothing twice.
+
+    Rows are recognised by their unique `key`, whose copies must share a partition. Without a key they are
+    recognised by all their values, and equal rows are counted. Only the partitions that receive rows are searched,
+    so `partition` must have few values, as a date has. The arrangement is that of `spread_by_partition`.
     """
     spark = rows.sparkSession
     if storage.list_names(spark, path):
         touched = [row[0] for row in rows.select(partition).distinct().collect()]
         stored = spark.read.schema(rows.schema).parquet(path).where(F.col(partition).isin(touched))
-        rows = rows.join(stored.select(key), key, "left_anti")
+        rows = rows.join(stored.select(key), key, "left_anti") if key else rows.exceptAll(stored.select(rows.columns))
     # Each write gets its own attempt folder, or its commit would also publish what a crashed write left behind.
-    writer = spread_by_partition(rows, n_rows, partition, key).write
+    writer = spread_by_partition(rows, n_rows, partition, *tie_breaks).write
     writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
     writer.parquet(path, mode="append", partitionBy=partition)

@@ -117,10 +117,24 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir.rstrip("/") if output_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+class OwnFolder:
+    """A folder that this application makes under a new, unique name. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    folder = OwnFolder(spark, shared_folder(spark), "scratch-")
+    folder.remove_at_exit()
+    return folder.path

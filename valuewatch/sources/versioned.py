@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
@@ -15,6 +14,8 @@ from valuewatch.sources import storage
 from valuewatch.sources.tables import literal_table
 
 KEY_BUCKETS = 16
+# How many of its own superseded versions a writer keeps, for readers that are still busy with them.
+KEPT_VERSIONS = 20
 
 
 def by_month(date: Column) -> Column:
@@ -40,13 +41,17 @@ class VersionedTable:
 
     `current.json` names the folder of each partition and is replaced last. A write that stops midway therefore
     leaves the table as it was, and a stream's batch that is replayed is recognised by its id and skipped.
-    The table expects one writer at a time and deletes nothing; see `superseded_folders`.
+
+    The table expects one writer at a time. A writer that keeps running, such as a stream, removes the old versions
+    that it wrote itself. Those of earlier runs are never removed; see `superseded_folders`.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
         self._spark = spark
         self._path = path
         self._partition = F.lit("all") if partition is None else partition
+        self._own_current: list[storage.OwnFolder] = []
+        self._own_superseded: list[storage.OwnFolder] = []
 
     def _pointer(self) -> _Pointer:
         return _Pointer(**(storage.read_json(self._spark, f"{self._path}/current.json") or {}))
@@ -89,19 +94,27 @@ class VersionedTable:
         """Make `rows` the whole content of the partitions they fall in, and empty the rest of `partitions`."""
         if self.has_batch(batch_id):
             return
-        version = uuid.uuid4().hex
+        version = storage.OwnFolder(self._spark, f"{self._path}/versions")
         arranged = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        arranged.write.parquet(f"{self._path}/versions/{version}", partitionBy="part")
-        written = self._partitions_in(version)
+        arranged.write.parquet(version.path, mode="append", partitionBy="part")
+        written = self._partitions_in(version.name)
         previous = self._pointer()
         untouched = {name: folder for name, folder in previous.versions.items() if name not in partitions}
         pointer = _Pointer(
             schema=rows.schema.jsonValue(),
-            versions=untouched | dict.fromkeys(written, version),
+            versions=untouched | dict.fromkeys(written, version.name),
             last_written=written,
             batch_id=previous.batch_id if batch_id is None else batch_id,
         )
         storage.write_json(self._spark, f"{self._path}/current.json", asdict(pointer))
+        self._own_current.append(version)
+        self._remove_own_old_versions(set(pointer.versions.values()))
+
+    def _remove_own_old_versions(self, in_use: Collection[str]) -> None:
+        self._own_superseded += [version for version in self._own_current if version.name not in in_use]
+        self._own_current = [version for version in self._own_current if version.name in in_use]
+        while len(self._own_superseded) > KEPT_VERSIONS:
+            self._own_superseded.pop(0).remove()
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None

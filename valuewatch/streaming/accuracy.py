@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.functions.times import DAY, utc_date
 from valuewatch.operators.accuracy import counted_sales, pair_up, priced_predictions, priced_sales
-from valuewatch.operators.execution import measure
-from valuewatch.operators.joins import salted_join
+from valuewatch.operators.execution import measure, measure_stored
+from valuewatch.operators.joins import lookup
 from valuewatch.sources import sinks, storage
 from valuewatch.sources.prediction_log import follow_log
 from valuewatch.sources.tables import read_stream, read_table
@@ -17,6 +17,7 @@ from valuewatch.streaming.runner import CATCH_UP, Pace, RunningTotals, Total, ru
 MATCH_DAYS = 180
 
 _PREDICTION, _SALE = "prediction", "sale"
+_TIME_AND_PRICE = {_PREDICTION: ("predicted_at", "prediction_yen"), _SALE: ("sold_at", "sale_price_yen")}
 _WAITING_SCHEMA = "external_id string, at timestamp, price double, side string, month date, batch_id bigint"
 _MATCH_SCHEMA = """
     external_id string, predicted_at timestamp, sold_at timestamp, prediction_yen double, sale_price_yen double,
@@ -54,46 +55,46 @@ def stream_match_outcomes(
     """
     folder = storage.output_folder(spark, output_dir, "stream_match_outcomes")
     waiting_dir, matches_dir = f"{folder}/waiting.parquet", f"{folder}/matches.parquet"
-    predictions = priced_predictions(follow_log(spark, data_dir, pace.files_per_batch))
+    served = follow_log(spark, data_dir, pace.files_per_batch)
+    predictions = priced_predictions(served).withColumnRenamed("ts_utc", "predicted_at")
     sales = priced_sales(read_stream(spark, data_dir, "actuals", pace.files_per_batch)).where("sold_at IS NOT NULL")
-    events = _as_events(predictions, _PREDICTION, "ts_utc", "prediction_yen").union(
-        _as_events(sales, _SALE, "sold_at", "sale_price_yen")
-    )
+    events = _as_events(predictions, _PREDICTION).union(_as_events(sales, _SALE))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        observation = Observation()
-        observed = batch.observe(observation, *_months_in_reach(), F.bool_or(F.col("side") == _SALE).alias("has_sales"))
-        sinks.write_batch(observed.hint("rebalance", "side", "month"), waiting_dir, batch_id, "side", "month")
-        arrived = observation.get
-        reach = F.col("month").between(arrived.get("first_month"), arrived.get("last_month"))
-        waiting = spark.read.schema(_WAITING_SCHEMA).parquet(waiting_dir).where(reach)
+        sinks.write_batch(batch.hint("rebalance", "side", "month"), waiting_dir, batch_id, "side", "month")
+        waiting = spark.read.schema(_WAITING_SCHEMA).parquet(waiting_dir)
         new, old = waiting.where(F.col("batch_id") == batch_id), waiting.where(F.col("batch_id") < batch_id)
-        matches = _matches(new, waiting)
-        if batch_id > 0 and arrived.get("has_sales"):
-            matches = matches.union(_matches(old, new))
+        matches = _matches(_side(waiting, _PREDICTION), _side(new, _SALE))
+        if batch_id > 0:
+            matches = matches.union(_matches(_side(old, _SALE), _side(new, _PREDICTION)))
         sinks.write_batch(matches, matches_dir, batch_id)
 
     run_stream(events, match, matches_dir, pace)
     return spark.read.schema(_MATCH_SCHEMA).parquet(matches_dir).drop("batch_id")
 
 
-def _as_events(rows: DataFrame, side: str, time: str, price: str) -> DataFrame:
+def _as_events(rows: DataFrame, side: str) -> DataFrame:
+    time, price = _TIME_AND_PRICE[side]
     events = rows.selectExpr("external_id", f"{time} AS at", f"{price} AS price", f"'{side}' AS side")
     return events.withColumn("month", F.trunc(utc_date(F.col("at")), "month"))
 
 
-def _months_in_reach() -> list[Column]:
-    """Aggregates for the first and the last month in which any of the events can have a partner."""
-    days = {"first_month": utc_date(F.min("at")) - MATCH_DAYS, "last_month": utc_date(F.max("at")) + MATCH_DAYS}
-    return [F.trunc(day, "month").cast("string").alias(name) for name, day in days.items()]
+def _side(events: DataFrame, side: str) -> DataFrame:
+    time, price = _TIME_AND_PRICE[side]
+    return events.where(F.col("side") == side).selectExpr("external_id", "month", f"at AS {time}", f"price AS {price}")
 
 
-def _matches(with_predictions: DataFrame, with_sales: DataFrame) -> DataFrame:
-    def side(events: DataFrame, name: str, time: str, price: str) -> DataFrame:
-        return events.where(F.col("side") == name).selectExpr("external_id", f"at AS {time}", f"price AS {price}")
+def _months_in_reach() -> dict[str, Column]:
+    """Aggregates for the first and the last month in which any of the events can have a partner."""
+    days = {"first": F.min("month") - MATCH_DAYS, "last": F.last_day(F.max("month")) + MATCH_DAYS}
+    return {name: F.trunc(day, "month").cast("string") for name, day in days.items()}
+
 
-    predictions = side(with_predictions, _PREDICTION, "predicted_at", "prediction_yen")
-    pairs = salted_join(predictions, side(with_sales, _SALE, "sold_at", "sale_price_yen"), ["external_id"])
+def _matches(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Pair one side's waiting rows with the other's new ones. A small batch does not shuffle the waiting rows."""
+    news = measure_stored(arrived, **_months_in_reach())
+    in_reach = waiting.where(F.col("month").between(news.metrics["first"], news.metrics["last"])).drop("month")
+    pairs = lookup(in_reach, news, ["external_id"])
     return pairs.where(F.abs(F.unix_micros("sold_at") - F.unix_micros("predicted_at")) <= MATCH_DAYS * DAY).selectExpr(
         "external_id",
         "predicted_at",

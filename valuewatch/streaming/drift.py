@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.operators.drift import SCORE_COLUMNS, drift_scores
+from valuewatch.operators.execution import measure_stored
 from valuewatch.plans.monitoring.drift import stored_launch_baseline
 from valuewatch.sources import storage
 from valuewatch.sources.prediction_log import follow_log, read_log
@@ -36,7 +37,7 @@ def stream_daily_drift(
     def rescore(batch: DataFrame, batch_id: int) -> None:
         totals.add(counts, baseline.count(batch, by), batch_id)
         months = counts.last_written()
-        rescored = drift_scores(baseline.counts, counts.read(months), baseline.features, by)
+        rescored = drift_scores(baseline.counts, measure_stored(counts.read(months)), baseline.features, by)
         scores.replace(rescored.select(*by, *SCORE_COLUMNS), months, batch_id)
 
     stream = follow_log(spark, data_dir, pace.files_per_batch).select(*by, *baseline.features.names)

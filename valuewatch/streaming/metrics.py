@@ -17,6 +17,7 @@ from valuewatch.streaming.runner import CATCH_UP, Pace, RunningTotals, Total, ta
 
 WINDOW_MINUTES = 5
 WINDOW_SECONDS = WINDOW_MINUTES * 60
+COUNTER_LABELS = ("status", "prefecture", "property_type")
 
 
 def _table_dir(spark: SparkSession, output_dir: str | None, table: str) -> str:
@@ -36,9 +37,9 @@ def stream_request_counters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep running request counters by status, prefecture and property type in the table `request_counters`."""
-    keys = ["status", "prefecture", "property_type"]
-    counters = RunningTotals(keys, {"n_requests": tally(), "last_seen": Total(F.max, "ts_utc")})
-    stream = follow_log(spark, data_dir, pace.files_per_batch).select("ts_utc", *keys).fillna(UNKNOWN, keys)
+    counters = RunningTotals(COUNTER_LABELS, {"n_requests": tally(), "last_seen": Total(F.max, "ts_utc")})
+    requests = follow_log(spark, data_dir, pace.files_per_batch).select("ts_utc", *COUNTER_LABELS)
+    stream = requests.fillna(UNKNOWN, COUNTER_LABELS)
     return counters.follow(stream, _table_dir(spark, output_dir, "request_counters"), pace)
 
 

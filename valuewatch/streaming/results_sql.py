@@ -8,7 +8,8 @@ from valuewatch.plans.monitoring.ingestion_sql import INGEST_PREDICTION_LOG
 
 STREAM_INGEST_LOG = f"""
 SELECT ts_utc::DATE AS event_date, count(*) AS n_rows, count(*) FILTER (status = 'error') AS n_errors,
-       count(external_id) AS n_with_id, sum(prediction_yen) AS price_sum, min(ts_utc) AS first_ts, max(ts_utc) AS last_ts
+       count(external_id) AS n_with_id, sum(prediction_yen) AS price_sum,
+       min(ts_utc) AS first_ts, max(ts_utc) AS last_ts
 FROM ({INGEST_PREDICTION_LOG}) GROUP BY ALL"""
 
 STREAM_REQUEST_COUNTERS = f"""
@@ -71,9 +72,17 @@ SELECT window_start, n, mean AS mean_price, {_estimate(0.25)} AS p25_price, {_es
        {_estimate(0.75)} AS p75_price
 FROM buckets GROUP BY window_start, n, mean"""
 
+STREAM_METRIC_FEED = f"""
+WITH {LOG}
+SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, coalesce(status, 'unknown') AS status,
+       coalesce(prefecture, 'unknown') AS prefecture, coalesce(property_type, 'unknown') AS property_type,
+       count(*) AS n_requests, avg(latency_ms) AS mean_ms, avg(prediction_yen) AS mean_price
+FROM log WHERE window_start + INTERVAL 5 MINUTE <= (SELECT max(ts) FROM log) - INTERVAL 10 MINUTE GROUP BY ALL"""
+
 STREAM_ALERTS = f"""
 WITH {EPISODES}
-SELECT alert_name, started_at, due_at AS fired_at, CASE WHEN is_over THEN ended_at + INTERVAL 30 SECOND END AS resolved_at
+SELECT alert_name, started_at, due_at AS fired_at,
+       CASE WHEN is_over THEN ended_at + INTERVAL 30 SECOND END AS resolved_at
 FROM episodes WHERE due_at <= ended_at"""
 
 STREAM_LIVE_MAE = f"""

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from valuewatch.sources import storage
 from valuewatch.sources.tables import literal_table
@@ -21,6 +22,11 @@ class Pace:
     interval: str | None = None
     files_per_batch: int | None = None
 
+    def run(self, writer: DataStreamWriter, progress_dir: str) -> None:
+        """Start a stream, or resume it from the progress it kept, and wait until it stops."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer.option("checkpointLocation", progress_dir).trigger(**trigger).start().awaitTermination()
+
 
 CATCH_UP = Pace()
 
@@ -32,9 +38,7 @@ def run_stream(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None]
     A stream that never had any input gets one empty batch, which leaves its tables readable.
     """
     progress_dir = f"{table_dir}/_progress"
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", progress_dir)
-    writer.trigger(**trigger).start().awaitTermination()
+    pace.run(stream.writeStream.foreachBatch(handle_batch), progress_dir)
     if not storage.list_names(stream.sparkSession, f"{progress_dir}/offsets"):
         handle_batch(literal_table(stream.sparkSession, [], stream.schema), -1)
 
