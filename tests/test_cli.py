@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 from tests.support import add_rows, at, prediction, tuples
 from valuewatch.catalog import jobs
 from valuewatch.cli import build_parser, main
@@ -10,6 +12,11 @@ def test_every_job_is_a_command():
     assert all(name in usage for name in jobs())
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"| `{name}` |" not in catalogue] == []
+
+
 def test_options_reach_the_job(spark, data, out):
     data_dir = add_rows(data, prediction_log=[prediction(city_ward="旧区"), prediction(at(days=20))])
     assert main(["top_wards", data_dir, "--last-date", "2025-03-02", "--save", str(out)]) == 0

@@ -10,7 +10,7 @@ from valuewatch.errors import InvalidInputError, JobError, MissingInputError
 from valuewatch.models.registry import ModelRegistry, Run
 from valuewatch.models.ridge import RidgeModel
 from valuewatch.plans.end_to_end import end_to_end_run
-from valuewatch.plans.modelling import history, scoring, training
+from valuewatch.plans.modelling import history, retraining, scoring, training
 from valuewatch.plans.monitoring.drift_sql import DRIFT_REPORT
 from valuewatch.plans.monitoring.traffic import error_rate_by_feature
 from valuewatch.plans.trades.preparation import prepared_trades
@@ -62,6 +62,27 @@ def test_a_stop_while_recording_leaves_production_usable(spark, ridge, out, stop
     assert tuples(history.model_history(spark, str(out)), "mae") == [(5e6,)]
 
 
+def test_stored_models_are_ranked_explained_and_tried_without_refitting(spark, odd_dir, trades, ridge, out):
+    registry = ModelRegistry(spark, str(out))
+    offer(registry, ridge, 5e6)
+    with pytest.raises(MissingInputError, match="trees"):
+        training.feature_importance(spark, odd_dir, registry_dir=str(out))
+    trees = training.fit_trees(trades, n_rounds=2)
+    assert not offer(registry, trees, 6e6)
+    (out / "model_runs" / "29990101T000000Z_trees").mkdir()
+
+    ranked = training.feature_importance(spark, str(out), registry_dir=str(out)).where("model_tag = 'trees'")
+    assert_same_rows(ranked.select("term", "importance"), trees.importances())
+    columns = ["request_id", "prediction_yen"]
+    explained = scoring.explain_tree_prices(spark, odd_dir, registry_dir=str(out))
+    assert_same_rows(explained.select(columns), trees.predict(scoring.request_features(spark, odd_dir)).select(columns))
+    first = explained.orderBy("request_id").limit(1)
+    alone = scoring.explain_tree_prices(spark, odd_dir, request_id=first.first().request_id, registry_dir=str(out))
+    assert_same_rows(alone, first)
+    shadowed = retraining.shadow_score_log(spark, odd_dir, registry_dir=str(out))
+    assert_same_rows(shadowed, retraining.shadow_score_log(spark, odd_dir))
+
+
 def write_sets(trades, folder, *columns):
     paths = {"train_path": f"{folder}/train", "test_path": f"{folder}/test"}
     for rows, path in zip((trades.train, trades.test), paths.values()):

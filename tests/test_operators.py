@@ -97,6 +97,12 @@ def test_a_lookup_broadcasts_by_bytes_and_not_by_rows(spark, monkeypatch):
         assert ("salt" not in physical_plan(joins.lookup(skewed_rows(spark), table, ["key"]))) == is_broadcast
 
 
+def test_a_table_whose_size_is_unknown_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    table = literal_table(spark, [("hot", ["text"])], "key string, texts array<string>")
+    assert "salt" in physical_plan(joins.lookup(skewed_rows(spark), table, ["key"]))
+
+
 @pytest.mark.parametrize("materialize", [measure, stage, measure_stored])
 @pytest.mark.parametrize("size", [0, 50])
 def test_materializing_measures_in_the_same_pass(spark, materialize, size):

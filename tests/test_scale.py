@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import add_rows, assert_same_rows, at, physical_plan, prediction, restatements, run_sql
 from valuewatch.catalog import jobs
-from valuewatch.operators import joins, quantiles, responses, trades
+from valuewatch.operators import joins, quantiles, responses, trade_files, trades
 from valuewatch.sources import csv_text
-from valuewatch.sources.prediction_log import read_log
+from valuewatch.sources.prediction_log import parse_lines, read_log
 from valuewatch.sources.tables import literal_table, read_table
 
 JOBS = jobs()
@@ -87,6 +87,21 @@ def test_cleaning_parses_each_number_once_and_does_not_shuffle(spark, small_dir)
     assert "Exchange" not in plan and "remarks" not in plan
 
 
+def test_parsing_generates_no_method_too_large_for_the_jit_compiler(spark, small_dir, capsys):
+    def read(name):
+        return read_table(spark, small_dir, name)
+
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        trades.clean(trades.parse_registry_trades(read("trades"))).explain("codegen")
+        from_files = trade_files.parse_records(trade_files.priced_records(read("trade_files")))
+        trades.clean(from_files.observe("intake", F.count("*"))).explain("codegen")
+        parse_lines(read("log_lines")).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_each_response_is_parsed_once(spark, small_dir):
     parsed = responses.parse_responses(read_table(spark, small_dir, "trade_responses"))
     assert physical_plan(responses.explode_records(parsed)).count("StructField(data,ArrayType") == 1

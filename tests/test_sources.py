@@ -11,7 +11,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import records, tuples
+from tests.support import add_rows, records, sale, trade, tuples
 from valuewatch.errors import JobError, MissingInputError
 from valuewatch.sources import folders, sinks, storage, versioned
 from valuewatch.sources.csv_text import header_position, read_records, split_files
@@ -86,6 +86,13 @@ def test_an_absent_table_is_reported(spark, data):
         read_table(spark, str(data), "trades")
 
 
+def test_each_table_comes_from_the_first_data_folder_that_has_it(spark, data):
+    first = add_rows(data / "first", actuals=[sale("a")])
+    second = add_rows(data / "second", actuals=[sale("b")], trades=[trade(7)])
+    assert tuples(read_table(spark, f"{first},{second}", "actuals"), "external_id") == [("a",)]
+    assert tuples(read_table(spark, f"{first},{second}", "trades"), "trade_id") == [(7,)]
+
+
 def test_documents_are_replaced_whole(spark, out):
     path = f"{out}/deep/document.json"
     assert storage.read_json(spark, path) is None

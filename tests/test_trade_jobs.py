@@ -9,9 +9,9 @@ import pytest
 from tests.support import add_rows, assert_same_rows, at, read_json, records, response, trade, tuples
 from valuewatch.errors import InvalidInputError, MissingInputError
 from valuewatch.operators import responses
-from valuewatch.plans.trades.files import validate_trade_files
+from valuewatch.plans.trades.files import normalize_trade_files, validate_trade_files
 from valuewatch.plans.trades.landing import land_city_trades, land_prefecture_trades, refresh_landed_trades
-from valuewatch.plans.trades.preparation import prepare_trade_folder, prepare_trades
+from valuewatch.plans.trades.preparation import prepare_trade_folder, prepare_trades, prepared_trades
 from valuewatch.sources import storage
 
 PLACES = {
@@ -106,6 +106,19 @@ def test_preparation_replaces_the_sets_and_describes_them(spark, data, out):
     assert dictionary["columns"]["transaction_date"] == "date"
 
 
+def test_published_sets_stand_in_for_the_raw_trades(spark, odd_dir, out):
+    prepare_trades(spark, odd_dir, str(out))
+    published, derived = prepared_trades(spark, str(out)), prepared_trades(spark, odd_dir)
+    assert_same_rows(published.rows, derived.rows)
+    assert (published.cutoff, published.n_kept) == (derived.cutoff, derived.n_kept)
+
+
+def test_sets_written_as_csv_read_back_unchanged(spark, odd_dir, out):
+    test = prepare_trades(spark, odd_dir, str(out), as_csv=True).where("split = 'test'").drop("split")
+    written = read_csv(spark, out / "test.csv")
+    assert_same_rows(written.select([written[name].cast(kind) for name, kind in test.dtypes]), test)
+
+
 def test_a_real_landing_folder_is_read_by_its_preferred_files(spark, data, out):
     landing = data / "landing"
     landing.mkdir()
@@ -123,6 +136,29 @@ def test_a_real_landing_folder_is_read_by_its_preferred_files(spark, data, out):
     assert read_json(out / "data_dictionary.json")["rows"] == {"read": 2, "kept": 1, "train": 0, "test": 1}
 
 
+def test_normalized_trades_are_prepared_like_the_files_they_came_from(spark, data):
+    header = "Prefecture,Municipality,TradePrice,Area,TotalFloorArea,BuildingYear,CoverageRatio,Period,Type"
+    text = f"{header}\n東京都,柊沢区,30000000,90,70,2001,60,20221,condo\n東京都,柊沢区,40000000,95,,,,20231,\n"
+    original = add_rows(data / "original", trade_files=[{"file_name": "a.csv", "file_text": text}])
+    renamed = normalize_trade_files(spark, original).drop("file_name").toPandas().to_csv(index=False)
+    again = add_rows(data / "again", trade_files=[{"file_name": "a.csv", "file_text": renamed}])
+    prepared = prepare_trade_folder(spark, again)
+    assert prepared.count() == 2
+    assert_same_rows(prepared, prepare_trade_folder(spark, original))
+
+
+def test_a_stated_area_or_age_is_not_derived_again(spark, data):
+    header = "prefecture,city_ward,transaction_date,ward_price_index_t,exclusive_area_m2,build_year"
+    record = "東京都,柊沢区,2024-03-01,2,40,2000"
+    texts = {"a.csv": f"{header}\n{record}", "b.csv": f"{header},effective_area_m2,building_age_years\n{record},80,3.5"}
+    files = [{"file_name": name, "file_text": text} for name, text in texts.items()]
+    prepared = prepare_trade_folder(spark, add_rows(data, trade_files=files))
+    assert tuples(prepared, "file_name", "sale_price_yen", "effective_area_m2", "building_age_years", "age_bucket") == [
+        ("a.csv", 800e6, 40, 24, "20+"),
+        ("b.csv", 800e6, 80, 3.5, "0-5"),
+    ]
+
+
 def test_file_validation_needs_a_file_and_reports_every_column(spark, data, out):
     data_dir = add_rows(data, trade_files=[{"file_name": "old.bak", "file_text": ""}])
     with pytest.raises(MissingInputError):

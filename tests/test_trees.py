@@ -15,12 +15,16 @@ from valuewatch.models.trees import BoostedTrees, TreeSettings
 from valuewatch.plans.modelling import scoring, training
 from valuewatch.plans.trades.preparation import prepared_trades
 from valuewatch.plans.trades.preparation_sql import PREPARE_TRADES
+from valuewatch.plans.trial_runs import trial_train_boosted_trees
 
 
-def test_trees_clearly_beat_the_mean_price_on_held_out_trades(spark, medium_dir):
+@pytest.mark.parametrize(
+    "job", [trial_train_boosted_trees, pytest.param(training.train_boosted_trees, marks=pytest.mark.slow)]
+)
+def test_trees_clearly_beat_the_mean_price_on_held_out_trades(spark, medium_dir, job):
     trades = run_sql(medium_dir, PREPARE_TRADES).to_pandas()
     train, test = trades[trades.split == "train"], trades[trades.split == "test"]
-    priced = training.train_boosted_trees(spark, medium_dir).toArrow().to_pandas()
+    priced = job(spark, medium_dir).toArrow().to_pandas()
     assert sorted(priced.trade_id) == sorted(test.trade_id)
     naive_mae = (test.sale_price_yen - train.sale_price_yen.mean()).abs().mean()
     assert (priced.sale_price_yen - priced.prediction_yen).abs().mean() <= 0.8 * naive_mae

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ def bin_edges(low: float | None, high: float | None, bins: int) -> list[float]:
     return [*(low + (index * (high - low)) / bins for index in range(bins)), high]
 
 
+def constant_edges(edges: Sequence[float]) -> Column:
+    """The edges as a single literal. A list would become one literal per edge, which slows planning."""
+    return F.lit(np.array(edges, dtype=float))
+
+
 def bin_edge_array(low: Column, high: Column, bins: int) -> Column:
     """`bin_edges` for extremes that differ from row to row."""
     margin = F.when(low == high, _HALF_WIDTH).otherwise(0.0)
@@ -65,7 +71,7 @@ def bucket_quantile(fraction: float, total: Column, cumulative: Column, bounds:
     """
     rank = total * fraction
     bucket = F.array_size(F.filter(cumulative, lambda count: count < rank))
-    edges, counts = F.lit([0.0, *bounds]), F.array_prepend(cumulative, 0)
+    edges, counts = constant_edges([0.0, *bounds]), F.array_prepend(cumulative, 0)
     lower, upper = F.get(edges, bucket), F.get(edges, bucket + 1)
     below, through = F.get(counts, bucket), F.get(counts, bucket + 1)
     return F.coalesce(lower + (upper - lower) * (rank - below) / (through - below), F.lit(bounds[-1]))

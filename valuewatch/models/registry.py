@@ -103,6 +103,17 @@ class ModelRegistry:
         """The model of a recorded run."""
         return _MODEL_CLASSES[metadata["tag"]].load(self._spark, f"{self._history}/{metadata['run_dir']}/model")
 
+    def load_current(self, tag: str) -> PriceModel:
+        """The model of a kind that is in production, or else its latest. Raises `MissingInputError` without one."""
+        production = self.production()
+        if production and production.get("tag") == tag:
+            return self.load(production)
+        for run_dir in reversed(storage.list_names(self._spark, self._history)):
+            path = f"{self._history}/{run_dir}/metadata.json"
+            if run_dir.endswith(f"_{tag}") and (metadata := storage.read_json(self._spark, path)):
+                return self.load(metadata)
+        raise MissingInputError(f"There is no {tag} model in {self._history}.")
+
     def load_production(self) -> PriceModel:
         """The production model. Raises `MissingInputError` if there is none."""
         metadata = self.production()

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuewatch.functions.histograms import bin_edges, bin_number
+from valuewatch.functions.histograms import bin_edges, bin_number, constant_edges
 from valuewatch.functions.homes import REQUEST_FEATURES, Features
 from valuewatch.functions.labels import ALERT, Limits, grade
 from valuewatch.operators.execution import Materialized, measure
@@ -113,7 +113,7 @@ class Baseline:
 
 
 def _as_arrays(edges: Mapping[str, list[float]]) -> dict[str, Column]:
-    return {name: F.lit(values) for name, values in edges.items()}
+    return {name: constant_edges(values) for name, values in edges.items()}
 
 
 def psi_term(baseline_share: Column, recent_share: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,7 +12,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StringType, StructField, TimestampType
 
 from valuewatch.sources import storage
 
@@ -25,7 +26,7 @@ class Materialized:
 
     rows: DataFrame
     n_rows: int
-    n_bytes: int
+    n_bytes: float
     metrics: dict[str, Any] = field(default_factory=dict)
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Materialized:
@@ -39,11 +40,16 @@ class Materialized:
 
 
 def _variable_bytes(column: StructField) -> Column | None:
-    if isinstance(column.dataType, StringType):
-        return F.octet_length(column.name)
-    if isinstance(column.dataType, ArrayType):
-        return F.array_size(column.name) * _FIELD_BYTES
-    return None
+    """The bytes of a value beyond its fixed width. Nested values are not looked into, and count as unbounded."""
+    match column.dataType:
+        case NumericType() | BooleanType() | DateType() | TimestampType():
+            return None
+        case StringType():
+            return F.octet_length(column.name)
+        case ArrayType(elementType=NumericType()):
+            return F.array_size(column.name) * _FIELD_BYTES
+        case _:
+            return F.lit(math.inf)
 
 
 def _materialize(rows: DataFrame, metrics: dict[str, Column], store: Callable[[DataFrame], DataFrame]) -> Materialized:

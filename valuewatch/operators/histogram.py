@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuewatch.functions.histograms import bin_edges, bin_number
+from valuewatch.functions.histograms import bin_edges, bin_number, constant_edges
 from valuewatch.sources.tables import literal_table
 
 CHART_BINS = 30
@@ -34,7 +34,8 @@ def histograms(rows: DataFrame, columns: Sequence[str], *measures: Column, bins:
     ]
 
     def place(name: str) -> Column:
-        return F.struct(F.lit(name).alias("column_name"), bin_number(F.col(name), F.lit(edges[name])).alias("bin"))
+        number = bin_number(F.col(name), constant_edges(edges[name]))
+        return F.struct(F.lit(name).alias("column_name"), number.alias("bin"))
 
     filled = rows.select("*", F.inline(F.array(*map(place, columns)))).groupBy("column_name", "bin").agg(*measures)
     schema = "column_name string, bin int, lower_edge double, upper_edge double"

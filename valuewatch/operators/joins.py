@@ -14,6 +14,8 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 250_000
 MAX_SALTS = 4096
 _HOT_KEY_CANDIDATES = 100
+# How many rows of a key that is just hot the sketch needs to see.
+_SKETCHED_ROWS = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame | Materialized, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -66,10 +68,11 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
 
 def _salts_per_hot_key(rows: DataFrame, key: Column) -> dict[int, int]:
-    frequent = rows.select(F.call_function("approx_top_k", key, F.lit(_HOT_KEY_CANDIDATES))).first()[0]
-    return {
-        item: min(math.ceil(count / HOT_KEY_ROWS), MAX_SALTS) for item, count in frequent or () if count > HOT_KEY_ROWS
-    }
+    share = min(_SKETCHED_ROWS / HOT_KEY_ROWS, 1.0)
+    sketch = F.call_function("approx_top_k", key, F.lit(_HOT_KEY_CANDIDATES))
+    frequent = rows.sample(share, seed=0).select(sketch).first()[0] or ()
+    salts = {item: math.ceil(count / share / HOT_KEY_ROWS) for item, count in frequent}
+    return {item: min(n_salts, MAX_SALTS) for item, n_salts in salts.items() if n_salts > 1}
 
 
 def _salt(hot: DataFrame, other: DataFrame, key: Column, salts: dict[int, int], name: str) -> tuple[DataFrame, ...]:

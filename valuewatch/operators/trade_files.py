@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from valuewatch.errors import MissingInputError
 from valuewatch.functions import homes
 from valuewatch.functions.numbers import parse_number
 from valuewatch.functions.times import parse_date
+from valuewatch.operators.execution import where_parsed
 from valuewatch.operators.trades import classify
 from valuewatch.sources.csv_text import (
     cell_at,
@@ -36,17 +39,19 @@ HEADER_CHOICES = {
     "type_raw": ("Type", "取引の事情等", "種類"),
 }
 _NUMBERS = ("sale_price_yen", "area_m2", "total_floor_area_m2", "building_year", "coverage_ratio", "floor_area_ratio")
-# The headers that hold the same in brokers' files, which arrive in the target schema.
+# The headers that hold the same in brokers' files, which state the date, the type and the area outright.
 _BROKER_HEADERS = {
-    "prefecture": "prefecture",
-    "city_ward": "city_ward",
-    "sale_price_yen": "sale_price_yen",
-    "area_m2": "exclusive_area_m2",
-    "building_year": "build_year",
-    "building_structure": "building_structure",
-    "period_raw": "transaction_date",
-    "type_raw": "property_type",
+    "prefecture": ("prefecture",),
+    "city_ward": ("city_ward",),
+    "sale_price_yen": ("sale_price_yen",),
+    "area_m2": ("effective_area_m2", "exclusive_area_m2", "area_m2", "total_floor_area_m2"),
+    "building_year": ("building_year", "build_year"),
+    "building_structure": ("building_structure",),
+    "period_raw": ("transaction_date",),
+    "type_raw": ("property_type",),
 }
+_BROKER_NUMBERS = ("ward_price_index_t", "exclusive_area_m2", "building_age_years")
+_PRICE_NUMBERS = ("sale_price_yen", "ward_price_index_t", "exclusive_area_m2")
 # Name prefixes of the CSV files to prepare, the preferred first.
 PREFERRED_PREFIXES = ("trades_normalized_", "trades_", "")
 
@@ -68,8 +73,8 @@ def preferred_files(files: DataFrame) -> DataFrame:
     raise MissingInputError("The landing folder holds no CSV file.")
 
 
-def _with_numbers(records: DataFrame) -> DataFrame:
-    return records.withColumns({name: parse_number(F.col(name)) for name in _NUMBERS})
+def _with_numbers(records: DataFrame, names: Sequence[str] = _NUMBERS) -> DataFrame:
+    return records.withColumns({name: parse_number(F.col(name)) for name in names})
 
 
 def normalize(files: DataFrame) -> DataFrame:
@@ -84,6 +89,7 @@ def _has(header: str) -> Column:
 
 
 def _with_route(files: DataFrame) -> DataFrame:
+    """Add each file's `route`, and the flags that say how its records are to be read."""
     position = F.col("price_position")
     is_priced = F.exists("records", lambda record: parse_number(cell_at(split_cells(record), position)).isNotNull())
     route = (
@@ -94,31 +100,41 @@ def _with_route(files: DataFrame) -> DataFrame:
         .otherwise(FAIL)
     )
     located = files.withColumn("price_position", header_position(HEADER_CHOICES["sale_price_yen"]))
-    return located.withColumns({"route": route, "has_area": _has("exclusive_area_m2")}).drop("price_position")
+    # Registry trades may also arrive under the normalized names, as `normalize` returns them.
+    has_own_names = (F.col("route") == DIRECT) & _has("period_raw") & ~_has("transaction_date")
+    flags = {
+        "is_registry": (F.col("route") == NORMALIZE) | has_own_names,
+        "has_area": header_position(_BROKER_HEADERS["area_m2"]).isNotNull(),
+        "has_age": _has("building_age_years"),
+    }
+    return located.withColumn("route", route).withColumns(flags).drop("price_position")
 
 
 def _routed_position(name: str) -> Column:
-    position = F.when(F.col("route") == NORMALIZE, header_position(HEADER_CHOICES[name]))
-    return position.otherwise(header_position([_BROKER_HEADERS[name]])) if name in _BROKER_HEADERS else position
+    return header_position(
+        F.when(F.col("route") == NORMALIZE, F.lit(list(HEADER_CHOICES[name])))
+        .when(F.col("is_registry"), F.lit([name]))
+        .otherwise(F.lit(list(_BROKER_HEADERS.get(name, ()))))
+    )
 
 
 def priced_records(files: DataFrame) -> DataFrame:
-    """Every record in the normalized columns, with its file's `route` and the `sale_price_yen` that it gives.
+    """The cells of every record, with its file's `route` and the `sale_price_yen` that it gives.
 
     A file without records gives one row whose `record_no` is null.
     """
     positions = {name: _routed_position(name) for name in HEADER_CHOICES}
-    positions["price_index"] = header_position(["ward_price_index_t"])
+    positions |= {name: header_position([name]) for name in _BROKER_NUMBERS}
     routed = spread_large_files(_with_route(split_files(files)))
-    records = _with_numbers(read_records(routed, positions, keep_empty_files=True))
-    route, index = F.col("route"), F.col("price_index")
+    records = _with_numbers(read_records(routed, positions, keep_empty_files=True), _PRICE_NUMBERS)
+    route, index = F.col("route"), F.col("ward_price_index_t")
     price = (
         F.when(F.col("record_no").isNull() | (route == FAIL), None)
-        .when(route == PROXY_AREA, homes.proxy_price(index, F.col("area_m2")))
+        .when(route == PROXY_AREA, homes.proxy_price(index, F.col("exclusive_area_m2")))
         .when(route == PROXY_INDEX, homes.proxy_price(index, None))
         .otherwise(F.col("sale_price_yen"))
     )
-    return records.withColumn("price_index", parse_number(index)).withColumn("sale_price_yen", price)
+    return records.withColumn("sale_price_yen", price)
 
 
 def summarize_routes(records: DataFrame) -> DataFrame:
@@ -138,7 +154,11 @@ def parse_records(records: DataFrame) -> DataFrame:
             homes.DEFAULT_AREA_M2
         ),
     }
-    is_normalized = F.col("route") == NORMALIZE
-    return classify(records.where("record_no IS NOT NULL")).withColumns(
-        {name: F.when(is_normalized, F.col(name)).otherwise(value) for name, value in stated.items()}
+    # This kind of filter also splits the generated code, which would otherwise be too large for the JIT compiler.
+    present = where_parsed(records, F.col("record_no").isNotNull())
+    typed = _with_numbers(present, [name for name in _NUMBERS + _BROKER_NUMBERS if name not in _PRICE_NUMBERS])
+    trades = classify(typed).withColumns(
+        {name: F.when(F.col("is_registry"), F.col(name)).otherwise(value) for name, value in stated.items()}
     )
+    age = homes.building_age(F.col("transaction_date"), F.col("building_year"))
+    return trades.withColumn("building_age_years", F.when(F.col("has_age"), F.col("building_age_years")).otherwise(age))

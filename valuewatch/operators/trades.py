@@ -70,11 +70,16 @@ def parse_index_trades(trades: DataFrame) -> DataFrame:
 
 
 def derive_features(parsed: DataFrame) -> DataFrame:
-    """Add the features that trades of every source share, and `outcome`: `kept` or the rule that drops the trade."""
+    """Add the features that trades of every source share, and `outcome`: `kept` or the rule that drops the trade.
+
+    The building's age is derived only if the trades do not state it.
+    """
+    if "building_age_years" not in parsed.columns:
+        age = homes.building_age(F.col("transaction_date"), F.col("building_year"))
+        parsed = parsed.withColumn("building_age_years", age)
     derived = parsed.withColumns(
         {
             "building_structure": homes.unified_structure(F.col("building_structure")),
-            "building_age_years": homes.building_age(F.col("transaction_date"), F.col("building_year")),
             "is_tokyo": homes.is_tokyo(F.col("prefecture")),
             "price_per_sqm": F.col("sale_price_yen") / F.col("effective_area_m2"),
         }
@@ -100,6 +105,13 @@ class SplitTrades:
     cutoff: date | None
     n_kept: int
 
+    @classmethod
+    def at(cls, rows: DataFrame, iso_cutoff: str | None, n_kept: int) -> SplitTrades:
+        """Split rows at a date in ISO form, which only an empty table lacks."""
+        cutoff = date.fromisoformat(iso_cutoff) if iso_cutoff else None
+        split = F.when(F.col("transaction_date") > cutoff, TEST).otherwise(TRAIN)
+        return cls(rows.withColumn("split", split), cutoff, n_kept)
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where(F.col("transaction_date") <= self.cutoff)
@@ -120,6 +132,4 @@ def split_by_time(trades: DataFrame, test_months: int = TEST_MONTHS) -> SplitTra
     The cutoff depends on every row, so the rows are stored on the way to finding it and are not derived twice.
     """
     staged = stage(trades, cutoff=F.add_months(F.max("transaction_date"), -test_months).cast("string"))
-    cutoff = staged.metrics["cutoff"] and date.fromisoformat(staged.metrics["cutoff"])
-    split = F.when(F.col("transaction_date") > cutoff, TEST).otherwise(TRAIN)
-    return SplitTrades(staged.rows.withColumn("split", split), cutoff, staged.n_rows)
+    return SplitTrades.at(staged.rows, staged.metrics["cutoff"], staged.n_rows)

@@ -84,12 +84,16 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_promotions(literal_table(spark, results, f"as_of date, {_TRIAL_COLUMNS}"), ["as_of"])
 
 
-def shadow_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore logged requests with a newly fitted ridge model, and compare both prices with the same actual sales.
+def shadow_score_log(spark: SparkSession, data_dir: str, *, registry_dir: str | None = None) -> DataFrame:
+    """Rescore logged requests with a new model, and compare both prices with the same actual sales.
 
+    The new model is the production model of `registry_dir`; without a registry, a ridge model fitted on the way.
     One row per model that served; `mean_gap` is the mean absolute difference between the two predictions.
     """
-    model = fit_ridge(prepared_trades(spark, data_dir))
+    if registry_dir:
+        model = ModelRegistry(spark, registry_dir).load_production()
+    else:
+        model = fit_ridge(prepared_trades(spark, data_dir))
     scorable = read_log(spark, data_dir).rows.where("building_age_years IS NOT NULL AND effective_area_m2 IS NOT NULL")
     pairs = pair_up(scorable, counted_sales(read_table(spark, data_dir, "actuals")))
     rescored = model.predict(pairs.withColumns(serving_features()), "shadow_yen")

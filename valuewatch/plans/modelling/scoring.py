@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from valuewatch.functions.homes import MODEL_FEATURES
 from valuewatch.models.explanation import explain
 from valuewatch.models.registry import ModelRegistry, PriceModel
-from valuewatch.models.trees import BOOSTING_ROUNDS
+from valuewatch.models.trees import BOOSTING_ROUNDS, BoostedTrees
 from valuewatch.operators import requests
 from valuewatch.operators.execution import checkpoint, run_together, spread
 from valuewatch.plans.modelling.training import fit_trees, ridge_run
@@ -95,16 +95,29 @@ def score_requests(
     return log_predictions(model, checked, folder).select("request_id", "external_id", "prediction_yen", "model_tag")
 
 
-def explain_tree_prices(spark: SparkSession, data_dir: str, *, n_rounds: int = BOOSTING_ROUNDS) -> DataFrame:
+def explain_tree_prices(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    request_id: int | None = None,
+    registry_dir: str | None = None,
+    n_rounds: int = BOOSTING_ROUNDS,
+) -> DataFrame:
     """Split the boosted-tree price of each valid request into the Shapley values of its ten features.
 
-    `base_yen` and the ten `<feature>_yen` columns add up to `prediction_yen`.
+    `base_yen` and the ten `<feature>_yen` columns add up to `prediction_yen`. The trees are the current ones of
+    `registry_dir`; without a registry they are fitted on the way. `request_id` picks out a single valuation.
     """
-    model, features = run_together(
-        spark,
-        lambda: fit_trees(prepared_trades(spark, data_dir), n_rounds),
-        lambda: checkpoint(request_features(spark, data_dir)),
-    )
+    wanted = request_features(spark, data_dir)
+    if request_id is not None:
+        wanted = wanted.where(F.col("request_id") == request_id)
+
+    def trees() -> BoostedTrees:
+        if registry_dir:
+            return ModelRegistry(spark, registry_dir).load_current(BoostedTrees.tag)
+        return fit_trees(prepared_trades(spark, data_dir), n_rounds)
+
+    model, features = run_together(spark, trees, lambda: checkpoint(wanted))
     explained = explain(model, spread(features))
-    parts = (F.col(f"contributions.{name}").alias(f"{name}_yen") for name in MODEL_FEATURES.names)
+    parts = (F.col(f"contributions.{name}").alias(f"{name}_yen") for name in model.inputs.features.names)
     return explained.select("request_id", "prediction_yen", "base_yen", *parts)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.errors import InvalidInputError, MissingInputError
-from valuewatch.functions.homes import MODEL_FEATURES, TARGET
+from valuewatch.functions.homes import MODEL_FEATURES, TARGET, Features
 from valuewatch.functions.labels import ALL
 from valuewatch.functions.numbers import is_finite, parse_number
 from valuewatch.functions.times import format_stamp
@@ -102,10 +102,18 @@ def train_boosted_trees(
     return priced.select("trade_id", TARGET, "prediction_yen", F.lit(n_rounds).alias("n_rounds"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, *, n_rounds: int = BOOSTING_ROUNDS) -> DataFrame:
-    """Rank the ten most influential terms of each model: by absolute weight for ridge, by share of gain for trees."""
-    trades = prepared_trades(spark, data_dir)
-    models = run_together(spark, lambda: fit_ridge(trades), lambda: fit_trees(trades, n_rounds))
+def feature_importance(
+    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, n_rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
+    """Rank the ten most influential terms of each model: by absolute weight for ridge, by share of gain for trees.
+
+    The models are the current ones of `registry_dir`; without a registry they are fitted on the way.
+    """
+    if registry_dir:
+        models = [ModelRegistry(spark, registry_dir).load_current(kind.tag) for kind in (RidgeModel, BoostedTrees)]
+    else:
+        trades = prepared_trades(spark, data_dir)
+        models = run_together(spark, lambda: fit_ridge(trades), lambda: fit_trees(trades, n_rounds))
     ridge, trees = (model.importances().withColumn("model_tag", F.lit(model.tag)) for model in models)
     ranked = top_places(ridge.union(trees), ["model_tag"], [F.desc("importance"), "term"], TOP_TERMS)
     return ranked.select("model_tag", "place", "term", "importance")
@@ -123,7 +131,7 @@ def train_and_promote(
     """Train ridge and boosted trees, record both runs, and promote each only if it lowers the production test MAE.
 
     The sets are the Parquet or `.csv` tables at `train_path` and `test_path`; without those, the data folder's
-    trades are prepared on the way. Both models use the features that both sets have, and the rows with all numbers.
+    `prepared_trades`. Both models use the features that both sets have, and the rows with all numbers.
     The output folder is a `ModelRegistry` and also receives `training_summary.json`.
     """
     if train_path is None and test_path is None:
@@ -135,17 +143,23 @@ def train_and_promote(
     if not features.names:
         raise InvalidInputError("The train and test sets share none of the model's features.")
     train, test = (complete_rows(rows, features).where(is_finite(F.col(TARGET))) for rows in (train, test))
-    n_train, *runs = run_together(
+    ridge, trees = run_together(
         spark,
-        train.count,
         lambda: Run.train(lambda: RidgeModel.fit(train, features), test),
         lambda: Run.train(lambda: BoostedTrees.fit(train, features, TreeSettings(n_rounds)), test),
     )
-
     folder = storage.output_folder(spark, output_dir, "train_and_promote")
+    return _record_runs(spark, folder, [ridge, trees], features, ridge.model.n_train)
+
+
+def _record_runs(spark: SparkSession, folder: str, runs: list[Run], features: Features, n_train: int) -> DataFrame:
+    """Offer the runs for production in order, summarise them, and return a row for each."""
     registry = ModelRegistry(spark, folder)
-    promotions = [registry.promote_if_better(registry.record(run, n_train=n_train)) for run in runs]
     best = min(runs, key=lambda run: run.comparable_mae)
+    rows = []
+    for run in runs:
+        promoted = registry.promote_if_better(registry.record(run, n_train=n_train))
+        rows.append((run.model.tag, n_train, run.n_test, run.mae, run.rmse, run.mape, promoted, run is best))
     summary = {
         "best_model": best.model.tag,
         "best_metrics": best.test_metrics,
@@ -156,10 +170,6 @@ def train_and_promote(
         "production_run": (registry.production() or {}).get("run_dir"),
     }
     storage.write_json(spark, f"{folder}/training_summary.json", summary)
-    rows = [
-        (run.model.tag, n_train, run.n_test, run.mae, run.rmse, run.mape, promoted, run is best)
-        for run, promoted in zip(runs, promotions)
-    ]
     return literal_table(spark, rows, _RUNS_SCHEMA)
 
 

@@ -66,9 +66,8 @@ def mae_by_ward(
     """
     recent = read_log(spark, data_dir).last_days(window_days)
     wards = checkpoint(ward_errors(pair_up(recent, counted_sales(read_table(spark, data_dir, "actuals")))))
-    reports = f"{storage.output_folder(spark, output_dir, 'mae_by_ward')}/report_files"
-    name = report_files.WARD_ERRORS_NAME.format(report_files.new_report_stamp(spark, reports))
-    report_files.write_ward_errors(wards, f"{reports}/{name}")
+    report = report_files.ReportPaths.new(spark, storage.output_folder(spark, output_dir, "mae_by_ward"))
+    report_files.write_ward_errors(wards, report.ward_errors)
     return wards
 
 

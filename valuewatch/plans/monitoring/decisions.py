@@ -12,7 +12,7 @@ from valuewatch.functions.times import format_stamp
 from valuewatch.operators import alerts
 from valuewatch.operators.accuracy import counted_sales, error_metrics, pair_up, ward_errors
 from valuewatch.operators.drift import JSD_LIMITS, PSI_LIMITS, Baseline
-from valuewatch.operators.execution import checkpoint, run_together
+from valuewatch.operators.execution import checkpoint, measure, run_together
 from valuewatch.operators.quantiles import describe
 from valuewatch.operators.ranking import top_places
 from valuewatch.operators.runs import DEGRADATION_FACTOR, first_run_mae
@@ -52,9 +52,9 @@ def _drifted_features(files: DataFrame) -> tuple[int, int]:
 
 def _daily_means(predictions: DataFrame) -> tuple[float | None, float | None]:
     """The mean number of rows on the latest three days with traffic, and on all of them."""
-    recency = F.row_number().over(Window.orderBy(F.desc("event_date")))
-    days = predictions.groupBy("event_date").count().withColumn("recency", recency)
-    return tuple(days.agg(F.avg(F.when(F.col("recency") <= SPIKE_DAYS, F.col("count"))), F.avg("count")).first())
+    days = measure(predictions.groupBy("event_date").count(), mean=F.avg("count"))
+    latest = days.rows.orderBy(F.desc("event_date")).limit(SPIKE_DAYS)
+    return latest.agg(F.avg("count")).first()[0], days.metrics["mean"]
 
 
 def retrain_triggers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,8 +74,8 @@ def retrain_triggers(spark: SparkSession, data_dir: str, output_dir: str | None
     readings = {
         "psi_drift": (float(psi), 0.0),
         "jsd_drift": (float(jsd), 0.0),
-        "mae_degraded": (live_mae, first_mae and DEGRADATION_FACTOR * first_mae),
-        "volume_spike": (recent_volume, usual_volume and SPIKE_FACTOR * usual_volume),
+        "mae_degraded": (live_mae, None if first_mae is None else DEGRADATION_FACTOR * first_mae),
+        "volume_spike": (recent_volume, None if usual_volume is None else SPIKE_FACTOR * usual_volume),
     }
     fired = [name for name, (observed, limit) in readings.items() if None not in (observed, limit) and observed > limit]
     logger.info("Retraining is %s.", f"recommended: {', '.join(fired)}" if fired else "not needed")

@@ -65,9 +65,8 @@ def drift_report(
     """
     log = read_log(spark, data_dir)
     scores = Baseline.learn(log.last_days(baseline_days)).compare(log.last_days(recent_days))
-    reports = f"{storage.output_folder(spark, output_dir, 'drift_report')}/report_files"
-    name = report_files.DRIFT_NAME.format(report_files.new_report_stamp(spark, reports))
-    return report_files.write_drift_file(scores, f"{reports}/{name}")
+    report = report_files.ReportPaths.new(spark, storage.output_folder(spark, output_dir, "drift_report"))
+    return report_files.write_drift_file(scores, report.drift)
 
 
 def drift_from_launch(

@@ -18,7 +18,7 @@ from valuewatch.models.baselines import load_baseline, save_baseline
 from valuewatch.models.registry import ModelRegistry
 from valuewatch.operators.accuracy import counted_sales, error_metrics, pair_up
 from valuewatch.operators.drift import alert_counts
-from valuewatch.operators.execution import Materialized, measure, run_together
+from valuewatch.operators.execution import checkpoint, measure, run_together
 from valuewatch.operators.histogram import histograms
 from valuewatch.operators.quantiles import describe
 from valuewatch.operators.runs import RUN_ORDER, usable_runs
@@ -58,41 +58,40 @@ def monitor_run(
         raise MissingInputError("The prediction log holds no dated row.")
     recent = log.last_days(recent_days)
     folder = storage.output_folder(spark, output_dir, "monitor_run")
-    reports = f"{folder}/report_files"
-    stamp = report_files.new_report_stamp(spark, reports)
-    files = {"drift_csv": f"{reports}/{report_files.DRIFT_NAME.format(stamp)}"}
+    report = report_files.ReportPaths.new(spark, folder)
 
     def check_drift() -> dict[str, int]:
         if create_baseline:
             save_baseline(trailing_baseline(log, baseline_days), folder)
         scores = load_baseline(spark, folder).compare(recent)
-        return alert_counts(report_files.write_drift_file(scores, files["drift_csv"]))
+        return alert_counts(report_files.write_drift_file(scores, report.drift))
 
-    alerts, latency, wards = run_together(
+    alerts, latency, accuracy = run_together(
         spark,
         check_drift,
-        lambda: describe(recent, [], "latency_ms", {"p50": 0.5, "p95": 0.95}).first(),
-        lambda: _errors_by_ward(recent, _optional_actuals(spark, data_dir, with_actuals)),
+        lambda: _check_latency(recent),
+        lambda: _check_accuracy(recent, _optional_actuals(spark, data_dir, with_actuals), report.ward_errors),
     )
-    accuracy = wards.metrics
-    if accuracy["n_matches"]:
-        files["mae_by_ward_csv"] = f"{reports}/{report_files.WARD_ERRORS_NAME.format(stamp)}"
-        report_files.write_ward_errors(wards.rows.where("city_ward IS NOT NULL"), files["mae_by_ward_csv"])
-    timings = {"count": latency.n or 0, "p50_ms": latency.p50, "p95_ms": latency.p95, "max_ms": latency.max}
     summary = {
-        "generated_at_utc": stamp,
+        "generated_at_utc": report.stamp,
         "recent_window_days": recent_days,
-        "latency": timings,
+        "latency": latency,
         "drift_summary": alerts,
+        "drift_csv": report.drift,
         "mae_overall": {"MAE": accuracy["mae"], "matches": accuracy["n_matches"]},
         "mae_by_ward_rows": accuracy["n_wards"],
-        **files,
+        "mae_by_ward_csv": report.ward_errors if accuracy["n_matches"] else None,
     }
-    storage.write_json(spark, f"{reports}/{report_files.SUMMARY_NAME.format(stamp)}", summary)
-    row = (*timings.values(), *alerts.values(), accuracy["n_matches"], accuracy["mae"], accuracy["n_wards"])
+    storage.write_json(spark, report.summary, summary)
+    row = (*latency.values(), *alerts.values(), *accuracy.values())
     return literal_table(spark, [row], _MONITOR_SCHEMA).select(log.latest_time.alias("window_end"), "*")
 
 
+def _check_latency(predictions: DataFrame) -> dict[str, Any]:
+    latency = describe(predictions, [], "latency_ms", {"p50": 0.5, "p95": 0.95}).first()
+    return {"count": latency.n or 0, "p50_ms": latency.p50, "p95_ms": latency.p95, "max_ms": latency.max}
+
+
 def _optional_actuals(spark: SparkSession, data_dir: str, wanted: bool) -> DataFrame:
     if wanted:
         try:
@@ -102,15 +101,18 @@ def _optional_actuals(spark: SparkSession, data_dir: str, wanted: bool) -> DataF
     return literal_table(spark, [], TABLES["actuals"])
 
 
-def _errors_by_ward(predictions: DataFrame, actuals: DataFrame) -> Materialized:
-    """The error of each ward, a missing one included, with the overall figures as metrics."""
-    wards = pair_up(predictions, counted_sales(actuals)).groupBy("city_ward").agg(*error_metrics("n_matches", "mae"))
-    return measure(
-        wards,
+def _check_accuracy(predictions: DataFrame, actuals: DataFrame, ward_errors_path: str) -> dict[str, Any]:
+    """Write the error of each ward, if there are pairs. The overall figures also count the pairs without a ward."""
+    errors = pair_up(predictions, counted_sales(actuals)).groupBy("city_ward").agg(*error_metrics("n_matches", "mae"))
+    wards = measure(
+        errors,
         n_matches=F.zeroifnull(F.sum("n_matches")),
         mae=F.expr("sum(n_matches * mae) / sum(n_matches)"),
         n_wards=F.count("city_ward"),
     )
+    if wards.n_rows:
+        report_files.write_ward_errors(wards.rows.where("city_ward IS NOT NULL"), ward_errors_path)
+    return wards.metrics
 
 
 def analysis_report(
@@ -122,15 +124,19 @@ def analysis_report(
     `headline.json` with the production model and the latest summary. The production model is that of
     `registry_dir`, or else the best of the run history. A missing or unreadable input leaves its part empty.
     """
-    builders = (_daily_volume, _histograms, _model_errors, _latest_drift)
+
+    def section(build: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        empty = literal_table(spark, [], _SECTION_SCHEMA)
+        rows = _if_readable(lambda: checkpoint(build(spark, data_dir)))
+        return empty if rows is None else empty.unionByName(rows, allowMissingColumns=True)
+
     production, summary, *sections = run_together(
         spark,
         lambda: _if_readable(lambda: _production_model(spark, data_dir, registry_dir)),
         lambda: _if_readable(lambda: _latest_summary(spark, data_dir)),
-        *(partial(_if_readable, lambda build=build: measure(build(spark, data_dir)).rows) for build in builders),
+        *(partial(section, build) for build in (_daily_volume, _histograms, _model_errors, _latest_drift)),
     )
-    combine = partial(DataFrame.unionByName, allowMissingColumns=True)
-    report = reduce(combine, filter(None, sections), literal_table(spark, [], _SECTION_SCHEMA))
+    report = reduce(DataFrame.union, sections)
     folder = f"{storage.output_folder(spark, output_dir, 'analysis_report')}/analysis_report"
     stored = sinks.replace_table(report, f"{folder}/sections.parquet")
     headline = {"generated_at_utc": format_stamp(), "production_model": production, "latest_summary": summary}
@@ -186,7 +192,7 @@ def _latest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _production_model(spark: SparkSession, data_dir: str, registry_dir: str | None) -> dict[str, Any] | None:
     fields = ("run_dir", "tag", "saved_at_utc")
-    if metadata := ModelRegistry(spark, registry_dir or data_dir).production():
+    if registry_dir and (metadata := ModelRegistry(spark, registry_dir).production()):
         return {name: metadata.get(name) for name in fields}
     best = usable_runs(read_table(spark, data_dir, "model_runs")).orderBy("mae", *RUN_ORDER).select(*fields).first()
     return best and best.asDict()

@@ -15,32 +15,58 @@ from valuewatch.operators.execution import measure, run_together, spread
 from valuewatch.operators.trades import TEST, TEST_MONTHS, TRAIN, SplitTrades
 from valuewatch.sources import sinks, storage
 from valuewatch.sources.folders import read_text_files
-from valuewatch.sources.tables import read_table
+from valuewatch.sources.tables import find, read_table
 
 logger = logging.getLogger(__name__)
 
+DICTIONARY_FILE = "data_dictionary.json"
+
 _KNOWN_ONLY_AFTER_SALE = (TARGET, "price_per_sqm", "transaction_date")
 PREPARED_COLUMNS = (*MODEL_FEATURES.names, *_KNOWN_ONLY_AFTER_SALE)
 _TRAINING_COLUMNS = ("trade_id", *MODEL_FEATURES.names, TARGET)
 
 
 def prepared_trades(spark: SparkSession, data_dir: str, columns: Sequence[str] = _TRAINING_COLUMNS) -> SplitTrades:
-    """The rows of `prepare_trades` for use within another job. Only `columns` and the date are derived and kept."""
+    """The date and `columns` of the rows of `prepare_trades`, for use within another job.
+
+    They are read from the Parquet sets that were published in the data folder, if there are any with those columns.
+    Otherwise they are derived from its raw trades, and not published.
+    """
+    columns = list(dict.fromkeys([*columns, "transaction_date"]))
+    if published := _published_sets(spark, data_dir, columns):
+        return published
     parsed = trades.parse_registry_trades(read_table(spark, data_dir, "trades"))
-    return trades.split_by_time(trades.clean(parsed).select(*dict.fromkeys([*columns, "transaction_date"])))
+    return trades.split_by_time(trades.clean(parsed).select(columns))
+
+
+def _published_sets(spark: SparkSession, data_dir: str, columns: list[str]) -> SplitTrades | None:
+    path = find(spark, data_dir, DICTIONARY_FILE)
+    if path is None:
+        return None
+    dictionary, folder = storage.read_json(spark, path), path.removesuffix(f"/{DICTIONARY_FILE}")
+    if dictionary.get("format") != "parquet" or not set(columns) <= set(dictionary["columns"]):
+        return None
+    rows = spark.read.parquet(f"{folder}/{TRAIN}.parquet", f"{folder}/{TEST}.parquet").select(columns)
+    return SplitTrades.at(rows, dictionary["cutoff_date"], dictionary["rows"]["kept"])
 
 
 def prepare_trades(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, test_months: int = TEST_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    test_months: int = TEST_MONTHS,
+    as_csv: bool = False,
 ) -> DataFrame:
     """Turn raw registry trades into cleaned feature rows, split by time into train and test sets.
 
     A trade is kept if it has a place, a readable quarter and a price above 10,000 yen per square metre. The last
-    `test_months` are held out. Writes `train.parquet`, `test.parquet` and `data_dictionary.json`.
+    `test_months` are held out. Writes `train.parquet`, `test.parquet` and `data_dictionary.json`; with `as_csv`
+    the sets are `train.csv` and `test.csv` instead.
     """
     parsed = trades.parse_registry_trades(read_table(spark, data_dir, "trades"))
     folder = storage.output_folder(spark, output_dir, "prepare_trades")
-    return _publish_sets(parsed, ["trade_id", *PREPARED_COLUMNS], folder, test_months)
+    return _publish_sets(parsed, ["trade_id", *PREPARED_COLUMNS], folder, test_months, as_csv=as_csv)
 
 
 def prepare_trade_folder(
@@ -50,6 +76,7 @@ def prepare_trade_folder(
     *,
     landing_dir: str | None = None,
     test_months: int = TEST_MONTHS,
+    as_csv: bool = False,
 ) -> DataFrame:
     """Prepare train and test sets straight from a landing folder of CSV files whose headers differ.
 
@@ -68,14 +95,20 @@ def prepare_trade_folder(
         sinks.csv_writer(unpriced.rows).save(f"{folder}/unpriced_files", mode="overwrite")
 
     def publish() -> DataFrame:
-        return _publish_sets(trade_files.parse_records(records), ["file_name", *PREPARED_COLUMNS], folder, test_months)
+        parsed = trade_files.parse_records(records)
+        return _publish_sets(parsed, ["file_name", *PREPARED_COLUMNS], folder, test_months, as_csv=as_csv)
 
     prepared, _ = run_together(spark, publish, report_unpriced_files)
     return prepared
 
 
 def prepare_index_trades(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, test_months: int = TEST_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    test_months: int = TEST_MONTHS,
+    as_csv: bool = False,
 ) -> DataFrame:
     """Prepare brokers' trades, which arrive in the target schema, as `prepare_trades` does the registry's.
 
@@ -84,10 +117,13 @@ def prepare_index_trades(
     parsed = trades.parse_index_trades(read_table(spark, data_dir, "index_trades"))
     features = [name for name in MODEL_FEATURES.names if name not in RATIO_DEFAULTS]
     columns = ["record_id", *features, TARGET, "is_proxy", "price_per_sqm", "transaction_date"]
-    return _publish_sets(parsed, columns, storage.output_folder(spark, output_dir, "prepare_index_trades"), test_months)
+    folder = storage.output_folder(spark, output_dir, "prepare_index_trades")
+    return _publish_sets(parsed, columns, folder, test_months, as_csv=as_csv)
 
 
-def _publish_sets(parsed: DataFrame, columns: Sequence[str], folder: str, test_months: int) -> DataFrame:
+def _publish_sets(
+    parsed: DataFrame, columns: Sequence[str], folder: str, test_months: int, *, as_csv: bool
+) -> DataFrame:
     """Clean and split parsed trades. Earlier sets are replaced only once the whole input has been read."""
     spark = parsed.sparkSession
     intake = Observation()
@@ -96,18 +132,24 @@ def _publish_sets(parsed: DataFrame, columns: Sequence[str], folder: str, test_m
     n_read = intake.get["n_read"]
     logger.info("Kept %d of %d trades; the test set starts after %s.", split.n_kept, n_read, split.cutoff)
 
-    def write(name: str, rows: DataFrame) -> int:
-        return sinks.replace_table(rows.drop("split"), f"{folder}/{name}.parquet").count()
+    file_format = "csv" if as_csv else "parquet"
+
+    def write(name: str, rows: DataFrame) -> None:
+        writer = sinks.csv_writer(rows.drop("split")) if as_csv else rows.drop("split").write.format("parquet")
+        writer.save(f"{folder}/{name}.{file_format}", mode="overwrite")
 
-    n_train, n_test = run_together(spark, lambda: write(TRAIN, split.train), lambda: write(TEST, split.test))
+    n_test, *_ = run_together(
+        spark, split.test.count, lambda: write(TRAIN, split.train), lambda: write(TEST, split.test)
+    )
     dictionary = {
         "generated_at_utc": format_stamp(),
+        "format": file_format,
         "cutoff_date": split.cutoff,
-        "rows": {"read": n_read, "kept": split.n_kept, TRAIN: n_train, TEST: n_test},
+        "rows": {"read": n_read, "kept": split.n_kept, TRAIN: split.n_kept - n_test, TEST: n_test},
         "columns": dict(kept.dtypes),
         "unavailable_at_scoring": _KNOWN_ONLY_AFTER_SALE,
     }
-    storage.write_json(spark, f"{folder}/data_dictionary.json", dictionary)
+    storage.write_json(spark, f"{folder}/{DICTIONARY_FILE}", dictionary)
     return split.rows
 
 

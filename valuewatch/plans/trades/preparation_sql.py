@@ -50,8 +50,9 @@ typed AS (
 {_CLASSIFIED}, parsed AS (FROM classified), {_PREPARED}"""
 
 _HOME = "prefecture, city_ward, property_type, building_structure, age_bucket, effective_area_m2, building_age_years"
-_PREPARED_COLUMNS = f"""
-    {_HOME}, coverage_ratio, floor_area_ratio, is_tokyo, sale_price_yen, price_per_sqm, transaction_date"""
+_PREPARED_COLUMNS = (
+    f"{_HOME}, coverage_ratio, floor_area_ratio, is_tokyo, sale_price_yen, price_per_sqm, transaction_date"
+)
 
 
 def _date(text: str) -> str:

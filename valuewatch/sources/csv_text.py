@@ -35,12 +35,13 @@ def split_cells(record: Column) -> Column:
 
 def cell_at(cells: Column, position: Column) -> Column:
     """The cell at a position counted from 1; null if it is empty or absent."""
-    return empty_as_null(F.try_element_at(cells, position))
+    return empty_as_null(F.get(cells, position - 1))
 
 
-def header_position(choices: Sequence[str]) -> Column:
+def header_position(choices: Sequence[str] | Column) -> Column:
     """Where a file has the first of `choices` that it has at all: from 1, the leftmost of equals, else null."""
-    chosen = F.get(F.array_intersect(F.lit(list(choices)), "header"), 0)
+    wanted = choices if isinstance(choices, Column) else F.lit(list(choices))
+    chosen = F.get(F.array_intersect(wanted, "header"), 0)
     return F.array_position("header", chosen).cast("int")
 
 

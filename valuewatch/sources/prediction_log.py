@@ -17,7 +17,7 @@ from valuewatch.functions.times import DAY, parse_log_time, utc_date
 from valuewatch.sources import storage
 from valuewatch.sources.json_text import with_json_object
 from valuewatch.sources.schemas import REQUEST_FIELDS
-from valuewatch.sources.tables import has_table, read_stream, read_table
+from valuewatch.sources.tables import find, read_stream, read_table
 
 SUCCESS, ERROR = "success", "error"
 BLANK, MALFORMED, BAD_TIME = "blank", "malformed", "bad_time"
@@ -141,15 +141,17 @@ class PredictionLog:
 
 
 def _log_table(spark: SparkSession, data_dir: str) -> str:
-    is_flat = not has_table(spark, data_dir, "prediction_log") and has_table(spark, data_dir, "flat_log")
-    return "flat_log" if is_flat else "prediction_log"
+    path = find(spark, data_dir, "prediction_log.parquet", "flat_log.parquet")
+    return "flat_log" if path and path.endswith("flat_log.parquet") else "prediction_log"
 
 
 def read_log(spark: SparkSession, data_dir: str) -> PredictionLog:
     """The data folder's `prediction_log` or, failing that, the `flat_log` that ingestion wrote there."""
     name = _log_table(spark, data_dir)
     table = read_table(spark, data_dir, name)
-    folders = storage.list_names(spark, f"{data_dir}/{name}.parquet") if "event_date" in table.columns else []
+    if "event_date" not in table.columns:
+        return PredictionLog(flatten(table))
+    folders = storage.list_names(spark, find(spark, data_dir, f"{name}.parquet"))
     dates = [date.fromisoformat(found[1]) for found in map(_DATE_FOLDER.fullmatch, folders) if found]
     return PredictionLog(flatten(table), dates)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,20 @@ _SUMMARY_FIELDS = """
     drift_summary struct<numeric_alerts bigint, categorical_alerts bigint>"""
 
 
-def new_report_stamp(spark: SparkSession, folder: str) -> str:
-    """A stamp that no report in the folder uses yet."""
-    return storage.free_stamp(spark, folder, (DRIFT_NAME, SUMMARY_NAME, WARD_ERRORS_NAME))
+class ReportPaths(NamedTuple):
+    """The stamp of one report, and where each of its files goes."""
+
+    stamp: str
+    drift: str
+    summary: str
+    ward_errors: str
+
+    @classmethod
+    def new(cls, spark: SparkSession, output_dir: str) -> ReportPaths:
+        """Paths in an output folder's `report_files`, under a stamp that no report there uses yet."""
+        folder, names = f"{output_dir}/report_files", (DRIFT_NAME, SUMMARY_NAME, WARD_ERRORS_NAME)
+        stamp = storage.free_stamp(spark, folder, names)
+        return cls(stamp, *(f"{folder}/{name.format(stamp)}" for name in names))
 
 
 def write_drift_file(drift: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 A table called `name` is `<data folder>/name.parquet`, a file or a folder of files. Tables that arrive as raw
 files may instead be the folder `<data folder>/name`; `RAW_READERS` lists them.
+
+Several data folders may be given, separated by commas. Each table then comes from the first that has it.
 """
 
 from __future__ import annotations
@@ -26,31 +28,38 @@ RAW_READERS = {
 }
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the data folder holds the table as Parquet."""
-    return storage.exists(spark, f"{data_dir}/{name}.parquet")
+def find(spark: SparkSession, data_dir: str, *entries: str) -> str | None:
+    """The path of the first of `entries` in the first data folder that holds any of them; None if none does."""
+    paths = (f"{folder}/{entry}" for folder in data_dir.split(",") for entry in entries)
+    return next((path for path in paths if storage.exists(spark, path)), None)
+
+
+def _require(spark: SparkSession, data_dir: str, name: str, *, may_be_raw: bool) -> str:
+    path = find(spark, data_dir, f"{name}.parquet", *([name] if may_be_raw else []))
+    if path is None:
+        raise MissingInputError(f"There is no table {name} in {data_dir}.")
+    return path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Raises `MissingInputError` if it is absent."""
-    if has_table(spark, data_dir, name):
-        return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    if name in RAW_READERS and storage.exists(spark, f"{data_dir}/{name}"):
-        return RAW_READERS[name](spark, f"{data_dir}/{name}")
-    raise MissingInputError(f"There is no table {name} in {data_dir}.")
+    path = _require(spark, data_dir, name, may_be_raw=name in RAW_READERS)
+    if path.endswith(".parquet"):
+        return spark.read.schema(TABLES[name]).parquet(path)
+    return RAW_READERS[name](spark, path)
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a table as a stream of its files. Raises `MissingInputError` if it is absent."""
+    path = _require(spark, data_dir, name, may_be_raw=name == "log_lines")
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if has_table(spark, data_dir, name):
-        # A file stream refuses the path of a single file, but follows a glob that matches one.
-        return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}", recursiveFileLookup=True)
-    if name == "log_lines" and storage.exists(spark, f"{data_dir}/{name}"):
-        return folders.log_file_lines(reader, f"{data_dir}/{name}")
-    raise MissingInputError(f"There is no table {name} to follow in {data_dir}.")
+    if not path.endswith(".parquet"):
+        return folders.log_file_lines(reader, path)
+    # A file stream refuses the path of a single file, but follows a glob that matches one.
+    folder, entry = path.rsplit("/", 1)
+    return reader.schema(TABLES[name]).parquet(f"{folder}/{{{entry}}}", recursiveFileLookup=True)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
