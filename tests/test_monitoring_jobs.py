@@ -47,6 +47,8 @@ def test_a_stored_baseline_is_used_until_it_is_replaced(spark, data, out):
     assert ward_status() == "ALERT"
     drift.create_baseline(spark, str(data), str(out), window_days=5)
     assert ward_status() == "OK"
+    drift.create_baseline(spark, str(data), str(out), window_days=5, from_launch=True)
+    assert ward_status() == "ALERT"
 
 
 def test_the_weekly_run_leaves_reports_that_the_other_jobs_read(spark, data, out):

@@ -108,6 +108,14 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_the_shared_folder_that_a_cluster_names_is_used():
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert storage.output_folder(session, None, "job").startswith("hdfs:///shared/job-")
+    assert chosen == ["hdfs:///shared"]
+
+
 def daily(spark, *rows):
     return literal_table(spark, rows, "day date, n long")
 
@@ -127,6 +135,21 @@ def test_a_merge_rewrites_only_its_partitions_and_skips_a_replayed_batch(spark,
     assert [folder.rsplit("/", 1)[1] for folder in table.superseded_folders()] == ["part=2025-02-01"]
 
 
+def test_a_merge_by_key_also_rewrites_the_partition_that_a_row_leaves(spark, out):
+    march, april = date(2025, 3, 5), date(2025, 4, 5)
+    table = VersionedTable(spark, str(out), by_month(F.col("day")))
+    table.replace(daily(spark, (JANUARY, 1), (FEBRUARY, 2), (march, 3), (march, 4)), ())
+    january_files = table.read(["2025-01-01"]).inputFiles()
+
+    def keep_latest(stored, arrived):
+        return stored.union(arrived).groupBy("n").agg(F.max("day").alias("day")).select("day", "n")
+
+    moved = daily(spark, (april, 2), (april, 3))
+    table.merge(moved, keep_latest, keys=moved.select("n"))
+    assert tuples(table.read()) == [(JANUARY, 1), (march, 4), (april, 2), (april, 3)]
+    assert table.read(["2025-01-01"]).inputFiles() == january_files
+
+
 def test_a_merge_that_stops_midway_leaves_the_table_as_it_was(spark, out, stop_once):
     table = VersionedTable(spark, str(out), by_month(F.col("day")))
     table.merge(daily(spark, (JANUARY, 1)), add_up, batch_id=0)
@@ -151,7 +174,9 @@ def test_a_writer_removes_only_the_old_versions_that_it_wrote_itself(spark, out,
     assert of_earlier_run.exists() and len(list((out / "versions").iterdir())) == 4
 
 
-def test_appending_skips_known_keys_and_the_remains_of_a_crashed_write(spark, out):
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_appending_skips_known_keys_and_the_remains_of_a_crashed_write(spark, out, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(sinks, "BROADCAST_KEYS", broadcast_keys)
     sinks.append_unseen(daily(spark, (JANUARY, 1)), 1, str(out), "day", key="n")
     shutil.copytree(out / "day=2025-01-05", out / "_temporary/0/task_202501050000_0001_m_000000/day=2025-01-06")
     sinks.append_unseen(daily(spark, (JANUARY, 1), (JANUARY, 2)), 2, str(out), "day", key="n")

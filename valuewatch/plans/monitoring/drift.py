@@ -17,11 +17,11 @@ from valuewatch.sources import report_files, storage
 from valuewatch.sources.prediction_log import BASELINE_DAYS, RECENT_DAYS, PredictionLog, read_log
 
 
-def trailing_baseline(log: PredictionLog, days: int = BASELINE_DAYS) -> Baseline:
-    """The baseline of the log's last days. Raises `MissingInputError` if they hold no row."""
+def window_baseline(log: PredictionLog, days: int, *, from_launch: bool = False) -> Baseline:
+    """The baseline of the log's last days, or of its first. Raises `MissingInputError` if they hold no row."""
     if log.span is None or days < 1:
-        raise MissingInputError(f"The last {days} days of the prediction log hold no row.")
-    return Baseline.learn(log.last_days(days))
+        raise MissingInputError(f"A window of {days} days holds no row of the prediction log.")
+    return Baseline.learn(log.first_days(days) if from_launch else log.last_days(days))
 
 
 def launch_baseline(log: PredictionLog) -> Baseline:
@@ -41,13 +41,19 @@ def stored_launch_baseline(log: PredictionLog, folder: str, baseline_dir: str |
 
 
 def create_baseline(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, window_days: int = BASELINE_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    window_days: int = BASELINE_DAYS,
+    from_launch: bool = False,
 ) -> DataFrame:
     """Profile the request features of the log's last days, and store the profile as the drift baseline.
 
-    Numbers get 20 equal-width bins and categories a row per text. The previous baseline is replaced.
+    Numbers get 20 equal-width bins and categories a row per text. The previous baseline is replaced. With
+    `from_launch` the log's first days are profiled instead of its last.
     """
-    baseline = trailing_baseline(read_log(spark, data_dir), window_days)
+    baseline = window_baseline(read_log(spark, data_dir), window_days, from_launch=from_launch)
     return save_baseline(baseline, storage.output_folder(spark, output_dir, "create_baseline"))
 
 

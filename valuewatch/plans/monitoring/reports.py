@@ -22,7 +22,7 @@ from valuewatch.operators.execution import checkpoint, measure, run_together
 from valuewatch.operators.histogram import histograms
 from valuewatch.operators.quantiles import describe
 from valuewatch.operators.runs import RUN_ORDER, usable_runs
-from valuewatch.plans.monitoring.drift import trailing_baseline
+from valuewatch.plans.monitoring.drift import window_baseline
 from valuewatch.sources import report_files, sinks, storage
 from valuewatch.sources.prediction_log import BASELINE_DAYS, RECENT_DAYS, read_log
 from valuewatch.sources.schemas import TABLES
@@ -62,7 +62,7 @@ def monitor_run(
 
     def check_drift() -> dict[str, int]:
         if create_baseline:
-            save_baseline(trailing_baseline(log, baseline_days), folder)
+            save_baseline(window_baseline(log, baseline_days), folder)
         scores = load_baseline(spark, folder).compare(recent)
         return alert_counts(report_files.write_drift_file(scores, report.drift))
 

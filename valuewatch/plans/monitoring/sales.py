@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuewatch.operators import outcomes
 from valuewatch.operators.execution import checkpoint, run_together
@@ -10,7 +11,7 @@ from valuewatch.sources import sinks, storage
 from valuewatch.sources.folders import read_deliveries
 from valuewatch.sources.prediction_log import read_log
 from valuewatch.sources.tables import read_table
-from valuewatch.sources.versioned import VersionedTable, by_hash
+from valuewatch.sources.versioned import VersionedTable, by_month
 
 
 def upsert_actuals(
@@ -24,17 +25,22 @@ def upsert_actuals(
     """
     delivered = read_deliveries(spark, deliveries_dir) if deliveries_dir else read_table(spark, data_dir, "actuals")
     folder = storage.output_folder(spark, output_dir, "upsert_actuals")
-    table = VersionedTable(spark, f"{folder}/current_sales", by_hash("external_id"))
+    table = VersionedTable(spark, f"{folder}/current_sales", by_month(F.col("delivered_on")))
+    sales = outcomes.current_sales(delivered)
     rejected = delivered.withColumn("reason", outcomes.rejection_reason()).where("reason IS NOT NULL")
     quarantine = rejected.hint("rebalance", "delivered_on").write.format("parquet")
     run_together(
         spark,
-        lambda: table.merge(outcomes.current_sales(delivered), lambda old, new: outcomes.resolve_sales(old.union(new))),
+        lambda: table.merge(sales, _merge_sales, keys=sales.select("external_id")),
         lambda: sinks.replace_partitions(quarantine, f"{folder}/rejected_sales.parquet", "delivered_on"),
     )
     return table.read()
 
 
+def _merge_sales(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return outcomes.resolve_sales(stored.unionByName(arrived))
+
+
 def feed_back_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge closed sales, with the features of the request that last priced them, into `outcome_training_rows`.
 
@@ -44,6 +50,7 @@ def feed_back_outcomes(spark: SparkSession, data_dir: str, output_dir: str | Non
     sales = checkpoint(outcomes.current_sales(read_table(spark, data_dir, "actuals")))
     rows = outcomes.labelled_outcomes(read_log(spark, data_dir).rows, sales)
     folder = storage.output_folder(spark, output_dir, "feed_back_outcomes")
-    table = VersionedTable(spark, f"{folder}/outcome_training_rows", by_hash("external_id"))
-    table.replace_keys(sales.select("external_id"), rows)
+    table = VersionedTable(spark, f"{folder}/outcome_training_rows", by_month(F.col("transaction_date")))
+    reported = sales.select("external_id")
+    table.merge(rows, lambda stored, new: stored.join(reported, "external_id", "anti").unionByName(new), keys=reported)
     return table.read()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.errors import InvalidInputError, MissingInputError
+from valuewatch.functions.times import utc_date
 from valuewatch.operators import responses
 from valuewatch.operators.execution import checkpoint, measure, run_together, spread, task_count, where_parsed
 from valuewatch.operators.joins import lookup
@@ -15,7 +16,7 @@ from valuewatch.operators.places import with_prefecture_code
 from valuewatch.operators.quantiles import describe
 from valuewatch.sources import sinks, storage
 from valuewatch.sources.tables import literal_table, read_table
-from valuewatch.sources.versioned import VersionedTable, by_hash
+from valuewatch.sources.versioned import VersionedTable, by_month
 
 logger = logging.getLogger(__name__)
 
@@ -145,8 +146,8 @@ def refresh_landed_trades(spark: SparkSession, data_dir: str, output_dir: str |
     usable = where_parsed(_parsed_responses(spark, data_dir), F.col("outcome") == responses.USABLE)
     answers = checkpoint(usable.select("page_id", "response_id", "city_code", "fetched_at", "records"))
     folder = storage.output_folder(spark, output_dir, "refresh_landed_trades")
-    table = VersionedTable(spark, f"{folder}/landed_trades", by_hash("page_id"))
-    table.merge(responses.explode_records(_of_newest_answer(answers)), _merge_pages)
+    table = VersionedTable(spark, f"{folder}/landed_trades", by_month(utc_date(F.col("fetched_at"))))
+    table.merge(responses.explode_records(_of_newest_answer(answers)), _merge_pages, keys=answers.select("page_id"))
     price = responses.record_price().alias("sale_price_yen")
     return table.read().select("page_id", "record_no", "response_id", "city_code", "fetched_at", price)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from valuewatch.sources import storage
 
 ROWS_PER_FILE = 1_000_000
+BROADCAST_KEYS = 1_000_000
 _CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
@@ -57,16 +58,24 @@ def append_unseen(
 ) -> None:
     """Append the rows that a partitioned table does not hold yet, so that a replay adds nothing twice.
 
-    Rows are recognised by their unique `key`, whose copies must share a partition. Without a key they are
-    recognised by all their values, and equal rows are counted. Only the partitions that receive rows are searched,
-    so `partition` must have few values, as a date has. The arrangement is that of `spread_by_partition`.
+    Rows are recognised by their unique integer `key`, whose copies must share a partition. Without a key they
+    are recognised by all their values, and equal rows are counted. Only the partitions that receive rows are
+    searched, so `partition` must have few values, as a date has. The arrangement is that of `spread_by_partition`.
     """
     spark = rows.sparkSession
     if storage.list_names(spark, path):
         touched = [row[0] for row in rows.select(partition).distinct().collect()]
         stored = spark.read.schema(rows.schema).parquet(path).where(F.col(partition).isin(touched))
-        rows = rows.join(stored.select(key), key, "left_anti") if key else rows.exceptAll(stored.select(rows.columns))
+        rows = _with_new_key(rows, n_rows, stored, key) if key else rows.exceptAll(stored.select(rows.columns))
     # Each write gets its own attempt folder, or its commit would also publish what a crashed write left behind.
     writer = spread_by_partition(rows, n_rows, partition, *tie_breaks).write
     writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
     writer.parquet(path, mode="append", partitionBy=partition)
+
+
+def _with_new_key(rows: DataFrame, n_rows: int, stored: DataFrame, key: str) -> DataFrame:
+    """A small batch first picks out the stored keys that concern it, so that the others are not shuffled."""
+    known = stored.select(key)
+    if n_rows <= BROADCAST_KEYS:
+        known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
+    return rows.join(known, key, "left_anti")

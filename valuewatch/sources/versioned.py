@@ -13,7 +13,6 @@ from valuewatch.errors import MissingInputError
 from valuewatch.sources import storage
 from valuewatch.sources.tables import literal_table
 
-KEY_BUCKETS = 16
 # How many of its own superseded versions a writer keeps, for readers that are still busy with them.
 KEPT_VERSIONS = 20
 
@@ -23,11 +22,6 @@ def by_month(date: Column) -> Column:
     return F.trunc(date, "month").cast("string")
 
 
-def by_hash(*keys: str) -> Column:
-    """Partition a table by a hash of its key. Each partition may hold any number of files."""
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("string")
-
-
 @dataclass(frozen=True)
 class _Pointer:
     schema: dict | None = None
@@ -117,11 +111,16 @@ class VersionedTable:
             self._own_superseded.pop(0).remove()
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: int | None = None,
+        keys: DataFrame | None = None,
     ) -> None:
         """Rewrite the partitions that `changes` fall in as `combine(their stored rows, changes)`.
 
-        An empty table takes `changes` as they are.
+        Where a change can supersede a row of another partition, `keys` lists the changed keys, and the partitions that
+        hold any of them are rewritten too. An empty table takes `changes` as they are.
         """
         if self.has_batch(batch_id):
             return
@@ -130,17 +129,12 @@ class VersionedTable:
             return
         try:
             touched = self._partitions_of(changes.persist())
+            if keys is not None:
+                touched += self._partitions_of(self.read().join(keys.distinct(), keys.columns, "left_semi"))
             self.replace(combine(self.read(touched), changes), touched, batch_id)
         finally:
             changes.unpersist()
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the only rows of `keys`. The key columns must determine the partition."""
-        touched = self._partitions_of(keys) if self.partitions() else []
-        if touched:
-            rows = rows.unionByName(self.read(touched).join(keys, keys.columns, "left_anti"))
-        self.replace(rows, touched)
-
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer points to, for a retention job to remove while no writer runs."""
         current = self._pointer().versions
