@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import physical_plan, records, tuples
 from valuewatch.operators import joins, linear_system, quantiles
-from valuewatch.operators.execution import measure, measure_stored, spread, stage
+from valuewatch.operators.execution import MAX_TASKS_PER_SPLIT, measure, measure_stored, spread, stage
 from valuewatch.operators.ranking import number_rows, top_places
 from valuewatch.sources.tables import literal_table
 
@@ -128,7 +128,7 @@ def test_group_totals_use_a_window_only_for_few_rows(spark, monkeypatch, hot_key
 
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == min(cores, MAX_TASKS_PER_SPLIT)
     assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=cores + 1)))
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from valuewatch.functions.homes import Features
 from valuewatch.functions.times import format_stamp
 from valuewatch.operators.drift import Baseline
-from valuewatch.operators.execution import measure_stored
 from valuewatch.sources import storage
 
 _PROFILE_SCHEMA = """
@@ -23,7 +22,7 @@ def has_baseline(spark: SparkSession, folder: str) -> bool:
 
 def save_baseline(baseline: Baseline, folder: str) -> DataFrame:
     """Replace the folder's baseline and return the stored profile. A job that uses the old one is not disturbed."""
-    spark = baseline.counts.rows.sparkSession
+    spark = baseline.bucket_counts.sparkSession
     stamp = format_stamp()
     profile = f"baseline_profiles/{stamp}-{uuid.uuid4().hex}.parquet"
     baseline.profile().write.parquet(f"{folder}/{profile}")
@@ -42,4 +41,4 @@ def load_baseline(spark: SparkSession, folder: str) -> Baseline:
     document = storage.require_json(spark, f"{folder}/baseline.json")
     profile = spark.read.schema(_PROFILE_SCHEMA).parquet(f"{folder}/{document['profile']}")
     features = Features(tuple(document["categorical"]), tuple(document["edges"]))
-    return Baseline(features, document["edges"], measure_stored(profile.select("feature", "bucket", "n")))
+    return Baseline(features, document["edges"], profile.select("feature", "bucket", "n"))

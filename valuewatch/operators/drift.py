@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from valuewatch.functions.histograms import bin_edges, bin_number, constant_edges
 from valuewatch.functions.homes import REQUEST_FEATURES, Features
 from valuewatch.functions.labels import ALERT, Limits, grade
-from valuewatch.operators.execution import Materialized, measure
+from valuewatch.operators.execution import Materialized, measure, run_together
 from valuewatch.operators.histogram import extremes
 from valuewatch.operators.joins import lookup, with_group_totals
 from valuewatch.sources.tables import literal_table
@@ -54,13 +55,18 @@ class Baseline:
 
     features: Features
     edges: dict[str, list[float]]
-    counts: Materialized
+    bucket_counts: DataFrame
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Features = REQUEST_FEATURES) -> Baseline:
         """Profile `rows`, with bins that span each numeric feature's values."""
         edges = {name: bin_edges(low, high, BINS) for name, (low, high) in extremes(rows, features.numeric).items()}
-        return cls(features, edges, measure(count_buckets(rows, features, _as_arrays(edges))))
+        return cls(features, edges, count_buckets(rows, features, _as_arrays(edges)))
+
+    @cached_property
+    def counts(self) -> Materialized:
+        """The bucket counts, computed when they are first needed."""
+        return measure(self.bucket_counts)
 
     def count(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Bucket counts of other rows in this baseline's bins."""
@@ -68,11 +74,12 @@ class Baseline:
 
     def compare(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The `drift_scores` of `rows`, per group of `by`. Without groups every feature is scored, even on no rows."""
-        counts = measure(self.count(rows, by))
-        if not by and not counts.n_rows:
+        spark = rows.sparkSession
+        baseline, recent = run_together(spark, lambda: self.counts, lambda: measure(self.count(rows, by)))
+        if not by and not recent.n_rows:
             nothing = [(name, None, 0) for name in self.features.names]
-            counts = measure(literal_table(rows.sparkSession, nothing, "feature string, bucket string, n bigint"))
-        return drift_scores(self.counts, counts, self.features, by)
+            recent = measure(literal_table(spark, nothing, "feature string, bucket string, n bigint"))
+        return drift_scores(baseline, recent, self.features, by)
 
     def bins(self) -> DataFrame:
         """Every bin of the numeric features: `feature`, `bucket`, `lower_edge` and `upper_edge`."""
@@ -82,7 +89,7 @@ class Baseline:
             for number, (lower, upper) in enumerate(zip(edges, edges[1:]), start=1)
         ]
         schema = "feature string, bucket string, lower_edge double, upper_edge double"
-        return literal_table(self.counts.rows.sparkSession, rows, schema)
+        return literal_table(self.bucket_counts.sparkSession, rows, schema)
 
     def profile(self) -> DataFrame:
         """One row per bin, empty ones included, and per category, with its count and its share of the feature."""
@@ -99,7 +106,7 @@ class Baseline:
 
     def side_by_side(self, rows: DataFrame) -> DataFrame:
         """Per bin or category found on either side: `n_baseline`, `n_recent`, and each as a share of its side."""
-        sides = self.counts.rows.selectExpr("feature", "bucket", "n AS n_baseline", "0L AS n_recent").union(
+        sides = self.bucket_counts.selectExpr("feature", "bucket", "n AS n_baseline", "0L AS n_recent").union(
             self.count(rows).selectExpr("feature", "bucket", "0L", "n")
         )
         sums = [F.sum(side).alias(side) for side in ("n_baseline", "n_recent")]

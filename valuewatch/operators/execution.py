@@ -16,6 +16,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, Str
 
 from valuewatch.sources import storage
 
+MAX_TASKS_PER_SPLIT = 8
+
 _FIELD_BYTES = 8
 _MAX_CONCURRENT_ACTIONS = 8
 
@@ -105,18 +107,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(scan: DataFrame) -> int:
-    """How many tasks suit work on a stored table: as many as read it, and at least one per core."""
-    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+    """How many tasks suit costly work on a stored table: as many as read it, or more if that leaves cores idle."""
+    splits = scan.rdd.getNumPartitions()
+    return max(splits, min(splits * MAX_TASKS_PER_SPLIT, scan.sparkSession.sparkContext.defaultParallelism))
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a small stored table out to all cores, ahead of work that costs far more than a shuffle.
+    """Deal the rows of a small stored table out to `task_count` tasks, for work that costs far more than a shuffle.
 
     Spark splits files by their compressed size and never inside a row group, so minutes of parsing can land in one
-    task. A scan with more tasks than there are cores is left as it is.
+    task. A scan with more splits than there are cores is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if task_count(scan) == cores else scan
+    tasks = task_count(scan)
+    return scan.repartition(tasks) if tasks <= scan.sparkSession.sparkContext.defaultParallelism else scan
 
 
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from valuewatch.operators.joins import lookup
 from valuewatch.sources.tables import literal_table
 
 DIRECT_SOLVE_LIMIT = 4096
+FETCH_LIMIT_BYTES = 256 * 1024 * 1024
 TOLERANCE = 1e-13
 MAX_ITERATIONS = 5000
 
@@ -21,11 +22,11 @@ def solve(entries: DataFrame) -> DataFrame:
     """Solve for `term` and `weight`, given rows of `term`, `other` and `value`.
 
     A row is the matrix entry of two terms, listed once for both orders; with `other` null it is the term's
-    right-hand side. Up to `DIRECT_SOLVE_LIMIT` terms, which bounds the matrix, it is fetched and factorised.
+    right-hand side. Up to `DIRECT_SOLVE_LIMIT` terms and `FETCH_LIMIT_BYTES`, it is fetched and factorised.
     A larger system never leaves the cluster and is solved by conjugate gradients.
     """
     system = measure(entries, n_terms=F.count_if(F.col("other").isNull()))
-    if system.metrics["n_terms"] <= DIRECT_SOLVE_LIMIT:
+    if system.metrics["n_terms"] <= DIRECT_SOLVE_LIMIT and system.n_bytes <= FETCH_LIMIT_BYTES:
         return _solve_directly(system.rows)
     return _solve_iteratively(system.rows)
 

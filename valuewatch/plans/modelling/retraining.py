@@ -12,7 +12,7 @@ from valuewatch.functions.homes import MODEL_FEATURES, TARGET, serving_features
 from valuewatch.functions.labels import or_unknown
 from valuewatch.models.encoding import complete_rows, is_complete
 from valuewatch.models.normal_equations import TrainingSums
-from valuewatch.models.registry import ModelRegistry, Run
+from valuewatch.models.registry import ModelRegistry, PriceModel, Run
 from valuewatch.models.ridge import RidgeModel
 from valuewatch.operators.accuracy import counted_sales, error_metrics, pair_up
 from valuewatch.operators.execution import run_together, where_parsed
@@ -90,12 +90,15 @@ def shadow_score_log(spark: SparkSession, data_dir: str, *, registry_dir: str |
     The new model is the production model of `registry_dir`; without a registry, a ridge model fitted on the way.
     One row per model that served; `mean_gap` is the mean absolute difference between the two predictions.
     """
-    if registry_dir:
-        model = ModelRegistry(spark, registry_dir).load_production()
-    else:
-        model = fit_ridge(prepared_trades(spark, data_dir))
+
+    def new_model() -> PriceModel:
+        if registry_dir:
+            return ModelRegistry(spark, registry_dir).load_production()
+        return fit_ridge(prepared_trades(spark, data_dir))
+
     scorable = read_log(spark, data_dir).rows.where("building_age_years IS NOT NULL AND effective_area_m2 IS NOT NULL")
-    pairs = pair_up(scorable, counted_sales(read_table(spark, data_dir, "actuals")))
+    sales = counted_sales(read_table(spark, data_dir, "actuals"))
+    model, pairs = run_together(spark, new_model, lambda: pair_up(scorable, sales))
     rescored = model.predict(pairs.withColumns(serving_features()), "shadow_yen")
     compared = rescored.groupBy(or_unknown("model_tag").alias("model_tag")).agg(
         *error_metrics("n_matches", "mae"),

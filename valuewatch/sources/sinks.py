@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from valuewatch.sources import storage
 
 ROWS_PER_FILE = 1_000_000
+MIN_WRITERS = 8
 BROADCAST_KEYS = 1_000_000
 _CSV_OPTIONS = {
     "header": True,
@@ -49,8 +50,7 @@ def spread_by_partition(rows: DataFrame, n_rows: int, partition: str, *tie_break
 
     Ranges keep a partition's rows together, and `tie_breaks` let a huge partition span many ranges.
     """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_FILE))
-    return rows.repartitionByRange(tasks, partition, *tie_breaks)
+    return rows.repartitionByRange(max(MIN_WRITERS, math.ceil(n_rows / ROWS_PER_FILE)), partition, *tie_breaks)
 
 
 def append_unseen(

@@ -33,11 +33,12 @@ def stream_daily_drift(
     scores = VersionedTable(spark, table_dir, by_month(F.col("event_date")))
     counts = VersionedTable(spark, f"{table_dir}/bucket_counts", by_month(F.col("event_date")))
     totals = RunningTotals([*by, "feature", "bucket"], {"n": Total(F.sum, "n")})
+    baseline_counts = baseline.counts
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         totals.add(counts, baseline.count(batch, by), batch_id)
         months = counts.last_written()
-        rescored = drift_scores(baseline.counts, measure_stored(counts.read(months)), baseline.features, by)
+        rescored = drift_scores(baseline_counts, measure_stored(counts.read(months)), baseline.features, by)
         scores.replace(rescored.select(*by, *SCORE_COLUMNS), months, batch_id)
 
     stream = follow_log(spark, data_dir, pace.files_per_batch).select(*by, *baseline.features.names)
