@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import add_rows, assert_same_rows, at, physical_plan, prediction, restatements, run_sql
 from valuewatch.catalog import jobs
+from valuewatch.functions.numbers import NUMBER_TEXT, PLAIN_NUMBER_TEXT
 from valuewatch.operators import joins, quantiles, responses, trade_files, trades
 from valuewatch.sources import csv_text
 from valuewatch.sources.prediction_log import parse_lines, read_log
@@ -83,7 +84,7 @@ def test_a_log_stored_by_date_is_read_only_at_its_ends_and_in_the_window(spark,
 
 def test_cleaning_parses_each_number_once_and_does_not_shuffle(spark, small_dir):
     plan = physical_plan(trades.clean(trades.parse_registry_trades(read_table(spark, small_dir, "trades"))))
-    assert len(re.findall(r"RLIKE\(trade_price", plan)) == 1
+    assert re.findall(r"RLIKE\(trade_price#\d+, (.*?\\z)\)", plan) == [PLAIN_NUMBER_TEXT, NUMBER_TEXT]
     assert "Exchange" not in plan and "remarks" not in plan
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # ASCII digits with an optional sign, decimal point and exponent, and optional spaces around.
 NUMBER_TEXT = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 # The usual case, which is much quicker to match and cannot overflow.
-_PLAIN_NUMBER_TEXT = r"^[0-9]{1,15}+\.?+[0-9]{0,20}+\z"
+PLAIN_NUMBER_TEXT = r"^[0-9]{1,15}+\.?+[0-9]{0,20}+\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -29,4 +29,4 @@ def parse_number(text: Column) -> Column:
     A bare cast is too forgiving for registry cells: it reads the floor label `2F` as 2.
     """
     number = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_NUMBER_TEXT), number).when(text.rlike(NUMBER_TEXT), finite(number))
+    return F.when(text.rlike(PLAIN_NUMBER_TEXT), number).when(text.rlike(NUMBER_TEXT), finite(number))

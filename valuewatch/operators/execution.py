@@ -108,7 +108,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(scan: DataFrame) -> int:
     """How many tasks suit costly work on a stored table: as many as read it, or more if that leaves cores idle."""
-    splits = scan.rdd.getNumPartitions()
+    splits = max(scan.rdd.getNumPartitions(), 1)
     return max(splits, min(splits * MAX_TASKS_PER_SPLIT, scan.sparkSession.sparkContext.defaultParallelism))
 
 
