@@ -106,6 +106,12 @@ def test_preparation_replaces_the_sets_and_describes_them(spark, data, out):
     assert dictionary["columns"]["transaction_date"] == "date"
 
 
+@pytest.mark.parametrize(("keep_src", "label"), [(False, "RC"), (True, "SRC")])
+def test_src_buildings_get_their_own_label_only_on_request(spark, data, keep_src, label):
+    data_dir = add_rows(data, trades=[trade(1, structure_raw="鉄骨鉄筋コンクリート造")])
+    assert tuples(prepare_trades(spark, data_dir, keep_src=keep_src), "building_structure") == [(label,)]
+
+
 def test_published_sets_stand_in_for_the_raw_trades(spark, odd_dir, out):
     prepare_trades(spark, odd_dir, str(out))
     published, derived = prepared_trades(spark, str(out)), prepared_trades(spark, odd_dir)

@@ -69,17 +69,17 @@ def parse_index_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def derive_features(parsed: DataFrame) -> DataFrame:
+def derive_features(parsed: DataFrame, *, keep_src: bool = False) -> DataFrame:
     """Add the features that trades of every source share, and `outcome`: `kept` or the rule that drops the trade.
 
-    The building's age is derived only if the trades do not state it.
+    The building's age is derived only if the trades do not state it. `keep_src` tells SRC buildings from RC ones.
     """
     if "building_age_years" not in parsed.columns:
         age = homes.building_age(F.col("transaction_date"), F.col("building_year"))
         parsed = parsed.withColumn("building_age_years", age)
     derived = parsed.withColumns(
         {
-            "building_structure": homes.unified_structure(F.col("building_structure")),
+            "building_structure": homes.unified_structure(F.col("building_structure"), strict=keep_src),
             "is_tokyo": homes.is_tokyo(F.col("prefecture")),
             "price_per_sqm": F.col("sale_price_yen") / F.col("effective_area_m2"),
         }
@@ -121,9 +121,9 @@ class SplitTrades:
         return self.rows.where(F.col("transaction_date") > self.cutoff)
 
 
-def clean(parsed: DataFrame) -> DataFrame:
+def clean(parsed: DataFrame, *, keep_src: bool = False) -> DataFrame:
     """The parsed trades that pass every cleaning rule, with their features."""
-    return where_parsed(derive_features(parsed), F.col("outcome") == KEPT)
+    return where_parsed(derive_features(parsed, keep_src=keep_src), F.col("outcome") == KEPT)
 
 
 def split_by_time(trades: DataFrame, test_months: int = TEST_MONTHS) -> SplitTrades:

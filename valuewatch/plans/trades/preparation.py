@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,12 @@ PREPARED_COLUMNS = (*MODEL_FEATURES.names, *_KNOWN_ONLY_AFTER_SALE)
 _TRAINING_COLUMNS = ("trade_id", *MODEL_FEATURES.names, TARGET)
 
 
+class _Options(NamedTuple):
+    test_months: int
+    keep_src: bool
+    as_csv: bool
+
+
 def prepared_trades(spark: SparkSession, data_dir: str, columns: Sequence[str] = _TRAINING_COLUMNS) -> SplitTrades:
     """The date and `columns` of the rows of `prepare_trades`, for use within another job.
 
@@ -56,17 +63,19 @@ def prepare_trades(
     output_dir: str | None = None,
     *,
     test_months: int = TEST_MONTHS,
+    keep_src: bool = False,
     as_csv: bool = False,
 ) -> DataFrame:
     """Turn raw registry trades into cleaned feature rows, split by time into train and test sets.
 
     A trade is kept if it has a place, a readable quarter and a price above 10,000 yen per square metre. The last
     `test_months` are held out. Writes `train.parquet`, `test.parquet` and `data_dictionary.json`; with `as_csv`
-    the sets are `train.csv` and `test.csv` instead.
+    the sets are `train.csv` and `test.csv` instead. `keep_src` gives SRC buildings a label of their own, as requests
+    do, instead of counting them as RC.
     """
     parsed = trades.parse_registry_trades(read_table(spark, data_dir, "trades"))
     folder = storage.output_folder(spark, output_dir, "prepare_trades")
-    return _publish_sets(parsed, ["trade_id", *PREPARED_COLUMNS], folder, test_months, as_csv=as_csv)
+    return _publish_sets(parsed, ["trade_id", *PREPARED_COLUMNS], folder, _Options(test_months, keep_src, as_csv))
 
 
 def prepare_trade_folder(
@@ -76,6 +85,7 @@ def prepare_trade_folder(
     *,
     landing_dir: str | None = None,
     test_months: int = TEST_MONTHS,
+    keep_src: bool = False,
     as_csv: bool = False,
 ) -> DataFrame:
     """Prepare train and test sets straight from a landing folder of CSV files whose headers differ.
@@ -96,7 +106,7 @@ def prepare_trade_folder(
 
     def publish() -> DataFrame:
         parsed = trade_files.parse_records(records)
-        return _publish_sets(parsed, ["file_name", *PREPARED_COLUMNS], folder, test_months, as_csv=as_csv)
+        return _publish_sets(parsed, ["file_name", *PREPARED_COLUMNS], folder, _Options(test_months, keep_src, as_csv))
 
     prepared, _ = run_together(spark, publish, report_unpriced_files)
     return prepared
@@ -108,6 +118,7 @@ def prepare_index_trades(
     output_dir: str | None = None,
     *,
     test_months: int = TEST_MONTHS,
+    keep_src: bool = False,
     as_csv: bool = False,
 ) -> DataFrame:
     """Prepare brokers' trades, which arrive in the target schema, as `prepare_trades` does the registry's.
@@ -118,24 +129,23 @@ def prepare_index_trades(
     features = [name for name in MODEL_FEATURES.names if name not in RATIO_DEFAULTS]
     columns = ["record_id", *features, TARGET, "is_proxy", "price_per_sqm", "transaction_date"]
     folder = storage.output_folder(spark, output_dir, "prepare_index_trades")
-    return _publish_sets(parsed, columns, folder, test_months, as_csv=as_csv)
+    return _publish_sets(parsed, columns, folder, _Options(test_months, keep_src, as_csv))
 
 
-def _publish_sets(
-    parsed: DataFrame, columns: Sequence[str], folder: str, test_months: int, *, as_csv: bool
-) -> DataFrame:
+def _publish_sets(parsed: DataFrame, columns: Sequence[str], folder: str, options: _Options) -> DataFrame:
     """Clean and split parsed trades. Earlier sets are replaced only once the whole input has been read."""
     spark = parsed.sparkSession
     intake = Observation()
-    kept = trades.clean(parsed.observe(intake, F.count("*").alias("n_read"))).select(*columns)
-    split = trades.split_by_time(kept, test_months)
+    kept = trades.clean(parsed.observe(intake, F.count("*").alias("n_read")), keep_src=options.keep_src).select(columns)
+    split = trades.split_by_time(kept, options.test_months)
     n_read = intake.get["n_read"]
     logger.info("Kept %d of %d trades; the test set starts after %s.", split.n_kept, n_read, split.cutoff)
 
-    file_format = "csv" if as_csv else "parquet"
+    file_format = "csv" if options.as_csv else "parquet"
 
     def write(name: str, rows: DataFrame) -> None:
-        writer = sinks.csv_writer(rows.drop("split")) if as_csv else rows.drop("split").write.format("parquet")
+        table = rows.drop("split")
+        writer = sinks.csv_writer(table) if options.as_csv else table.write.format("parquet")
         writer.save(f"{folder}/{name}.{file_format}", mode="overwrite")
 
     n_test, *_ = run_together(
