@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import physical_plan, records, tuples
 from valuewatch.operators import joins, linear_system, quantiles
 from valuewatch.operators.execution import MAX_TASKS_PER_SPLIT, measure, measure_stored, spread, stage
-from valuewatch.operators.ranking import number_rows, top_places
+from valuewatch.operators.ranking import number_rows, top_places, with_running_sums
 from valuewatch.sources.tables import literal_table
 
 FRACTIONS = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "highest": 1.0}
@@ -22,6 +22,13 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
 
 
+@pytest.fixture
+def partitions_stay_apart(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def awkward_groups():
     draw = random.Random(3)
     return {
@@ -77,14 +84,9 @@ def test_a_salted_lookup_equals_the_plain_join(spark, nothing_is_small, how):
     assert tuples(joined) == tuples(skewed_rows(spark).join(table, "key", how))
 
 
-def test_salting_spreads_exact_copies_over_tasks(spark, nothing_is_small):
+def test_salting_spreads_exact_copies_over_tasks(spark, nothing_is_small, partitions_stay_apart):
     table = literal_table(spark, [("hot",)], "key string").hint("merge")
-    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(coalescing, False)
-    try:
-        tasks = Counter(tuples(joins.salted_join(skewed_rows(spark), table, ["key"]).select(F.spark_partition_id())))
-    finally:
-        spark.conf.unset(coalescing)
+    tasks = Counter(tuples(joins.salted_join(skewed_rows(spark), table, ["key"]).select(F.spark_partition_id())))
     assert tasks.total() == 1000
     assert max(tasks.values()) < 500
 
@@ -132,14 +134,15 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=cores + 1)))
 
 
-def test_rows_are_numbered_across_ranges(spark):
-    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(coalescing, False)
-    try:
-        numbered = number_rows(spark.range(500).repartition(5), [F.desc("id")], "number")
-        assert sorted(tuples(numbered)) == [(value, 499 - value) for value in range(500)]
-    finally:
-        spark.conf.unset(coalescing)
+def test_rows_are_numbered_across_ranges(spark, partitions_stay_apart):
+    numbered = number_rows(spark.range(500).repartition(5), [F.desc("id")], "number")
+    assert sorted(tuples(numbered)) == [(value, 499 - value) for value in range(500)]
+
+
+def test_running_sums_start_again_in_each_group(spark, partitions_stay_apart):
+    summed = with_running_sums(spark.range(200).withColumn("odd", F.col("id") % 2), ["odd"], ["id"], x=F.col("id"))
+    expected = [(value, sum(range(value % 2, value, 2)), sum(range(value % 2, 200, 2))) for value in range(200)]
+    assert sorted(tuples(summed, "id", "x_before", "x_total")) == expected
 
 
 def test_top_places_are_limited_before_the_shuffle(spark):

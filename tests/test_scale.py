@@ -1,5 +1,6 @@
 """The properties that keep jobs fast on large and skewed data, and results on the paths that only such data takes."""
 
+import math
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import add_rows, assert_same_rows, at, physical_plan, prediction, restatements, run_sql
 from valuewatch.catalog import jobs
 from valuewatch.functions.numbers import NUMBER_TEXT, PLAIN_NUMBER_TEXT
-from valuewatch.operators import joins, quantiles, responses, trade_files, trades
+from valuewatch.operators import accuracy, joins, quantiles, responses, trade_files, trades
 from valuewatch.sources import csv_text
 from valuewatch.sources.prediction_log import parse_lines, read_log
 from valuewatch.sources.tables import literal_table, read_table
@@ -21,6 +22,7 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(joins, "MAX_SALTS", 3)
+    monkeypatch.setattr(accuracy, "CROWDED_PRICES", 2)
     monkeypatch.setattr(quantiles, "SORT_LIMIT", 2)
     monkeypatch.setattr(csv_text, "LARGE_FILE_BYTES", 10)
     monkeypatch.setattr(csv_text, "RECORDS_PER_CHUNK", 7)
@@ -39,6 +41,8 @@ def everything_is_large(monkeypatch):
         "match_actuals",
         "unmatched_actuals",
         "live_metrics",
+        "mae_by_segment",
+        "metrics_by_model_tag",
         "metrics_by_production_run",
         "feed_back_outcomes",
         "refresh_landed_trades",
@@ -54,6 +58,18 @@ def test_the_paths_for_large_data_give_the_same_result(spark, odd_dir, everythin
     assert_same_rows(JOBS[name](spark, odd_dir), run_sql(odd_dir, restatements()[name]))
 
 
+def test_a_listing_that_is_hot_on_both_sides_is_measured_without_listing_its_pairs(spark):
+    size = 100_000
+    prices = spark.range(3 * size).selectExpr("if(id % 3 = 0, '', string(id)) AS external_id", "1D + id div 3 AS price")
+    sales = accuracy.measured_sales(prices.withColumnRenamed("price", "sale_price_yen"))
+    pairs = accuracy.summed_pairs(prices.withColumnRenamed("price", "prediction_yen"), sales).where("external_id = ''")
+    n_rows, *metrics = pairs.agg(F.count("*"), *accuracy.error_metrics("n_matches", "mae", "rmse", "bias")).first()
+    assert n_rows <= 2 * size
+    # The mean distance, and the root mean squared one, between two of the numbers from 1 to `size`.
+    expected = [size**2, (size**2 - 1) / (3 * size), math.sqrt((size**2 - 1) / 6), 0]
+    assert metrics == pytest.approx(expected, rel=1e-12, abs=1e-6)
+
+
 def test_only_large_files_are_cut_into_chunks(spark, everything_is_large):
     files = literal_table(spark, [("small", "x\n1"), ("large", "x" + "\n1" * 20)], "file_name string, file_text string")
     chunks = csv_text.spread_large_files(csv_text.split_files(files)).select("file_name", F.size("records"))

@@ -1,7 +1,9 @@
 """Predictions against closed sales.
 
 A *pair* is a prediction and a reported sale of the same listing, both with a finite price. A listing that was
-priced or reported several times gives every combination.
+priced or reported several times gives every combination. `pair_up` lists the pairs. `summed_pairs` yields the same
+`error_metrics` without listing those of a *crowded* listing, one with very many different prices, such as a
+placeholder id that many clients and reporters share.
 """
 
 from __future__ import annotations
@@ -10,16 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuewatch.functions.numbers import is_finite
-from valuewatch.operators.execution import Materialized
+from valuewatch.operators.execution import Materialized, measure
 from valuewatch.operators.joins import lookup
+from valuewatch.operators.ranking import with_running_sums
 
-# Aggregates over pairs. `copies` is the number of identical sale reports that a row stands for.
+CROWDED_PRICES = 100
+_CROWDED_CANDIDATES = 100
+_SKETCH_SIZE = 1000
+
+# Aggregates over pairs. `copies` is the number of sale reports that a row stands for.
 _ERROR_METRICS = {
     "n_matches": "coalesce(sum(copies), 0)",
     "mae": "sum(copies * abs_error) / sum(copies)",
-    "rmse": "sqrt(sum(copies * error * error) / sum(copies))",
+    "rmse": "sqrt(sum(copies * squared_error) / sum(copies))",
     "bias": "sum(copies * error) / sum(copies)",
-    "mape": "sum(copies * pct_error) / sum(CASE WHEN sale_price_yen != 0 THEN copies END)",
+    "mape": "sum(copies * pct_error) / sum(CASE WHEN pct_error IS NOT NULL THEN copies END)",
 }
 
 
@@ -40,10 +47,11 @@ def counted_sales(actuals: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_errors(pairs: DataFrame) -> DataFrame:
-    """Add `error` (sale minus prediction), `abs_error` and `pct_error`, which is null for a price of zero."""
+    """Add `error` (sale minus prediction), `abs_error`, `squared_error` and `pct_error`: null for a price of zero."""
     error = F.col("sale_price_yen") - F.col("prediction_yen")
     pct_error = F.try_divide(F.abs(error) * 100, "sale_price_yen")
-    return pairs.withColumns({"error": error, "abs_error": F.abs(error), "pct_error": pct_error})
+    errors = {"error": error, "abs_error": F.abs(error), "squared_error": error * error, "pct_error": pct_error}
+    return pairs.withColumns(errors)
 
 
 def pair_up(predictions: DataFrame, sales: DataFrame | Materialized) -> DataFrame:
@@ -51,8 +59,59 @@ def pair_up(predictions: DataFrame, sales: DataFrame | Materialized) -> DataFram
     return with_errors(lookup(priced_predictions(predictions), sales, ["external_id"]))
 
 
+def measured_sales(actuals: DataFrame) -> Materialized:
+    """`counted_sales`, stored for `summed_pairs` with a sketch of the listings that have the most prices."""
+    sketch = F.call_function("approx_top_k", _listing_hash(), F.lit(_CROWDED_CANDIDATES), F.lit(_SKETCH_SIZE))
+    return measure(counted_sales(actuals), listings=sketch["item"], n_prices=sketch["count"])
+
+
+def _listing_hash() -> Column:
+    return F.xxhash64("external_id")
+
+
+def summed_pairs(predictions: DataFrame, sales: Materialized) -> DataFrame:
+    """Flat log rows with the `copies` and mean errors of their pairs among `measured_sales`.
+
+    A prediction of a crowded listing gets one row for all the cheaper sales and one for all the dearer ones.
+    The sketch that finds those listings affects the cost and never the metrics.
+    """
+    # The sketch overestimates a count by less than this.
+    margin = 4 * sales.n_rows // _SKETCH_SIZE
+    candidates = zip(sales.metrics["listings"], sales.metrics["n_prices"])
+    crowded = [listing for listing, n_prices in candidates if n_prices > CROWDED_PRICES + margin]
+    if not crowded:
+        return pair_up(predictions, sales)
+    is_summed = _listing_hash().isin(crowded) & (F.col("sale_price_yen") != 0)
+    asked = priced_predictions(predictions).where(_listing_hash().isin(crowded))
+    on = ["external_id", "prediction_yen"]
+    summed = lookup(asked, _errors_by_side(asked.select(on).distinct(), sales.rows.where(is_summed)), on)
+    return pair_up(predictions, sales.narrowed(lambda rows: rows.where(~is_summed))).unionByName(summed)
+
+
+def _errors_by_side(predicted: DataFrame, sales: DataFrame) -> DataFrame:
+    """For each listing and predicted price, the mean errors against the sales below it and against those above.
+
+    Errors on one side have one sign, so they follow from sums over the sales in order of price.
+    """
+    copies, price = F.col("copies"), F.col("price")
+    terms = {"copies": copies, "yen": copies * price, "squares": copies * price * price, "inverses": copies / price}
+    summands = sales.withColumnRenamed("sale_price_yen", "price").withColumns(terms)
+    probes = predicted.withColumn("price", F.col("prediction_yen"))
+    points = summands.unionByName(probes, allowMissingColumns=True)
+    summed = with_running_sums(points, ["external_id"], ["price"], **{name: F.col(name) for name in terms})
+    below = F.struct(*(F.expr(f"{name}_before AS {name}") for name in terms))
+    above = F.struct(*(F.expr(f"{name}_total - {name}_before AS {name}") for name in terms))
+    sides = summed.where("prediction_yen IS NOT NULL").select(*predicted.columns, F.inline(F.array(below, above)))
+    means = with_errors(sides.where(copies > 0).withColumn("sale_price_yen", F.expr("yen / copies")))
+    uneven = {
+        "squared_error": F.expr("squared_error + greatest(squares / copies - sale_price_yen * sale_price_yen, 0)"),
+        "pct_error": F.expr("100 * sign(error) * (1 - prediction_yen * inverses / copies)"),
+    }
+    return means.withColumns(uneven).drop("yen", "squares", "inverses")
+
+
 def error_metrics(*names: str) -> list[Column]:
-    """Aggregates over pairs made with `counted_sales`: any of n_matches, mae, rmse, bias and mape."""
+    """Aggregates over `summed_pairs` or pairs with `counted_sales`: any of n_matches, mae, rmse, bias and mape."""
     return [F.expr(f"{_ERROR_METRICS[name]} AS {name}") for name in names]
 
 

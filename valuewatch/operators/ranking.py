@@ -1,4 +1,4 @@
-"""Ranks and row numbers that never sort a whole table, or a whole large group, in one task."""
+"""Ranks, row numbers and running sums that never sort a whole table, or a whole large group, in one task."""
 
 from __future__ import annotations
 
@@ -21,13 +21,25 @@ def top_places(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 0 in a total order.
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **terms: Column
+) -> DataFrame:
+    """Add each term's sum over the earlier rows of the group, `<name>_before`, and over all of it, `<name>_total`.
 
-    The rows are cut into ranges that are numbered on their own. Only the ranges' sizes meet in one task.
+    The rows are cut into ranges that are summed on their own. Only the ranges' sums meet in one task.
     """
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranged.groupBy("range").count().select("range", F.zeroifnull(F.sum("count").over(earlier)).alias("start"))
-    position = F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
-    return lookup(ranged, starts, ["range"]).withColumn(name, F.col("start") + position).drop("range", "start")
+    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id()))
+    ranges, group = [*keys, "range"], Window.partitionBy(*keys)
+    earlier_ranges = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*ranges).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    of_range, of_row = [], {}
+    for name, term in terms.items():
+        of_range.append(F.sum(F.sum(term)).over(earlier_ranges).alias(f"{name}_before"))
+        of_range.append(F.sum(F.sum(term)).over(group).alias(f"{name}_total"))
+        of_row[f"{name}_before"] = F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(term).over(earlier_rows))
+    return lookup(ranged, ranged.groupBy(*ranges).agg(*of_range), ranges).withColumns(of_row).drop("range")
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 in a total order."""
+    return with_running_sums(rows, [], order, count=F.lit(1)).select(*rows.columns, F.col("count_before").alias(name))

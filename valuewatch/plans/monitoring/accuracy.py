@@ -9,7 +9,15 @@ from valuewatch.functions.histograms import PRICE_BOUNDS_YEN, bucket_number
 from valuewatch.functions.labels import or_unknown
 from valuewatch.functions.numbers import finite
 from valuewatch.functions.times import add_utc_months, utc_date
-from valuewatch.operators.accuracy import counted_sales, error_metrics, pair_up, priced_sales, ward_errors
+from valuewatch.operators.accuracy import (
+    counted_sales,
+    error_metrics,
+    measured_sales,
+    pair_up,
+    priced_sales,
+    summed_pairs,
+    ward_errors,
+)
 from valuewatch.operators.execution import checkpoint
 from valuewatch.operators.histogram import histograms
 from valuewatch.operators.joins import lookup
@@ -28,6 +36,10 @@ def _all_pairs(spark: SparkSession, data_dir: str, *sale_columns: str) -> DataFr
     return pair_up(read_log(spark, data_dir).rows, counted_sales(read_table(spark, data_dir, "actuals"), *sale_columns))
 
 
+def _summed_pairs(predictions: DataFrame, data_dir: str) -> DataFrame:
+    return summed_pairs(predictions, measured_sales(read_table(predictions.sparkSession, data_dir, "actuals")))
+
+
 def _month_start() -> Column:
     return F.trunc("event_date", "month").alias("month_start")
 
@@ -65,7 +77,7 @@ def mae_by_ward(
     The result is also written to `report_files/mae_by_ward_<stamp>.csv`, the most accurate ward first.
     """
     recent = read_log(spark, data_dir).last_days(window_days)
-    wards = checkpoint(ward_errors(pair_up(recent, counted_sales(read_table(spark, data_dir, "actuals")))))
+    wards = checkpoint(ward_errors(_summed_pairs(recent, data_dir)))
     report = report_files.ReportPaths.new(spark, storage.output_folder(spark, output_dir, "mae_by_ward"))
     report_files.write_ward_errors(wards, report.ward_errors)
     return wards
@@ -73,7 +85,7 @@ def mae_by_ward(
 
 def mae_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track error by month, ward and property type. `bias` is positive where homes sold above the prediction."""
-    pairs = _all_pairs(spark, data_dir).dropna(subset=["city_ward", "property_type"])
+    pairs = _summed_pairs(read_log(spark, data_dir).rows, data_dir).dropna(subset=["city_ward", "property_type"])
     return pairs.groupBy(_month_start(), "city_ward", "property_type").agg(*error_metrics("n_matches", "mae", "bias"))
 
 
@@ -122,9 +134,9 @@ def fresh_match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_model_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models that serve side by side, month by month, on volume, latency and accuracy."""
     keys = [_month_start(), or_unknown("model_tag").alias("model_tag")]
-    served = read_log(spark, data_dir).rows.groupBy(*keys)
-    traffic = served.agg(F.count("*").alias("n_predictions"), F.avg("latency_ms").alias("mean_ms"))
-    accuracy = _all_pairs(spark, data_dir).groupBy(*keys).agg(*error_metrics("n_matches", "mae", "rmse", "mape"))
+    served = read_log(spark, data_dir).rows
+    traffic = served.groupBy(*keys).agg(F.count("*").alias("n_predictions"), F.avg("latency_ms").alias("mean_ms"))
+    accuracy = _summed_pairs(served, data_dir).groupBy(*keys).agg(*error_metrics("n_matches", "mae", "rmse", "mape"))
     return traffic.join(accuracy, ["month_start", "model_tag"], "left").fillna(0, ["n_matches"])
 
 
@@ -142,7 +154,7 @@ def metrics_by_production_run(spark: SparkSession, data_dir: str) -> DataFrame:
     first_month, last_month = (F.trunc(utc_date(time), "month") for time in (F.col("saved_at"), until))
     months = F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))
     by_month = tenures.withColumn("month_start", F.explode(months))
-    pairs = pair_up(log.rows, counted_sales(read_table(spark, data_dir, "actuals"))).select("*", _month_start())
+    pairs = _summed_pairs(log.rows, data_dir).select("*", _month_start())
     live = (
         lookup(pairs, by_month, ["month_start"])
         .where("saved_at <= ts_utc AND (replaced_at IS NULL OR ts_utc < replaced_at)")

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.functions.labels import filter_choices
-from valuewatch.operators.accuracy import counted_sales, error_metrics, pair_up, ward_errors
+from valuewatch.operators.accuracy import (
+    counted_sales,
+    error_metrics,
+    measured_sales,
+    pair_up,
+    summed_pairs,
+    ward_errors,
+)
 from valuewatch.operators.execution import checkpoint, run_together
 from valuewatch.operators.histogram import histograms
 from valuewatch.operators.quantiles import describe
@@ -36,11 +43,6 @@ def _under_every_filter(rows: DataFrame, filters: list[str]) -> DataFrame:
     return rows
 
 
-def _pairs_in_range(spark: SparkSession, data_dir: str, first_date: date | None, last_date: date | None) -> DataFrame:
-    shown = read_log(spark, data_dir).date_range(first_date, last_date)
-    return pair_up(shown, counted_sales(read_table(spark, data_dir, "actuals")))
-
-
 def _filter_options(shown: DataFrame) -> DataFrame:
     choices = shown.unpivot([], FILTERS, "filter_name", "choice").where("choice IS NOT NULL")
     counts = choices.groupBy("filter_name", "choice").agg(F.count("*").alias("n_predictions"))
@@ -133,8 +135,9 @@ def live_metrics(
     spark: SparkSession, data_dir: str, *, first_date: date | None = None, last_date: date | None = None
 ) -> DataFrame:
     """Compute the live accuracy tiles: MAE, RMSE, MAPE and the exact median absolute error against closed sales."""
-    pairs = _pairs_in_range(spark, data_dir, first_date, last_date)
-    errors = checkpoint(pairs.select(*FILTERS, "copies", "sale_price_yen", "error", "abs_error", "pct_error"))
+    shown = read_log(spark, data_dir).date_range(first_date, last_date)
+    pairs = pair_up(shown, counted_sales(read_table(spark, data_dir, "actuals")))
+    errors = checkpoint(pairs.select(*FILTERS, "copies", "abs_error", "squared_error", "pct_error"))
     rows = _under_every_filter(errors, FILTERS)
     medians = describe(rows, FILTERS, "abs_error", {"median_error": 0.5}, weight="copies")
     means = rows.groupBy(*FILTERS).agg(*error_metrics("n_matches", "mae", "rmse", "mape"))
@@ -145,7 +148,8 @@ def best_worst_wards(
     spark: SparkSession, data_dir: str, *, first_date: date | None = None, last_date: date | None = None
 ) -> DataFrame:
     """Name the three wards with the lowest and the three with the highest mean absolute error."""
-    wards = ward_errors(_pairs_in_range(spark, data_dir, first_date, last_date))
+    shown = read_log(spark, data_dir).date_range(first_date, last_date)
+    wards = ward_errors(summed_pairs(shown, measured_sales(read_table(spark, data_dir, "actuals"))))
     sides = wards.withColumn("side", F.explode(F.lit(["best", "worst"])))
     most_extreme_first = F.when(F.col("side") == "best", F.col("mae")).otherwise(-F.col("mae"))
     ranked = top_places(sides, ["side"], [most_extreme_first, "city_ward"], EXTREME_WARDS)

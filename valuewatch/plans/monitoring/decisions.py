@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from valuewatch.functions.labels import ALERT, Limits, grade
 from valuewatch.functions.times import format_stamp
 from valuewatch.operators import alerts
-from valuewatch.operators.accuracy import counted_sales, error_metrics, pair_up, ward_errors
+from valuewatch.operators.accuracy import error_metrics, measured_sales, summed_pairs, ward_errors
 from valuewatch.operators.drift import JSD_LIMITS, PSI_LIMITS, Baseline
 from valuewatch.operators.execution import checkpoint, measure, run_together
 from valuewatch.operators.quantiles import describe
@@ -39,7 +39,7 @@ TOLERATED_DRIFT_ALERTS = 3
 
 
 def _live_mae(predictions: DataFrame, actuals: DataFrame) -> float | None:
-    return pair_up(predictions, counted_sales(actuals)).agg(*error_metrics("mae")).first().mae
+    return summed_pairs(predictions, measured_sales(actuals)).agg(*error_metrics("mae")).first().mae
 
 
 def _drifted_features(files: DataFrame) -> tuple[int, int]:
@@ -115,7 +115,7 @@ def alert_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _worse_wards(monthly: DataFrame, actuals: DataFrame) -> DataFrame:
     """Per month, how many of its major wards have a clearly higher error than in the calendar month before."""
-    wards = ward_errors(pair_up(monthly, counted_sales(actuals)), "month_start")
+    wards = ward_errors(summed_pairs(monthly, measured_sales(actuals)), "month_start")
     history = Window.partitionBy("city_ward").orderBy("month_start")
     is_consecutive = F.add_months(F.lag("month_start").over(history), 1) == F.col("month_start")
     has_risen = F.col("mae") > WORSE_WARD_FACTOR * F.lag("mae").over(history)

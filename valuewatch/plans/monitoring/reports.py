@@ -16,7 +16,7 @@ from valuewatch.errors import JobError, MissingInputError
 from valuewatch.functions.times import format_stamp
 from valuewatch.models.baselines import load_baseline, save_baseline
 from valuewatch.models.registry import ModelRegistry
-from valuewatch.operators.accuracy import counted_sales, error_metrics, pair_up
+from valuewatch.operators.accuracy import error_metrics, measured_sales, summed_pairs
 from valuewatch.operators.drift import alert_counts
 from valuewatch.operators.execution import checkpoint, measure, run_together
 from valuewatch.operators.histogram import histograms
@@ -103,9 +103,9 @@ def _optional_actuals(spark: SparkSession, data_dir: str, wanted: bool) -> DataF
 
 def _check_accuracy(predictions: DataFrame, actuals: DataFrame, ward_errors_path: str) -> dict[str, Any]:
     """Write the error of each ward, if there are pairs. The overall figures also count the pairs without a ward."""
-    errors = pair_up(predictions, counted_sales(actuals)).groupBy("city_ward").agg(*error_metrics("n_matches", "mae"))
+    pairs = summed_pairs(predictions, measured_sales(actuals))
     wards = measure(
-        errors,
+        pairs.groupBy("city_ward").agg(*error_metrics("n_matches", "mae")),
         n_matches=F.zeroifnull(F.sum("n_matches")),
         mae=F.expr("sum(n_matches * mae) / sum(n_matches)"),
         n_wards=F.count("city_ward"),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.functions.times import DAY, utc_date
-from valuewatch.operators.accuracy import counted_sales, pair_up, priced_predictions, priced_sales
-from valuewatch.operators.execution import measure, measure_stored
+from valuewatch.operators.accuracy import measured_sales, priced_predictions, priced_sales, summed_pairs
+from valuewatch.operators.execution import measure_stored
 from valuewatch.operators.joins import lookup
 from valuewatch.sources import sinks, storage
 from valuewatch.sources.prediction_log import follow_log
@@ -28,11 +28,11 @@ def stream_live_mae(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each ward's error against the sales known at the start current in the table `live_mae`."""
-    sales = measure(counted_sales(read_table(spark, data_dir, "actuals")))
+    sales = measured_sales(read_table(spark, data_dir, "actuals"))
     totals = {
         "n_matches": Total(F.sum, "copies"),
         "total_error": Total(F.sum, F.expr("copies * abs_error")),
-        "total_squared_error": Total(F.sum, F.expr("copies * error * error")),
+        "total_squared_error": Total(F.sum, F.expr("copies * squared_error")),
     }
     errors = {"mae": F.expr("total_error / n_matches"), "rmse": F.expr("sqrt(total_squared_error / n_matches)")}
     predictions = follow_log(spark, data_dir, pace.files_per_batch).where("city_ward IS NOT NULL")
@@ -40,7 +40,7 @@ def stream_live_mae(
         predictions.select("external_id", "city_ward", "prediction_yen"),
         f"{storage.output_folder(spark, output_dir, 'stream_live_mae')}/live_mae",
         pace,
-        prepare=lambda batch: pair_up(batch, sales),
+        prepare=lambda batch: summed_pairs(batch, sales),
     )
     return table.select("city_ward", "n_matches", *errors)
 
