@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,19 @@ from valuewatch.streaming.metrics import COUNTER_LABELS, WINDOW_MINUTES
 from valuewatch.streaming.runner import CATCH_UP, Pace
 
 LATENESS = "10 minutes"
+STATE_PARTITIONS = 8
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream that first starts in this block keeps its state in `count` partitions, each stored after every batch."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def stream_metric_feed(
@@ -20,6 +36,7 @@ def stream_metric_feed(
     output_dir: str | None = None,
     *,
     lateness: str = LATENESS,
+    state_partitions: int = STATE_PARTITIONS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each five-minute window's requests, mean latency and mean price to `metric_feed.parquet` once it closes.
@@ -41,5 +58,7 @@ def stream_metric_feed(
         )
         .select(F.col("window.start").alias("window_start"), *COUNTER_LABELS, "n_requests", "mean_ms", "mean_price")
     )
-    pace.run(points.writeStream.format("parquet").option("path", feed_dir), f"{feed_dir}/_progress")
+    with _shuffle_partitions(spark, state_partitions):
+        query = pace.start(points.writeStream.format("parquet").option("path", feed_dir), f"{feed_dir}/_progress")
+    query.awaitTermination()
     return spark.read.schema(points.schema).parquet(feed_dir)

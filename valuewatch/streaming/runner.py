@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from valuewatch.sources import storage
 from valuewatch.sources.tables import literal_table
@@ -22,10 +22,10 @@ class Pace:
     interval: str | None = None
     files_per_batch: int | None = None
 
-    def run(self, writer: DataStreamWriter, progress_dir: str) -> None:
-        """Start a stream, or resume it from the progress it kept, and wait until it stops."""
+    def start(self, writer: DataStreamWriter, progress_dir: str) -> StreamingQuery:
+        """Start a stream, or resume it from the progress it kept."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer.option("checkpointLocation", progress_dir).trigger(**trigger).start().awaitTermination()
+        return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
 CATCH_UP = Pace()
@@ -38,7 +38,7 @@ def run_stream(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None]
     A stream that never had any input gets one empty batch, which leaves its tables readable.
     """
     progress_dir = f"{table_dir}/_progress"
-    pace.run(stream.writeStream.foreachBatch(handle_batch), progress_dir)
+    pace.start(stream.writeStream.foreachBatch(handle_batch), progress_dir).awaitTermination()
     if not storage.list_names(stream.sparkSession, f"{progress_dir}/offsets"):
         handle_batch(literal_table(stream.sparkSession, [], stream.schema), -1)
 

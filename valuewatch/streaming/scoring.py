@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from valuewatch.operators import requests
-from valuewatch.operators.execution import cached
+from valuewatch.operators.execution import cached, task_count
 from valuewatch.plans.modelling.scoring import LOG_TABLE, log_predictions, production_model
 from valuewatch.sources import storage
 from valuewatch.sources.schemas import TABLES
@@ -30,7 +30,8 @@ def stream_score_requests(
     model = production_model(spark, data_dir, folder, registry_dir)
 
     def price(batch: DataFrame, _: int) -> None:
-        with cached(requests.validate(batch)) as checked:
+        # Spark does not merge the shuffle partitions of rows that it caches.
+        with cached(requests.validate(batch).coalesce(task_count(batch))) as checked:
             log_predictions(model, checked, folder)
 
     log_dir = f"{folder}/{LOG_TABLE}"
