@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +13,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StringType, StructField, TimestampType
+from pyspark.sql import types as T
 
 from valuewatch.sources import storage
 
@@ -41,21 +42,29 @@ class Materialized:
         return replace(self, rows=rows, n_bytes=self.n_bytes + self.n_rows * added * _FIELD_BYTES)
 
 
-def _variable_bytes(column: StructField) -> Column | None:
-    """The bytes of a value beyond its fixed width. Nested values are not looked into, and count as unbounded."""
-    match column.dataType:
-        case NumericType() | BooleanType() | DateType() | TimestampType():
+def _variable_bytes(value: Column, kind: T.DataType) -> Column | None:
+    """The bytes of a value beyond its fixed width; None if there are never any. Other types count as unbounded."""
+    match kind:
+        case T.NumericType() | T.BooleanType() | T.DateType() | T.TimestampType():
             return None
-        case StringType():
-            return F.octet_length(column.name)
-        case ArrayType(elementType=NumericType()):
-            return F.array_size(column.name) * _FIELD_BYTES
+        case T.StringType() | T.BinaryType():
+            return F.octet_length(value)
+        case T.StructType():
+            widths = (_variable_bytes(value[member.name], member.dataType) for member in kind)
+            return sum((F.zeroifnull(width) for width in widths if width is not None), F.lit(len(kind) * _FIELD_BYTES))
+        case T.ArrayType(elementType=element) if _variable_bytes(value[0], element) is None:
+            return F.array_size(value).cast("long") * _FIELD_BYTES
+        case T.ArrayType(elementType=element):
+            return F.aggregate(
+                value, F.lit(0.0), lambda size, item: size + _FIELD_BYTES + F.zeroifnull(_variable_bytes(item, element))
+            )
         case _:
             return F.lit(math.inf)
 
 
 def _materialize(rows: DataFrame, metrics: dict[str, Column], store: Callable[[DataFrame], DataFrame]) -> Materialized:
-    widths = [width for column in rows.schema if (width := _variable_bytes(column)) is not None]
+    widths = (_variable_bytes(F.col(column.name), column.dataType) for column in rows.schema)
+    widths = [width for width in widths if width is not None]
     count = F.count(F.lit(1))
     size = sum((F.zeroifnull(F.sum(width)) for width in widths), count * (_FIELD_BYTES * len(rows.columns)))
     aggregates = [metric.alias(name) for name, metric in {"n_rows": count, "n_bytes": size, **metrics}.items()]
@@ -76,17 +85,53 @@ def measure(rows: DataFrame, **metrics: Column) -> Materialized:
     return _materialize(rows, metrics, checkpoint)
 
 
-def stage(rows: DataFrame, **metrics: Column) -> Materialized:
-    """Like `measure`, but stored as Parquet: better for large rows that are read back a few columns at a time."""
-
+def _stage_at(path: str, rows: DataFrame, metrics: dict[str, Column], compression: str | None = None) -> Materialized:
     def store(observed: DataFrame) -> DataFrame:
-        path = f"{storage.scratch_folder(rows.sparkSession)}/rows"
-        observed.write.parquet(path)
+        observed.write.parquet(path, compression=compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     return _materialize(rows, metrics, store)
 
 
+def stage(rows: DataFrame, **metrics: Column) -> Materialized:
+    """Like `measure`, but stored as Parquet: better for large rows that are read back a few columns at a time."""
+    return _stage_at(f"{storage.scratch_folder(rows.sparkSession)}/rows", rows, metrics)
+
+
+class Workspace:
+    """Large intermediate tables in the shared folder, which are removed when the `with` block ends.
+
+    Whatever has to outlive the block must be stored by `stage` or `checkpoint` inside it.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = storage.OwnFolder(spark, storage.shared_folder(spark), "work-")
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+        self.release_shuffles()
+
+    def new_path(self) -> str:
+        """A path inside the workspace that nothing uses yet."""
+        return f"{self._folder.path}/{next(self._numbers)}"
+
+    def stage(self, rows: DataFrame, **metrics: Column) -> Materialized:
+        """Like the function `stage`, but the rows last only as long as the workspace."""
+        return _stage_at(self.new_path(), rows, metrics, "zstd")
+
+    def release_shuffles(self) -> None:
+        """Free the executors' disks of shuffles whose result is stored, before the next large one starts.
+
+        Spark drops a shuffle's files once its plan is garbage collected, which it otherwise forces only half-hourly.
+        """
+        self._spark.sparkContext._jvm.System.gc()
+
+
 def measure_stored(rows: DataFrame, **metrics: Column) -> Materialized:
     """Like `measure`, for rows that come straight from a stored table, and so need no copy."""
 

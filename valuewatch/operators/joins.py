@@ -32,6 +32,12 @@ def lookup(rows: DataFrame, table: DataFrame | Materialized, on: Sequence[str],
     return salted_join(rows, measured.rows.hint("shuffle_hash" if fits_in_tasks else "merge"), on, how)
 
 
+def attach(rows: DataFrame, table: Materialized, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a measured `table` on keys that have no hot value, such as ids. A small table is broadcast."""
+    is_small = table.n_bytes <= BROADCAST_LIMIT_BYTES
+    return rows.join(F.broadcast(table.rows) if is_small else table.rows, list(on), how)
+
+
 def with_group_totals(rows: Materialized, keys: Sequence[str], **totals: Column) -> Materialized:
     """Add aggregates of its group to every row. The keys must not be null.
 

@@ -47,13 +47,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Publish a small UTF-8 file by renaming a finished draft, so that readers never see half of it."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Publish a small file by renaming a finished draft, so that readers never see half of it."""
     file_system, location = _locate(spark, path)
     draft = _hadoop(spark, "Path")(location.getParent(), f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     rename_option = _hadoop(spark, "Options$Rename")
@@ -63,23 +63,33 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(file_system.makeQualified(draft), file_system.makeQualified(location), options)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Publish a small UTF-8 file."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Publish a small JSON document. Dates are written in ISO form."""
     write_text(spark, path, json.dumps(document, ensure_ascii=False, indent=2, default=str) + "\n")
 
 
-def read_json(spark: SparkSession, path: str) -> Any | None:
-    """Load a small JSON document; None if it is absent. Raises `ValueError` if it is not JSON."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Load a small file. Raises `MissingInputError` if it is absent."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return None
+        raise MissingInputError(f"There is no {path}.")
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any | None:
+    """Load a small JSON document; None if it is absent. Raises `ValueError` if it is not JSON."""
+    return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+
+
 def require_json(spark: SparkSession, path: str) -> Any:
     """Load a small JSON document. Raises `MissingInputError` if it is absent."""
     document = read_json(spark, path)
