@@ -14,7 +14,7 @@ from valuewatch.session import build_session
 def spark():
     # The session's zone is deliberately not UTC: no result may depend on it.
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": f"local[{os.environ.get('TEST_CORES', '*')}]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "2000",

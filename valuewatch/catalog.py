@@ -29,11 +29,11 @@ def _is_job(member: object) -> bool:
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take a session and a data folder and return rows."""
+    return {name: job for name, job in inspect.getmembers(module, _is_job) if job.__module__ == module.__name__}
+
+
 def jobs() -> dict[str, Job]:
-    """The public functions in `plans` and `streaming` that take a session and a data folder and return rows."""
-    return {
-        name: job
-        for module in job_modules()
-        for name, job in inspect.getmembers(module, _is_job)
-        if job.__module__ == module.__name__
-    }
+    """The jobs of `plans` and `streaming`."""
+    return {name: job for module in job_modules() for name, job in jobs_in(module).items()}

@@ -7,7 +7,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from valuewatch.catalog import Job, jobs
@@ -32,11 +32,11 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument(flag, type=_CONVERTERS[kind], **default)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job on offer; by default, those of the catalog."""
     parser = argparse.ArgumentParser(prog="valuewatch", description="Run one job on the tables of a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -47,9 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
     """Run the job that the arguments name. The exit status is 1 if it reports a `JobError`."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered).parse_args(argv))
     job, save_path = options.pop("job"), options.pop("save")
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
