@@ -58,19 +58,29 @@ STAGES = [
 ]
 
 
+def finished_stages(spark: SparkSession, output_dir: str) -> dict[str, str]:
+    """The path of the result of each stage that a run in this output folder has finished."""
+    return storage.read_json(spark, f"{output_dir}/stages.json") or {}
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. What each returns is stored as `<name>.parquet` and read back for the next.
+    """Apply the stages to `documents`. What each returns is written as Parquet and read back for the next.
 
-    Given the output folder of a run that was stopped between two stages, it goes on after the last finished one.
+    Every attempt at a stage has a new folder, and is entered in `stages.json` once it is finished. Given the output
+    folder of a run that was stopped, the pipeline therefore goes on with the first unfinished stage. The token files
+    are the folder `tokens` beside the last stage's result.
     """
     folder = storage.output_folder(spark, output_dir, "corpus_pipeline")
+    finished = finished_stages(spark, folder)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{folder}/{name}.parquet"
-        if not storage.exists(spark, f"{path}/_SUCCESS"):
-            options = {"output_dir": folder} if stage is write_tokens else {}
-            stage(spark, docs, sf_dir, **options).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if name not in finished:
+            attempt = storage.OwnFolder(spark, folder, f"{name}-").path
+            options = {"output_dir": attempt} if stage is write_tokens else {}
+            finished[name] = f"{attempt}/documents.parquet"
+            stage(spark, docs, sf_dir, **options).write.parquet(finished[name])
+            storage.write_json(spark, f"{folder}/stages.json", finished)
+        docs = spark.read.parquet(finished[name])
     return docs
 
 
