@@ -15,21 +15,44 @@ from valuewatch.models.trees import BoostedTrees, TreeSettings
 from valuewatch.plans.modelling import scoring, training
 from valuewatch.plans.trades.preparation import prepared_trades
 from valuewatch.plans.trades.preparation_sql import PREPARE_TRADES
-from valuewatch.plans.trial_runs import trial_train_boosted_trees
 
 
-@pytest.mark.parametrize(
-    "job", [trial_train_boosted_trees, pytest.param(training.train_boosted_trees, marks=pytest.mark.slow)]
-)
-def test_trees_clearly_beat_the_mean_price_on_held_out_trades(spark, medium_dir, job):
+@pytest.mark.parametrize("options", [{"n_rounds": 20}, pytest.param({}, marks=pytest.mark.slow)])
+def test_trees_clearly_beat_the_mean_price_on_held_out_trades(spark, medium_dir, options):
     trades = run_sql(medium_dir, PREPARE_TRADES).to_pandas()
     train, test = trades[trades.split == "train"], trades[trades.split == "test"]
-    priced = job(spark, medium_dir).toArrow().to_pandas()
+    priced = training.train_boosted_trees(spark, medium_dir, **options).toArrow().to_pandas()
     assert sorted(priced.trade_id) == sorted(test.trade_id)
+    assert set(priced.n_rounds) == {options.get("n_rounds", 600)}
     naive_mae = (test.sale_price_yen - train.sale_price_yen.mean()).abs().mean()
     assert (priced.sale_price_yen - priced.prediction_yen).abs().mean() <= 0.8 * naive_mae
 
 
+def test_from_4000_rows_on_the_offered_trees_beat_the_mean_price(spark, medium_dir, data):
+    trades = run_sql(medium_dir, PREPARE_TRADES).to_pandas().dropna(subset=list(MODEL_FEATURES.numeric))
+    trades = trades.sort_values(["transaction_date", "trade_id"])
+    train, test = trades[:4000], trades[4000:]
+    paths = {"train_path": f"{data}/train", "test_path": f"{data}/test"}
+    for rows, path in zip((train, test), paths.values()):
+        rows.to_parquet(path, index=False)
+    trees = training.train_and_promote(spark, str(data), n_rounds=10, **paths).where("model_tag = 'trees'").first()
+    assert trees.n_train == 4000 and trees.mae < (test.sale_price_yen - train.sale_price_yen.mean()).abs().mean()
+
+
+def test_each_further_tree_corrects_a_twentieth_of_the_residual(spark):
+    rows = spark.range(40).selectExpr("id % 2 AS a", "id div 20 AS b", "100D * a + 10 * b AS sale_price_yen")
+    settings = TreeSettings(n_rounds=2, max_depth=1, row_sample=1.0, feature_sample=1.0)
+    priced = BoostedTrees.fit(rows, Features((), ("a", "b")), settings).predict(rows)
+    # The first tree splits on `a` and leaves residuals of 5 either way.
+    assert sorted({row.prediction_yen for row in priced.collect()}) == pytest.approx([4.75, 5.25, 104.75, 105.25])
+
+
+def test_the_fit_does_not_depend_on_how_the_rows_are_split(spark, small_dir):
+    trades = prepared_trades(spark, small_dir)
+    models = (BoostedTrees.fit(trades.train.repartition(count), settings=TreeSettings(3)) for count in (1, 7))
+    assert_same_rows(*(model.predict(trades.test).select("trade_id", "prediction_yen") for model in models))
+
+
 def test_a_reloaded_model_prices_alike_whatever_is_missing(spark, odd_dir, out):
     priced = training.train_boosted_trees(spark, odd_dir, str(out), n_rounds=3)
     [metadata] = map(read_json, out.glob("model_runs/*/metadata.json"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -86,6 +87,11 @@ def _leaves(spark: SparkSession, model: BoostedTrees) -> Iterator[tuple[float, d
             yield weight * value, tests
 
 
+@cache
+def _quadrature(n_points: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.polynomial.legendre.leggauss(n_points)
+
+
 def _shapley_table(value: float, tests: dict[int, _Test]) -> np.ndarray:
     """A leaf's Shapley value for each of its tests (rows) and each bit pattern of passed tests (columns).
 
@@ -95,7 +101,7 @@ def _shapley_table(value: float, tests: dict[int, _Test]) -> np.ndarray:
     count = len(tests)
     shares = np.array([test.share for test in tests.values()])
     gains = ((np.arange(2**count)[:, None] >> np.arange(count)) & 1) - shares
-    points, weights = np.polynomial.legendre.leggauss(count // 2 + 1)
+    points, weights = _quadrature(count // 2 + 1)
     factors = shares + ((points + 1) / 2)[:, None, None] * gains
     others = [weights / 2 @ np.delete(factors, position, axis=2).prod(axis=2) for position in range(count)]
     return value * gains.T * np.array(others)

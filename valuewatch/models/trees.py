@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
 
@@ -14,13 +15,19 @@ from valuewatch.errors import MissingInputError
 from valuewatch.functions.homes import MODEL_FEATURES, TARGET, Features
 from valuewatch.functions.numbers import finite
 from valuewatch.models.encoding import attach_levels, explode_levels, read_levels
-from valuewatch.operators.execution import Materialized, checkpoint, measure, spread
+from valuewatch.operators.execution import Materialized, checkpoint, measure
 from valuewatch.sources import storage
 from valuewatch.sources.tables import literal_table
 
 BOOSTING_ROUNDS = 600
 PRIOR_ROWS = 5
 
+# Every tree level is one Spark job, whose overhead grows with its tasks and whose scan shrinks with them. The two
+# balance at the square root of the rows over the number that a task scans in the time it takes to schedule one.
+_ROWS_PER_TASK_OVERHEAD = 10_000
+# Sums differ in their last bits with the order of the rows, which must not decide a split.
+_LEVEL_DIGITS = 9
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -42,7 +49,8 @@ class TreeSettings:
             lossType="squared",
             maxIter=self.n_rounds,
             maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
+            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+            stepSize=self.learning_rate / 2,
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.row_sample,
             featureSubsetStrategy=str(self.feature_sample),
@@ -68,11 +76,11 @@ class TreeInputs:
     def fit(cls, train: DataFrame, features: Features) -> TreeInputs:
         log_price = F.log(F.greatest(TARGET, F.lit(1.0))).alias("log_price")
         below_all = ((F.zeroifnull(F.min(finite(F.col(name)))) - 1.0).alias(name) for name in features.numeric)
-        overall = train.agg(F.avg(log_price).alias("mean"), *below_all).first().asDict()
+        overall = train.agg(F.round(F.avg(log_price), _LEVEL_DIGITS).alias("mean"), *below_all).first().asDict()
         mean = overall.pop("mean")
         if mean is None:
             raise MissingInputError("There is no row to train on.")
-        smoothed = (F.sum("log_price") + PRIOR_ROWS * mean) / (F.count("*") + PRIOR_ROWS)
+        smoothed = F.round((F.sum("log_price") + PRIOR_ROWS * mean) / (F.count("*") + PRIOR_ROWS), _LEVEL_DIGITS)
         levels = explode_levels(train, features.categorical, log_price).groupBy("term").agg(smoothed.alias("value"))
         return cls(features, dict.fromkeys(features.categorical, mean) | overall, measure(levels))
 
@@ -103,10 +111,17 @@ class BoostedTrees:
     def fit(
         cls, train: DataFrame, features: Features = MODEL_FEATURES, settings: TreeSettings = TreeSettings()
     ) -> BoostedTrees:
-        """Fit on rows that have a price. Raises `MissingInputError` without rows."""
+        """Fit on rows that have a price. Raises `MissingInputError` without rows.
+
+        MLlib samples rows by their place, so they are dealt out and ordered by their content. The model then does not
+        depend on how the input is split or on the number of cores.
+        """
         inputs = TreeInputs.fit(train, features)
-        examples = checkpoint(inputs.transform(spread(train)).select("inputs", TARGET))
-        return cls(inputs, settings.estimator().fit(examples), settings)
+        keyed = train.withColumn("row_key", F.xxhash64(*features.names, TARGET))
+        examples = measure(inputs.transform(keyed).select("row_key", "inputs", TARGET))
+        n_tasks = math.ceil(math.sqrt(examples.n_rows / _ROWS_PER_TASK_OVERHEAD))
+        arranged = checkpoint(examples.rows.repartition(n_tasks, "row_key").sortWithinPartitions("row_key"))
+        return cls(inputs, settings.estimator().fit(arranged), settings)
 
     def predict(self, rows: DataFrame, column: str = "prediction_yen") -> DataFrame:
         """Add the model's price."""
