@@ -10,9 +10,10 @@ NUMBERS, CATEGORIES = list(MODEL_FEATURES.numeric), MODEL_FEATURES.categorical
 class DenseRidge:
     """Ridge regression as ordinary least squares with one made-up row per penalised weight."""
 
-    def __init__(self, train, alpha=2.0):
-        self.means = train[NUMBERS].mean()
-        self.deviations = train[NUMBERS].std(ddof=0).replace(0, 1)
+    def __init__(self, train, alpha=2.0, numbers=NUMBERS):
+        self.numbers = numbers
+        self.means = train[numbers].mean()
+        self.deviations = train[numbers].std(ddof=0).replace(0, 1)
         self.levels = [(name, level) for name in CATEGORIES for level in train[name].unique()]
         design = self._design(train)
         penalty = np.sqrt(alpha) * np.eye(design.shape[1])[1:]
@@ -21,10 +22,10 @@ class DenseRidge:
 
     def _design(self, rows):
         indicators = [rows[name].isna() if level is None else rows[name] == level for name, level in self.levels]
-        return np.column_stack([np.ones(len(rows)), (rows[NUMBERS] - self.means) / self.deviations, *indicators])
+        return np.column_stack([np.ones(len(rows)), (rows[self.numbers] - self.means) / self.deviations, *indicators])
 
     def terms(self):
-        names = ["intercept", *NUMBERS, *(f"{name}={level or ''}" for name, level in self.levels)]
+        names = ["intercept", *self.numbers, *(f"{name}={level or ''}" for name, level in self.levels)]
         return dict(zip(names, self.weights))
 
     def predict(self, rows):

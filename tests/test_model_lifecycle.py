@@ -4,16 +4,20 @@ import json
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import add_rows, assert_same_rows, price_request, read_json, records, run_sql, tuples
 from valuewatch.errors import InvalidInputError, JobError, MissingInputError
+from valuewatch.functions.times import format_stamp
+from valuewatch.models.encoding import complete_rows
 from valuewatch.models.registry import ModelRegistry, Run
 from valuewatch.models.ridge import RidgeModel
+from valuewatch.operators.trades import SplitTrades
 from valuewatch.plans.end_to_end import end_to_end_run
 from valuewatch.plans.modelling import history, retraining, scoring, training
 from valuewatch.plans.monitoring.drift_sql import DRIFT_REPORT
 from valuewatch.plans.monitoring.traffic import error_rate_by_feature
-from valuewatch.plans.trades.preparation import prepared_trades
+from valuewatch.plans.trades.preparation import prepare_trades, prepared_trades
 from valuewatch.plans.trades.preparation_sql import PREPARE_TRADES
 from valuewatch.sources import storage
 
@@ -140,6 +144,8 @@ def test_scoring_logs_each_request_once_where_monitoring_finds_it(spark, ridge,
     assert scoring.score_requests(spark, data_dir, str(out), registry_dir=registry_dir).count() == 2
     logged = spark.read.parquet(f"{out}/prediction_log.parquet").select("request_id", "request.coverage_ratio")
     assert tuples(logged) == [(1, None), (3, 60)]
+    [(saved_at,)] = set(tuples(spark.read.parquet(f"{out}/prediction_log.parquet"), "model_saved_at"))
+    assert format_stamp(saved_at) == ModelRegistry(spark, registry_dir).production()["saved_at_utc"]
     quarantined = spark.read.parquet(f"{out}/quarantined_requests.parquet")
     assert tuples(quarantined, "request_id", "broken_fields") == [(2, "prefecture,effective_area_m2")]
     assert tuples(error_rate_by_feature(spark, str(out)), "n_requests") == [(2,), (2,)]
@@ -160,6 +166,8 @@ def stage_results(out):
 def test_the_whole_cycle_and_a_rerun_that_has_lost_its_inputs(spark, odd_dir, data, out):
     result = end_to_end_run(spark, odd_dir, str(out), n_rounds=2).first()
     splits = run_sql(odd_dir, PREPARE_TRADES)["split"].to_pylist()
+    cutoff = run_sql(odd_dir, f"SELECT (max(transaction_date) - INTERVAL 6 MONTH)::DATE FROM ({PREPARE_TRADES})")
+    assert [(result.cutoff_date,)] == tuples(cutoff)
     alerts = [row["feature_type"] for row in records(run_sql(odd_dir, DRIFT_REPORT)) if row["status"] == "ALERT"]
     assert (result.n_train, result.n_test) == (splits.count("train"), splits.count("test"))
     assert (result.numeric_alerts, result.categorical_alerts) == (alerts.count("numeric"), alerts.count("categorical"))
@@ -178,6 +186,17 @@ def test_the_whole_cycle_and_a_rerun_that_has_lost_its_inputs(spark, odd_dir, da
     assert history.model_history(spark, str(out)).count() == 4
 
 
+def test_the_old_sets_are_trained_on_if_writing_new_ones_fails_midway(spark, odd_dir, out, monkeypatch):
+    def fail_on_first_row(split):
+        return split.rows.where(F.raise_error("Made-up failure").isNull())
+
+    complete = complete_rows(prepare_trades(spark, odd_dir, str(out))).where("split = 'train'").count()
+    monkeypatch.setattr(SplitTrades, "train", property(fail_on_first_row))
+    assert end_to_end_run(spark, odd_dir, str(out), n_rounds=1).first().success
+    assert not stage_results(out)["preparation"]
+    assert read_json(out / "training_summary.json")["train_rows"] == complete
+
+
 def test_a_failed_training_aborts_the_cycle(spark, data, out):
     with pytest.raises(JobError, match="Training failed"):
         end_to_end_run(spark, str(data), str(out))

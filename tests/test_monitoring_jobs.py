@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.support import HOME, add_rows, assert_same_rows, at, model_run, prediction, read_json, records, sale, tuples
-from valuewatch.errors import InvalidInputError, MissingInputError
+from valuewatch.errors import InvalidInputError, JobError, MissingInputError
 from valuewatch.plans.monitoring import accuracy, dashboard, decisions, drift, ingestion, report_history, reports, sales
 from valuewatch.plans.monitoring.distributions import latency_trend
 from valuewatch.sources import storage
@@ -42,15 +42,36 @@ def test_a_stored_baseline_is_used_until_it_is_replaced(spark, data, out):
     add_rows(data, prediction_log=[prediction()])
     with pytest.raises(MissingInputError):
         ward_status()
-    drift.create_baseline(spark, str(data), str(out))
-    add_rows(data, prediction_log=[prediction(at(days=10), city_ward="新区")])
+    drift.create_baseline(spark, str(data), str(out), from_launch=True)
+    add_rows(data, prediction_log=[prediction(at(days=10), city_ward="新区")] * 99)
     assert ward_status() == "ALERT"
-    drift.create_baseline(spark, str(data), str(out), window_days=5)
+    drift.create_baseline(spark, str(data), str(out), from_launch=True)
     assert ward_status() == "OK"
     drift.create_baseline(spark, str(data), str(out), window_days=5, from_launch=True)
     assert ward_status() == "ALERT"
 
 
+def test_rolling_baselines_in_the_same_folder_leave_the_launch_baseline_alone(spark, small_dir, out):
+    drift.create_baseline(spark, small_dir, str(out))
+    before = drift.drift_from_launch(spark, small_dir, str(out))
+    assert_same_rows(before, drift.drift_from_launch(spark, small_dir))
+    reports.monitor_run(spark, small_dir, str(out), with_actuals=False)
+    assert_same_rows(drift.drift_from_launch(spark, small_dir, str(out)), before)
+
+
+def test_a_baseline_may_hold_the_derived_features(spark, data, out):
+    drift.create_baseline(spark, add_rows(data, prediction_log=[prediction()]), str(out), with_derived=True)
+    add_rows(data, prediction_log=[prediction(at(days=60), prefecture="朧都府", building_age_years=30.0)])
+    summary = reports.monitor_run(spark, str(data), str(out), create_baseline=False)
+    assert tuples(summary, "numeric_alerts", "categorical_alerts") == [(2, 2)]
+
+
+def test_epsilon_stands_in_for_an_empty_bin(spark, data):
+    data_dir = add_rows(data, prediction_log=[prediction(), prediction(at(days=20), effective_area_m2=90.0)])
+    scores = dict(tuples(drift.drift_report(spark, data_dir, epsilon=0.01), "feature", "value"))
+    assert scores["effective_area_m2"] == pytest.approx(0.5 * math.log(2) + 0.49 * math.log(50))
+
+
 def test_the_weekly_run_leaves_reports_that_the_other_jobs_read(spark, data, out):
     log = [prediction(external_id=str(n), city_ward=f"{n}区", latency_ms=4.0 if n == 5 else 3.0) for n in range(6)]
     data_dir = add_rows(data, prediction_log=log)
@@ -79,7 +100,8 @@ def test_actuals_without_a_price_column_count_as_empty(spark, data):
 
 def test_the_analysis_report_survives_unreadable_inputs_and_replaces_itself(spark, odd_dir, data, out):
     reports.analysis_report(spark, odd_dir, str(out))
-    assert spark.read.parquet(f"{out}/analysis_report/sections.parquet").where("lower_edge < upper_edge").count() == 60
+    sections = read_json(out / "analysis_report/headline.json")["sections"]
+    assert spark.read.parquet(f"{out}/analysis_report/{sections}").where("lower_edge < upper_edge").count() == 60
     assert read_json(out / "analysis_report/headline.json")["latest_summary"]["generated_at_utc"] == "yesterday"
     (data / "prediction_log.parquet").write_text("Made-up damage: this is not Parquet.")
     runs = [model_run("20250101T000000Z", 5e6), model_run("20250108T000000Z", 4e6, tag="trees")]
@@ -89,6 +111,23 @@ def test_the_analysis_report_survives_unreadable_inputs_and_replaces_itself(spar
     assert (headline["production_model"]["tag"], headline["latest_summary"]) == ("trees", None)
 
 
+def test_a_failure_that_is_not_the_inputs_keeps_the_old_report(spark, odd_dir, out, monkeypatch):
+    def refuse(_):
+        raise JobError("Made-up failure: there is no shared folder.")
+
+    reports.analysis_report(spark, odd_dir, str(out))
+    headline = read_json(out / "analysis_report/headline.json")
+    failures = [
+        (storage, "shared_folder", refuse),
+        (reports, "_daily_volume", lambda *_: spark.range(1).selectExpr("string(raise_error('Made-up failure')) item")),
+    ]
+    for owner, name, replacement in failures:
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="Made-up failure"):
+            patch.setattr(owner, name, replacement)
+            reports.analysis_report(spark, odd_dir, str(out))
+        assert read_json(out / "analysis_report/headline.json") == headline
+
+
 def test_the_dashboard_takes_an_inclusive_date_range(spark, data, out):
     times = [at(microseconds=-1), at(), at(days=2, microseconds=-1), at(days=2)]
     data_dir = add_rows(data, prediction_log=[prediction(time, city_ward=ward) for time, ward in zip(times, "dcba")])
@@ -150,7 +189,8 @@ def test_grown_and_new_log_files_add_only_their_new_lines(spark, data, out):
 
     assert ingest("first", 1, 2) == [1, 2]
     assert ingest("first", 1, 2, 2) == [1, 2, 2]
-    assert ingest("late", 3) == [1, 2, 2, 3]
+    for _ in range(2):
+        assert ingest("late", 1, 3) == [1, 1, 2, 2, 3]
     assert spark.read.parquet(f"{out}/quarantined_lines.parquet").count() == 2
 
 

@@ -91,6 +91,19 @@ def test_salting_spreads_exact_copies_over_tasks(spark, nothing_is_small, partit
     assert max(tasks.values()) < 500
 
 
+def test_a_key_that_is_hot_only_by_its_pairs_is_salted(spark, monkeypatch, partitions_stay_apart):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    left, right = (spark.range(900, numPartitions=1).selectExpr("'hot' AS key", f"id AS {name}") for name in "ab")
+    joined = joins.salted_join(left, right, ["key"], spread_by=["a", "b"])
+    sizes = [size for (size,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 900**2 > 3 * max(sizes)
+
+
+def test_nested_values_are_measured_by_their_content(spark):
+    table = literal_table(spark, [(["abc", None], {"name": "de"})], "texts array<string>, inner struct<name: string>")
+    assert measure(table).n_bytes == 2 * 8 + (2 * 8 + 3) + (8 + 2)
+
+
 def test_a_lookup_broadcasts_by_bytes_and_not_by_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
@@ -101,7 +114,7 @@ def test_a_lookup_broadcasts_by_bytes_and_not_by_rows(spark, monkeypatch):
 
 def test_a_table_whose_size_is_unknown_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
-    table = literal_table(spark, [("hot", ["text"])], "key string, texts array<string>")
+    table = literal_table(spark, [("hot", [("a", "b")])], "key string, texts map<string, string>")
     assert "salt" in physical_plan(joins.lookup(skewed_rows(spark), table, ["key"]))
 
 

@@ -8,7 +8,9 @@ from tests.brute_force import NUMBERS, DenseRidge
 from tests.support import add_rows, assert_same_rows, read_json, records, run_sql, trade, tuples
 from valuewatch.errors import MissingInputError
 from valuewatch.models.encoding import Encoding, complete_rows
+from valuewatch.models.normal_equations import TrainingSums
 from valuewatch.models.registry import ModelRegistry
+from valuewatch.models.ridge import RidgeModel
 from valuewatch.operators import joins, linear_system
 from valuewatch.plans.common_sql import AGE_BUCKET, IS_TOKYO, PAIRS
 from valuewatch.plans.modelling import retraining, scoring, training
@@ -145,6 +147,13 @@ def test_too_many_levels_to_fetch_or_broadcast_give_the_same_model(spark, data,
     assert priced.prediction_yen.to_numpy() == in_yen(dense.predict(priced))
 
 
+def test_elimination_on_the_cluster_gives_the_weights_of_the_direct_solution(spark, medium_dir, monkeypatch):
+    sums = TrainingSums.of(complete_rows(prepared_trades(spark, medium_dir).train))
+    direct = dict(tuples(RidgeModel.from_sums(sums).terms()))
+    monkeypatch.setattr(linear_system, "DIRECT_SOLVE_LIMIT", 30)
+    assert len(direct) > 600 and dict(tuples(RidgeModel.from_sums(sums).terms())) == in_yen(direct)
+
+
 def test_training_needs_a_complete_row(spark, data):
     data_dir = add_rows(data, trades=[trade(1, building_year=None), trade(2, period_raw="20241")])
     with pytest.raises(MissingInputError):

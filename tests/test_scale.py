@@ -10,9 +10,9 @@ from tests.support import add_rows, assert_same_rows, at, physical_plan, predict
 from valuewatch.catalog import jobs
 from valuewatch.functions.numbers import NUMBER_TEXT, PLAIN_NUMBER_TEXT
 from valuewatch.operators import accuracy, joins, quantiles, responses, trade_files, trades
-from valuewatch.sources import csv_text
+from valuewatch.operators.csv_files import CsvTexts
 from valuewatch.sources.prediction_log import parse_lines, read_log
-from valuewatch.sources.tables import literal_table, read_table
+from valuewatch.sources.tables import read_table
 
 JOBS = jobs()
 
@@ -21,26 +21,23 @@ JOBS = jobs()
 def everything_is_large(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
-    monkeypatch.setattr(joins, "MAX_SALTS", 3)
     monkeypatch.setattr(accuracy, "CROWDED_PRICES", 2)
     monkeypatch.setattr(quantiles, "SORT_LIMIT", 2)
-    monkeypatch.setattr(csv_text, "LARGE_FILE_BYTES", 10)
-    monkeypatch.setattr(csv_text, "RECORDS_PER_CHUNK", 7)
 
 
 @pytest.mark.parametrize(
     "name",
     [
-        "normalize_trade_files",
-        "route_trade_files",
-        "validate_trade_files",
-        "prepare_trade_folder",
         "prepare_index_trades",
         "land_city_trades",
         "encode_features",
         "match_actuals",
         "unmatched_actuals",
         "live_metrics",
+        "high_mae_wards",
+        "residual_histogram",
+        "actual_vs_predicted",
+        "fresh_match_accuracy",
         "mae_by_segment",
         "metrics_by_model_tag",
         "metrics_by_production_run",
@@ -70,10 +67,16 @@ def test_a_listing_that_is_hot_on_both_sides_is_measured_without_listing_its_pai
     assert metrics == pytest.approx(expected, rel=1e-12, abs=1e-6)
 
 
-def test_only_large_files_are_cut_into_chunks(spark, everything_is_large):
-    files = literal_table(spark, [("small", "x\n1"), ("large", "x" + "\n1" * 20)], "file_name string, file_text string")
-    chunks = csv_text.spread_large_files(csv_text.split_files(files)).select("file_name", F.size("records"))
-    assert sorted(map(tuple, chunks.collect())) == [("large", 6), ("large", 7), ("large", 7), ("small", 1)]
+def test_many_crowded_listings_among_a_million_sales_stay_linear(spark):
+    size, n_listings = 3000, 101
+    listing = f"string(if(id < {size * n_listings}, id div {size}, id)) AS external_id"
+    prices = spark.range(1_000_000 + size * n_listings).selectExpr(listing, f"1D + id % {size} AS price")
+    sales = accuracy.measured_sales(prices.withColumnRenamed("price", "sale_price_yen"))
+    predictions = prices.where(f"bigint(external_id) < {n_listings}").withColumnRenamed("price", "prediction_yen")
+    pairs = accuracy.summed_pairs(predictions, sales)
+    n_rows, n_matches, mae = pairs.agg(F.count("*"), *accuracy.error_metrics("n_matches", "mae")).first()
+    assert n_rows <= 2 * size * n_listings
+    assert (n_matches, mae) == (n_listings * size**2, pytest.approx((size**2 - 1) / (3 * size)))
 
 
 @pytest.mark.parametrize("name", ["top_wards", "best_worst_wards"])
@@ -111,7 +114,7 @@ def test_parsing_generates_no_method_too_large_for_the_jit_compiler(spark, small
     spark.conf.set("spark.sql.adaptive.enabled", False)
     try:
         trades.clean(trades.parse_registry_trades(read("trades"))).explain("codegen")
-        from_files = trade_files.parse_records(trade_files.priced_records(read("trade_files")))
+        from_files = trade_files.parse_records(trade_files.priced_records(CsvTexts(read("trade_files"))))
         trades.clean(from_files.observe("intake", F.count("*"))).explain("codegen")
         parse_lines(read("log_lines")).explain("codegen")
     finally:

@@ -132,7 +132,10 @@ def test_a_merge_rewrites_only_its_partitions_and_skips_a_replayed_batch(spark,
         table.merge(daily(spark, (FEBRUARY, 5)), add_up, batch_id=1)
     assert tuples(table.read()) == [(JANUARY, 1), (FEBRUARY, 6)]
     assert table.read(["2025-01-01"]).inputFiles() == january_files
-    assert [folder.rsplit("/", 1)[1] for folder in table.superseded_folders()] == ["part=2025-02-01"]
+    assert table.superseded_folders() == []
+    table.merge(daily(spark, (JANUARY, 5)), add_up, batch_id=2)
+    [superseded] = table.superseded_folders()
+    assert all(superseded in file for file in january_files)
 
 
 def test_a_merge_by_key_also_rewrites_the_partition_that_a_row_leaves(spark, out):

@@ -9,20 +9,23 @@ from datetime import date
 import pytest
 
 from tests.odd_data import odd_tables
-from tests.support import add_rows, assert_same_rows, at, prediction, restatements, run_sql, tuples
+from tests.support import add_rows, assert_same_rows, at, prediction, read_json, restatements, run_sql, tuples
 from valuewatch.catalog import jobs
 from valuewatch.errors import MissingInputError
 from valuewatch.plans.modelling.scoring import score_requests
-from valuewatch.plans.monitoring.drift import drift_from_launch
+from valuewatch.plans.monitoring.drift import create_baseline, drift_from_launch
 from valuewatch.sources import sinks, storage
+from valuewatch.sources.tables import literal_table
 from valuewatch.sources.versioned import VersionedTable
+from valuewatch.streaming import ingestion, waiting
 from valuewatch.streaming.alerts import stream_alerts
 from valuewatch.streaming.drift import stream_daily_drift
 from valuewatch.streaming.export import stream_metric_feed
 from valuewatch.streaming.ingestion import stream_ingest_log
-from valuewatch.streaming.metrics import stream_request_counters
+from valuewatch.streaming.metrics import stream_daily_rollup, stream_request_counters, stream_request_rates
 from valuewatch.streaming.runner import Pace
 from valuewatch.streaming.scoring import stream_score_requests
+from valuewatch.streaming.waiting import WaitingEvents
 
 STATEMENTS = {name: statement for name, statement in restatements().items() if name.startswith("stream_")}
 # The feed's result is meant to depend on how late its rows come.
@@ -32,8 +35,8 @@ STREAMED = ("prediction_log", "log_lines", "actuals", "price_requests")
 BETWEEN_WRITES = {
     "stream_alerts": (storage, "write_json", 1),
     "stream_daily_drift": (storage, "write_json", 1),
-    "stream_ingest_log": (sinks, "replace_partitions", 1),
-    "stream_match_outcomes": (sinks, "replace_partitions", 1),
+    "stream_ingest_log": (storage, "move_folders", 1),
+    "stream_match_outcomes": (storage, "write_json", 1),
 }
 
 
@@ -117,6 +120,66 @@ def test_the_feed_appends_each_window_once_it_has_closed(spark, data, out):
     assert feed_after(3, 11, 25) == [(at(), 2), (at(minutes=10), 2)]
 
 
+def test_the_feed_accounts_for_every_row_in_any_order_of_files(spark, data, out, stop_once):
+    first, second, third = shuffled_thirds("prediction_log")
+    stream_metric_feed(spark, add_rows(data, **first), str(out))
+    with stop_once(storage, "move_folders", 1):
+        stream_metric_feed(spark, add_rows(data, **second), str(out))
+    feed = stream_metric_feed(spark, add_rows(data, **third), str(out), pace=Pace(files_per_batch=1))
+    late, held = spark.read.parquet(f"{out}/late_points.parquet"), VersionedTable(spark, f"{out}/open_windows").read()
+    counts = [sum(count for (count,) in tuples(table, "n_requests")) for table in (feed, late, held)]
+    assert all(counts) and sum(counts) == sum(row["ts_utc"] is not None for row in odd_tables()["prediction_log"])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (stream_daily_rollup, "daily_rollup"),
+        (stream_request_rates, "request_rates"),
+        (stream_alerts, "alerts/tick_counts"),
+    ],
+)
+def test_a_late_row_rewrites_one_day(spark, data, out, job, table):
+    job(spark, add_rows(data, prediction_log=[prediction(at(days=day, hours=9)) for day in range(5)]), str(out))
+    job(spark, add_rows(data, prediction_log=[prediction(at(days=2, hours=12))]), str(out))
+    assert VersionedTable(spark, f"{out}/{table}").last_written() == ["2025-03-03"]
+
+
+def test_a_batch_of_one_event_reads_one_bucket_and_runs_are_merged(spark, out, monkeypatch):
+    monkeypatch.setattr(waiting, "RUNS_PER_MERGE", 2)
+    table = WaitingEvents(spark, str(out), n_buckets=8)
+    for batch_id, listings in enumerate([range(100), [7], [7], [7]]):
+        rows = [(str(listing), "sale", at(), 1.0) for listing in listings]
+        events = literal_table(spark, rows, "external_id string, side string, at timestamp, price double")
+        with table.admitting(events, batch_id) as (_, earlier):
+            assert len({file.split("/")[-2] for file in earlier.inputFiles()}) == min(batch_id, 1)
+            assert earlier.where("external_id = '7'").count() == batch_id
+    assert [folder.name for folder in out.glob("run-*")] == list(read_json(out / "runs.json")["runs"])
+    assert spark.read.parquet(*map(str, out.glob("run-*"))).count() == 103
+
+
+def test_a_resumed_drift_stream_keeps_the_baseline_it_began_with(spark, data, out):
+    data_dir = add_rows(data, prediction_log=[prediction(), prediction(at(days=60), city_ward="新区")])
+    stream_daily_drift(spark, data_dir, str(out))
+    create_baseline(spark, data_dir, str(out))
+    create_baseline(spark, data_dir, str(out), window_days=90, from_launch=True)
+    scores = stream_daily_drift(spark, add_rows(data, prediction_log=[prediction(at(days=61))]), str(out))
+    wards = tuples(scores.where("feature = 'city_ward'"), "event_date", "status")
+    assert [status for _, status in wards] == ["OK", "ALERT", "OK"]
+
+
+def test_a_replayed_ingestion_batch_is_not_counted_twice_downstream(spark, data, out, stop_once, monkeypatch):
+    monkeypatch.setattr(ingestion, "run_together", lambda _, *writes: [write() for write in writes])
+    (data / "log_lines").mkdir()
+    # A made-up log line, followed by a damaged one.
+    (data / "log_lines" / "1.jsonl").write_text(json.dumps({"ts_utc": "2025-03-01T20:00:00"}) + "\n{\n")
+    with stop_once(sinks, "write_batch", 1):
+        stream_ingest_log(spark, str(data), str(out))
+    assert tuples(stream_request_counters(spark, str(out), str(out)), "n_requests") == [(1,)]
+    assert tuples(stream_ingest_log(spark, str(data), str(out)), "n_rows") == [(1,)]
+    assert tuples(stream_request_counters(spark, str(out), str(out)), "n_requests") == [(1,)]
+
+
 def test_drift_is_not_watched_without_a_baseline(spark, odd_dir, data):
     with pytest.raises(MissingInputError, match="baseline"):
         stream_daily_drift(spark, odd_dir, baseline_dir=str(data))

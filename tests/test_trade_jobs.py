@@ -6,9 +6,12 @@ from datetime import date
 
 import pytest
 
+from tests.odd_data import odd_tables
 from tests.support import add_rows, assert_same_rows, at, read_json, records, response, trade, tuples
+from valuewatch.catalog import jobs
 from valuewatch.errors import InvalidInputError, MissingInputError
-from valuewatch.operators import responses
+from valuewatch.operators import csv_files
+from valuewatch.plans.trades import landing
 from valuewatch.plans.trades.files import normalize_trade_files, validate_trade_files
 from valuewatch.plans.trades.landing import land_city_trades, land_prefecture_trades, refresh_landed_trades
 from valuewatch.plans.trades.preparation import prepare_trade_folder, prepare_trades, prepared_trades
@@ -28,17 +31,16 @@ def read_csv(spark, path):
     return spark.read.csv(str(path), header=True, multiLine=True, escape='"')
 
 
-def test_city_trades_lose_no_field(spark, data, out, monkeypatch, caplog):
-    monkeypatch.setattr(responses, "MAX_FIELD_COLUMNS", 5)
+def test_city_trades_lose_no_field(spark, data, out, caplog):
     remark = ' "as is",\nsold '
-    usual = [{"TradePrice": "1", "tradeprice": "2", "a.b": remark}, {"取引価格（総額）": "3", "city_code": "x"}]
+    usual = [{"TradePrice": "1", "tradeprice": "2", "Remarks": remark}, {"取引価格（総額）": "3", "city_code": "x"}]
     fetches = [response(1, usual), response(2, [*usual, {"Rare": "4"}])]
     fetches += [response(3, []), response(4, usual, http_status=503)]
     with caplog.at_level(logging.INFO, "valuewatch"):
         land_city_trades(spark, add_rows(data, trade_responses=fetches, **PLACES), str(out))
     assert "{'usable': 2, 'failed': 1, 'malformed': 0, 'empty': 1}" in caplog.text
     written = read_csv(spark, out / "city_trades").where("response_id = 2")
-    assert tuples(written, "record_no", "city_code", "city_name", "TradePrice", "a.b", "other_fields") == [
+    assert tuples(written, "record_no", "city_code", "city_name", "TradePrice", "Remarks", "other_fields") == [
         ("1", "13701", "柊沢区", "1", remark, '{"tradeprice":"2"}'),
         ("2", "13701", "柊沢区", "3", None, '{"city_code":"x"}'),
         ("3", "13701", "柊沢区", None, None, '{"Rare":"4"}'),
@@ -70,11 +72,11 @@ def test_a_rerun_replaces_only_the_prefecture_datasets_it_covers(spark, data, ou
     add_rows(data, trade_responses=fetch_everything(4))
     report = land_prefecture_trades(spark, data_dir, str(out), prefecture="東京都", from_period=20221, to_period=20224)
     assert tuples(report, "pref_code", "from_period", "n_rows") == [("13", 20221, 2)]
-    for name, price in (("raw", "取引価格（総額）"), ("normalized", "TradePrice")):
+    for name, price in ((landing.RAW_FOLDER, "取引価格（総額）"), (landing.RENAMED_FOLDER, "TradePrice")):
         sizes = read_csv(spark, out / name).groupBy("dataset", price).count()
         expected = [("13_20221_20222", 2), ("13_20231_20232", 1), ("26_20221_20222", 1)]
         assert tuples(sizes, "dataset", "count") == expected
-    assert prepare_trade_folder(spark, data_dir, landing_dir=str(out / "normalized")).count() == 4
+    assert prepare_trade_folder(spark, data_dir, landing_dir=str(out)).count() == 4
     with pytest.raises(InvalidInputError, match="朧"):
         land_prefecture_trades(spark, data_dir, prefecture="朧")
 
@@ -98,9 +100,9 @@ def test_preparation_replaces_the_sets_and_describes_them(spark, data, out):
     data_dir = add_rows(data, trades=[trade(number, period_raw=period) for number, period in enumerate(periods)])
     prepare_trades(spark, data_dir, str(out), test_months=9)
     prepared = prepare_trades(spark, data_dir, str(out))
-    for side in ("train", "test"):
-        assert_same_rows(spark.read.parquet(f"{out}/{side}.parquet"), prepared.where(f"split = '{side}'").drop("split"))
     dictionary = read_json(out / "data_dictionary.json")
+    for side, path in dictionary["sets"].items():
+        assert_same_rows(spark.read.parquet(f"{out}/{path}"), prepared.where(f"split = '{side}'").drop("split"))
     assert dictionary["cutoff_date"] == "2022-05-15"
     assert dictionary["rows"] == {"read": 5, "kept": 4, "train": 2, "test": 2}
     assert dictionary["columns"]["transaction_date"] == "date"
@@ -121,21 +123,22 @@ def test_published_sets_stand_in_for_the_raw_trades(spark, odd_dir, out):
 
 def test_sets_written_as_csv_read_back_unchanged(spark, odd_dir, out):
     test = prepare_trades(spark, odd_dir, str(out), as_csv=True).where("split = 'test'").drop("split")
-    written = read_csv(spark, out / "test.csv")
+    written = read_csv(spark, out / read_json(out / "data_dictionary.json")["sets"]["test"])
+    assert_same_rows(prepared_trades(spark, str(out)).rows, prepared_trades(spark, odd_dir).rows)
     assert_same_rows(written.select([written[name].cast(kind) for name, kind in test.dtypes]), test)
 
 
 def test_a_real_landing_folder_is_read_by_its_preferred_files(spark, data, out):
-    landing = data / "landing"
-    landing.mkdir()
+    folder = data / "landing"
+    folder.mkdir()
     text = "Prefecture,Municipality,TradePrice,Area,Period\n東京都,柊沢区,30000000,90,20221\n"
-    (landing / "trades_normalized_1.csv.bak").write_text(text, encoding="utf-8")
+    (folder / "trades_normalized_1.csv.bak").write_text(text, encoding="utf-8")
     with pytest.raises(MissingInputError):
-        prepare_trade_folder(spark, str(data), landing_dir=str(landing))
+        prepare_trade_folder(spark, str(data), landing_dir=str(folder))
     for name in ("trades_1.csv", "export.csv"):
-        (landing / name).write_text(text, encoding="utf-8-sig")
-    (landing / "trades_2.csv").write_text("Prefecture\n東京都\n", encoding="utf-8")
-    prepared = prepare_trade_folder(spark, str(data), str(out), landing_dir=str(landing))
+        (folder / name).write_text(text, encoding="utf-8-sig")
+    (folder / "trades_2.csv").write_text("Prefecture\n東京都\n", encoding="utf-8")
+    prepared = prepare_trade_folder(spark, str(data), str(out), landing_dir=str(folder))
     expected = [("trades_1.csv", "土地", date(2022, 2, 15))]
     assert tuples(prepared, "file_name", "property_type", "transaction_date") == expected
     assert tuples(read_csv(spark, out / "unpriced_files")) == [("trades_2.csv", "fail")]
@@ -165,6 +168,45 @@ def test_a_stated_area_or_age_is_not_derived_again(spark, data):
     ]
 
 
+def test_only_the_columns_that_a_file_lacks_are_derived(spark, data):
+    further = {
+        "both_areas": ("period_raw,property_type,area_m2,total_floor_area_m2,exclusive_area_m2", "20221,マンション,90,70,5"),
+        "one_area": ("period_raw,type_raw,total_floor_area_m2,build_year", "20221,land,7,2020"),
+        "no_area": ("period_raw,building_year,build_year,coverage_ratio", "20221,,2020,80"),
+        "stated": ("transaction_date,period_raw,age_bucket,is_tokyo,building_age_years", "2022-02-15,20191,old,0,3"),
+        "stated_empty": ("transaction_date,period_raw", ",20221"),
+    }
+    files = [
+        {"file_name": f"{name}.csv", "file_text": f"prefecture,city_ward,sale_price_yen,{header}\n東京都,柊沢区,3e7,{cells}"}
+        for name, (header, cells) in further.items()
+    ]
+    prepared = prepare_trade_folder(spark, add_rows(data, trade_files=files))
+    assert set(tuples(prepared, "transaction_date")) == {(date(2022, 2, 15),)}
+    columns = ("file_name", "property_type", "effective_area_m2", "age_bucket", "is_tokyo", "coverage_ratio")
+    assert tuples(prepared, *columns) == [
+        ("both_areas.csv", "マンション", 70, None, 1, None),
+        ("no_area.csv", "戸建て", 50, None, 1, 80),
+        ("one_area.csv", "土地", 10, "0-5", 1, None),
+        ("stated.csv", "戸建て", 50, "old", 0, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    "name", ["normalize_trade_files", "route_trade_files", "trade_file_null_shares", "prepare_trade_folder"]
+)
+def test_real_files_are_read_like_a_table_of_their_texts(spark, data, monkeypatch, name):
+    monkeypatch.setattr(csv_files, "FIRST_WIDTH", 36)
+    files = [dict(file) for file in odd_tables()["trade_files"] if file["file_text"].strip("\ufeff\n")]
+    files.append({"file_name": "trades_normalized_ 1+1%.csv", "file_text": '\ufeff"TradePrice",Type\n5,"a\r\nb"\n'})
+    (data / "着地 folder" / "trade_files").mkdir(parents=True)
+    for file in files:
+        (data / "着地 folder" / "trade_files" / file["file_name"]).write_bytes(file["file_text"].encode())
+        if file["file_text"].partition("\n")[0].endswith("\r"):
+            file["file_text"] = file["file_text"].replace("\r\n", "\n")
+    as_table = add_rows(data / "table", trade_files=files)
+    assert_same_rows(jobs()[name](spark, str(data / "着地 folder")), jobs()[name](spark, as_table))
+
+
 def test_file_validation_needs_a_file_and_reports_every_column(spark, data, out):
     data_dir = add_rows(data, trade_files=[{"file_name": "old.bak", "file_text": ""}])
     with pytest.raises(MissingInputError):

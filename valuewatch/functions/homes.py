@@ -133,6 +133,15 @@ def proxy_price(price_index: Column, area: Column | None) -> Column:
     return finite(level * F.coalesce(area, F.lit(DEFAULT_AREA_M2)) * PROXY_YEN_PER_SQM)
 
 
+def derived_features() -> dict[str, Column]:
+    """The two model features that follow from a request's fields, as monitoring sees them: null where the field is."""
+    prefecture = F.col("prefecture")
+    return {
+        "age_bucket": age_bucket(F.col("building_age_years")),
+        "is_tokyo": F.when(prefecture.isNotNull(), is_tokyo(prefecture)),
+    }
+
+
 def serving_features() -> dict[str, Column]:
     """The columns that complete a request's own fields to `MODEL_FEATURES`."""
     return {

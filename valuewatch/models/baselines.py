@@ -1,4 +1,7 @@
-"""The stored drift baseline: `baseline.json` with its bin edges, and the profile table that it points to."""
+"""Stored drift baselines: `<name>.json` with the bin edges, and the profile table that it points to.
+
+A folder may hold a `ROLLING` baseline, which monitoring renews, beside the `LAUNCH` baseline, which it leaves alone.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +14,18 @@ from valuewatch.functions.times import format_stamp
 from valuewatch.operators.drift import Baseline
 from valuewatch.sources import storage
 
+ROLLING, LAUNCH = "baseline", "launch_baseline"
+
 _PROFILE_SCHEMA = """
     feature string, bucket string, feature_type string, lower_edge double, upper_edge double, n bigint, share double"""
 
 
-def has_baseline(spark: SparkSession, folder: str) -> bool:
+def has_baseline(spark: SparkSession, folder: str, name: str = ROLLING) -> bool:
     """Whether the folder holds a baseline."""
-    return storage.exists(spark, f"{folder}/baseline.json")
+    return storage.exists(spark, f"{folder}/{name}.json")
 
 
-def save_baseline(baseline: Baseline, folder: str) -> DataFrame:
+def save_baseline(baseline: Baseline, folder: str, name: str = ROLLING) -> DataFrame:
     """Replace the folder's baseline and return the stored profile. A job that uses the old one is not disturbed."""
     spark = baseline.bucket_counts.sparkSession
     stamp = format_stamp()
@@ -32,13 +37,13 @@ def save_baseline(baseline: Baseline, folder: str) -> DataFrame:
         "categorical": baseline.features.categorical,
         "edges": baseline.edges,
     }
-    storage.write_json(spark, f"{folder}/baseline.json", document)
+    storage.write_json(spark, f"{folder}/{name}.json", document)
     return spark.read.schema(_PROFILE_SCHEMA).parquet(f"{folder}/{profile}")
 
 
-def load_baseline(spark: SparkSession, folder: str) -> Baseline:
+def load_baseline(spark: SparkSession, folder: str, name: str = ROLLING) -> Baseline:
     """The folder's baseline, with its own features and edges. Raises `MissingInputError` if none is stored."""
-    document = storage.require_json(spark, f"{folder}/baseline.json")
+    document = storage.require_json(spark, f"{folder}/{name}.json")
     profile = spark.read.schema(_PROFILE_SCHEMA).parquet(f"{folder}/{document['profile']}")
     features = Features(tuple(document["categorical"]), tuple(document["edges"]))
     return Baseline(features, document["edges"], profile.select("feature", "bucket", "n"))

@@ -52,6 +52,13 @@ def complete_rows(rows: DataFrame, features: Features = MODEL_FEATURES) -> DataF
     return rows.where(is_complete(features))
 
 
+def filled_features(train: DataFrame, features: Features = MODEL_FEATURES) -> Features:
+    """Those of the features that the rows have, with a value in at least one."""
+    names = features.among(train.columns).names
+    counts = train.agg(F.count(F.lit(1)), *(F.count(name).alias(name) for name in names)).first()
+    return features.among([name for name in names if counts[name]])
+
+
 def level_term(feature: str) -> Column:
     """The key of a row's level: `feature=value`, or the bare feature name for null, which is a level too."""
     return F.concat_ws("=", F.lit(feature), feature)

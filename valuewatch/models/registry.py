@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -99,6 +99,12 @@ class ModelRegistry:
             return None
         return metadata if isinstance(metadata, dict) else None
 
+    def runs(self) -> Iterator[dict[str, Any]]:
+        """The metadata of the completely recorded runs, the latest first."""
+        for run_dir in reversed(storage.list_names(self._spark, self._history)):
+            if metadata := storage.read_json(self._spark, f"{self._history}/{run_dir}/metadata.json"):
+                yield metadata
+
     def load(self, metadata: dict[str, Any]) -> PriceModel:
         """The model of a recorded run."""
         return _MODEL_CLASSES[metadata["tag"]].load(self._spark, f"{self._history}/{metadata['run_dir']}/model")
@@ -108,18 +114,21 @@ class ModelRegistry:
         production = self.production()
         if production and production.get("tag") == tag:
             return self.load(production)
-        for run_dir in reversed(storage.list_names(self._spark, self._history)):
-            path = f"{self._history}/{run_dir}/metadata.json"
-            if run_dir.endswith(f"_{tag}") and (metadata := storage.read_json(self._spark, path)):
+        for metadata in self.runs():
+            if metadata["tag"] == tag:
                 return self.load(metadata)
         raise MissingInputError(f"There is no {tag} model in {self._history}.")
 
     def load_production(self) -> PriceModel:
         """The production model. Raises `MissingInputError` if there is none."""
+        return self.load(self.require_production())
+
+    def require_production(self) -> dict[str, Any]:
+        """The metadata of the production run. Raises `MissingInputError` if there is none."""
         metadata = self.production()
         if metadata is None:
             raise MissingInputError(f"There is no production model: {self._pointer} is absent or unreadable.")
-        return self.load(metadata)
+        return metadata
 
     def _production_mae(self) -> float:
         metrics = (self.production() or {}).get("test_metrics")

@@ -8,7 +8,11 @@ placeholder id that many clients and reporters share.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuewatch.functions.numbers import is_finite
@@ -17,8 +21,6 @@ from valuewatch.operators.joins import lookup
 from valuewatch.operators.ranking import with_running_sums
 
 CROWDED_PRICES = 100
-_CROWDED_CANDIDATES = 100
-_SKETCH_SIZE = 1000
 
 # Aggregates over pairs. `copies` is the number of sale reports that a row stands for.
 _ERROR_METRICS = {
@@ -56,53 +58,77 @@ def with_errors(pairs: DataFrame) -> DataFrame:
 
 def pair_up(predictions: DataFrame, sales: DataFrame | Materialized) -> DataFrame:
     """The pairs of flat log rows with `priced_sales` or `counted_sales`, and their errors."""
-    return with_errors(lookup(priced_predictions(predictions), sales, ["external_id"]))
+    prices = ("prediction_yen", "sale_price_yen")
+    return with_errors(lookup(priced_predictions(predictions), sales, ["external_id"], spread_by=prices))
+
+
+def collapsed_pairs(predictions: DataFrame, sales: DataFrame | Materialized) -> DataFrame:
+    """`pair_up` with `counted_sales`, after equal predictions too have been counted into `copies`."""
+    counted = measure(priced_predictions(predictions).groupBy(*predictions.columns).count())
+    return pair_up(counted.rows, sales).withColumn("copies", F.col("copies") * F.col("count")).drop("count")
+
+
+@dataclass(frozen=True)
+class MeasuredSales:
+    """Stored `counted_sales`, and the ids of the listings that have over `CROWDED_PRICES` different prices."""
 
+    counted: Materialized
+    crowded: Materialized
 
-def measured_sales(actuals: DataFrame) -> Materialized:
-    """`counted_sales`, stored for `summed_pairs` with a sketch of the listings that have the most prices."""
-    sketch = F.call_function("approx_top_k", _listing_hash(), F.lit(_CROWDED_CANDIDATES), F.lit(_SKETCH_SIZE))
-    return measure(counted_sales(actuals), listings=sketch["item"], n_prices=sketch["count"])
 
+def measured_sales(actuals: DataFrame) -> MeasuredSales:
+    """Count and store the reported sales for `summed_pairs`."""
+    counted = measure(counted_sales(actuals))
+    listings = counted.rows.groupBy("external_id").agg((F.count("*") > CROWDED_PRICES).alias("is_crowded"))
+    return MeasuredSales(counted, measure(listings.where("is_crowded")))
+
+
+class Bands(NamedTuple):
+    """Ranges of sale price, which may depend on the prediction.
+
+    `number` is the band of a single pair, from 1. `starts` is the array of the least price of each band but the first.
+    """
 
-def _listing_hash() -> Column:
-    return F.xxhash64("external_id")
+    number: Column
+    starts: Column
 
 
-def summed_pairs(predictions: DataFrame, sales: Materialized) -> DataFrame:
-    """Flat log rows with the `copies` and mean errors of their pairs among `measured_sales`.
+def summed_pairs(predictions: DataFrame, sales: MeasuredSales, bands: Bands | None = None) -> DataFrame:
+    """Flat log rows with the `copies`, mean `sale_price_yen` and mean errors of their pairs, and their `band`.
 
-    A prediction of a crowded listing gets one row for all the cheaper sales and one for all the dearer ones.
-    The sketch that finds those listings affects the cost and never the metrics.
+    A prediction of a crowded listing gets, per band, one row for all the cheaper sales and one for all the others.
     """
-    # The sketch overestimates a count by less than this.
-    margin = 4 * sales.n_rows // _SKETCH_SIZE
-    candidates = zip(sales.metrics["listings"], sales.metrics["n_prices"])
-    crowded = [listing for listing, n_prices in candidates if n_prices > CROWDED_PRICES + margin]
-    if not crowded:
-        return pair_up(predictions, sales)
-    is_summed = _listing_hash().isin(crowded) & (F.col("sale_price_yen") != 0)
-    asked = priced_predictions(predictions).where(_listing_hash().isin(crowded))
+    bands = bands or Bands(F.lit(1), F.array().cast("array<double>"))
+    if not sales.crowded.n_rows:
+        return pair_up(predictions, sales.counted).withColumn("band", bands.number)
+    marked = lookup(sales.counted.rows, sales.crowded, ["external_id"], "left")
+    is_summed = F.col("is_crowded").isNotNull() & (F.col("sale_price_yen") != 0)
+    ordinary = sales.counted.narrowed(lambda _: marked.where(~is_summed).drop("is_crowded"))
+    asked = lookup(priced_predictions(predictions), sales.crowded, ["external_id"]).drop("is_crowded")
     on = ["external_id", "prediction_yen"]
-    summed = lookup(asked, _errors_by_side(asked.select(on).distinct(), sales.rows.where(is_summed)), on)
-    return pair_up(predictions, sales.narrowed(lambda rows: rows.where(~is_summed))).unionByName(summed)
+    summed = lookup(asked, _errors_by_range(asked.select(on).distinct(), marked.where(is_summed), bands.starts), on)
+    return pair_up(predictions, ordinary).withColumn("band", bands.number).unionByName(summed)
 
 
-def _errors_by_side(predicted: DataFrame, sales: DataFrame) -> DataFrame:
-    """For each listing and predicted price, the mean errors against the sales below it and against those above.
+def _errors_by_range(predicted: DataFrame, sales: DataFrame, band_starts: Column) -> DataFrame:
+    """For each listing and predicted price, the mean errors against the sales between two cuts.
 
-    Errors on one side have one sign, so they follow from sums over the sales in order of price.
+    The cuts are the bands' starts and the prediction. Errors between them have one sign, so they follow from running
+    sums over the sales in order of price.
     """
     copies, price = F.col("copies"), F.col("price")
     terms = {"copies": copies, "yen": copies * price, "squares": copies * price * price, "inverses": copies / price}
-    summands = sales.withColumnRenamed("sale_price_yen", "price").withColumns(terms)
-    probes = predicted.withColumn("price", F.col("prediction_yen"))
+    summands = sales.selectExpr("external_id", "sale_price_yen AS price", "copies").withColumns(terms)
+    probes = predicted.withColumn("price", F.explode(F.concat(band_starts, F.array("prediction_yen", F.lit(math.inf)))))
     points = summands.unionByName(probes, allowMissingColumns=True)
-    summed = with_running_sums(points, ["external_id"], ["price"], **{name: F.col(name) for name in terms})
-    below = F.struct(*(F.expr(f"{name}_before AS {name}") for name in terms))
-    above = F.struct(*(F.expr(f"{name}_total - {name}_before AS {name}") for name in terms))
-    sides = summed.where("prediction_yen IS NOT NULL").select(*predicted.columns, F.inline(F.array(below, above)))
-    means = with_errors(sides.where(copies > 0).withColumn("sale_price_yen", F.expr("yen / copies")))
+    # A probe's null `copies` put it before the sales at its own price.
+    summed = with_running_sums(points, ["external_id"], ["price", "copies"], **{name: F.col(name) for name in terms})
+    by_cut = Window.partitionBy(*predicted.columns).orderBy("price")
+    between = {name: F.col(f"{name}_before") - F.lag(f"{name}_before", 1, 0).over(by_cut) for name in terms}
+    ranges = summed.where("prediction_yen IS NOT NULL").withColumns(between).where(copies > 0)
+    band = F.size(F.filter(band_starts, lambda start: start < price)) + 1
+    ranges = ranges.select(*predicted.columns, *terms, band.alias("band"))
+    means = with_errors(ranges.withColumn("sale_price_yen", F.expr("yen / copies")))
     uneven = {
         "squared_error": F.expr("squared_error + greatest(squares / copies - sale_price_yen * sale_price_yen, 0)"),
         "pct_error": F.expr("100 * sign(error) * (1 - prediction_yen * inverses / copies)"),

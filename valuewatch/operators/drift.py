@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuewatch.functions.histograms import bin_edges, bin_number, constant_edges
-from valuewatch.functions.homes import REQUEST_FEATURES, Features
+from valuewatch.functions.homes import REQUEST_FEATURES, Features, derived_features
 from valuewatch.functions.labels import ALERT, Limits, grade
 from valuewatch.operators.execution import Materialized, measure, run_together
 from valuewatch.operators.histogram import extremes
@@ -60,6 +60,7 @@ class Baseline:
     @classmethod
     def learn(cls, rows: DataFrame, features: Features = REQUEST_FEATURES) -> Baseline:
         """Profile `rows`, with bins that span each numeric feature's values."""
+        rows = _with_derived(rows, features)
         edges = {name: bin_edges(low, high, BINS) for name, (low, high) in extremes(rows, features.numeric).items()}
         return cls(features, edges, count_buckets(rows, features, _as_arrays(edges)))
 
@@ -70,16 +71,16 @@ class Baseline:
 
     def count(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Bucket counts of other rows in this baseline's bins."""
-        return count_buckets(rows, self.features, _as_arrays(self.edges), by)
+        return count_buckets(_with_derived(rows, self.features), self.features, _as_arrays(self.edges), by)
 
-    def compare(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def compare(self, rows: DataFrame, by: Sequence[str] = (), epsilon: float = EPSILON) -> DataFrame:
         """The `drift_scores` of `rows`, per group of `by`. Without groups every feature is scored, even on no rows."""
         spark = rows.sparkSession
         baseline, recent = run_together(spark, lambda: self.counts, lambda: measure(self.count(rows, by)))
         if not by and not recent.n_rows:
             nothing = [(name, None, 0) for name in self.features.names]
             recent = measure(literal_table(spark, nothing, "feature string, bucket string, n bigint"))
-        return drift_scores(baseline, recent, self.features, by)
+        return drift_scores(baseline, recent, self.features, by, epsilon)
 
     def bins(self) -> DataFrame:
         """Every bin of the numeric features: `feature`, `bucket`, `lower_edge` and `upper_edge`."""
@@ -123,14 +124,20 @@ def _as_arrays(edges: Mapping[str, list[float]]) -> dict[str, Column]:
     return {name: constant_edges(values) for name, values in edges.items()}
 
 
-def psi_term(baseline_share: Column, recent_share: Column) -> Column:
-    """One bin's part of the population stability index."""
-    p, q = (F.greatest(share, F.lit(EPSILON)) for share in (baseline_share, recent_share))
+def _with_derived(rows: DataFrame, features: Features) -> DataFrame:
+    """Add those of the features that log rows lack but imply."""
+    lacking = set(features.names) - set(rows.columns)
+    return rows.withColumns({name: value for name, value in derived_features().items() if name in lacking})
+
+
+def psi_term(baseline_share: Column, recent_share: Column, epsilon: float = EPSILON) -> Column:
+    """One bin's part of the population stability index. Shares below `epsilon` count as that."""
+    p, q = (F.greatest(share, F.lit(epsilon)) for share in (baseline_share, recent_share))
     return (q - p) * F.log(q / p)
 
 
-def _jensen_shannon_term(baseline_share: Column, recent_share: Column) -> Column:
-    p, q = baseline_share + EPSILON, recent_share + EPSILON
+def _jensen_shannon_term(baseline_share: Column, recent_share: Column, epsilon: float) -> Column:
+    p, q = baseline_share + epsilon, recent_share + epsilon
     gap = (p - q) / (p + q)
     return (p * F.log1p(gap) + q * F.log1p(-gap)) / 2
 
@@ -160,12 +167,14 @@ def _with_shares(counts: Materialized, features: Features, keys: Sequence[str])
     return totalled.widened(totalled.rows.withColumns(shares))
 
 
-def drift_scores(baseline: Materialized, recent: Materialized, features: Features, by: Sequence[str] = ()) -> DataFrame:
+def drift_scores(
+    baseline: Materialized, recent: Materialized, features: Features, by: Sequence[str] = (), epsilon: float = EPSILON
+) -> DataFrame:
     """Score and grade every group and feature of the bucket counts `recent`.
 
     The baseline serves all groups, except along those columns of `by` that it has too. Returns `by`,
     `SCORE_COLUMNS`, the numbers of values `n_baseline` and `n_recent`, and `n_outside`: the recent values beyond
-    the baseline's edges or absent from its categories.
+    the baseline's edges or absent from its categories. `epsilon` is the share that stands in for an empty bucket.
 
     A baseline bucket that a group lacks also adds to its score. Listing these for every group would take
     groups times buckets rows. Instead each group starts from the sum for lacking all of them, which is computed
@@ -175,32 +184,32 @@ def drift_scores(baseline: Materialized, recent: Materialized, features: Feature
     keys = [*by, "feature"]
     shares = _with_shares(baseline, features, baseline_keys).narrowed(lambda rows: rows.where("is_counted"))
     known = shares.narrowed(lambda rows: rows.select(*baseline_keys, "bucket", F.col("share").alias("baseline_share")))
-    whole = shares.narrowed(lambda rows: rows.groupBy(*baseline_keys).agg(*_baseline_sums(features)))
+    whole = shares.narrowed(lambda rows: rows.groupBy(*baseline_keys).agg(*_baseline_sums(features, epsilon)))
     buckets = lookup(_with_shares(recent, features, keys).rows, known, [*baseline_keys, "bucket"], "left")
-    groups = buckets.groupBy(*keys).agg(*_recent_sums(features))
-    return _graded(lookup(groups, whole, baseline_keys, "left").fillna(0), features, by)
+    groups = buckets.groupBy(*keys).agg(*_recent_sums(features, epsilon))
+    return _graded(lookup(groups, whole, baseline_keys, "left").fillna(0), features, by, epsilon)
 
 
-def _term(features: Features, baseline_share: Column, recent_share: Column) -> Column:
+def _term(features: Features, baseline_share: Column, recent_share: Column, epsilon: float) -> Column:
     shares = (baseline_share, recent_share)
-    return _by_kind(features, psi_term(*shares), _jensen_shannon_term(*shares))
+    return _by_kind(features, psi_term(*shares, epsilon), _jensen_shannon_term(*shares, epsilon))
 
 
-def _against_even() -> Column:
+def _against_even(epsilon: float) -> Column:
     """A bucket's term if the other side has no category at all: its smoothing then renormalises to even shares."""
-    return _jensen_shannon_term(F.col("share"), F.col("even_share"))
+    return _jensen_shannon_term(F.col("share"), F.col("even_share"), epsilon)
 
 
-def _baseline_sums(features: Features) -> list[Column]:
+def _baseline_sums(features: Features, epsilon: float) -> list[Column]:
     return [
         F.sum("n").alias("n_baseline"),
         F.count("*").alias("baseline_buckets"),
-        F.sum(_term(features, F.col("share"), F.lit(0.0))).alias("all_lacking"),
-        F.sum(_against_even()).alias("baseline_against_even"),
+        F.sum(_term(features, F.col("share"), F.lit(0.0), epsilon)).alias("all_lacking"),
+        F.sum(_against_even(epsilon)).alias("baseline_against_even"),
     ]
 
 
-def _recent_sums(features: Features) -> list[Column]:
+def _recent_sums(features: Features, epsilon: float) -> list[Column]:
     known, is_counted = F.col("baseline_share"), F.col("is_counted")
     is_outside = _by_kind(features, F.col("bucket") == OUTSIDE, is_counted & known.isNull())
     return [
@@ -208,18 +217,18 @@ def _recent_sums(features: Features) -> list[Column]:
         F.sum(F.when(is_outside, F.col("n"))).alias("n_outside"),
         F.count_if(is_counted).alias("recent_buckets"),
         F.count(known).alias("shared_buckets"),
-        F.sum(F.when(known.isNotNull(), _term(features, known, F.lit(0.0)))).alias("not_lacking"),
-        F.sum(F.when(is_counted, _term(features, F.zeroifnull(known), F.col("share")))).alias("present"),
-        F.sum(F.when(is_counted, _against_even())).alias("recent_against_even"),
+        F.sum(F.when(known.isNotNull(), _term(features, known, F.lit(0.0), epsilon))).alias("not_lacking"),
+        F.sum(F.when(is_counted, _term(features, F.zeroifnull(known), F.col("share"), epsilon))).alias("present"),
+        F.sum(F.when(is_counted, _against_even(epsilon))).alias("recent_against_even"),
     ]
 
 
-def _graded(sums: DataFrame, features: Features, by: Sequence[str]) -> DataFrame:
+def _graded(sums: DataFrame, features: Features, by: Sequence[str], epsilon: float) -> DataFrame:
     total = "present + if(shared_buckets < baseline_buckets, all_lacking - not_lacking, 0)"
     psi = F.expr(f"CASE WHEN n_recent > 0 THEN greatest({total}, 0) END")
     divergence = f"""
         CASE WHEN n_baseline = 0 THEN recent_against_even WHEN n_recent = 0 THEN baseline_against_even ELSE {total} END
-        / (1 + {EPSILON}D * (baseline_buckets + recent_buckets - shared_buckets))"""
+        / (1 + {epsilon}D * (baseline_buckets + recent_buckets - shared_buckets))"""
     jsd = F.expr(f"CASE WHEN n_baseline + n_recent > 0 THEN sqrt(greatest({divergence}, 0)) END")
     value = F.col("value")
     status = _by_kind(features, grade(value, PSI_LIMITS, inclusive=True), grade(value, JSD_LIMITS, inclusive=True))

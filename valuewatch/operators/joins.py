@@ -8,17 +8,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuewatch.operators.execution import Materialized, measure, run_together
+from valuewatch.operators.execution import Materialized, measure
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 250_000
-MAX_SALTS = 4096
-_HOT_KEY_CANDIDATES = 100
-# How many rows of a key that is just hot the sketch needs to see.
-_SKETCHED_ROWS = 1000
-
-
-def lookup(rows: DataFrame, table: DataFrame | Materialized, on: Sequence[str], how: str = "inner") -> DataFrame:
+# A key is also hot if its two sides make this many times `HOT_KEY_ROWS` pairs.
+_PAIRS_PER_HOT_ROW = 40
+# Bounds the broadcast table of salts. Where even more keys are that hot, hashing alone spreads them evenly.
+_MAX_HOT_KEYS = 100_000
+# How many rows of a key that is just hot the sample needs to see.
+_SAMPLED_ROWS = 1000
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame | Materialized,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """Inner- or left-join possibly skewed `rows` to `table`.
 
     The table is measured first. It is broadcast if it proves small, and joined by `salted_join` otherwise: by
@@ -27,9 +35,8 @@ def lookup(rows: DataFrame, table: DataFrame | Materialized, on: Sequence[str],
     measured = table if isinstance(table, Materialized) else measure(table)
     if measured.n_bytes <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(measured.rows), list(on), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fits_in_tasks = measured.n_bytes <= BROADCAST_LIMIT_BYTES * partitions
-    return salted_join(rows, measured.rows.hint("shuffle_hash" if fits_in_tasks else "merge"), on, how)
+    fits_in_tasks = measured.n_bytes <= BROADCAST_LIMIT_BYTES * _shuffle_partitions(rows)
+    return salted_join(rows, measured.rows, on, how, spread_by, "shuffle_hash" if fits_in_tasks else "merge")
 
 
 def attach(rows: DataFrame, table: Materialized, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,45 +58,62 @@ def with_group_totals(rows: Materialized, keys: Sequence[str], **totals: Column)
     return rows.widened(lookup(rows.rows, groups, keys))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    strategy: str = "merge",
+) -> DataFrame:
     """Inner- or left-join `rows` to `table`, spreading each hot key over many tasks.
 
-    A sketch finds the hot keys of `rows` and, in an inner join, of `table` too. Only the rows that match a hot key
-    on the other side are replicated. The sketch affects the balance and never the result.
+    A key is hot by its rows on either side or by their product, as samples of both sides estimate them. Its rows are
+    split by the partition they come from and by the columns of `spread_by` that their side has. Only the rows that
+    match a split key are replicated. The samples affect the balance and never the result.
     """
-    key = F.xxhash64(*on)
-    left_salts, right_salts = run_together(
-        rows.sparkSession,
-        lambda: _salts_per_hot_key(rows, key),
-        lambda: _salts_per_hot_key(table, key) if how == "inner" else {},
-    )
-    salts = []
-    if left_salts:
-        salts.append("left_salt")
-        rows, table = _salt(rows, table, key, left_salts, "left_salt")
-    if right_salts:
-        salts.append("right_salt")
-        table, rows = _salt(table, rows, key, right_salts, "right_salt")
-    return rows.join(table, [*on, *salts], how).drop(*salts)
+    salts = measure(_salts_per_hot_key(rows, table, F.xxhash64(*on), can_split_table=how == "inner"))
+    if not salts.n_rows:
+        return rows.join(table.hint(strategy), list(on), how)
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        # Unlike a random number this is the same when a lost task runs again, and it still separates exact copies.
+        content = F.hash(F.lit(0), *(name for name in spread_by if name in side.columns))
+        chance = content.cast("long") + F.spark_partition_id()
+        marked = side.withColumn("key_hash", F.xxhash64(*on)).join(F.broadcast(salts.rows), "key_hash", "left")
+        n_own, n_other = (F.coalesce(f"n_{name}_salts", F.lit(1)) for name in (own, other))
+        every_salt = F.explode(F.sequence(F.lit(0), n_other - 1))
+        marked = marked.select(*side.columns, F.pmod(chance, n_own).alias(f"{own}_salt"), f"n_{other}_salts")
+        return marked.withColumn(f"{other}_salt", every_salt).drop(f"n_{other}_salts")
+
+    keys = [*on, "left_salt", "right_salt"]
+    joined = salted(rows, "left", "right").join(salted(table, "right", "left").hint(strategy), keys, how)
+    return joined.drop("left_salt", "right_salt")
 
 
-def _salts_per_hot_key(rows: DataFrame, key: Column) -> dict[int, int]:
-    share = min(_SKETCHED_ROWS / HOT_KEY_ROWS, 1.0)
-    sketch = F.call_function("approx_top_k", key, F.lit(_HOT_KEY_CANDIDATES))
-    frequent = rows.sample(share, seed=0).select(sketch).first()[0] or ()
-    salts = {item: math.ceil(count / share / HOT_KEY_ROWS) for item, count in frequent}
-    return {item: min(n_salts, MAX_SALTS) for item, n_salts in salts.items() if n_salts > 1}
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salt(hot: DataFrame, other: DataFrame, key: Column, salts: dict[int, int], name: str) -> tuple[DataFrame, ...]:
-    """Give each hot row one of its key's salts, and each matching row of the other side all of them.
+def _salts_per_hot_key(rows: DataFrame, table: DataFrame, key: Column, *, can_split_table: bool) -> DataFrame:
+    """Into how many parts to cut each side of a key, so that no task gets too many of its rows or of its pairs.
 
-    The salt is the input partition's number: unlike a hash of the row it separates exact copies, and unlike a
-    random number it is the same when a lost task runs again.
+    The pairs are cut into squares where both sides are long enough, since that replicates the fewest rows.
     """
-    by_key = F.create_map(*(F.lit(number).cast("long") for entry in salts.items() for number in entry))
-    n_salts = F.when(key.isin(list(salts)), by_key[key].cast("int")).otherwise(1)
-    return (
-        hot.withColumn(name, F.pmod(F.spark_partition_id(), n_salts)),
-        other.withColumn(name, F.explode(F.sequence(F.lit(0), n_salts - 1))),
+    share, hot_pairs = min(_SAMPLED_ROWS / HOT_KEY_ROWS, 1.0), HOT_KEY_ROWS * _PAIRS_PER_HOT_ROW
+    left, right = (
+        side.sample(share, seed).select(key.alias("key_hash"), F.lit(seed == 0).alias("is_left"))
+        for seed, side in enumerate((rows, table))
     )
+    n_left, n_right = F.count_if("is_left") / share, F.count_if(~F.col("is_left")) / share
+
+    def n_salts(n_own: Column, n_other: Column) -> Column:
+        shortest = math.sqrt(hot_pairs) if can_split_table else 1.0
+        part = F.least(F.lit(HOT_KEY_ROWS), F.greatest(F.lit(shortest), hot_pairs / F.greatest(n_other, F.lit(1))))
+        return F.least(F.greatest(F.ceil(n_own / part), F.lit(1)), F.lit(4 * _shuffle_partitions(rows)))
+
+    n_right_salts = n_salts(n_right, n_left) if can_split_table else F.lit(1).cast("long")
+    keys = left.union(right).groupBy("key_hash")
+    salts = keys.agg(n_salts(n_left, n_right).alias("n_left_salts"), n_right_salts.alias("n_right_salts"))
+    n_tasks = F.col("n_left_salts") * F.col("n_right_salts")
+    return salts.where(n_tasks > 1).orderBy(n_tasks.desc(), "key_hash").limit(_MAX_HOT_KEYS)

@@ -7,28 +7,37 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuewatch.errors import JobError
 from valuewatch.operators.execution import Materialized, checkpoint, measure
 from valuewatch.operators.joins import lookup
 from valuewatch.sources.tables import literal_table
 
 DIRECT_SOLVE_LIMIT = 4096
 FETCH_LIMIT_BYTES = 256 * 1024 * 1024
-TOLERANCE = 1e-13
-MAX_ITERATIONS = 5000
 
 
 def solve(entries: DataFrame) -> DataFrame:
     """Solve for `term` and `weight`, given rows of `term`, `other` and `value`.
 
     A row is the matrix entry of two terms, listed once for both orders; with `other` null it is the term's
-    right-hand side. Up to `DIRECT_SOLVE_LIMIT` terms and `FETCH_LIMIT_BYTES`, it is fetched and factorised.
-    A larger system never leaves the cluster and is solved by conjugate gradients.
+    right-hand side. While the system has over `DIRECT_SOLVE_LIMIT` terms or `FETCH_LIMIT_BYTES`, terms are eliminated
+    on the cluster; the rest is fetched and factorised. That is Gaussian elimination throughout, so the limits affect
+    the cost and not the solution. The levels of one feature never share an entry, so most go in a single round.
     """
-    system = measure(entries, n_terms=F.count_if(F.col("other").isNull()))
-    if system.metrics["n_terms"] <= DIRECT_SOLVE_LIMIT and system.n_bytes <= FETCH_LIMIT_BYTES:
-        return _solve_directly(system.rows)
-    return _solve_iteratively(system.rows)
+    system, eliminated = _measured(entries), []
+    while system.metrics["n_terms"] > DIRECT_SOLVE_LIMIT or system.n_bytes > FETCH_LIMIT_BYTES:
+        pivots, equations = _choose_pivots(system.rows)
+        system = _measured(_without_pivots(system.rows, pivots, equations))
+        eliminated.append(equations)
+    solution = _solve_directly(system.rows)
+    for equations in reversed(eliminated):
+        known = lookup(equations.rows, solution.toDF("other", "known"), ["other"], "left").groupBy("term")
+        weight = F.expr("sum(if(other IS NULL, value, -value * known) / diagonal) AS weight")
+        solution = checkpoint(solution.union(known.agg(weight)))
+    return solution
+
+
+def _measured(entries: DataFrame) -> Materialized:
+    return measure(entries, n_terms=F.count_if(F.col("other").isNull()))
 
 
 def _solve_directly(entries: DataFrame) -> DataFrame:
@@ -46,39 +55,29 @@ def _solve_directly(entries: DataFrame) -> DataFrame:
     return literal_table(entries.sparkSession, solution, "term string, weight double").coalesce(1)
 
 
-def _solve_iteratively(entries: DataFrame) -> DataFrame:
-    """Conjugate gradients with the diagonal as preconditioner. Only two dot products are fetched per step."""
-    mirrored = entries.where("term != other").select("other", "term", "value").toDF("term", "other", "value")
-    matrix = checkpoint(entries.where("other IS NOT NULL").unionByName(mirrored))
-    start = entries.groupBy("term").agg(
-        F.expr("sum(value) FILTER (WHERE other = term) AS diagonal"),
-        F.expr("sum(value) FILTER (WHERE other IS NULL) AS residual"),
-    )
-    state = _with_misfit(start.withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0)}))
-    goal = state.metrics["misfit"] * TOLERANCE**2
-    momentum = 0.0
-    for _ in range(MAX_ITERATIONS):
-        misfit = state.metrics["misfit"]
-        if misfit <= goal:
-            return state.rows.select("term", "weight")
-        state = _descend(matrix, state, momentum)
-        momentum = state.metrics["misfit"] / misfit
-    raise JobError(f"The linear system did not converge in {MAX_ITERATIONS} steps.")
-
-
-def _with_misfit(state: DataFrame) -> Materialized:
-    return measure(state, misfit=F.expr("sum(residual * residual / diagonal)"))
-
-
-def _descend(matrix: DataFrame, state: Materialized, momentum: float) -> Materialized:
-    direction = F.expr("residual / diagonal") + F.col("direction") * momentum
-    turned = state.narrowed(lambda rows: rows.withColumn("direction", direction))
-    vector = turned.narrowed(lambda rows: rows.selectExpr("term AS other", "direction"))
-    image = lookup(matrix, vector, ["other"]).groupBy("term").agg(F.expr("sum(value * direction) AS image"))
-    probed = measure(turned.rows.join(image, "term"), curvature=F.expr("sum(direction * image)"))
-    step = state.metrics["misfit"] / probed.metrics["curvature"]
-    moved = {
-        "weight": F.col("weight") + F.col("direction") * step,
-        "residual": F.col("residual") - F.col("image") * step,
-    }
-    return _with_misfit(probed.rows.withColumns(moved).drop("image"))
+def _choose_pivots(entries: DataFrame) -> tuple[Materialized, Materialized]:
+    """The terms with fewer entries than all their neighbours, with their `diagonal`; and their other entries.
+
+    No two of them are neighbours, so all can be eliminated at once, and few entries mean little fill-in.
+    """
+    both_ways = entries.union(entries.where("term != other").select("other", "term", "value"))
+    rank = F.struct(F.count("*"), F.xxhash64("term"), "term").alias("rank")
+    terms = measure(both_ways.groupBy("term").agg(rank, F.expr("sum(value) FILTER (WHERE other = term) AS diagonal")))
+    ranked = lookup(both_ways, terms.narrowed(lambda rows: rows.selectExpr("term AS other", "rank")), ["other"])
+    least = ranked.groupBy("term").agg(F.min_by("other", "rank").alias("least")).where("term = least")
+    pivots = measure(terms.rows.join(least, "term").select("term", "diagonal"))
+    return pivots, measure(lookup(both_ways.where("term IS DISTINCT FROM other"), pivots, ["term"]))
+
+
+def _without_pivots(entries: DataFrame, pivots: Materialized, equations: Materialized) -> DataFrame:
+    """The Schur complement: the other terms' entries, less what passes between them through each pivot."""
+    for end in ("term", "other"):
+        marked = lookup(entries, pivots.narrowed(lambda rows, name=end: rows.toDF(name, "diagonal")), [end], "left")
+        entries = marked.where("diagonal IS NULL").select("term", "other", "value")
+    partners = equations.narrowed(lambda rows: rows.selectExpr("term", "other AS partner", "value AS partner_value"))
+    through = lookup(equations.rows.where("other IS NOT NULL"), partners, ["term"])
+    updates = through.where("partner IS NULL OR other <= partner")
+    updates = updates.selectExpr("other", "partner", "-value * partner_value / diagonal")
+    later = F.when(F.col("other").isNotNull(), F.greatest("term", "other"))
+    pairs = entries.union(updates).groupBy(F.least("term", "other").alias("term"), later.alias("other"))
+    return pairs.agg(F.sum("value").alias("value"))

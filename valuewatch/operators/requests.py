@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from valuewatch.functions import homes
 from valuewatch.functions.numbers import is_finite
-from valuewatch.functions.times import utc_date
+from valuewatch.functions.times import parse_stamp, utc_date
 from valuewatch.sources.prediction_log import SUCCESS
 from valuewatch.sources.schemas import REQUEST_FIELDS
 
@@ -53,14 +53,15 @@ def with_features(valid: DataFrame) -> DataFrame:
     return valid.withColumn("request", F.struct(*REQUEST_FIELDS)).withColumns(homes.serving_features())
 
 
-def as_log_rows(priced: DataFrame, model_tag: str) -> DataFrame:
-    """Priced requests in the shape of the prediction log, plus `request_id` and `event_date`."""
+def as_log_rows(priced: DataFrame, model_tag: str, saved_at_utc: str) -> DataFrame:
+    """Priced requests in the shape of the prediction log, plus `request_id`, `model_saved_at` and `event_date`."""
     return priced.select(
         "request_id",
         F.col("received_at").alias("ts_utc"),
         "request",
         "prediction_yen",
         F.lit(model_tag).alias("model_tag"),
+        parse_stamp(F.lit(saved_at_utc)).alias("model_saved_at"),
         "external_id",
         F.lit(SUCCESS).alias("status"),
         "event_date",

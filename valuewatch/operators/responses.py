@@ -44,8 +44,25 @@ _SOURCE_NAMES = {english: japanese for japanese, english in ENGLISH_NAMES.items(
 
 USABLE, FAILED, MALFORMED, EMPTY = "usable", "failed", "malformed", "empty"
 OUTCOMES = (USABLE, FAILED, MALFORMED, EMPTY)
-MAX_FIELD_COLUMNS = 256
+# The fields that get a column of their own, whichever of them a run happens to see.
+FIELDS = (*ENGLISH_NAMES.values(), "Remarks", *ENGLISH_NAMES, "種類")
 OTHER_FIELDS = "other_fields"
+# The text columns of the `trades` table, each with the field that fills it.
+TRADE_FIELDS = {
+    "prefecture": "Prefecture",
+    "municipality": "Municipality",
+    "district_name": "DistrictName",
+    "trade_price": "TradePrice",
+    "area": "Area",
+    "total_floor_area": "TotalFloorArea",
+    "building_year": "BuildingYear",
+    "structure_raw": "Structure",
+    "coverage_ratio": "CoverageRatio",
+    "floor_area_ratio": "FloorAreaRatio",
+    "city_planning": "CityPlanning",
+    "period_raw": "Period",
+    "type_raw": "Type",
+}
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -80,19 +97,21 @@ def record_price() -> Column:
     return parse_number(english_field("TradePrice"))
 
 
-def common_fields(records: DataFrame) -> list[str]:
-    """The field names that get a column of their own: the `MAX_FIELD_COLUMNS` most frequent, sorted."""
-    counts = records.select(F.explode(F.map_keys("record")).alias("name")).groupBy("name").count()
-    return sorted(row.name for row in counts.orderBy(F.desc("count"), "name").limit(MAX_FIELD_COLUMNS).collect())
+def as_trades(records: DataFrame) -> DataFrame:
+    """Landed records in the shape of the `trades` table. A record's page and its place there make its id."""
+    columns = (english_field(field).alias(name) for name, field in TRADE_FIELDS.items())
+    return records.select(F.xxhash64("page_id", "record_no").alias("trade_id"), *columns)
 
 
-def widen(records: DataFrame, fields: Sequence[str], keep: Sequence[str], *, english: bool) -> DataFrame:
-    """The `keep` columns and one text column per field, under its English name if `english` is set.
+def widen(records: DataFrame, keep: Sequence[str], *, english: bool) -> DataFrame:
+    """The `keep` columns and one text column for each of `FIELDS`, under its English name if `english` is set.
 
-    No value is lost. Those without a column, because their field is rare or its name clashes with another's,
+    No value is lost. Those without a column, because their field is not declared or is given in both languages,
     are kept as a JSON object in the last column, `other_fields`.
     """
-    sources = _fields_by_column(fields, keep, english=english)
+    sources: dict[str, list[str]] = {}
+    for field in FIELDS:
+        sources.setdefault(ENGLISH_NAMES.get(field, field) if english else field, []).append(field)
     record = F.col("record")
     cells = {column: F.coalesce(*(record[field] for field in names)) for column, names in sources.items()}
 
@@ -107,14 +126,3 @@ def widen(records: DataFrame, fields: Sequence[str], keep: Sequence[str], *, eng
         *(cell.alias(column) for column, cell in cells.items()),
         F.when(F.size(record) > n_placed, F.nullif(others, F.lit("{}"))).alias(OTHER_FIELDS),
     )
-
-
-def _fields_by_column(fields: Sequence[str], reserved: Sequence[str], *, english: bool) -> dict[str, list[str]]:
-    """The fields that fill each column, the one of the column's own name first. Column names differ in any case."""
-    owners: dict[str, str | None] = {name.lower(): None for name in (*reserved, OTHER_FIELDS, "")}
-    sources: dict[str, list[str]] = {}
-    for field in sorted(fields, key=lambda name: name in ENGLISH_NAMES):
-        column = ENGLISH_NAMES.get(field, field) if english else field
-        if owners.setdefault(column.lower(), column) == column:
-            sources.setdefault(column, []).append(field)
-    return sources

@@ -11,16 +11,9 @@ from valuewatch.errors import MissingInputError
 from valuewatch.functions import homes
 from valuewatch.functions.numbers import parse_number
 from valuewatch.functions.times import parse_date
+from valuewatch.operators.csv_files import CsvFiles
 from valuewatch.operators.execution import where_parsed
-from valuewatch.operators.trades import classify
-from valuewatch.sources.csv_text import (
-    cell_at,
-    header_position,
-    read_records,
-    split_cells,
-    split_files,
-    spread_large_files,
-)
+from valuewatch.sources.csv_text import cell_at, header_position
 
 # The columns of a normalized trade, each with the headers that may hold it, the preferred first.
 HEADER_CHOICES = {
@@ -39,18 +32,11 @@ HEADER_CHOICES = {
     "type_raw": ("Type", "取引の事情等", "種類"),
 }
 _NUMBERS = ("sale_price_yen", "area_m2", "total_floor_area_m2", "building_year", "coverage_ratio", "floor_area_ratio")
-# The headers that hold the same in brokers' files, which state the date, the type and the area outright.
-_BROKER_HEADERS = {
-    "prefecture": ("prefecture",),
-    "city_ward": ("city_ward",),
-    "sale_price_yen": ("sale_price_yen",),
-    "area_m2": ("effective_area_m2", "exclusive_area_m2", "area_m2", "total_floor_area_m2"),
-    "building_year": ("building_year", "build_year"),
-    "building_structure": ("building_structure",),
-    "period_raw": ("transaction_date",),
-    "type_raw": ("property_type",),
-}
-_BROKER_NUMBERS = ("ward_price_index_t", "exclusive_area_m2", "building_age_years")
+# Columns that a file under the target names may state. Where it lacks one, that is derived from the others.
+_STATED = ("transaction_date", "property_type", "effective_area_m2", "building_age_years", "age_bucket", "is_tokyo")
+_BROKER_NUMBERS = ("ward_price_index_t", "exclusive_area_m2")
+# Where a file that lacks one of the two usual areas has its area, the preferred first.
+_SINGLE_AREAS = ("exclusive_area_m2", "area_m2", "total_floor_area_m2")
 _PRICE_NUMBERS = ("sale_price_yen", "ward_price_index_t", "exclusive_area_m2")
 # Name prefixes of the CSV files to prepare, the preferred first.
 PREFERRED_PREFIXES = ("trades_normalized_", "trades_", "")
@@ -58,18 +44,18 @@ PREFERRED_PREFIXES = ("trades_normalized_", "trades_", "")
 DIRECT, NORMALIZE, PROXY_AREA, PROXY_INDEX, FAIL = "direct", "normalize", "proxy_area", "proxy_index", "fail"
 
 
-def csv_files(files: DataFrame) -> DataFrame:
+def csv_files(files: CsvFiles) -> CsvFiles:
     """The files whose name ends in `.csv`."""
-    return files.where(F.col("file_name").endswith(".csv"))
+    return files.named(F.col("file_name").endswith(".csv"))
 
 
-def preferred_files(files: DataFrame) -> DataFrame:
+def preferred_files(files: CsvFiles) -> CsvFiles:
     """All CSV files with the first of `PREFERRED_PREFIXES` that any has. Raises `MissingInputError` without one."""
     candidates = csv_files(files)
     tests = [F.col("file_name").startswith(prefix) for prefix in PREFERRED_PREFIXES]
-    for test, matches in zip(tests, candidates.agg(*map(F.bool_or, tests)).first()):
+    for test, matches in zip(tests, candidates.names().agg(*map(F.bool_or, tests)).first()):
         if matches:
-            return candidates.where(test)
+            return candidates.named(test)
     raise MissingInputError("The landing folder holds no CSV file.")
 
 
@@ -77,10 +63,10 @@ def _with_numbers(records: DataFrame, names: Sequence[str] = _NUMBERS) -> DataFr
     return records.withColumns({name: parse_number(F.col(name)) for name in names})
 
 
-def normalize(files: DataFrame) -> DataFrame:
+def normalize(files: CsvFiles) -> DataFrame:
     """Every record of the files as `file_name` and the typed columns of `HEADER_CHOICES`."""
     positions = {name: header_position(choices) for name, choices in HEADER_CHOICES.items()}
-    records = read_records(spread_large_files(split_files(files)), positions)
+    records = files.records(files.headers(), positions).where("record_no IS NOT NULL")
     return _with_numbers(records).select("file_name", *HEADER_CHOICES)
 
 
@@ -88,45 +74,42 @@ def _has(header: str) -> Column:
     return F.array_contains("header", header)
 
 
-def _with_route(files: DataFrame) -> DataFrame:
-    """Add each file's `route`, and the flags that say how its records are to be read."""
+def _routed_headers(files: CsvFiles) -> DataFrame:
+    """The `headers` with each file's `route`, and with flags that say how its records are to be read."""
     position = F.col("price_position")
-    is_priced = F.exists("records", lambda record: parse_number(cell_at(split_cells(record), position)).isNotNull())
+    located = files.headers().withColumn("price_position", header_position(HEADER_CHOICES["sale_price_yen"]))
+    priced = files.with_any(
+        located, "is_priced", lambda cells: position.isNotNull() & parse_number(cell_at(cells, position)).isNotNull()
+    )
     route = (
         F.when(_has("prefecture") & _has("city_ward") & _has("sale_price_yen"), DIRECT)
-        .when(position.isNotNull() & is_priced, NORMALIZE)
+        .when(F.col("is_priced"), NORMALIZE)
         .when(_has("ward_price_index_t") & _has("exclusive_area_m2"), PROXY_AREA)
         .when(_has("ward_price_index_t"), PROXY_INDEX)
         .otherwise(FAIL)
     )
-    located = files.withColumn("price_position", header_position(HEADER_CHOICES["sale_price_yen"]))
-    # Registry trades may also arrive under the normalized names, as `normalize` returns them.
-    has_own_names = (F.col("route") == DIRECT) & _has("period_raw") & ~_has("transaction_date")
-    flags = {
-        "is_registry": (F.col("route") == NORMALIZE) | has_own_names,
-        "has_area": header_position(_BROKER_HEADERS["area_m2"]).isNotNull(),
-        "has_age": _has("building_age_years"),
-    }
-    return located.withColumn("route", route).withColumns(flags).drop("price_position")
+    is_mapped = F.col("route") == NORMALIZE
+    flags = {f"states_{name}": ~is_mapped & _has(name) for name in _STATED}
+    flags["has_both_areas"] = is_mapped | (_has("area_m2") & _has("total_floor_area_m2"))
+    flags["has_any_area"] = header_position(_SINGLE_AREAS).isNotNull()
+    return priced.withColumn("route", route).withColumns(flags).drop("price_position", "is_priced")
 
 
-def _routed_position(name: str) -> Column:
-    return header_position(
-        F.when(F.col("route") == NORMALIZE, F.lit(list(HEADER_CHOICES[name])))
-        .when(F.col("is_registry"), F.lit([name]))
-        .otherwise(F.lit(list(_BROKER_HEADERS.get(name, ()))))
-    )
+def _routed_position(name: str, *fallbacks: str) -> Column:
+    """Where a file has a column: by `HEADER_CHOICES` if it is to be normalized, and else under the column's name."""
+    mapped = F.lit(list(HEADER_CHOICES.get(name, ())))
+    return header_position(F.when(F.col("route") == NORMALIZE, mapped).otherwise(F.lit([name, *fallbacks])))
 
 
-def priced_records(files: DataFrame) -> DataFrame:
+def priced_records(files: CsvFiles) -> DataFrame:
     """The cells of every record, with its file's `route` and the `sale_price_yen` that it gives.
 
     A file without records gives one row whose `record_no` is null.
     """
-    positions = {name: _routed_position(name) for name in HEADER_CHOICES}
-    positions |= {name: header_position([name]) for name in _BROKER_NUMBERS}
-    routed = spread_large_files(_with_route(split_files(files)))
-    records = _with_numbers(read_records(routed, positions, keep_empty_files=True), _PRICE_NUMBERS)
+    positions = {name: _routed_position(name) for name in (*HEADER_CHOICES, *_STATED, *_BROKER_NUMBERS)}
+    positions["building_year"] = _routed_position("building_year", "build_year")
+    positions["effective_area_m2"] = _routed_position("effective_area_m2", *_SINGLE_AREAS)
+    records = _with_numbers(files.records(_routed_headers(files), positions), _PRICE_NUMBERS)
     route, index = F.col("route"), F.col("ward_price_index_t")
     price = (
         F.when(F.col("record_no").isNull() | (route == FAIL), None)
@@ -145,20 +128,34 @@ def summarize_routes(records: DataFrame) -> DataFrame:
     )
 
 
+def _stated_or(name: str, derived: Column, stated: Column | None = None) -> Column:
+    return F.when(F.col(f"states_{name}"), F.col(name) if stated is None else stated).otherwise(derived)
+
+
 def parse_records(records: DataFrame) -> DataFrame:
-    """Bring `priced_records` to the shape that cleaning takes. Brokers state outright what others leave to rules."""
-    stated = {
-        "transaction_date": parse_date(F.col("period_raw")),
-        "property_type": F.col("type_raw"),
-        "effective_area_m2": F.when(F.col("has_area"), homes.raised_area(F.col("area_m2"))).otherwise(
-            homes.DEFAULT_AREA_M2
-        ),
-    }
+    """Bring `priced_records` to the shape that cleaning takes. A column that a file states is never derived."""
     # This kind of filter also splits the generated code, which would otherwise be too large for the JIT compiler.
     present = where_parsed(records, F.col("record_no").isNotNull())
-    typed = _with_numbers(present, [name for name in _NUMBERS + _BROKER_NUMBERS if name not in _PRICE_NUMBERS])
-    trades = classify(typed).withColumns(
-        {name: F.when(F.col("is_registry"), F.col(name)).otherwise(value) for name, value in stated.items()}
+    numbers = (*_NUMBERS, "effective_area_m2", "building_age_years", "is_tokyo")
+    typed = _with_numbers(present, [name for name in numbers if name not in _PRICE_NUMBERS])
+    land_area, floor_area, area = F.col("area_m2"), F.col("total_floor_area_m2"), F.col("effective_area_m2")
+    traded_on, flag = F.col("transaction_date"), F.col("is_tokyo")
+    derived_area = (
+        F.when(F.col("has_both_areas"), homes.effective_area(F.col("property_type"), land_area, floor_area))
+        .when(F.col("has_any_area"), area)
+        .otherwise(homes.DEFAULT_AREA_M2)
     )
-    age = homes.building_age(F.col("transaction_date"), F.col("building_year"))
-    return trades.withColumn("building_age_years", F.when(F.col("has_age"), F.col("building_age_years")).otherwise(age))
+    rule = homes.property_type_rule(F.col("type_raw"), land_area, floor_area)
+    whole_flag = F.when(flag % 1 == 0, flag.try_cast("int"))
+    mid_quarter = homes.period_date(F.col("period_raw"))
+    in_order = {
+        "transaction_date": _stated_or("transaction_date", mid_quarter, parse_date(traded_on)),
+        "property_type": _stated_or("property_type", homes.rule_property_type(rule)),
+        "effective_area_m2": homes.raised_area(_stated_or("effective_area_m2", derived_area)),
+        "building_age_years": _stated_or("building_age_years", homes.building_age(traded_on, F.col("building_year"))),
+        "age_bucket": _stated_or("age_bucket", homes.age_bucket(F.col("building_age_years"))),
+        "is_tokyo": _stated_or("is_tokyo", homes.is_tokyo(F.col("prefecture")), whole_flag),
+    }
+    for name, value in in_order.items():
+        typed = typed.withColumn(name, value)
+    return typed

@@ -72,19 +72,21 @@ def parse_index_trades(trades: DataFrame) -> DataFrame:
 def derive_features(parsed: DataFrame, *, keep_src: bool = False) -> DataFrame:
     """Add the features that trades of every source share, and `outcome`: `kept` or the rule that drops the trade.
 
-    The building's age is derived only if the trades do not state it. `keep_src` tells SRC buildings from RC ones.
+    The age, its bucket and `is_tokyo` are derived only if the trades do not state them. `keep_src` tells SRC buildings
+    from RC ones.
     """
-    if "building_age_years" not in parsed.columns:
-        age = homes.building_age(F.col("transaction_date"), F.col("building_year"))
-        parsed = parsed.withColumn("building_age_years", age)
-    derived = parsed.withColumns(
-        {
-            "building_structure": homes.unified_structure(F.col("building_structure"), strict=keep_src),
-            "is_tokyo": homes.is_tokyo(F.col("prefecture")),
-            "price_per_sqm": F.col("sale_price_yen") / F.col("effective_area_m2"),
-        }
-    )
-    return derived.withColumns({"age_bucket": homes.age_bucket(F.col("building_age_years")), "outcome": _outcome()})
+    derivable = {
+        "building_age_years": homes.building_age(F.col("transaction_date"), F.col("building_year")),
+        "age_bucket": homes.age_bucket(F.col("building_age_years")),
+        "is_tokyo": homes.is_tokyo(F.col("prefecture")),
+    }
+    for name, value in derivable.items():
+        parsed = parsed if name in parsed.columns else parsed.withColumn(name, value)
+    always = {
+        "building_structure": homes.unified_structure(F.col("building_structure"), strict=keep_src),
+        "price_per_sqm": F.col("sale_price_yen") / F.col("effective_area_m2"),
+    }
+    return parsed.withColumns(always).withColumn("outcome", _outcome())
 
 
 def _outcome() -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,11 @@ from valuewatch.functions.times import format_stamp
 from valuewatch.models.trees import BOOSTING_ROUNDS
 from valuewatch.operators.drift import alert_counts
 from valuewatch.operators.runs import passes_gate
-from valuewatch.operators.trades import TEST, TEST_MONTHS, TRAIN
+from valuewatch.operators.trades import TEST, TRAIN
 from valuewatch.plans.modelling.training import train_and_promote
 from valuewatch.plans.monitoring.drift import drift_report
 from valuewatch.plans.monitoring.reports import analysis_report
-from valuewatch.plans.trades.preparation import prepare_trades
+from valuewatch.plans.trades.preparation import prepare_trades, published_dictionary
 from valuewatch.sources import storage
 from valuewatch.sources.tables import literal_table
 
@@ -78,12 +79,13 @@ def end_to_end_run(
     record = _RunRecord(spark, f"{folder}/runs")
 
     def prepare() -> dict[str, Any]:
-        sizes = (F.count_if(F.col("split") == side).alias(f"n_{side}") for side in (TRAIN, TEST))
-        cutoff = F.add_months(F.max("transaction_date"), -TEST_MONTHS).alias("cutoff_date")
-        return prepare_trades(spark, data_dir, folder).agg(*sizes, cutoff).first().asDict()
+        prepare_trades(spark, data_dir, folder)
+        dictionary = published_dictionary(spark, folder)
+        sizes, cutoff = {f"n_{side}": dictionary["rows"][side] for side in (TRAIN, TEST)}, dictionary["cutoff_date"]
+        return {**sizes, "cutoff_date": cutoff and date.fromisoformat(cutoff)}
 
     def train() -> dict[str, Any]:
-        sets = {"train_path": f"{folder}/{TRAIN}.parquet", "test_path": f"{folder}/{TEST}.parquet"}
+        sets = {f"{side}_path": path for side, path in published_dictionary(spark, folder)["sets"].items()}
         runs = train_and_promote(spark, data_dir, folder, n_rounds=n_rounds, **sets).collect()
         best = next(run for run in runs if run.is_best)
         errors = {f"{run.model_tag}_mae": run.mae for run in runs}

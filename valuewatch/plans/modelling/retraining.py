@@ -14,13 +14,13 @@ from valuewatch.models.encoding import complete_rows, is_complete
 from valuewatch.models.normal_equations import TrainingSums
 from valuewatch.models.registry import ModelRegistry, PriceModel, Run
 from valuewatch.models.ridge import RidgeModel
-from valuewatch.operators.accuracy import counted_sales, error_metrics, pair_up
+from valuewatch.operators.accuracy import measured_sales, priced_predictions, summed_pairs
 from valuewatch.operators.execution import run_together, where_parsed
-from valuewatch.operators.outcomes import current_sales, labelled_outcomes
 from valuewatch.operators.runs import with_promotions
 from valuewatch.operators.trades import TEST_MONTHS, clean, parse_registry_trades, split_by_time
 from valuewatch.plans.modelling.training import fit_ridge
-from valuewatch.plans.trades.preparation import prepared_trades
+from valuewatch.plans.monitoring.sales import outcome_rows
+from valuewatch.plans.trades.preparation import prepared_trades, raw_trades
 from valuewatch.sources import storage
 from valuewatch.sources.prediction_log import read_log
 from valuewatch.sources.tables import literal_table, read_table
@@ -43,8 +43,8 @@ def retrain_with_outcomes(spark: SparkSession, data_dir: str, output_dir: str |
     with a strictly lower MAE. `is_production` marks the winner of the two.
     """
     columns = [*MODEL_FEATURES.names, TARGET, "transaction_date"]
-    trades = clean(parse_registry_trades(read_table(spark, data_dir, "trades")))
-    outcomes = labelled_outcomes(read_log(spark, data_dir).rows, current_sales(read_table(spark, data_dir, "actuals")))
+    trades = clean(parse_registry_trades(raw_trades(spark, data_dir)))
+    outcomes = outcome_rows(spark, data_dir)
     combined = trades.select(*columns, F.lit(True).alias("is_trade")).union(outcomes.select(*columns, F.lit(False)))
     split = split_by_time(where_parsed(combined, is_complete()))
     sums = TrainingSums.of(split.train, by=["is_trade"])
@@ -97,12 +97,19 @@ def shadow_score_log(spark: SparkSession, data_dir: str, *, registry_dir: str |
         return fit_ridge(prepared_trades(spark, data_dir))
 
     scorable = read_log(spark, data_dir).rows.where("building_age_years IS NOT NULL AND effective_area_m2 IS NOT NULL")
-    sales = counted_sales(read_table(spark, data_dir, "actuals"))
-    model, pairs = run_together(spark, new_model, lambda: pair_up(scorable, sales))
-    rescored = model.predict(pairs.withColumns(serving_features()), "shadow_yen")
-    compared = rescored.groupBy(or_unknown("model_tag").alias("model_tag")).agg(
-        *error_metrics("n_matches", "mae"),
-        F.expr("sum(copies * abs(sale_price_yen - shadow_yen)) / sum(copies) AS shadow_mae"),
-        F.expr("sum(copies * abs(prediction_yen - shadow_yen)) / sum(copies) AS mean_gap"),
+    model, sales = run_together(spark, new_model, lambda: measured_sales(read_table(spark, data_dir, "actuals")))
+    rescored = model.predict(priced_predictions(scorable).withColumns(serving_features()), "shadow_yen")
+    both = rescored.select(
+        "external_id",
+        or_unknown("model_tag").alias("model_tag"),
+        F.expr("abs(prediction_yen - shadow_yen) AS gap"),
+        F.expr("stack(2, false, prediction_yen, true, shadow_yen) AS (is_shadow, prediction_yen)"),
+    )
+    n_matches = "sum(copies) FILTER (WHERE is_shadow)"
+    by_model = summed_pairs(both, sales).groupBy("model_tag")
+    return by_model.agg(
+        F.expr(f"{n_matches} AS n_matches"),
+        F.expr(f"sum(copies * abs_error) FILTER (WHERE NOT is_shadow) / {n_matches} AS served_mae"),
+        F.expr(f"sum(copies * abs_error) FILTER (WHERE is_shadow) / {n_matches} AS shadow_mae"),
+        F.expr("sum(copies * gap) / sum(copies) AS mean_gap"),
     )
-    return compared.withColumnRenamed("mae", "served_mae")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any, NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from valuewatch.models.explanation import explain
 from valuewatch.models.registry import ModelRegistry, PriceModel
 from valuewatch.models.trees import BOOSTING_ROUNDS, BoostedTrees
 from valuewatch.operators import requests
-from valuewatch.operators.execution import checkpoint, run_together, spread
+from valuewatch.operators.execution import checkpoint, measure, run_together, spread
 from valuewatch.plans.modelling.training import fit_trees, ridge_run
 from valuewatch.plans.trades.preparation import prepared_trades
 from valuewatch.sources import sinks, storage
@@ -47,7 +49,19 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.with_features(valid).select("request_id", *MODEL_FEATURES.names)
 
 
-def production_model(spark: SparkSession, data_dir: str, folder: str, registry_dir: str | None) -> PriceModel:
+class ServedModel(NamedTuple):
+    """A model with the metadata of its run, by which each of its predictions names it."""
+
+    model: PriceModel
+    metadata: dict[str, Any]
+
+    def price(self, checked: DataFrame) -> DataFrame:
+        """The log rows of the valid ones among validated requests."""
+        priced = self.model.predict(requests.with_features(checked.where("is_valid")))
+        return requests.as_log_rows(priced, self.model.tag, self.metadata["saved_at_utc"])
+
+
+def production_model(spark: SparkSession, data_dir: str, folder: str, registry_dir: str | None) -> ServedModel:
     """Load the production model of `registry_dir`. Raises `MissingInputError` if it has none.
 
     Without a registry the job's own folder serves as one, and is seeded once with the ridge model of the trades.
@@ -55,27 +69,27 @@ def production_model(spark: SparkSession, data_dir: str, folder: str, registry_d
     registry = ModelRegistry(spark, registry_dir or folder)
     if registry_dir is None and registry.production() is None:
         registry.promote_if_better(registry.record(ridge_run(prepared_trades(spark, data_dir))))
-    return registry.load_production()
+    metadata = registry.require_production()
+    return ServedModel(registry.load(metadata), metadata)
 
 
-def log_predictions(model: PriceModel, checked: DataFrame, folder: str) -> DataFrame:
-    """Price validated requests, append them to the folder's log or its quarantine, and return the log rows.
+def log_predictions(entries: DataFrame, checked: DataFrame, folder: str) -> DataFrame:
+    """Append log rows to the folder's log, and the invalid ones among validated requests to its quarantine.
 
-    Requests that are there already are not appended again. `checked` is read several times.
+    Requests that are there already are not appended again. Returns the log rows, which are computed only once.
     """
-    entries = requests.as_log_rows(model.predict(requests.with_features(checked.where("is_valid"))), model.tag)
+    priced = measure(entries)
     rejected = checked.where("NOT is_valid").withColumn("month", F.trunc("event_date", "month")).drop("is_valid")
-    n_valid, n_rejected = checked.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)").first()
 
     def append(rows: DataFrame, n_rows: int, table: str, partition: str) -> None:
         sinks.append_unseen(rows, n_rows, f"{folder}/{table}", partition, "request_id", key="request_id")
 
     run_together(
         checked.sparkSession,
-        lambda: append(entries, n_valid, LOG_TABLE, "event_date"),
-        lambda: append(rejected, n_rejected, QUARANTINE_TABLE, "month"),
+        lambda: append(priced.rows, priced.n_rows, LOG_TABLE, "event_date"),
+        lambda: append(rejected, rejected.count(), QUARANTINE_TABLE, "month"),
     )
-    return entries
+    return priced.rows
 
 
 def score_requests(
@@ -83,8 +97,9 @@ def score_requests(
 ) -> DataFrame:
     """Price the valid requests with the production model and log every prediction once.
 
-    Predictions go to `prediction_log.parquet`, by date, where the monitoring jobs can read them. Invalid requests
-    go to `quarantined_requests.parquet` with the fields they break. See `production_model` for `registry_dir`.
+    Predictions go to `prediction_log.parquet`, by date and with the model's tag and save time, where the monitoring
+    jobs can read them. Invalid requests go to `quarantined_requests.parquet` with the fields they break. See
+    `production_model` for `registry_dir`.
     """
     folder = storage.output_folder(spark, output_dir, "score_requests")
     model, checked = run_together(
@@ -92,7 +107,8 @@ def score_requests(
         lambda: production_model(spark, data_dir, folder, registry_dir),
         lambda: checkpoint(_validated(spark, data_dir)),
     )
-    return log_predictions(model, checked, folder).select("request_id", "external_id", "prediction_yen", "model_tag")
+    logged = log_predictions(model.price(checked), checked, folder)
+    return logged.select("request_id", "external_id", "prediction_yen", "model_tag")
 
 
 def explain_tree_prices(

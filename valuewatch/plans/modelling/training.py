@@ -13,7 +13,7 @@ from valuewatch.functions.homes import MODEL_FEATURES, TARGET, Features
 from valuewatch.functions.labels import ALL
 from valuewatch.functions.numbers import is_finite, parse_number
 from valuewatch.functions.times import format_stamp
-from valuewatch.models.encoding import Encoding, complete_rows
+from valuewatch.models.encoding import Encoding, complete_rows, filled_features
 from valuewatch.models.evaluation import regression_metrics
 from valuewatch.models.registry import ModelRegistry, Run
 from valuewatch.models.ridge import RidgeModel
@@ -131,15 +131,15 @@ def train_and_promote(
     """Train ridge and boosted trees, record both runs, and promote each only if it lowers the production test MAE.
 
     The sets are the Parquet or `.csv` tables at `train_path` and `test_path`; without those, the data folder's
-    `prepared_trades`. Both models use the features that both sets have, and the rows with all numbers.
-    The output folder is a `ModelRegistry` and also receives `training_summary.json`.
+    `prepared_trades`. Both models use the features that both sets have and some train row fills, and the rows with all
+    of those numbers. The output folder is a `ModelRegistry` and also receives `training_summary.json`.
     """
     if train_path is None and test_path is None:
         trades = prepared_trades(spark, data_dir)
         train, test = trades.train, trades.test
     else:
         train, test = _read_set(spark, train_path), _read_set(spark, test_path)
-    features = MODEL_FEATURES.among(set(train.columns) & set(test.columns))
+    features = filled_features(train, MODEL_FEATURES.among(test.columns))
     if not features.names:
         raise InvalidInputError("The train and test sets share none of the model's features.")
     train, test = (complete_rows(rows, features).where(is_finite(F.col(TARGET))) for rows in (train, test))
@@ -149,10 +149,10 @@ def train_and_promote(
         lambda: Run.train(lambda: BoostedTrees.fit(train, features, TreeSettings(n_rounds)), test),
     )
     folder = storage.output_folder(spark, output_dir, "train_and_promote")
-    return _record_runs(spark, folder, [ridge, trees], features, ridge.model.n_train)
+    return record_runs(spark, folder, [ridge, trees], features, ridge.model.n_train)
 
 
-def _record_runs(spark: SparkSession, folder: str, runs: list[Run], features: Features, n_train: int) -> DataFrame:
+def record_runs(spark: SparkSession, folder: str, runs: list[Run], features: Features, n_train: int) -> DataFrame:
     """Offer the runs for production in order, summarise them, and return a row for each."""
     registry = ModelRegistry(spark, folder)
     best = min(runs, key=lambda run: run.comparable_mae)

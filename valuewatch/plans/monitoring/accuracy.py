@@ -2,42 +2,43 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from valuewatch.functions.histograms import PRICE_BOUNDS_YEN, bucket_number
+from valuewatch.functions.histograms import PRICE_BOUNDS_YEN, bin_edges, bin_number, bucket_number, constant_edges
 from valuewatch.functions.labels import or_unknown
 from valuewatch.functions.numbers import finite
 from valuewatch.functions.times import add_utc_months, utc_date
 from valuewatch.operators.accuracy import (
+    Bands,
+    collapsed_pairs,
     counted_sales,
     error_metrics,
     measured_sales,
     pair_up,
+    priced_predictions,
     priced_sales,
     summed_pairs,
     ward_errors,
 )
 from valuewatch.operators.execution import checkpoint
-from valuewatch.operators.histogram import histograms
+from valuewatch.operators.histogram import CHART_BINS
 from valuewatch.operators.joins import lookup
 from valuewatch.operators.quantiles import describe
 from valuewatch.operators.runs import DEGRADATION_FACTOR, RUN_ORDER, usable_runs, with_promotions
 from valuewatch.sources import report_files, storage
 from valuewatch.sources.prediction_log import read_log
-from valuewatch.sources.tables import read_table
+from valuewatch.sources.tables import literal_table, read_table
 
 ANALYSIS_DAYS = 30
 FRESH_MONTHS = 6
 HIGH_ERROR_SHARE = 0.2
 
 
-def _all_pairs(spark: SparkSession, data_dir: str, *sale_columns: str) -> DataFrame:
-    return pair_up(read_log(spark, data_dir).rows, counted_sales(read_table(spark, data_dir, "actuals"), *sale_columns))
-
-
-def _summed_pairs(predictions: DataFrame, data_dir: str) -> DataFrame:
-    return summed_pairs(predictions, measured_sales(read_table(predictions.sparkSession, data_dir, "actuals")))
+def _summed_pairs(predictions: DataFrame, data_dir: str, bands: Bands | None = None) -> DataFrame:
+    return summed_pairs(predictions, measured_sales(read_table(predictions.sparkSession, data_dir, "actuals")), bands)
 
 
 def _month_start() -> Column:
@@ -91,38 +92,51 @@ def mae_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_mae_wards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the wards whose mean absolute error exceeds a fifth of the exact median sale price of their pairs."""
-    pairs = _all_pairs(spark, data_dir).where("city_ward IS NOT NULL")
-    by_price = checkpoint(pairs.groupBy("city_ward", "sale_price_yen").agg(*error_metrics("n_matches", "mae")))
-    medians = describe(by_price, ["city_ward"], "sale_price_yen", {"median_price": 0.5}, weight="n_matches")
-    wards = ward_errors(by_price.withColumnsRenamed({"n_matches": "copies", "mae": "abs_error"}))
+    served = priced_predictions(read_log(spark, data_dir).rows).where("city_ward IS NOT NULL")
+    sales = measured_sales(read_table(spark, data_dir, "actuals"))
+    # For the median, a sale counts once per prediction whatever that predicted.
+    weighted = lookup(checkpoint(served.groupBy("external_id", "city_ward").count()), sales.counted, ["external_id"])
+    weighted = weighted.withColumn("n_pairs", F.col("count") * F.col("copies"))
+    medians = describe(weighted, ["city_ward"], "sale_price_yen", {"median_price": 0.5}, weight="n_pairs")
+    wards = ward_errors(summed_pairs(served, sales))
     judged = wards.join(medians.select("city_ward", "median_price"), "city_ward")
     return judged.where(F.col("mae") > HIGH_ERROR_SHARE * F.col("median_price"))
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the distribution of signed errors in 30 bins, with the mean actual and predicted price of each."""
-    pairs = checkpoint(_all_pairs(spark, data_dir).select("error", "sale_price_yen", "prediction_yen", "copies"))
-    binned = histograms(
-        pairs,
-        ["error"],
+    served, sales = read_log(spark, data_dir).rows, measured_sales(read_table(spark, data_dir, "actuals"))
+    ends = F.explode(F.array(F.min("sale_price_yen"), F.max("sale_price_yen"))).alias("sale_price_yen")
+    extreme_pairs = pair_up(served, sales.counted.rows.groupBy("external_id").agg(ends))
+    low, high = extreme_pairs.agg(F.min("error"), F.max("error")).first()
+    edges = bin_edges(low, high, CHART_BINS)
+    starts = F.transform(constant_edges(edges[1:-1]), lambda edge: F.col("prediction_yen") + edge)
+    pairs = summed_pairs(served, sales, Bands(bin_number(F.col("error"), constant_edges(edges)), starts))
+    filled = pairs.groupBy(F.col("band").alias("bin")).agg(
         F.sum("copies").alias("n"),
         F.expr("sum(copies * sale_price_yen) / sum(copies) AS mean_actual"),
         F.expr("sum(copies * prediction_yen) / sum(copies) AS mean_predicted"),
     )
-    return binned.fillna(0, ["n"]).drop("column_name")
+    bins = zip(range(1, CHART_BINS + 1), edges, edges[1:]) if low is not None else ()
+    grid = literal_table(spark, bins, "bin int, lower_edge double, upper_edge double")
+    return grid.join(filled, "bin", "left").fillna(0, ["n"])
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count pairs by the band of their predicted and of their actual price: a scatter plot for any number of pairs."""
-    prices = {"predicted_band": "prediction_yen", "actual_band": "sale_price_yen"}
-    bands = (bucket_number(F.col(price), PRICE_BOUNDS_YEN).alias(name) for name, price in prices.items())
-    return _all_pairs(spark, data_dir).groupBy(*bands).agg(*error_metrics("n_matches", "mae", "bias"))
+    starts = constant_edges([math.nextafter(bound, math.inf) for bound in PRICE_BOUNDS_YEN])
+    actual = Bands(bucket_number(F.col("sale_price_yen"), PRICE_BOUNDS_YEN), starts)
+    pairs = _summed_pairs(read_log(spark, data_dir).rows, data_dir, actual)
+    predicted = bucket_number(F.col("prediction_yen"), PRICE_BOUNDS_YEN).alias("predicted_band")
+    return pairs.groupBy(predicted, F.col("band").alias("actual_band")).agg(*error_metrics("n_matches", "mae", "bias"))
 
 
 def fresh_match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each property type only on sales closed within six months of the prediction, and count the rest."""
     is_fresh = F.col("sold_at") <= add_utc_months(F.col("ts_utc"), FRESH_MONTHS)
-    pairs = _all_pairs(spark, data_dir, "sold_at").withColumn("is_fresh", is_fresh)
+    served = read_log(spark, data_dir).rows.select("external_id", "ts_utc", "property_type", "prediction_yen")
+    sales = counted_sales(read_table(spark, data_dir, "actuals"), "sold_at")
+    pairs = collapsed_pairs(served, sales).withColumn("is_fresh", is_fresh)
     return pairs.groupBy(or_unknown("property_type").alias("property_type")).agg(
         F.expr("sum(if(is_fresh, copies, 0)) AS n_fresh"),
         F.expr("sum(if(NOT is_fresh, copies, 0)) AS n_stale"),

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from valuewatch.functions.labels import filter_choices
 from valuewatch.operators.accuracy import (
-    counted_sales,
+    collapsed_pairs,
     error_metrics,
     measured_sales,
-    pair_up,
     summed_pairs,
     ward_errors,
 )
-from valuewatch.operators.execution import checkpoint, run_together
+from valuewatch.operators.execution import run_together
 from valuewatch.operators.histogram import histograms
 from valuewatch.operators.quantiles import describe
 from valuewatch.operators.ranking import top_places
@@ -136,11 +135,13 @@ def live_metrics(
 ) -> DataFrame:
     """Compute the live accuracy tiles: MAE, RMSE, MAPE and the exact median absolute error against closed sales."""
     shown = read_log(spark, data_dir).date_range(first_date, last_date)
-    pairs = pair_up(shown, counted_sales(read_table(spark, data_dir, "actuals")))
-    errors = checkpoint(pairs.select(*FILTERS, "copies", "abs_error", "squared_error", "pct_error"))
-    rows = _under_every_filter(errors, FILTERS)
-    medians = describe(rows, FILTERS, "abs_error", {"median_error": 0.5}, weight="copies")
-    means = rows.groupBy(*FILTERS).agg(*error_metrics("n_matches", "mae", "rmse", "mape"))
+    shown = shown.select("external_id", *FILTERS, "prediction_yen")
+    sales = measured_sales(read_table(spark, data_dir, "actuals"))
+    # The median needs every distinct error, but they only stream through its histograms and are never stored.
+    errors = _under_every_filter(collapsed_pairs(shown, sales.counted), FILTERS)
+    medians = describe(errors, FILTERS, "abs_error", {"median_error": 0.5}, weight="copies")
+    summed = _under_every_filter(summed_pairs(shown, sales), FILTERS)
+    means = summed.groupBy(*FILTERS).agg(*error_metrics("n_matches", "mae", "rmse", "mape"))
     return means.join(medians.select(*FILTERS, "median_error"), FILTERS)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from valuewatch.errors import MissingInputError
 from valuewatch.functions.histograms import bin_edge_array
-from valuewatch.functions.homes import MODEL_FEATURES, REQUEST_FEATURES, serving_features
-from valuewatch.models.baselines import has_baseline, load_baseline, save_baseline
-from valuewatch.operators.drift import BINS, SCORE_COLUMNS, Baseline, count_buckets, drift_scores, psi_term
+from valuewatch.functions.homes import MODEL_FEATURES, REQUEST_FEATURES, Features, serving_features
+from valuewatch.models.baselines import LAUNCH, ROLLING, has_baseline, load_baseline, save_baseline
+from valuewatch.operators.drift import BINS, EPSILON, SCORE_COLUMNS, Baseline, count_buckets, drift_scores, psi_term
 from valuewatch.operators.execution import Materialized, measure, run_together
 from valuewatch.operators.joins import lookup
 from valuewatch.plans.trades.preparation import prepared_trades
@@ -17,11 +17,13 @@ from valuewatch.sources import report_files, storage
 from valuewatch.sources.prediction_log import BASELINE_DAYS, RECENT_DAYS, PredictionLog, read_log
 
 
-def window_baseline(log: PredictionLog, days: int, *, from_launch: bool = False) -> Baseline:
+def window_baseline(
+    log: PredictionLog, days: int, features: Features = REQUEST_FEATURES, *, from_launch: bool = False
+) -> Baseline:
     """The baseline of the log's last days, or of its first. Raises `MissingInputError` if they hold no row."""
     if log.span is None or days < 1:
         raise MissingInputError(f"A window of {days} days holds no row of the prediction log.")
-    return Baseline.learn(log.first_days(days) if from_launch else log.last_days(days))
+    return Baseline.learn(log.first_days(days) if from_launch else log.last_days(days), features)
 
 
 def launch_baseline(log: PredictionLog) -> Baseline:
@@ -30,14 +32,14 @@ def launch_baseline(log: PredictionLog) -> Baseline:
 
 
 def stored_launch_baseline(log: PredictionLog, folder: str, baseline_dir: str | None) -> Baseline:
-    """Load the baseline stored in `baseline_dir`. Raises `MissingInputError` if there is none.
+    """Load the launch baseline stored in `baseline_dir`. Raises `MissingInputError` if there is none.
 
     Without that folder the job's own is used, where the `launch_baseline` is stored on the first run.
     """
     spark = log.rows.sparkSession
-    if baseline_dir is None and not has_baseline(spark, folder) and log.span is not None:
-        save_baseline(launch_baseline(log), folder)
-    return load_baseline(spark, baseline_dir or folder)
+    if baseline_dir is None and not has_baseline(spark, folder, LAUNCH) and log.span is not None:
+        save_baseline(launch_baseline(log), folder, LAUNCH)
+    return load_baseline(spark, baseline_dir or folder, LAUNCH)
 
 
 def create_baseline(
@@ -47,14 +49,18 @@ def create_baseline(
     *,
     window_days: int = BASELINE_DAYS,
     from_launch: bool = False,
+    with_derived: bool = False,
 ) -> DataFrame:
     """Profile the request features of the log's last days, and store the profile as the drift baseline.
 
     Numbers get 20 equal-width bins and categories a row per text. The previous baseline is replaced. With
-    `from_launch` the log's first days are profiled instead of its last.
+    `from_launch` the log's first days are profiled instead, and stored as the launch baseline. `with_derived` adds
+    `is_tokyo` and `age_bucket`, which every comparison with this baseline then covers too.
     """
-    baseline = window_baseline(read_log(spark, data_dir), window_days, from_launch=from_launch)
-    return save_baseline(baseline, storage.output_folder(spark, output_dir, "create_baseline"))
+    features = MODEL_FEATURES if with_derived else REQUEST_FEATURES
+    baseline = window_baseline(read_log(spark, data_dir), window_days, features, from_launch=from_launch)
+    folder = storage.output_folder(spark, output_dir, "create_baseline")
+    return save_baseline(baseline, folder, LAUNCH if from_launch else ROLLING)
 
 
 def drift_report(
@@ -64,13 +70,15 @@ def drift_report(
     *,
     baseline_days: int = BASELINE_DAYS,
     recent_days: int = RECENT_DAYS,
+    epsilon: float = EPSILON,
 ) -> DataFrame:
     """Grade how far each request feature of the recent days has drifted from the baseline days that end with them.
 
-    The report is also written to `report_files/drift_<stamp>.csv`, beside earlier ones.
+    `epsilon` is the share that stands in for an empty bin; a larger one calms the scores of small logs. The report is
+    also written to `report_files/drift_<stamp>.csv`, beside earlier ones.
     """
     log = read_log(spark, data_dir)
-    scores = Baseline.learn(log.last_days(baseline_days)).compare(log.last_days(recent_days))
+    scores = Baseline.learn(log.last_days(baseline_days)).compare(log.last_days(recent_days), epsilon=epsilon)
     report = report_files.ReportPaths.new(spark, storage.output_folder(spark, output_dir, "drift_report"))
     return report_files.write_drift_file(scores, report.drift)
 

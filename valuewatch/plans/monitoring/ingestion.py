@@ -20,9 +20,12 @@ QUARANTINE_TABLE = "quarantined_lines.parquet"
 
 
 def sort_lines(lines: DataFrame) -> DataFrame:
-    """`parse_lines`, keeping the raw text only of the lines that go to quarantine."""
-    parsed = parse_lines(spread(lines))
-    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+    """`parse_lines`, keeping the raw text only of the lines that go to quarantine.
+
+    `line_key` identifies a line: by the collector's number if it has one, and else by its file and its text.
+    """
+    keyed = spread(lines).withColumn("line_key", F.coalesce("line_id", F.xxhash64("log_file", "line_text")))
+    return parse_lines(keyed).withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
 def usable_lines(sorted_lines: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def usable_lines(sorted_lines: DataFrame) -> DataFrame:
 
 def rejected_lines(sorted_lines: DataFrame) -> DataFrame:
     """The rows of the quarantine among `sort_lines` rows."""
-    return sorted_lines.where("reason IS NOT NULL").select("line_id", "log_file", "line_text", "reason")
+    return sorted_lines.where("reason IS NOT NULL").select("line_id", "line_key", "log_file", "line_text", "reason")
 
 
 def ingest_prediction_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,13 +56,16 @@ def ingest_prediction_log(spark: SparkSession, data_dir: str, output_dir: str |
     logger.info("Ingested %d of %d log lines.", n_usable, lines.n_rows)
     folder = storage.output_folder(spark, output_dir, "ingest_prediction_log")
     flat, rejected = usable_lines(lines.rows), rejected_lines(lines.rows)
-    log_dir, quarantine_dir = f"{folder}/{FLAT_LOG_TABLE}", f"{folder}/{QUARANTINE_TABLE}"
+
+    def append(rows: DataFrame, n_rows: int, table: str, *order: str) -> None:
+        sinks.append_unseen(rows, n_rows, f"{folder}/{table}", *order, "line_key", key="line_key")
+
     run_together(
         spark,
-        lambda: sinks.append_unseen(flat, n_usable, log_dir, "event_date", "ts_utc", "line_id"),
-        lambda: sinks.append_unseen(rejected, lines.n_rows - n_usable, quarantine_dir, "reason", "log_file", "line_id"),
+        lambda: append(flat, n_usable, FLAT_LOG_TABLE, "event_date", "ts_utc"),
+        lambda: append(rejected, lines.n_rows - n_usable, QUARANTINE_TABLE, "reason", "log_file"),
     )
-    return flat.drop("has_request", "event_date")
+    return flat.drop("line_key", "has_request", "event_date")
 
 
 def log_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

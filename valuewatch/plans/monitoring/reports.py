@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import re
+import uuid
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import Any
@@ -12,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuewatch.errors import JobError, MissingInputError
+from valuewatch.errors import InvalidInputError, MissingInputError
 from valuewatch.functions.times import format_stamp
 from valuewatch.models.baselines import load_baseline, save_baseline
 from valuewatch.models.registry import ModelRegistry
@@ -23,7 +25,7 @@ from valuewatch.operators.histogram import histograms
 from valuewatch.operators.quantiles import describe
 from valuewatch.operators.runs import RUN_ORDER, usable_runs
 from valuewatch.plans.monitoring.drift import window_baseline
-from valuewatch.sources import report_files, sinks, storage
+from valuewatch.sources import report_files, storage
 from valuewatch.sources.prediction_log import BASELINE_DAYS, RECENT_DAYS, read_log
 from valuewatch.sources.schemas import TABLES
 from valuewatch.sources.tables import literal_table, read_table
@@ -34,7 +36,12 @@ _MONITOR_SCHEMA = """
     latency_count bigint, p50_ms double, p95_ms double, max_ms double, numeric_alerts bigint,
     categorical_alerts bigint, n_matches bigint, mae double, mae_by_ward_rows bigint"""
 _SECTION_SCHEMA = "section string, item string, value double, lower_edge double, upper_edge double"
-_UNREADABLE = (JobError, PySparkException, Py4JJavaError)
+_BAD_INPUT = (MissingInputError, InvalidInputError)
+# Spark's error conditions for a file that is absent, damaged or of the wrong type.
+_BAD_FILE = re.compile(
+    r"\[(PATH_NOT_FOUND|FAILED_READ_FILE\.(FILE_NOT_EXIST|CANNOT_READ_FILE_FOOTER|PARQUET_COLUMN_DATA_TYPE_MISMATCH))\]"
+    r"|ParquetDecodingException"
+)
 
 
 def monitor_run(
@@ -96,7 +103,7 @@ def _optional_actuals(spark: SparkSession, data_dir: str, wanted: bool) -> DataF
     if wanted:
         try:
             return read_table(spark, data_dir, "actuals")
-        except JobError as error:
+        except _BAD_INPUT as error:
             logger.warning("Going on without actual sales: %s", error)
     return literal_table(spark, [], TABLES["actuals"])
 
@@ -120,9 +127,10 @@ def analysis_report(
 ) -> DataFrame:
     """Build the report's sections: model error per run, daily volume, latency and price histograms, latest drift.
 
-    The folder `analysis_report` is replaced by `sections.parquet`, which also has the bins' edges, and
-    `headline.json` with the production model and the latest summary. The production model is that of
-    `registry_dir`, or else the best of the run history. A missing or unreadable input leaves its part empty.
+    `analysis_report/headline.json` is replaced last. It holds the production model, the latest summary and the path of
+    the table of `sections`, which also has the bins' edges. The production model is that of `registry_dir`, or else
+    the best of the run history. A missing or damaged input leaves its part empty; any other failure is raised, and the
+    earlier report stays.
     """
 
     def section(build: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
@@ -138,16 +146,20 @@ def analysis_report(
     )
     report = reduce(DataFrame.union, sections)
     folder = f"{storage.output_folder(spark, output_dir, 'analysis_report')}/analysis_report"
-    stored = sinks.replace_table(report, f"{folder}/sections.parquet")
-    headline = {"generated_at_utc": format_stamp(), "production_model": production, "latest_summary": summary}
+    stamp = format_stamp()
+    table = f"sections/{stamp}-{uuid.uuid4().hex}.parquet"
+    report.write.parquet(f"{folder}/{table}")
+    headline = {"generated_at_utc": stamp, "sections": table, "production_model": production, "latest_summary": summary}
     storage.write_json(spark, f"{folder}/headline.json", headline)
-    return stored.select("section", "item", "value")
+    return spark.read.schema(_SECTION_SCHEMA).parquet(f"{folder}/{table}").select("section", "item", "value")
 
 
 def _if_readable(compute: Callable[[], Any]) -> Any | None:
     try:
         return compute()
-    except _UNREADABLE as error:
+    except (*_BAD_INPUT, PySparkException, Py4JJavaError) as error:
+        if not isinstance(error, _BAD_INPUT) and not _BAD_FILE.search(str(error)):
+            raise
         logger.warning("A part of the report stays empty: %s", error)
         return None
 

@@ -11,7 +11,7 @@ from valuewatch.sources import sinks, storage
 from valuewatch.sources.folders import read_deliveries
 from valuewatch.sources.prediction_log import read_log
 from valuewatch.sources.tables import read_table
-from valuewatch.sources.versioned import VersionedTable, by_month
+from valuewatch.sources.versioned import VersionedTable, by_month, merged_table
 
 
 def upsert_actuals(
@@ -24,7 +24,12 @@ def upsert_actuals(
     times, so a merge that stopped midway is simply run again.
     """
     delivered = read_deliveries(spark, deliveries_dir) if deliveries_dir else read_table(spark, data_dir, "actuals")
-    folder = storage.output_folder(spark, output_dir, "upsert_actuals")
+    return merge_deliveries(delivered, storage.output_folder(spark, output_dir, "upsert_actuals"))
+
+
+def merge_deliveries(delivered: DataFrame, folder: str) -> DataFrame:
+    """Merge rows of `actuals` into the folder's `current_sales`, and return that table."""
+    spark = delivered.sparkSession
     table = VersionedTable(spark, f"{folder}/current_sales", by_month(F.col("delivered_on")))
     sales = outcomes.current_sales(delivered)
     rejected = delivered.withColumn("reason", outcomes.rejection_reason()).where("reason IS NOT NULL")
@@ -45,12 +50,30 @@ def feed_back_outcomes(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Merge closed sales, with the features of the request that last priced them, into `outcome_training_rows`.
 
     A listing's stored rows are replaced whenever the actuals report it, even if its corrected sale yields no row.
-    Other listings stay, and a rerun adds nothing.
+    Other listings stay, and a rerun adds nothing. `current_sales` in an earlier data folder stands in for `actuals`.
     """
-    sales = checkpoint(outcomes.current_sales(read_table(spark, data_dir, "actuals")))
-    rows = outcomes.labelled_outcomes(read_log(spark, data_dir).rows, sales)
     folder = storage.output_folder(spark, output_dir, "feed_back_outcomes")
-    table = VersionedTable(spark, f"{folder}/outcome_training_rows", by_month(F.col("transaction_date")))
+    return merge_outcomes(read_log(spark, data_dir).rows, _current_sales(spark, data_dir), folder)
+
+
+def _current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = merged_table(spark, data_dir, "current_sales", "actuals")
+    return outcomes.current_sales(read_table(spark, data_dir, "actuals")) if merged is None else merged
+
+
+def outcome_rows(spark: SparkSession, folders: str) -> DataFrame:
+    """The stored `outcome_training_rows`, if a data folder has them before any has `actuals`; else derived anew."""
+    merged = merged_table(spark, folders, "outcome_training_rows", "actuals")
+    if merged is not None:
+        return merged
+    return outcomes.labelled_outcomes(read_log(spark, folders).rows, _current_sales(spark, folders))
+
+
+def merge_outcomes(predictions: DataFrame, sales: DataFrame, folder: str) -> DataFrame:
+    """Merge the training rows of some current sales into the folder's `outcome_training_rows`, and return that."""
+    sales = checkpoint(sales)
+    rows = outcomes.labelled_outcomes(predictions, sales)
+    table = VersionedTable(sales.sparkSession, f"{folder}/outcome_training_rows", by_month(F.col("transaction_date")))
     reported = sales.select("external_id")
     table.merge(rows, lambda stored, new: stored.join(reported, "external_id", "anti").unionByName(new), keys=reported)
     return table.read()

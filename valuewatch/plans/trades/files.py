@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.errors import MissingInputError
 from valuewatch.operators import trade_files
-from valuewatch.operators.execution import spread
+from valuewatch.operators.csv_files import CsvFiles, read_csv_files
 from valuewatch.operators.trade_files import HEADER_CHOICES
 from valuewatch.sources import sinks, storage
-from valuewatch.sources.csv_text import header_position, split_cells, split_files, spread_large_files
-from valuewatch.sources.tables import read_table
+from valuewatch.sources.csv_text import cell_at, header_position
 
 MIN_ROWS = 100
 NULL_LIMIT = 0.2
@@ -22,8 +21,8 @@ _REQUIRED_COLUMNS = {
 }
 
 
-def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(trade_files.csv_files(read_table(spark, data_dir, "trade_files")))
+def _csv_files(spark: SparkSession, data_dir: str) -> CsvFiles:
+    return trade_files.csv_files(read_csv_files(spark, data_dir, "trade_files"))
 
 
 def normalize_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,29 +35,20 @@ def route_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_files.summarize_routes(trade_files.priced_records(_csv_files(spark, data_dir)))
 
 
-def _count_filled(filled: Column, record: Column) -> Column:
-    cells = F.slice(split_cells(record), 1, F.size(filled))
-    return F.zip_with(filled, cells, lambda count, cell: F.when(cell != "", count + 1).otherwise(count))
-
-
-def _column_profile(files: DataFrame) -> DataFrame:
+def _column_profile(files: CsvFiles) -> DataFrame:
     """One row per file and column with its `null_share`, and `is_<name>` for each of the required columns."""
-    filled = F.aggregate("records", F.array_repeat(F.lit(0), F.size("header")), _count_filled)
-    counted = spread_large_files(split_files(files)).select(
-        "file_name",
-        F.size("records").alias("n_rows"),
-        F.arrays_zip("header", filled.alias("filled")).alias("columns"),
-        *(header_position(choices).alias(name) for name, choices in _REQUIRED_COLUMNS.items()),
-    )
+    required = {name: header_position(choices) for name, choices in _REQUIRED_COLUMNS.items()}
+    cells = files.cells(files.headers().withColumns(required)).select("*", F.posexplode_outer("header"))
     position = F.col("pos") + 1
-    columns = counted.select("*", F.posexplode_outer("columns")).groupBy(
+    columns = cells.groupBy(
         "file_name",
         position.alias("position"),
-        F.col("col.header").alias("column_name"),
+        F.col("col").alias("column_name"),
         *(position.eqNullSafe(F.col(name)).alias(f"is_{name}") for name in _REQUIRED_COLUMNS),
     )
-    null_share = F.try_divide(F.sum("n_rows") - F.sum("col.filled"), F.sum("n_rows"))
-    return columns.agg(F.sum("n_rows").alias("n_rows"), null_share.alias("null_share"))
+    n_rows = F.count("record_no")
+    null_share = F.try_divide(n_rows - F.count(cell_at(F.col("cells"), position)), n_rows)
+    return columns.agg(n_rows.alias("n_rows"), null_share.alias("null_share"))
 
 
 def trade_file_null_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +66,7 @@ def validate_trade_files(
     `null_shares.parquet`. Raises `MissingInputError` if there is no raw file.
     """
     files = _csv_files(spark, data_dir)
-    if files.isEmpty():
+    if files.names().isEmpty():
         raise MissingInputError("There is no raw trade file to validate.")
     folder = storage.output_folder(spark, output_dir, "validate_trade_files")
     profile = sinks.replace_table(_column_profile(files), f"{folder}/null_shares.parquet")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.errors import InvalidInputError, MissingInputError
@@ -20,16 +20,11 @@ from valuewatch.sources.versioned import VersionedTable, by_month
 
 logger = logging.getLogger(__name__)
 
-_LISTED_FIELDS = {
-    "prefecture": "Prefecture",
-    "municipality": "Municipality",
-    "trade_price": "TradePrice",
-    "area": "Area",
-    "building_year": "BuildingYear",
-    "period_raw": "Period",
-    "type_raw": "Type",
-}
-_DATASET_KEYS = ("pref_code", "from_period", "to_period")
+DATASET_KEYS = ("pref_code", "from_period", "to_period")
+# Named so that `prepare_trade_folder` prefers the renamed copy of a landing folder to the raw one.
+RAW_FOLDER, RENAMED_FOLDER = "trades_raw_datasets", "trades_normalized_datasets"
+
+_LISTED_COLUMNS = ("prefecture", "municipality", "trade_price", "area", "building_year", "period_raw", "type_raw")
 
 
 def _parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +45,10 @@ def land_city_trades(spark: SparkSession, data_dir: str, output_dir: str | None
     records = responses.explode_records(lookup(parsed.rows, cities, ["city_code"], "left"))
     lineage = ["response_id", "record_no", "city_code", "city_name"]
     if parsed.metrics[responses.USABLE]:
-        combined = responses.widen(records, responses.common_fields(records), lineage, english=True)
+        combined = responses.widen(records, lineage, english=True)
         folder = storage.output_folder(spark, output_dir, "land_city_trades")
         sinks.csv_writer(combined).save(f"{folder}/city_trades", mode="overwrite")
-    listed = (responses.english_field(field).alias(name) for name, field in _LISTED_FIELDS.items())
+    listed = (responses.english_field(responses.TRADE_FIELDS[name]).alias(name) for name in _LISTED_COLUMNS)
     return records.select(*lineage, *listed)
 
 
@@ -68,7 +63,7 @@ def land_prefecture_trades(
 ) -> DataFrame:
     """Land trades as one CSV dataset per prefecture and period range, and return each dataset's price statistics.
 
-    Each dataset is written under `raw` with the source's field names and under `normalized` with English ones.
+    See `write_datasets` for the layout of the output folder, which `prepare_trade_folder` takes as its landing folder.
     `prefecture` and the periods (year and quarter, as 20221) narrow the run, which replaces only the datasets
     it covers. Raises `InvalidInputError` for an unknown prefecture and `MissingInputError` if nothing is usable.
     """
@@ -83,41 +78,53 @@ def land_prefecture_trades(
         fetched = fetched.where(F.col("to_period") <= to_period)
     # Ranges keep a dataset's responses together, so that it is written as few files, yet split a huge one.
     located = lookup(fetched, cities, ["city_code"])
-    arranged = located.repartitionByRange(task_count(fetched), *_DATASET_KEYS, "response_id")
+    arranged = located.repartitionByRange(task_count(fetched), *DATASET_KEYS, "response_id")
     opened = responses.explode_records(responses.parse_responses(arranged))
     price = responses.record_price().alias("price")
-    records = measure(opened.select(*_DATASET_KEYS, "city_code", "record", price))
+    records = measure(opened.select(*DATASET_KEYS, "city_code", "record", price))
     if not records.n_rows:
         raise MissingInputError("No response is usable for this prefecture and period range.")
 
     folder = storage.output_folder(spark, output_dir, "land_prefecture_trades")
-    fields = responses.common_fields(records.rows)
-    named = records.rows.withColumn("dataset", F.concat_ws("_", *_DATASET_KEYS))
+    statistics, _ = run_together(
+        spark, lambda: _dataset_statistics(records.rows, prefectures), lambda: write_datasets(records.rows, folder)
+    )
+    return statistics
+
+
+def dataset_name() -> Column:
+    """The name of a record's dataset, from its `DATASET_KEYS`."""
+    return F.concat_ws("_", *DATASET_KEYS)
+
+
+def dataset_of_file(file_name: Column) -> Column:
+    """The `dataset_name` of a file that `write_datasets` wrote."""
+    return F.url_decode(F.replace(F.regexp_extract(file_name, "/dataset=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
+
+
+def write_datasets(records: DataFrame, folder: str) -> None:
+    """Replace the records' datasets: in `RAW_FOLDER` with the source's field names, in `RENAMED_FOLDER` in English."""
 
     def write(name: str, *, english: bool) -> None:
-        table = responses.widen(named, fields, ["dataset"], english=english)
+        table = responses.widen(records.withColumn("dataset", dataset_name()), ["dataset"], english=english)
         sinks.replace_partitions(sinks.csv_writer(table), f"{folder}/{name}", "dataset")
 
-    statistics, _, _ = run_together(
-        spark,
-        lambda: _dataset_statistics(records.rows, prefectures),
-        lambda: write("raw", english=False),
-        lambda: write("normalized", english=True),
+    run_together(
+        records.sparkSession, lambda: write(RAW_FOLDER, english=False), lambda: write(RENAMED_FOLDER, english=True)
     )
-    return statistics
 
 
 def _dataset_statistics(records: DataFrame, prefectures: DataFrame) -> DataFrame:
-    counts = checkpoint(records.groupBy(*_DATASET_KEYS, "city_code", "price").count())
-    prices = describe(counts, _DATASET_KEYS, "price", {"median_price": 0.5}, weight="count")
-    sizes = counts.groupBy(*_DATASET_KEYS).agg(
+    counts = checkpoint(records.groupBy(*DATASET_KEYS, "city_code", "price").count())
+    prices = describe(counts, DATASET_KEYS, "price", {"median_price": 0.5}, weight="count")
+    sizes = counts.groupBy(*DATASET_KEYS).agg(
         F.count_distinct("city_code").alias("n_cities"), F.sum("count").alias("n_rows")
     )
     return (
-        sizes.join(prices, list(_DATASET_KEYS), "left")
+        sizes.join(prices, list(DATASET_KEYS), "left")
         .join(prefectures, "pref_code", "left")
         .select(
-            *_DATASET_KEYS,
+            *DATASET_KEYS,
             "pref_name",
             "n_cities",
             "n_rows",
@@ -141,10 +148,11 @@ def refresh_landed_trades(spark: SparkSession, data_dir: str, output_dir: str |
     """Merge fetches into the table `landed_trades`, so that each page holds only its newest usable answer.
 
     A newer answer replaces all of the page's trades, also those it no longer lists. Older, unusable and
-    replayed responses change nothing, so the job can be rerun after a stop. Returns the trades' prices.
+    replayed responses change nothing, so the job can be rerun after a stop. In a data folder the table stands in for
+    `trades`. Returns the trades' prices.
     """
     usable = where_parsed(_parsed_responses(spark, data_dir), F.col("outcome") == responses.USABLE)
-    answers = checkpoint(usable.select("page_id", "response_id", "city_code", "fetched_at", "records"))
+    answers = checkpoint(usable.drop("http_status", "outcome"))
     folder = storage.output_folder(spark, output_dir, "refresh_landed_trades")
     table = VersionedTable(spark, f"{folder}/landed_trades", by_month(utc_date(F.col("fetched_at"))))
     table.merge(responses.explode_records(_of_newest_answer(answers)), _merge_pages, keys=answers.select("page_id"))

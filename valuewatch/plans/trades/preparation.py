@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.functions.homes import MODEL_FEATURES, RATIO_DEFAULTS, TARGET
 from valuewatch.functions.times import format_stamp
-from valuewatch.operators import trade_files, trades
-from valuewatch.operators.execution import measure, run_together, spread
+from valuewatch.operators import responses, trade_files, trades
+from valuewatch.operators.csv_files import CsvFiles, CsvFolder, read_csv_files
+from valuewatch.operators.execution import measure, run_together
 from valuewatch.operators.trades import TEST, TEST_MONTHS, TRAIN, SplitTrades
 from valuewatch.sources import sinks, storage
-from valuewatch.sources.folders import read_text_files
+from valuewatch.sources.folders import read_csv
 from valuewatch.sources.tables import find, read_table
+from valuewatch.sources.versioned import merged_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,34 +31,44 @@ PREPARED_COLUMNS = (*MODEL_FEATURES.names, *_KNOWN_ONLY_AFTER_SALE)
 _TRAINING_COLUMNS = ("trade_id", *MODEL_FEATURES.names, TARGET)
 
 
-class _Options(NamedTuple):
-    test_months: int
-    keep_src: bool
-    as_csv: bool
+class SetOptions(NamedTuple):
+    """How trades become train and test sets; see `prepare_trades`."""
+
+    test_months: int = TEST_MONTHS
+    keep_src: bool = False
+    as_csv: bool = False
+
+
+def raw_trades(spark: SparkSession, folders: str) -> DataFrame:
+    """The table `trades`, or the `landed_trades` of an earlier data folder in the same shape."""
+    landed = merged_table(spark, folders, "landed_trades", "trades")
+    return read_table(spark, folders, "trades") if landed is None else responses.as_trades(landed)
 
 
 def prepared_trades(spark: SparkSession, data_dir: str, columns: Sequence[str] = _TRAINING_COLUMNS) -> SplitTrades:
-    """The date and `columns` of the rows of `prepare_trades`, for use within another job.
+    """The date and `columns` of the prepared trades, for use within another job.
 
-    They are read from the Parquet sets that were published in the data folder, if there are any with those columns.
-    Otherwise they are derived from its raw trades, and not published.
+    They are the sets published in the first data folder that has any, whichever columns are asked for, so that every
+    job sees the rows that training does; a column that the sets lack is null. Only without published sets are they
+    derived from the `raw_trades`.
     """
     columns = list(dict.fromkeys([*columns, "transaction_date"]))
-    if published := _published_sets(spark, data_dir, columns):
-        return published
-    parsed = trades.parse_registry_trades(read_table(spark, data_dir, "trades"))
-    return trades.split_by_time(trades.clean(parsed).select(columns))
-
-
-def _published_sets(spark: SparkSession, data_dir: str, columns: list[str]) -> SplitTrades | None:
     path = find(spark, data_dir, DICTIONARY_FILE)
     if path is None:
-        return None
-    dictionary, folder = storage.read_json(spark, path), path.removesuffix(f"/{DICTIONARY_FILE}")
-    if dictionary.get("format") != "parquet" or not set(columns) <= set(dictionary["columns"]):
-        return None
-    rows = spark.read.parquet(f"{folder}/{TRAIN}.parquet", f"{folder}/{TEST}.parquet").select(columns)
-    return SplitTrades.at(rows, dictionary["cutoff_date"], dictionary["rows"]["kept"])
+        parsed = trades.parse_registry_trades(raw_trades(spark, data_dir))
+        return trades.split_by_time(trades.clean(parsed).select(columns))
+    dictionary = published_dictionary(spark, path.removesuffix(f"/{DICTIONARY_FILE}"))
+    read = partial(read_csv, spark) if dictionary["format"] == "csv" else spark.read.parquet
+    stored, kinds = read(dictionary["sets"][TRAIN]).unionByName(read(dictionary["sets"][TEST])), dictionary["columns"]
+    lacking = {name: F.lit(None).cast("long" if name == "trade_id" else "double") for name in columns}
+    rows = stored.withColumns(lacking | {name: F.col(name).cast(kind) for name, kind in kinds.items()})
+    return SplitTrades.at(rows.select(columns), dictionary["cutoff_date"], dictionary["rows"]["kept"])
+
+
+def published_dictionary(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The folder's data dictionary, with the full paths of its `sets`. Raises `MissingInputError` without one."""
+    dictionary = storage.require_json(spark, f"{folder}/{DICTIONARY_FILE}")
+    return dictionary | {"sets": {side: f"{folder}/{path}" for side, path in dictionary["sets"].items()}}
 
 
 def prepare_trades(
@@ -69,13 +83,12 @@ def prepare_trades(
     """Turn raw registry trades into cleaned feature rows, split by time into train and test sets.
 
     A trade is kept if it has a place, a readable quarter and a price above 10,000 yen per square metre. The last
-    `test_months` are held out. Writes `train.parquet`, `test.parquet` and `data_dictionary.json`; with `as_csv`
-    the sets are `train.csv` and `test.csv` instead. `keep_src` gives SRC buildings a label of their own, as requests
-    do, instead of counting them as RC.
+    `test_months` are held out. The sets are Parquet, or with `as_csv` CSV, and `data_dictionary.json` names and
+    describes them. `keep_src` gives SRC buildings a label of their own, as requests do, instead of counting them as RC.
     """
-    parsed = trades.parse_registry_trades(read_table(spark, data_dir, "trades"))
+    parsed = trades.parse_registry_trades(raw_trades(spark, data_dir))
     folder = storage.output_folder(spark, output_dir, "prepare_trades")
-    return _publish_sets(parsed, ["trade_id", *PREPARED_COLUMNS], folder, _Options(test_months, keep_src, as_csv))
+    return publish_sets(parsed, ["trade_id", *PREPARED_COLUMNS], folder, SetOptions(test_months, keep_src, as_csv))
 
 
 def prepare_trade_folder(
@@ -94,24 +107,30 @@ def prepare_trade_folder(
     preferred to other trade files, and those to any CSV file; `MissingInputError` is raised if there is none.
     Writes what `prepare_trades` writes, and the list `unpriced_files` of the files that yield no price.
     """
-    landed = read_text_files(spark, landing_dir) if landing_dir else read_table(spark, data_dir, "trade_files")
-    records = trade_files.priced_records(spread(trade_files.preferred_files(landed)))
+    records = trade_files.priced_records(trade_files.preferred_files(landed_files(spark, data_dir, landing_dir)))
     folder = storage.output_folder(spark, output_dir, "prepare_trade_folder")
 
-    def report_unpriced_files() -> None:
-        unpriced = measure(trade_files.summarize_routes(records).where("n_priced = 0").select("file_name", "route"))
-        if unpriced.n_rows:
-            logger.warning("%d files yield no price; they are listed in %s/unpriced_files.", unpriced.n_rows, folder)
-        sinks.csv_writer(unpriced.rows).save(f"{folder}/unpriced_files", mode="overwrite")
-
     def publish() -> DataFrame:
         parsed = trade_files.parse_records(records)
-        return _publish_sets(parsed, ["file_name", *PREPARED_COLUMNS], folder, _Options(test_months, keep_src, as_csv))
+        return publish_sets(parsed, ["file_name", *PREPARED_COLUMNS], folder, SetOptions(test_months, keep_src, as_csv))
 
-    prepared, _ = run_together(spark, publish, report_unpriced_files)
+    prepared, _ = run_together(spark, publish, lambda: report_unpriced_files(records, folder))
     return prepared
 
 
+def landed_files(spark: SparkSession, data_dir: str, landing_dir: str | None) -> CsvFiles:
+    """The files below `landing_dir`, or else the data folder's `trade_files`."""
+    return CsvFolder(spark, landing_dir) if landing_dir else read_csv_files(spark, data_dir, "trade_files")
+
+
+def report_unpriced_files(records: DataFrame, folder: str) -> None:
+    """List in the folder's `unpriced_files` the files of `priced_records` that yield no price."""
+    unpriced = measure(trade_files.summarize_routes(records).where("n_priced = 0").select("file_name", "route"))
+    if unpriced.n_rows:
+        logger.warning("%d files yield no price; they are listed in %s/unpriced_files.", unpriced.n_rows, folder)
+    sinks.csv_writer(unpriced.rows).save(f"{folder}/unpriced_files", mode="overwrite")
+
+
 def prepare_index_trades(
     spark: SparkSession,
     data_dir: str,
@@ -129,11 +148,15 @@ def prepare_index_trades(
     features = [name for name in MODEL_FEATURES.names if name not in RATIO_DEFAULTS]
     columns = ["record_id", *features, TARGET, "is_proxy", "price_per_sqm", "transaction_date"]
     folder = storage.output_folder(spark, output_dir, "prepare_index_trades")
-    return _publish_sets(parsed, columns, folder, _Options(test_months, keep_src, as_csv))
+    return publish_sets(parsed, columns, folder, SetOptions(test_months, keep_src, as_csv))
+
 
+def publish_sets(parsed: DataFrame, columns: Sequence[str], folder: str, options: SetOptions) -> DataFrame:
+    """Clean and split parsed trades, and make them the folder's sets.
 
-def _publish_sets(parsed: DataFrame, columns: Sequence[str], folder: str, options: _Options) -> DataFrame:
-    """Clean and split parsed trades. Earlier sets are replaced only once the whole input has been read."""
+    Both sets go to a new subfolder, and the data dictionary that points to them is replaced last. A failure at any
+    moment thus leaves the earlier sets in force.
+    """
     spark = parsed.sparkSession
     intake = Observation()
     kept = trades.clean(parsed.observe(intake, F.count("*").alias("n_read")), keep_src=options.keep_src).select(columns)
@@ -142,18 +165,22 @@ def _publish_sets(parsed: DataFrame, columns: Sequence[str], folder: str, option
     logger.info("Kept %d of %d trades; the test set starts after %s.", split.n_kept, n_read, split.cutoff)
 
     file_format = "csv" if options.as_csv else "parquet"
+    stamp = format_stamp()
+    version = f"sets/{stamp}-{uuid.uuid4().hex}"
+    paths = {side: f"{version}/{side}.{file_format}" for side in (TRAIN, TEST)}
 
     def write(name: str, rows: DataFrame) -> None:
         table = rows.drop("split")
         writer = sinks.csv_writer(table) if options.as_csv else table.write.format("parquet")
-        writer.save(f"{folder}/{name}.{file_format}", mode="overwrite")
+        writer.save(f"{folder}/{paths[name]}")
 
     n_test, *_ = run_together(
         spark, split.test.count, lambda: write(TRAIN, split.train), lambda: write(TEST, split.test)
     )
     dictionary = {
-        "generated_at_utc": format_stamp(),
+        "generated_at_utc": stamp,
         "format": file_format,
+        "sets": paths,
         "cutoff_date": split.cutoff,
         "rows": {"read": n_read, "kept": split.n_kept, TRAIN: split.n_kept - n_test, TEST: n_test},
         "columns": dict(kept.dtypes),

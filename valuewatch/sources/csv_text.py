@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from valuewatch.functions.labels import empty_as_null
 
-LARGE_FILE_BYTES = 4 * 1024 * 1024
-RECORDS_PER_CHUNK = 10_000
-
 # The quantifiers are possessive so that a very long cell cannot overflow the regex engine's stack.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_BODY}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
 
-def _unquote(cell: Column) -> Column:
+def unquote(cell: Column) -> Column:
+    """One cell with its quoting undone."""
     body, rest = (F.regexp_extract(cell, rf'^"({_QUOTED_BODY})"?([^,]*)', group) for group in (1, 2))
     return F.when(cell.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), rest)).otherwise(cell)
 
@@ -30,7 +28,7 @@ def _unquote(cell: Column) -> Column:
 def split_cells(record: Column) -> Column:
     """The cells of one record, with quoting undone."""
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted_cells, unquote)).otherwise(F.split(record, ","))
 
 
 def cell_at(cells: Column, position: Column) -> Column:
@@ -46,46 +44,25 @@ def header_position(choices: Sequence[str] | Column) -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace `file_text` by `header`, its trimmed column names, `records`, the other non-empty ones, and `n_bytes`."""
+    """Replace `file_text` by `header`, its trimmed column names, and `records`, the other non-empty ones."""
     lines = F.regexp_extract_all(F.ltrim("file_text", F.lit("\ufeff")), F.lit(_RECORD), 0)
     header = split_cells(F.coalesce(F.get("lines", 0), F.lit("")))
     return (
-        files.withColumns({"lines": lines, "n_bytes": F.octet_length("file_text")})
+        files.withColumn("lines", lines)
         .withColumn("header", F.transform(header, lambda name: F.trim(name)))
         .withColumn("records", F.slice("lines", 2, F.size("lines")))
         .drop("file_text", "lines")
     )
 
 
-def spread_large_files(files: DataFrame) -> DataFrame:
-    """Cut each large file of `split_files` rows into several rows of fewer records, and spread those over tasks.
-
-    Only finding the record boundaries is then left to one task per file. Small files are not shuffled.
-    """
-    is_large = F.col("n_bytes") > LARGE_FILE_BYTES
-    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_CHUNK))
-    chunks = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_CHUNK))
-    carried = [name for name in files.columns if name != "records"]
-    cut = files.where(is_large).select(*carried, F.posexplode(chunks).alias("chunk", "records"))
-    return files.where(~is_large).unionByName(cut.repartition("file_name", "chunk").drop("chunk"))
-
+def explode_records(files: DataFrame) -> DataFrame:
+    """Each `split_files` row once per record, with its `record_no` from 1 and its `cells`; both null if it has none."""
+    # An inner explode would add a size filter that splits every file a second time.
+    records = files.select("*", F.posexplode_outer("records").alias("record_no", "cells")).drop("records")
+    return records.withColumns({"record_no": F.col("record_no") + 1, "cells": split_cells(F.col("cells"))})
 
-def read_records(files: DataFrame, positions: Mapping[str, Column], *, keep_empty_files: bool = False) -> DataFrame:
-    """One row per record of `split_files` rows, with the row's other columns and its `record_no` there, from 1.
 
-    `positions` gives each text column to return its `header_position`. That is settled per file, so an empty cell
-    never falls back to another header. With `keep_empty_files` a file without records gives one row whose
-    `record_no` is null.
-    """
-    carried = [name for name in files.columns if name not in ("header", "records", "n_bytes")]
-    located = files.select(*carried, "records", *(position.alias(name) for name, position in positions.items()))
-    # An inner explode would add a size filter that splits every file a second time.
-    records = located.select(*carried, *positions, F.posexplode_outer("records").alias("index", "record"))
-    if not keep_empty_files:
-        records = records.where(F.col("index").isNotNull())
-    cells = F.col("cells")
-    return records.withColumn("cells", split_cells(F.col("record"))).select(
-        *carried,
-        (F.col("index") + 1).alias("record_no"),
-        *(cell_at(cells, F.col(name)).alias(name) for name in positions),
-    )
+def read_records(files: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
+    """One row per record of `split_files` rows, with one text column for each name and `header_position`."""
+    records = explode_records(files.withColumns(dict(positions)).drop("header")).where("record_no IS NOT NULL")
+    return records.withColumns({name: cell_at(F.col("cells"), F.col(name)) for name in positions}).drop("cells")

@@ -31,7 +31,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file below a folder: `file_name` (its path inside), `modified_at` and `file_text`."""
+    """One row per small UTF-8 file below a folder: `file_name` (its path inside), `modified_at` and `file_text`."""
     _require(spark, folder)
     prefix_length = len(storage.qualified(spark, folder).rstrip("/")) + 1
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)

@@ -121,11 +121,11 @@ class PredictionLog:
 
     def last_days(self, days: int) -> DataFrame:
         """The rows after the latest time minus `days`."""
-        return self._between(self.span[1] - days * DAY + 1, self.span[1]) if self.span else self.rows
+        return self.between(self.span[1] - days * DAY + 1, self.span[1]) if self.span else self.rows
 
     def first_days(self, days: int) -> DataFrame:
         """The rows before the earliest time plus `days`."""
-        return self._between(self.span[0], self.span[0] + days * DAY - 1) if self.span else self.rows
+        return self.between(self.span[0], self.span[0] + days * DAY - 1) if self.span else self.rows
 
     def date_range(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
         """The rows of an inclusive range of UTC dates; by default the latest date and the seven before it."""
@@ -133,9 +133,10 @@ class PredictionLog:
         if last_date is None:
             return self.rows
         first_date = first_date or last_date - timedelta(days=RECENT_DAYS)
-        return self._between((first_date - _EPOCH).days * DAY, ((last_date - _EPOCH).days + 1) * DAY - 1)
+        return self.between((first_date - _EPOCH).days * DAY, ((last_date - _EPOCH).days + 1) * DAY - 1)
 
-    def _between(self, first: int, last: int) -> DataFrame:
+    def between(self, first: int, last: int) -> DataFrame:
+        """The rows of an inclusive range of microseconds since 1970."""
         in_dates = F.col("event_date").between(_date_of(first), _date_of(last))
         return self.rows.where(F.col("ts_utc").between(_instant(first), _instant(last)) & in_dates)
 

@@ -40,9 +40,22 @@ def replace_partitions(writer: DataFrameWriter, path: str, *columns: str) -> Non
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Add a stream's batch to a Parquet table in subfolders of its own, so that a replay replaces itself."""
-    writer = rows.withColumn("batch_id", F.lit(batch_id)).write.format("parquet")
-    replace_partitions(writer, path, *partitions, "batch_id")
+    """Add a stream's batch to a Parquet table, in subfolders of its own. Each file appears once and never changes.
+
+    The batch is written aside, noted as finished, and only then moved into place. A replay moves what is left instead
+    of writing new files, which a stream that follows the table would read as new rows.
+    """
+    spark, note, drafts = rows.sparkSession, f"{path}/_batch.json", f"{path}/_drafts"
+    latest, draft = storage.read_json(spark, note), None
+    if latest is None or latest["batch_id"] != batch_id:
+        draft = storage.OwnFolder(spark, drafts)
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        numbered.write.parquet(draft.path, mode="append", partitionBy=[*partitions, "batch_id"])
+        latest = {"batch_id": batch_id, "draft": draft.name}
+        storage.write_json(spark, note, latest)
+    storage.move_folders(spark, f"{drafts}/{latest['draft']}", path, len(partitions) + 1)
+    if draft:
+        draft.remove()
 
 
 def spread_by_partition(rows: DataFrame, n_rows: int, partition: str, *tie_breaks: str) -> DataFrame:
@@ -53,29 +66,30 @@ def spread_by_partition(rows: DataFrame, n_rows: int, partition: str, *tie_break
     return rows.repartitionByRange(max(MIN_WRITERS, math.ceil(n_rows / ROWS_PER_FILE)), partition, *tie_breaks)
 
 
-def append_unseen(
-    rows: DataFrame, n_rows: int, path: str, partition: str, *tie_breaks: str, key: str | None = None
-) -> None:
+def append_unseen(rows: DataFrame, n_rows: int, path: str, partition: str, *tie_breaks: str, key: str) -> None:
     """Append the rows that a partitioned table does not hold yet, so that a replay adds nothing twice.
 
-    Rows are recognised by their unique integer `key`, whose copies must share a partition. Without a key they
-    are recognised by all their values, and equal rows are counted. Only the partitions that receive rows are
-    searched, so `partition` must have few values, as a date has. The arrangement is that of `spread_by_partition`.
+    Rows are recognised by their integer `key`, the only stored column that is read. Rows with one key must be exact
+    copies, and are counted. Only the partitions that receive rows are searched, so `partition` must have few values,
+    as a date has. The arrangement is that of `spread_by_partition`.
     """
     spark = rows.sparkSession
     if storage.list_names(spark, path):
         touched = [row[0] for row in rows.select(partition).distinct().collect()]
         stored = spark.read.schema(rows.schema).parquet(path).where(F.col(partition).isin(touched))
-        rows = _with_new_key(rows, n_rows, stored, key) if key else rows.exceptAll(stored.select(rows.columns))
+        rows = _not_yet_stored(rows, n_rows, stored, key)
     # Each write gets its own attempt folder, or its commit would also publish what a crashed write left behind.
     writer = spread_by_partition(rows, n_rows, partition, *tie_breaks).write
     writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
     writer.parquet(path, mode="append", partitionBy=partition)
 
 
-def _with_new_key(rows: DataFrame, n_rows: int, stored: DataFrame, key: str) -> DataFrame:
+def _not_yet_stored(rows: DataFrame, n_rows: int, stored: DataFrame, key: str) -> DataFrame:
     """A small batch first picks out the stored keys that concern it, so that the others are not shuffled."""
     known = stored.select(key)
     if n_rows <= BROADCAST_KEYS:
         known = known.join(F.broadcast(rows.select(key)), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    arrived = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_arrived"))
+    counted = arrived.join(known.groupBy(key).agg(F.count("*").alias("n_stored")), key, "left")
+    n_new = F.col("n_arrived") - F.zeroifnull("n_stored")
+    return counted.where(n_new > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), n_new))).select(rows.columns)

@@ -98,6 +98,17 @@ def require_json(spark: SparkSession, path: str) -> Any:
     return document
 
 
+def move_folders(spark: SparkSession, source: str, target: str, depth: int) -> None:
+    """Publish the folders `depth` levels below `source` by renaming each to the same place below `target`."""
+    file_system, pattern = _locate(spark, source + "/*=*" * depth)
+    for status in file_system.globStatus(pattern) or ():
+        folder = status.getPath()
+        destination = _hadoop(spark, "Path")("/".join([target, *folder.toString().split("/")[-depth:]]))
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(folder, destination):
+            raise JobError(f"{folder.toString()} could not be published as {destination.toString()}.")
+
+
 def free_stamp(spark: SparkSession, folder: str, name_patterns: Iterable[str]) -> str:
     """The first stamp from now on for which the folder has none of the names; `{}` stands for the stamp."""
     moment, patterns = datetime.now(UTC), list(name_patterns)

@@ -1,7 +1,8 @@
 """The input tables of a data folder.
 
 A table called `name` is `<data folder>/name.parquet`, a file or a folder of files. Tables that arrive as raw
-files may instead be the folder `<data folder>/name`; `RAW_READERS` lists them.
+files may instead be the folder `<data folder>/name`; `RAW_READERS` lists them, and `operators.csv_files` reads
+landed trade files.
 
 Several data folders may be given, separated by commas. Each table then comes from the first that has it.
 """
@@ -20,7 +21,6 @@ from valuewatch.sources import folders, storage
 from valuewatch.sources.schemas import TABLES
 
 RAW_READERS = {
-    "trade_files": folders.read_text_files,
     "report_files": folders.read_text_files,
     "log_lines": folders.read_log_files,
     "actuals": folders.read_deliveries,

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from valuewatch.errors import MissingInputError
 from valuewatch.sources import storage
-from valuewatch.sources.tables import literal_table
+from valuewatch.sources.tables import find, literal_table
 
 # How many of its own superseded versions a writer keeps, for readers that are still busy with them.
 KEPT_VERSIONS = 20
@@ -22,6 +22,18 @@ def by_month(date: Column) -> Column:
     return F.trunc(date, "month").cast("string")
 
 
+def by_day(date: Column) -> Column:
+    """Partition a table by a date column."""
+    return date.cast("string")
+
+
+def merged_table(spark: SparkSession, data_dir: str, name: str, source: str) -> DataFrame | None:
+    """The rows of a merged table, if the data folders offer it before the table `source` that it is made from."""
+    path = find(spark, data_dir, f"{source}.parquet", source, f"{name}/current.json")
+    is_merged = path is not None and path.endswith("/current.json")
+    return VersionedTable(spark, path.removesuffix("/current.json")).read() if is_merged else None
+
+
 @dataclass(frozen=True)
 class _Pointer:
     schema: dict | None = None
@@ -34,7 +46,8 @@ class VersionedTable:
     """A partitioned table whose changed partitions are written to a new folder and then pointed to.
 
     `current.json` names the folder of each partition and is replaced last. A write that stops midway therefore
-    leaves the table as it was, and a stream's batch that is replayed is recognised by its id and skipped.
+    leaves the table as it was, and a stream's batch that is replayed is recognised by its id and skipped. Within a
+    folder, rows are sorted and filtered by their partition, so that many small partitions still make few files.
 
     The table expects one writer at a time. A writer that keeps running, such as a stream, removes the old versions
     that it wrote itself. Those of earlier runs are never removed; see `superseded_folders`.
@@ -50,12 +63,8 @@ class VersionedTable:
     def _pointer(self) -> _Pointer:
         return _Pointer(**(storage.read_json(self._spark, f"{self._path}/current.json") or {}))
 
-    def _folder(self, version: str, partition: str) -> str:
-        return f"{self._path}/versions/{version}/part={partition}"
-
-    def _partitions_in(self, version: str) -> list[str]:
-        names = storage.list_names(self._spark, f"{self._path}/versions/{version}")
-        return [name.removeprefix("part=") for name in names]
+    def _folder(self, version: str) -> str:
+        return f"{self._path}/versions/{version}"
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
@@ -79,19 +88,22 @@ class VersionedTable:
         if pointer.schema is None:
             raise MissingInputError(f"There is no table at {self._path}.")
         schema = StructType.fromJson(pointer.schema)
-        wanted = [name for name in pointer.versions if partitions is None or name in partitions]
+        wanted = {name: folder for name, folder in pointer.versions.items() if partitions is None or name in partitions}
         if not wanted:
             return literal_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*(self._folder(pointer.versions[name], name) for name in wanted))
+        reader = self._spark.read.schema(schema.add("slot", "string"))
+        stored = reader.parquet(*map(self._folder, sorted(set(wanted.values()))))
+        return stored.where(F.col("slot").isin([f"{version}/{name}" for name, version in wanted.items()])).drop("slot")
 
     def replace(self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None) -> None:
         """Make `rows` the whole content of the partitions they fall in, and empty the rest of `partitions`."""
         if self.has_batch(batch_id):
             return
         version = storage.OwnFolder(self._spark, f"{self._path}/versions")
-        arranged = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        arranged.write.parquet(version.path, mode="append", partitionBy="part")
-        written = self._partitions_in(version.name)
+        slotted, seen = rows.withColumn("slot", F.concat(F.lit(f"{version.name}/"), self._partition)), Observation()
+        arranged = slotted.hint("rebalance", "slot").sortWithinPartitions("slot")
+        arranged.observe(seen, F.collect_set("slot").alias("slots")).write.parquet(version.path, mode="append")
+        written = sorted(slot.removeprefix(f"{version.name}/") for slot in seen.get["slots"])
         previous = self._pointer()
         untouched = {name: folder for name, folder in previous.versions.items() if name not in partitions}
         pointer = _Pointer(
@@ -135,12 +147,17 @@ class VersionedTable:
         finally:
             changes.unpersist()
 
+    def update_to(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make `rows` the whole table, rewriting only the partitions that differ. `rows` is read several times."""
+        if not self.partitions():
+            self.replace(rows, (), batch_id)
+            return
+        stored = self.read()
+        changed = self._partitions_of(rows.exceptAll(stored).union(stored.exceptAll(rows)))
+        self.replace(rows.where(self._partition.isin(changed)), changed, batch_id)
+
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer points to, for a retention job to remove while no writer runs."""
-        current = self._pointer().versions
-        return [
-            self._folder(version, partition)
-            for version in storage.list_names(self._spark, f"{self._path}/versions")
-            for partition in self._partitions_in(version)
-            if current.get(partition) != version
-        ]
+        in_use = set(self._pointer().versions.values())
+        versions = storage.list_names(self._spark, f"{self._path}/versions")
+        return [self._folder(version) for version in versions if version not in in_use]

@@ -5,5 +5,5 @@ it stops. Started again with the same output folder, it resumes where it was. `P
 
 In these tables a row counts however late it arrives, so no watermark could ever close a window and a state store
 would grow for ever. The running totals are therefore kept in the tables themselves, of which a batch rewrites only
-the months it touches. Only the append-only feed of `export` sets a limit to lateness, and so uses a watermark.
+the days it touches. Only the append-only feed of `export` sets a limit to lateness, and keeps later rows apart.
 """

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuewatch.functions.times import DAY, utc_date
+from valuewatch.functions.times import DAY
 from valuewatch.operators.accuracy import measured_sales, priced_predictions, priced_sales, summed_pairs
 from valuewatch.operators.execution import measure_stored
 from valuewatch.operators.joins import lookup
@@ -13,12 +13,12 @@ from valuewatch.sources import sinks, storage
 from valuewatch.sources.prediction_log import follow_log
 from valuewatch.sources.tables import read_stream, read_table
 from valuewatch.streaming.runner import CATCH_UP, Pace, RunningTotals, Total, run_stream
+from valuewatch.streaming.waiting import BUCKETS, WaitingEvents
 
 MATCH_DAYS = 180
 
 _PREDICTION, _SALE = "prediction", "sale"
 _TIME_AND_PRICE = {_PREDICTION: ("predicted_at", "prediction_yen"), _SALE: ("sold_at", "sale_price_yen")}
-_WAITING_SCHEMA = "external_id string, at timestamp, price double, side string, month date, batch_id bigint"
 _MATCH_SCHEMA = """
     external_id string, predicted_at timestamp, sold_at timestamp, prediction_yen double, sale_price_yen double,
     abs_error double"""
@@ -46,28 +46,34 @@ def stream_live_mae(
 
 
 def stream_match_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_buckets: int = BUCKETS,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append to `matches.parquet` every prediction and sale of a listing within 180 days, whichever arrives first.
 
-    Both streams wait for their partners in `waiting.parquet`, by month. A stream-stream join would hold them in
-    its state for ever, with all rows of a much priced listing in one task.
+    Both streams wait for their partners in the `WaitingEvents` of the folder `waiting`, of which a batch reads only
+    its own listings' buckets. A stream-stream join would hold them in its state for ever, with all rows of a much
+    priced listing in one task.
     """
     folder = storage.output_folder(spark, output_dir, "stream_match_outcomes")
-    waiting_dir, matches_dir = f"{folder}/waiting.parquet", f"{folder}/matches.parquet"
+    waiting, matches_dir = WaitingEvents(spark, f"{folder}/waiting", n_buckets), f"{folder}/matches.parquet"
     served = follow_log(spark, data_dir, pace.files_per_batch)
     predictions = priced_predictions(served).withColumnRenamed("ts_utc", "predicted_at")
     sales = priced_sales(read_stream(spark, data_dir, "actuals", pace.files_per_batch)).where("sold_at IS NOT NULL")
     events = _as_events(predictions, _PREDICTION).union(_as_events(sales, _SALE))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.hint("rebalance", "side", "month"), waiting_dir, batch_id, "side", "month")
-        waiting = spark.read.schema(_WAITING_SCHEMA).parquet(waiting_dir)
-        new, old = waiting.where(F.col("batch_id") == batch_id), waiting.where(F.col("batch_id") < batch_id)
-        matches = _matches(_side(waiting, _PREDICTION), _side(new, _SALE))
-        if batch_id > 0:
-            matches = matches.union(_matches(_side(old, _SALE), _side(new, _PREDICTION)))
-        sinks.write_batch(matches, matches_dir, batch_id)
+        if waiting.has_batch(batch_id):
+            return
+        with waiting.admitting(batch, batch_id) as (new, old):
+            matches = _matches(_side(old.union(new), _PREDICTION), _side(new, _SALE))
+            if batch_id > 0:
+                matches = matches.union(_matches(_side(old, _SALE), _side(new, _PREDICTION)))
+            sinks.write_batch(matches, matches_dir, batch_id)
 
     run_stream(events, match, matches_dir, pace)
     return spark.read.schema(_MATCH_SCHEMA).parquet(matches_dir).drop("batch_id")
@@ -75,26 +81,19 @@ def stream_match_outcomes(
 
 def _as_events(rows: DataFrame, side: str) -> DataFrame:
     time, price = _TIME_AND_PRICE[side]
-    events = rows.selectExpr("external_id", f"{time} AS at", f"{price} AS price", f"'{side}' AS side")
-    return events.withColumn("month", F.trunc(utc_date(F.col("at")), "month"))
+    return rows.selectExpr("external_id", f"'{side}' AS side", f"{time} AS at", f"{price} AS price")
 
 
 def _side(events: DataFrame, side: str) -> DataFrame:
     time, price = _TIME_AND_PRICE[side]
-    return events.where(F.col("side") == side).selectExpr("external_id", "month", f"at AS {time}", f"price AS {price}")
-
-
-def _months_in_reach() -> dict[str, Column]:
-    """Aggregates for the first and the last month in which any of the events can have a partner."""
-    days = {"first": F.min("month") - MATCH_DAYS, "last": F.last_day(F.max("month")) + MATCH_DAYS}
-    return {name: F.trunc(day, "month").cast("string") for name, day in days.items()}
+    return events.where(F.col("side") == side).selectExpr("external_id", f"at AS {time}", f"price AS {price}")
 
 
 def _matches(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
     """Pair one side's waiting rows with the other's new ones. A small batch does not shuffle the waiting rows."""
-    news = measure_stored(arrived, **_months_in_reach())
-    in_reach = waiting.where(F.col("month").between(news.metrics["first"], news.metrics["last"])).drop("month")
-    pairs = lookup(in_reach, news, ["external_id"])
+    news = measure_stored(arrived, first=F.min("external_id"), last=F.max("external_id"))
+    in_range = waiting.where(F.col("external_id").between(news.metrics["first"], news.metrics["last"]))
+    pairs = lookup(in_range, news, ["external_id"], spread_by=("predicted_at", "sold_at"))
     return pairs.where(F.abs(F.unix_micros("sold_at") - F.unix_micros("predicted_at")) <= MATCH_DAYS * DAY).selectExpr(
         "external_id",
         "predicted_at",

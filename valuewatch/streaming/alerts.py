@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from valuewatch.functions.times import step_time, utc_date
 from valuewatch.operators import alerts
+from valuewatch.operators.execution import cached
 from valuewatch.sources import storage
 from valuewatch.sources.prediction_log import follow_log
-from valuewatch.sources.versioned import VersionedTable, by_month
+from valuewatch.sources.versioned import VersionedTable, by_day
 from valuewatch.streaming.runner import CATCH_UP, Pace, RunningTotals, Total, run_stream
 
 
@@ -20,33 +21,33 @@ def stream_alerts(
 ) -> DataFrame:
     """Keep the table `alerts` of the episodes that fired current; `resolved_at` is null while one is still firing.
 
-    The stream stores the counts of every 30-second tick, judges the months that a batch touched again, and pairs up
-    the ticks at which a rule changed. Pending hold times thus survive restarts, silent ticks are judged too, and
-    late rows correct past episodes.
+    The stream stores the counts of every 30-second tick, judges the days that a batch touched again, and pairs up the
+    ticks at which a rule changed. Pending hold times thus survive restarts, silent ticks are judged too, and late rows
+    correct past episodes. Only the days on which a changed episode began are rewritten.
     """
     table_dir = f"{storage.output_folder(spark, output_dir, 'stream_alerts')}/alerts"
-    month = by_month(utc_date(step_time(F.col("tick"), alerts.TICK)))
-    fired = VersionedTable(spark, table_dir)
-    ticks = VersionedTable(spark, f"{table_dir}/tick_counts", month)
-    changes = VersionedTable(spark, f"{table_dir}/rule_changes", month)
+    day, start_day = (by_day(utc_date(time)) for time in (step_time(F.col("tick"), alerts.TICK), F.col("started_at")))
+    fired = VersionedTable(spark, table_dir, start_day)
+    ticks = VersionedTable(spark, f"{table_dir}/tick_counts", day)
+    changes = VersionedTable(spark, f"{table_dir}/rule_changes", day)
     totals = RunningTotals(["tick"], {name: Total(F.sum, name) for name in alerts.COUNTS})
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         totals.add(ticks, alerts.tick_counts(batch), batch_id)
-        # The last minutes of a month are still seen by the first ticks of the next.
+        # The last minutes of a day are still seen by the first ticks of the next.
         affected = _with_neighbours(ticks.last_written(), +1)
         rejudged = alerts.rule_changes(ticks.read(_with_neighbours(affected, -1)))
-        changes.replace(rejudged.where(month.isin(affected)), affected, batch_id)
-        months = ticks.partitions()
-        episodes = alerts.episodes(changes.read(), *alerts.tick_span(ticks.read(months[:1] + months[-1:])))
-        fired.replace(episodes.where("fired_at IS NOT NULL").drop("ended_at"), fired.partitions(), batch_id)
+        changes.replace(rejudged.where(day.isin(affected)), affected, batch_id)
+        days = ticks.partitions()
+        episodes = alerts.episodes(changes.read(), *alerts.tick_span(ticks.read(days[:1] + days[-1:])))
+        with cached(episodes.where("fired_at IS NOT NULL").drop("ended_at")) as current:
+            fired.update_to(current, batch_id)
 
     stream = follow_log(spark, data_dir, pace.files_per_batch).select("ts_utc", "status", "latency_ms")
     run_stream(stream, judge, table_dir, pace)
     return fired.read()
 
 
-def _with_neighbours(months: list[str], direction: int) -> list[str]:
-    """The months, named by their first days, and the one after (+1) or before (-1) each."""
-    inside_neighbours = (date.fromisoformat(month) + timedelta(days=14 + 30 * direction) for month in months)
-    return sorted({*months, *(day.replace(day=1).isoformat() for day in inside_neighbours)})
+def _with_neighbours(days: list[str], direction: int) -> list[str]:
+    """The days, and the one after (+1) or before (-1) each."""
+    return sorted({*days, *((date.fromisoformat(day) + timedelta(direction)).isoformat() for day in days)})

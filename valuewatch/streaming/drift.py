@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuewatch.functions.homes import REQUEST_FEATURES
+from valuewatch.models.baselines import has_baseline, load_baseline, save_baseline
 from valuewatch.operators.drift import SCORE_COLUMNS, drift_scores
 from valuewatch.operators.execution import measure_stored
 from valuewatch.plans.monitoring.drift import stored_launch_baseline
 from valuewatch.sources import storage
 from valuewatch.sources.prediction_log import follow_log, read_log
-from valuewatch.sources.versioned import VersionedTable, by_month
+from valuewatch.sources.versioned import VersionedTable, by_day
 from valuewatch.streaming.runner import CATCH_UP, Pace, RunningTotals, Total, run_stream
 
 
@@ -24,23 +26,26 @@ def stream_daily_drift(
 ) -> DataFrame:
     """Keep each day's drift scores against the stored launch baseline current in the table `daily_drift`.
 
-    Scores cannot be added up but bucket counts can, so the stream keeps each day's counts and rescores the months
-    that received rows. See `stored_launch_baseline` for `baseline_dir`.
+    Scores cannot be added up but bucket counts can, so the stream keeps each day's counts and rescores the days that
+    received rows. The table keeps a copy of the baseline that it began with, so that all its counts have the same bins.
+    See `stored_launch_baseline` for `baseline_dir`.
     """
     folder = storage.output_folder(spark, output_dir, "stream_daily_drift")
-    baseline = stored_launch_baseline(read_log(spark, data_dir), folder, baseline_dir)
     table_dir, by = f"{folder}/daily_drift", ["event_date"]
-    scores = VersionedTable(spark, table_dir, by_month(F.col("event_date")))
-    counts = VersionedTable(spark, f"{table_dir}/bucket_counts", by_month(F.col("event_date")))
+    if not has_baseline(spark, table_dir):
+        save_baseline(stored_launch_baseline(read_log(spark, data_dir), folder, baseline_dir), table_dir)
+    baseline = load_baseline(spark, table_dir)
+    scores = VersionedTable(spark, table_dir, by_day(F.col("event_date")))
+    counts = VersionedTable(spark, f"{table_dir}/bucket_counts", by_day(F.col("event_date")))
     totals = RunningTotals([*by, "feature", "bucket"], {"n": Total(F.sum, "n")})
     baseline_counts = baseline.counts
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         totals.add(counts, baseline.count(batch, by), batch_id)
-        months = counts.last_written()
-        rescored = drift_scores(baseline_counts, measure_stored(counts.read(months)), baseline.features, by)
-        scores.replace(rescored.select(*by, *SCORE_COLUMNS), months, batch_id)
+        days = counts.last_written()
+        rescored = drift_scores(baseline_counts, measure_stored(counts.read(days)), baseline.features, by)
+        scores.replace(rescored.select(*by, *SCORE_COLUMNS), days, batch_id)
 
-    stream = follow_log(spark, data_dir, pace.files_per_batch).select(*by, *baseline.features.names)
+    stream = follow_log(spark, data_dir, pace.files_per_batch).select(*by, *REQUEST_FEATURES.names)
     run_stream(stream, rescore, table_dir, pace)
     return scores.read()

@@ -2,32 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.functions.labels import or_unknown
-from valuewatch.sources import storage
+from valuewatch.functions.times import MINUTE, step_at_or_before, step_time
+from valuewatch.operators.execution import cached
+from valuewatch.sources import sinks, storage
 from valuewatch.sources.prediction_log import follow_log
+from valuewatch.sources.versioned import VersionedTable
 from valuewatch.streaming.metrics import COUNTER_LABELS, WINDOW_MINUTES
-from valuewatch.streaming.runner import CATCH_UP, Pace
-
-LATENESS = "10 minutes"
-STATE_PARTITIONS = 8
+from valuewatch.streaming.runner import CATCH_UP, Pace, RunningTotals, Total, run_stream, tally
 
+LATENESS_MINUTES = 10
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream that first starts in this block keeps its state in `count` partitions, each stored after every batch."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+_POINTS = f"""
+    window_start timestamp, {", ".join(f"{name} string" for name in COUNTER_LABELS)},
+    n_requests bigint, mean_ms double, mean_price double"""
 
 
 def stream_metric_feed(
@@ -35,30 +26,58 @@ def stream_metric_feed(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    lateness: str = LATENESS,
-    state_partitions: int = STATE_PARTITIONS,
+    lateness_minutes: int = LATENESS_MINUTES,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each five-minute window's requests, mean latency and mean price to `metric_feed.parquet` once it closes.
 
-    There is one point per status, prefecture and property type. A window closes when the log has moved `lateness`
-    past its end, and a row that arrives after that is not in the feed. That keeps the state and the cost of a batch
-    small however long the stream runs. The tables of `streaming.metrics` count every row instead, and are corrected.
+    There is one point per status, prefecture and property type. A window closes when the log has moved
+    `lateness_minutes` past its end; until then it waits in the table `open_windows`. Rows that arrive for a closed
+    window are appended to `late_points.parquet`, summed in the same way. In whatever order the files come, the three
+    tables together count every dated row of the log exactly once.
     """
-    feed_dir = f"{storage.output_folder(spark, output_dir, 'stream_metric_feed')}/metric_feed.parquet"
-    labels = (or_unknown(name).alias(name) for name in COUNTER_LABELS)
-    points = (
-        follow_log(spark, data_dir, pace.files_per_batch)
-        .withWatermark("ts_utc", lateness)
-        .groupBy(F.window("ts_utc", f"{WINDOW_MINUTES} minutes"), *labels)
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.avg("latency_ms").alias("mean_ms"),
-            F.avg("prediction_yen").alias("mean_price"),
-        )
-        .select(F.col("window.start").alias("window_start"), *COUNTER_LABELS, "n_requests", "mean_ms", "mean_price")
+    folder = storage.output_folder(spark, output_dir, "stream_metric_feed")
+    feed_dir, waiting = f"{folder}/metric_feed.parquet", VersionedTable(spark, f"{folder}/open_windows")
+    totals = _window_totals()
+
+    def is_closed_by(windows: DataFrame) -> Column:
+        """The latest row is always in an open window, so those tell how far the log has moved."""
+        latest = F.lit(windows.agg(F.max("latest")).first()[0]).cast("long")
+        closing = F.unix_micros("window_start") + (WINDOW_MINUTES + lateness_minutes) * MINUTE
+        return F.coalesce(closing <= latest, F.lit(False))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if waiting.has_batch(batch_id):
+            return
+        with cached(totals.of(batch)) as arrived:
+            held = waiting.read() if waiting.partitions() else arrived.limit(0)
+            is_late = is_closed_by(held)
+            sinks.write_batch(arrived.where(is_late), f"{folder}/late_points.parquet", batch_id)
+            windows = totals.combine(held, arrived.where(~is_late))
+            is_closed = is_closed_by(windows)
+            sinks.write_batch(windows.where(is_closed), feed_dir, batch_id)
+            waiting.replace(windows.where(~is_closed), waiting.partitions(), batch_id)
+
+    window = WINDOW_MINUTES * MINUTE
+    stream = follow_log(spark, data_dir, pace.files_per_batch).select(
+        step_time(step_at_or_before(F.col("ts_utc"), window), window).alias("window_start"),
+        *(or_unknown(name).alias(name) for name in COUNTER_LABELS),
+        "ts_utc",
+        "latency_ms",
+        "prediction_yen",
     )
-    with _shuffle_partitions(spark, state_partitions):
-        query = pace.start(points.writeStream.format("parquet").option("path", feed_dir), f"{feed_dir}/_progress")
-    query.awaitTermination()
-    return spark.read.schema(points.schema).parquet(feed_dir)
+    run_stream(stream, publish, feed_dir, pace)
+    return spark.read.schema(_POINTS).parquet(feed_dir).drop("batch_id")
+
+
+def _window_totals() -> RunningTotals:
+    totals = {
+        "n_requests": tally(),
+        "n_timed": tally(F.col("latency_ms").isNotNull()),
+        "total_ms": Total(F.sum, "latency_ms"),
+        "n_priced": tally(F.col("prediction_yen").isNotNull()),
+        "total_price": Total(F.sum, "prediction_yen"),
+        "latest": Total(F.max, F.unix_micros("ts_utc")),
+    }
+    means = {"mean_ms": F.try_divide("total_ms", "n_timed"), "mean_price": F.try_divide("total_price", "n_priced")}
+    return RunningTotals(["window_start", *COUNTER_LABELS], totals, means)

@@ -18,9 +18,9 @@ def stream_ingest_log(
 ) -> DataFrame:
     """Do the work of `ingest_prediction_log` on each new log file, and reconcile the written flat log by day.
 
-    Each batch has its own subfolder within a date, so a replayed batch replaces itself. The batch job does not
-    write such subfolders: give each of the two its own output folder. A file is read once, so it must be complete
-    when it appears, as rotated logs are.
+    Each batch has its own subfolder within a date, which is published once, so other streams can follow the table.
+    The batch job does not write such subfolders: give each of the two its own output folder. A file is read once, so
+    it must be complete when it appears, as rotated logs are.
     """
     folder = storage.output_folder(spark, output_dir, "stream_ingest_log")
     log_dir, quarantine_dir = f"{folder}/{ingestion.FLAT_LOG_TABLE}", f"{folder}/{ingestion.QUARANTINE_TABLE}"

@@ -12,7 +12,7 @@ from valuewatch.functions.labels import UNKNOWN
 from valuewatch.functions.times import utc_date
 from valuewatch.sources import storage
 from valuewatch.sources.prediction_log import ERROR, SUCCESS, follow_log
-from valuewatch.sources.versioned import by_month
+from valuewatch.sources.versioned import by_day
 from valuewatch.streaming.runner import CATCH_UP, Pace, RunningTotals, Total, tally
 
 WINDOW_MINUTES = 5
@@ -29,8 +29,8 @@ def _in_windows(rows: DataFrame, slide_minutes: int = WINDOW_MINUTES) -> DataFra
     return rows.withColumn("window_start", window["start"])
 
 
-def _by_window_month() -> Column:
-    return by_month(utc_date(F.col("window_start")))
+def _by_window_day() -> Column:
+    return by_day(utc_date(F.col("window_start")))
 
 
 def stream_request_counters(
@@ -62,7 +62,7 @@ def stream_daily_rollup(
     means = {"mean_ms": F.try_divide("total_ms", "n_timed"), "mean_price": F.try_divide("total_price", "n_priced")}
     rows = follow_log(spark, data_dir, pace.files_per_batch).select(*keys, "latency_ms", "prediction_yen")
     rollup, table_dir = RunningTotals(keys, totals, means), _table_dir(spark, output_dir, "daily_rollup")
-    table = rollup.follow(rows.fillna(UNKNOWN, labels), table_dir, pace, by_month(F.col("event_date")))
+    table = rollup.follow(rows.fillna(UNKNOWN, labels), table_dir, pace, by_day(F.col("event_date")))
     return table.select(*keys, "n_predictions", "mean_ms", "max_ms", "mean_price", "min_price", "max_price")
 
 
@@ -89,7 +89,7 @@ def stream_request_rates(
     }
     stream = follow_log(spark, data_dir, pace.files_per_batch).select("ts_utc", "status")
     table = RunningTotals(["window_start"], totals, rates).follow(
-        stream, _table_dir(spark, output_dir, "request_rates"), pace, _by_window_month(), prepare=slide
+        stream, _table_dir(spark, output_dir, "request_rates"), pace, _by_window_day(), prepare=slide
     )
     return table.select("window_start", "n_requests", *rates)
 
@@ -106,7 +106,7 @@ def stream_prefecture_rates(
     per_second = F.col("n_predictions") / WINDOW_SECONDS
     rates = RunningTotals(["window_start", "prefecture"], {"n_predictions": tally()}, {"per_second": per_second})
     stream = _successes(spark, data_dir, pace, "prefecture").fillna(UNKNOWN, ["prefecture"])
-    return rates.follow(stream, _table_dir(spark, output_dir, "prefecture_rates"), pace, _by_window_month())
+    return rates.follow(stream, _table_dir(spark, output_dir, "prefecture_rates"), pace, _by_window_day())
 
 
 def _bucketed(
@@ -129,7 +129,7 @@ def stream_latency_quantiles(
         _successes(spark, data_dir, pace, "latency_ms").where("latency_ms IS NOT NULL"),
         _table_dir(spark, output_dir, "latency_quantiles"),
         pace,
-        _by_window_month(),
+        _by_window_day(),
     )
     return table.select("window_start", "n", *fractions)
 
@@ -145,6 +145,6 @@ def stream_price_quantiles(
         _successes(spark, data_dir, pace, "prediction_yen").where("prediction_yen IS NOT NULL"),
         _table_dir(spark, output_dir, "price_quantiles"),
         pace,
-        _by_window_month(),
+        _by_window_day(),
     )
     return table.select("window_start", "n", *figures)

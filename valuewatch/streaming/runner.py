@@ -65,10 +65,15 @@ class RunningTotals:
 
     def add(self, table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
         """Add one batch of rows to the table."""
+        table.merge(self.of(rows), self.combine, batch_id)
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The totals of some rows."""
         sums = (total.aggregate(total.of).alias(name) for name, total in self.totals.items())
-        table.merge(self._with_figures(rows.groupBy(*self.keys).agg(*sums)), self._combine, batch_id)
+        return self._with_figures(rows.groupBy(*self.keys).agg(*sums))
 
-    def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The totals of two tables of totals."""
         sums = (total.aggregate(name).alias(name) for name, total in self.totals.items())
         return self._with_figures(stored.unionByName(arrived).groupBy(*self.keys).agg(*sums))
 

@@ -32,7 +32,7 @@ def stream_score_requests(
     def price(batch: DataFrame, _: int) -> None:
         # Spark does not merge the shuffle partitions of rows that it caches.
         with cached(requests.validate(batch).coalesce(task_count(batch))) as checked:
-            log_predictions(model, checked, folder)
+            log_predictions(model.price(checked), checked, folder)
 
     log_dir = f"{folder}/{LOG_TABLE}"
     run_stream(read_stream(spark, data_dir, "price_requests", pace.files_per_batch), price, log_dir, pace)
