@@ -176,6 +176,11 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("is_wanted", F.explode(F.array(condition))).where("is_wanted").drop("is_wanted")
 
 
+def split_generated_code(rows: DataFrame) -> DataFrame:
+    """Start a new generated method here. The JVM never compiles one of over 8,000 bytes, but interprets it."""
+    return where_parsed(rows, F.lit(True))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:

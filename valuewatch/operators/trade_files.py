@@ -12,7 +12,7 @@ from valuewatch.functions import homes
 from valuewatch.functions.numbers import parse_number
 from valuewatch.functions.times import parse_date
 from valuewatch.operators.csv_files import CsvFiles
-from valuewatch.operators.execution import where_parsed
+from valuewatch.operators.execution import split_generated_code, where_parsed
 from valuewatch.sources.csv_text import cell_at, header_position
 
 # The columns of a normalized trade, each with the headers that may hold it, the preferred first.
@@ -134,10 +134,9 @@ def _stated_or(name: str, derived: Column, stated: Column | None = None) -> Colu
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Bring `priced_records` to the shape that cleaning takes. A column that a file states is never derived."""
-    # This kind of filter also splits the generated code, which would otherwise be too large for the JIT compiler.
     present = where_parsed(records, F.col("record_no").isNotNull())
     numbers = (*_NUMBERS, "effective_area_m2", "building_age_years", "is_tokyo")
-    typed = _with_numbers(present, [name for name in numbers if name not in _PRICE_NUMBERS])
+    typed = split_generated_code(_with_numbers(present, [name for name in numbers if name not in _PRICE_NUMBERS]))
     land_area, floor_area, area = F.col("area_m2"), F.col("total_floor_area_m2"), F.col("effective_area_m2")
     traded_on, flag = F.col("transaction_date"), F.col("is_tokyo")
     derived_area = (
