@@ -27,7 +27,12 @@ Columns = Mapping[str, Any]
 
 # Working arrays take some tens of bytes per byte of text, and are fastest while they fit the processor's cache.
 PORTION_BYTES = 1 << 19
+# A batch is held several times over outside the heap, by the executor and by its Python worker.
+ARROW_BATCH_BYTES = 2 << 20
 
+# Rows with few or no bytes are not gathered beyond this number.
+_ENOUGH_ROWS = 10_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = "valuewatch"
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -40,8 +45,13 @@ def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, once per application, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library's code to the executors, once per application, so that they need not have it installed.
+
+    Also bounds Arrow batches by `ARROW_BATCH_BYTES`, unless the session has a bound of its own.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
     if spark.sparkContext in _shipped_to:
         return
     content = io.BytesIO()
@@ -67,16 +77,22 @@ def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def map_partitions(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """`mapInArrow` for a function that yields its columns by name, in any form that `to_batch` takes."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result = arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (to_batch(columns, result) for columns in function(batches)), schema)
 
 
 def in_portions(batches: Batches, column: str = "text", limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most `limit` bytes of a binary column, or else one row. None is empty."""
-    for batch in batches:
-        for rows in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
-            yield batch[rows]
+    """Recut batches so that each holds up to `limit` bytes of a binary column, or else one row. None is empty."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        joined = pa.concat_batches([*waiting, batch])
+        *full, last = portions(pc.binary_length(joined[column]).fill_null(0).to_numpy(), limit)
+        yield from (joined[rows] for rows in full)
+        waiting = [joined[last]]
+        if len(waiting[0]) >= _ENOUGH_ROWS:
+            yield waiting.pop()
+    yield from waiting
 
 
 def map_texts(

@@ -30,7 +30,7 @@ from valuewatch.operators.execution import measure_stored, stage
 from valuewatch.operators.joins import attach
 from valuewatch.sources import storage
 
-_ENCODE_BYTES = 6 << 20
+_ENCODE_BYTES = 2 << 20
 _ROW_GROUP_BYTES = 8 << 20
 _CHUNKS = """shard int, offset long, n_ids int, n_bytes long, planes array<binary>,
     doc_ids array<long>, doc_offsets array<long>, doc_lengths array<long>"""

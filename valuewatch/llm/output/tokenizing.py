@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from valuewatch.errors import MissingInputError
 from valuewatch.llm.common.arrays import bounds_of, from_binary, to_binary, to_lists
+from valuewatch.llm.common.words import hash_ranges
 
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 32 << 20
 
 _PIECES_PER_CALL = 256
 # Every kind of place where `_cut` cuts, among the spacing and punctuation that tokenizers treat specially.
@@ -33,6 +36,57 @@ def shared_encoder(definition: bytes) -> Encoder:
     return Encoder(definition)
 
 
+class _PieceCache:
+    """The ids of pieces of text. A piece is found by its hash, and then compared byte for byte.
+
+    When the pieces and their ids pass `CACHE_BYTES`, those not asked for again since the last such time are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], id_type: pa.DataType) -> None:
+        self._encode = encode
+        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(id_type))
+        self._is_reused = np.empty(0, bool)
+        # The hashes in ascending order, and the place of each among the pieces.
+        self._hashes, self._places = np.empty(0, np.uint32), np.empty(0, np.int32)
+
+    def ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids of each of these distinct pieces."""
+        data, bounds = from_binary(pieces)
+        hashes = hash_ranges(data, bounds[:-1], np.diff(bounds)).astype(np.uint32)
+        order = np.argsort(hashes)
+        pieces, hashes = pieces.cast(pa.binary()).take(order), hashes[order]
+        ranks, places = np.searchsorted(self._hashes, hashes), np.full(len(pieces), -1, np.int32)
+        if len(self._pieces):
+            nearest = self._places.take(ranks, mode="clip")
+            is_known = pc.equal(self._pieces.take(nearest), pieces).to_numpy(zero_copy_only=False)
+            places[is_known] = nearest[is_known]
+            self._is_reused[places[is_known]] = True
+
+        is_new = places < 0
+        places[is_new] = self._learn(pieces.filter(is_new), hashes[is_new], ranks[is_new])
+        places[order] = places.copy()
+        ids = self._ids.take(places)
+        if self._pieces.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._forget()
+        return ids
+
+    def _learn(self, pieces: pa.Array, hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        places = len(self._pieces) + np.arange(len(pieces))
+        ids = (self._encode(pieces[at : at + _PIECES_PER_CALL]) for at in range(0, len(pieces), _PIECES_PER_CALL))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._ids = pa.concat_arrays([self._ids, *ids])
+        self._is_reused = np.append(self._is_reused, np.zeros(len(pieces), bool))
+        self._hashes, self._places = np.insert(self._hashes, ranks, hashes), np.insert(self._places, ranks, places)
+        return places
+
+    def _forget(self) -> None:
+        stays, entry_stays = self._is_reused, self._is_reused[self._places]
+        self._pieces, self._ids = self._pieces.filter(stays), self._ids.filter(stays)
+        self._hashes = self._hashes[entry_stays]
+        self._places = (np.cumsum(stays, dtype=np.int32) - 1)[self._places[entry_stays]]
+        self._is_reused = np.zeros(len(self._pieces), bool)
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never padded or truncated.
 
@@ -44,7 +98,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._cache = _PieceCache(self._encode_pieces, pa.from_numpy_dtype(self._id_type))
         probe = pa.array([_PROBE.encode()])
         self.uses_cache = np.array_equal(self._encode_by_piece(probe)[0], self._encode_whole(probe)[0])
 
@@ -58,27 +113,20 @@ class Encoder:
 
     def _encode_by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = from_binary(texts)
-        cuts, n_known = _cut(data, bounds), len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, to_binary(data, cuts)]).dictionary_encode()
-        new = coded.dictionary[n_known:]
-        learnt = (self._encode_pieces(new[at : at + _PIECES_PER_CALL]) for at in range(0, len(new), _PIECES_PER_CALL))
-        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *learnt])
-
-        used = coded.indices[n_known:]
-        ids = self._ids.take(used)
-        if self._pieces.nbytes + self._ids.nbytes > CACHE_BYTES:
-            recent = used.unique()
-            self._pieces, self._ids = self._pieces.take(recent), self._ids.take(recent)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
+        cuts = _cut(data, bounds)
+        coded = to_binary(data, cuts).dictionary_encode()
+        ids = self._cache.ids_of(coded.dictionary).take(coded.indices)
+        id_bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        return ids.values.to_numpy().astype(np.uint32), id_bounds.astype(np.int64)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         encoding = self._tokenizer.encode(_strings(pieces), is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-        return to_lists(np.array(encoding.ids, np.uint32), bounds_of(counts))
+        return to_lists(np.array(encoding.ids, self._id_type), bounds_of(counts))
 
 
 def _strings(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
 
 
 def _cut(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
