@@ -2,7 +2,7 @@
 
 import pytest
 
-from valuewatch.llm.common import components
+from valuewatch.llm.common import components, firsts
 from valuewatch.llm.dedup import exact, lsh_forest, repeats
 from valuewatch.operators import joins
 
@@ -12,6 +12,7 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 40)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 150)
+    monkeypatch.setattr(firsts, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(exact, "COMBINE_BYTES", 500)
     monkeypatch.setattr(exact, "SUBTREES", 2)
     monkeypatch.setattr(lsh_forest, "SLICE_ROWS", 16)

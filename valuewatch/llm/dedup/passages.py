@@ -17,12 +17,13 @@ from valuewatch.llm.common import arrays
 from valuewatch.llm.common.arrays import bounds_of, changes, ranges, row_numbers, rows_at
 from valuewatch.llm.common.batches import Batches, Columns, in_portions, map_partitions, map_texts
 from valuewatch.llm.common.documents import document_bytes
+from valuewatch.llm.common.firsts import with_first_place
 from valuewatch.llm.common.spans import SPANS_TYPE, covered, cut_out, merge_spans, span_list
 from valuewatch.llm.common.words import Words, hash_runs
 from valuewatch.llm.dedup.compact_windows import band_signatures
 from valuewatch.llm.dedup.shingles import exact_threshold
 from valuewatch.operators.execution import Workspace, spread, stage
-from valuewatch.operators.joins import attach, lookup, salted_join
+from valuewatch.operators.joins import attach, salted_join
 
 _BLOCK_PASSAGES = 128
 _WORD_BYTES = 4
@@ -132,14 +133,8 @@ def _sign_passages(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
 
 def _after_first(rows: DataFrame, keys: Sequence[str], work: Workspace) -> DataFrame:
     """The rows that are not at the first `doc_id` and `position` of their key, with that as `source_id` and `shift`."""
-    repeated = work.stage(rows.groupBy(*keys).count().where("count > 1").select(*keys))
-    work.release_shuffles()
-    rivals = work.stage(lookup(rows, repeated, keys)).rows
-    work.release_shuffles()
-    first = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position")))
-    firsts = work.stage(rivals.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*"))
     shift = (F.col("source_position") - F.col("position")).cast("long")
-    return lookup(rivals, firsts, keys).withColumn("shift", shift).where("source_id != doc_id OR shift != 0")
+    return with_first_place(rows, keys, work).withColumn("shift", shift).where("source_id != doc_id OR shift != 0")
 
 
 def _with_words(candidates: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
