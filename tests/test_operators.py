@@ -93,7 +93,8 @@ def test_salting_spreads_exact_copies_over_tasks(spark, nothing_is_small, partit
 
 def test_a_key_that_is_hot_only_by_its_pairs_is_salted(spark, monkeypatch, partitions_stay_apart):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
-    left, right = (spark.range(900, numPartitions=1).selectExpr("'hot' AS key", f"id AS {name}") for name in "ab")
+    # Spark would join two sides that it knows to be single partitions without any shuffle.
+    left, right = (spark.range(900, numPartitions=2).selectExpr("'hot' AS key", f"id AS {name}") for name in "ab")
     joined = joins.salted_join(left, right, ["key"], spread_by=["a", "b"])
     sizes = [size for (size,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(sizes) == 900**2 > 3 * max(sizes)

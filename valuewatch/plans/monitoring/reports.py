@@ -40,7 +40,7 @@ _BAD_INPUT = (MissingInputError, InvalidInputError)
 # Spark's error conditions for a file that is absent, damaged or of the wrong type.
 _BAD_FILE = re.compile(
     r"\[(PATH_NOT_FOUND|FAILED_READ_FILE\.(FILE_NOT_EXIST|CANNOT_READ_FILE_FOOTER|PARQUET_COLUMN_DATA_TYPE_MISMATCH))\]"
-    r"|ParquetDecodingException"
+    r"|ParquetDecodingException|is not a Parquet file"
 )
 
 
