@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuewatch.operators.execution import Materialized, checkpoint, measure
+from valuewatch.operators.execution import Materialized, checkpoint, measure, stage
 from valuewatch.operators.joins import lookup
 from valuewatch.sources.tables import literal_table
 
@@ -37,7 +37,8 @@ def solve(entries: DataFrame) -> DataFrame:
 
 
 def _measured(entries: DataFrame) -> Materialized:
-    return measure(entries, n_terms=F.count_if(F.col("other").isNull()))
+    # A checkpoint would keep the estimated size, whose digits multiply with every elimination until planning stalls.
+    return stage(entries, n_terms=F.count_if(F.col("other").isNull()))
 
 
 def _solve_directly(entries: DataFrame) -> DataFrame:
