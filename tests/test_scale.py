@@ -3,6 +3,7 @@
 import math
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,29 @@ def test_many_crowded_listings_among_a_million_sales_stay_linear(spark):
     assert (n_matches, mae) == (n_listings * size**2, pytest.approx((size**2 - 1) / (3 * size)))
 
 
+def test_sales_up_to_a_deadline_are_measured_without_listing_their_pairs(spark):
+    size = 5000
+    sales = spark.range(size).selectExpr(
+        "'' AS external_id",
+        "double(id * 37 % 1009) AS sale_price_yen",
+        "if(id % 50 > 0, timestamp_seconds(id * 7 % 3001), NULL) AS ts_utc",
+    )
+    predictions = spark.range(size).selectExpr(
+        "'' AS external_id", "double(id % 800) AS prediction_yen", "timestamp_seconds(id % 3200 - 100) AS deadline"
+    )
+    pairs = accuracy.pairs_by_deadline(predictions, sales.union(sales)).toArrow().to_pandas()
+    assert len(pairs) <= 2 * accuracy.CROWDED_PRICES * size
+
+    numbers = np.arange(size)
+    dated = numbers[numbers % 50 > 0, None]
+    is_timely = dated * 7 % 3001 <= numbers % 3200 - 100
+    total_error = np.abs(dated * 37 % 1009 - numbers % 800)[is_timely].sum()
+    timely, late = (pairs[pairs.is_timely.eq(value)] for value in (True, False))
+    assert (timely.copies.sum(), late.copies.sum()) == (2 * is_timely.sum(), 2 * (~is_timely).sum())
+    assert pairs.copies.sum() == 2 * size**2
+    assert (timely.copies * timely.abs_error).sum() == pytest.approx(2 * total_error, rel=1e-12)
+
+
 @pytest.mark.parametrize("name", ["top_wards", "best_worst_wards"])
 def test_time_windows_and_nested_columns_reach_the_scan(spark, small_dir, everything_is_large, name):
     [scan] = [line for line in physical_plan(JOBS[name](spark, small_dir)).splitlines() if "prediction_log" in line]

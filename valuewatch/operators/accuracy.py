@@ -3,7 +3,7 @@
 A *pair* is a prediction and a reported sale of the same listing, both with a finite price. A listing that was
 priced or reported several times gives every combination. `pair_up` lists the pairs. `summed_pairs` yields the same
 `error_metrics` without listing those of a *crowded* listing, one with very many different prices, such as a
-placeholder id that many clients and reporters share.
+placeholder id that many clients and reporters share. `pairs_by_deadline` does so for the sales up to a deadline.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuewatch.functions.numbers import is_finite
-from valuewatch.operators.execution import Materialized, measure
+from valuewatch.operators.execution import Materialized, checkpoint, measure
 from valuewatch.operators.joins import lookup
 from valuewatch.operators.ranking import with_running_sums
 
@@ -70,7 +70,7 @@ def collapsed_pairs(predictions: DataFrame, sales: DataFrame | Materialized) ->
 
 @dataclass(frozen=True)
 class MeasuredSales:
-    """Stored `counted_sales`, and the ids of the listings that have over `CROWDED_PRICES` different prices."""
+    """Stored `counted_sales`, and the ids of the listings that have over `CROWDED_PRICES` rows there."""
 
     counted: Materialized
     crowded: Materialized
@@ -78,7 +78,10 @@ class MeasuredSales:
 
 def measured_sales(actuals: DataFrame) -> MeasuredSales:
     """Count and store the reported sales for `summed_pairs`."""
-    counted = measure(counted_sales(actuals))
+    return _with_crowded(measure(counted_sales(actuals)))
+
+
+def _with_crowded(counted: Materialized) -> MeasuredSales:
     listings = counted.rows.groupBy("external_id").agg((F.count("*") > CROWDED_PRICES).alias("is_crowded"))
     return MeasuredSales(counted, measure(listings.where("is_crowded")))
 
@@ -136,6 +139,59 @@ def _errors_by_range(predicted: DataFrame, sales: DataFrame, band_starts: Column
     return means.withColumns(uneven).drop("yen", "squares", "inverses")
 
 
+def pairs_by_deadline(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Flat log rows with a `deadline`, without their id, and the `copies` of their pairs by whether each `is_timely`.
+
+    That is true for a sale at or before the deadline, and null for one without a date. Timely rows also have their
+    pairs' mean `abs_error`. The rows for a prediction of a crowded listing grow with the logarithm of its sales.
+    """
+    sales = _with_crowded(measure(counted_sales(actuals, "sold_at")))
+    columns = [*predictions.drop("external_id").columns, "is_timely", "copies", "abs_error"]
+
+    def listed(counted: Materialized) -> DataFrame:
+        return pair_up(predictions, counted).withColumn("is_timely", F.expr("sold_at <= deadline")).select(columns)
+
+    if not sales.crowded.n_rows:
+        return listed(sales.counted)
+    marked = lookup(sales.counted.rows, sales.crowded, ["external_id"], "left")
+    ordinary = sales.counted.narrowed(lambda _: marked.where("is_crowded IS NULL").drop("is_crowded"))
+    asked = lookup(priced_predictions(predictions), sales.crowded, ["external_id"]).groupBy(predictions.columns).count()
+    ranked = _rank_by_time(asked, marked.where("is_crowded"))
+    untimely = ranked.where("copies IS NULL").selectExpr(
+        *asked.columns,
+        "stack(2, false, dated_total - dated_before, boolean(NULL), copies_total - dated_total) AS (is_timely, copies)",
+    )
+    timely = _timely_pairs(ranked, asked.columns).withColumn("is_timely", F.lit(True))
+    summed = timely.unionByName(untimely.where("copies > 0"), allowMissingColumns=True)
+    return listed(ordinary).union(summed.withColumn("copies", F.expr("copies * count")).select(columns))
+
+
+def _rank_by_time(predictions: DataFrame, sales: DataFrame) -> DataFrame:
+    """The rows of both sides, with the number of the listing's earlier dated sales as `rank_before`.
+
+    A prediction has no `copies`, and stands at its deadline, after the sales of that instant.
+    """
+    is_dated, copies = F.col("sold_at").isNotNull().cast("long"), F.col("copies")
+    order = [F.coalesce("sold_at", "deadline"), copies.isNull(), F.coalesce("sale_price_yen", "prediction_yen")]
+    points = sales.unionByName(predictions, allowMissingColumns=True)
+    terms = {"rank": is_dated, "dated": is_dated * copies, "copies": copies}
+    return checkpoint(with_running_sums(points, ["external_id"], order, **terms))
+
+
+def _timely_pairs(ranked: DataFrame, prediction_columns: list[str]) -> DataFrame:
+    """`summed_pairs` of each prediction with the dated sales of a lower rank.
+
+    The lower of two ranks has a 0 at the highest bit in which they differ. So each such pair lies in exactly one
+    *block*, named by that bit and the bits above it, and a block can be treated as a listing of its own.
+    """
+    bits = ranked.withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("rank_total")) - 1)))
+    block = F.expr("concat_ws(':', string(bit), string(shiftright(rank_before, bit + 1)), external_id)")
+    blocks, is_later = bits.withColumn("external_id", block), F.getbit("rank_before", "bit") == 1
+    earlier = blocks.where(F.col("sold_at").isNotNull() & ~is_later).groupBy("external_id", "sale_price_yen")
+    later = blocks.where(F.col("copies").isNull() & is_later).select(prediction_columns)
+    return summed_pairs(later, _with_crowded(measure(earlier.agg(F.sum("copies").alias("copies")))))
+
+
 def error_metrics(*names: str) -> list[Column]:
     """Aggregates over `summed_pairs` or pairs with `counted_sales`: any of n_matches, mae, rmse, bias and mape."""
     return [F.expr(f"{_ERROR_METRICS[name]} AS {name}") for name in names]

@@ -13,11 +13,10 @@ from valuewatch.functions.numbers import finite
 from valuewatch.functions.times import add_utc_months, utc_date
 from valuewatch.operators.accuracy import (
     Bands,
-    collapsed_pairs,
-    counted_sales,
     error_metrics,
     measured_sales,
     pair_up,
+    pairs_by_deadline,
     priced_predictions,
     priced_sales,
     summed_pairs,
@@ -133,10 +132,9 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each property type only on sales closed within six months of the prediction, and count the rest."""
-    is_fresh = F.col("sold_at") <= add_utc_months(F.col("ts_utc"), FRESH_MONTHS)
-    served = read_log(spark, data_dir).rows.select("external_id", "ts_utc", "property_type", "prediction_yen")
-    sales = counted_sales(read_table(spark, data_dir, "actuals"), "sold_at")
-    pairs = collapsed_pairs(served, sales).withColumn("is_fresh", is_fresh)
+    deadline = add_utc_months(F.col("ts_utc"), FRESH_MONTHS).alias("deadline")
+    served = read_log(spark, data_dir).rows.select("external_id", "property_type", "prediction_yen", deadline)
+    pairs = pairs_by_deadline(served, read_table(spark, data_dir, "actuals")).withColumnRenamed("is_timely", "is_fresh")
     return pairs.groupBy(or_unknown("property_type").alias("property_type")).agg(
         F.expr("sum(if(is_fresh, copies, 0)) AS n_fresh"),
         F.expr("sum(if(NOT is_fresh, copies, 0)) AS n_stale"),
