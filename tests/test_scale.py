@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import add_rows, assert_same_rows, at, physical_plan, prediction, restatements, run_sql
 from valuewatch.catalog import jobs
 from valuewatch.functions.numbers import NUMBER_TEXT, PLAIN_NUMBER_TEXT
-from valuewatch.operators import accuracy, joins, quantiles, responses, trade_files, trades
+from valuewatch.operators import accuracy, error_median, joins, quantiles, responses, trade_files, trades
 from valuewatch.operators.csv_files import CsvTexts
 from valuewatch.sources.prediction_log import parse_lines, read_log
 from valuewatch.sources.tables import read_table
@@ -80,6 +80,32 @@ def test_many_crowded_listings_among_a_million_sales_stay_linear(spark):
     assert (n_matches, mae) == (n_listings * size**2, pytest.approx((size**2 - 1) / (3 * size)))
 
 
+def test_the_median_error_of_crowded_listings_is_exact_and_lists_few_pairs(spark, monkeypatch):
+    draw, size = np.random.default_rng(3), 2000
+    sold = {"": draw.integers(0, 10**6, size) / 4, "tied": np.arange(150.0).repeat(2), "plain": np.array([0, 7.0, 9e5])}
+    predicted = [
+        ("mixed", "", draw.random(size) * 3e5),
+        ("mixed", "plain", draw.random(501) * 1e6),
+        ("ties", "tied", np.arange(150.0).repeat(3)),
+        ("far middles", "tied", np.array([75.0, 1e5])),
+        ("ordinary", "plain", np.array([7.0])),
+    ]
+    sales = [(listing, price) for listing, prices in sold.items() for price in prices.tolist()]
+    sales = accuracy.measured_sales(spark.createDataFrame(sales, "external_id string, sale_price_yen double"))
+    rows = [(kind, listing, price) for kind, listing, prices in predicted for price in prices.tolist()]
+    rows += [("unsold", "other", 1.0), ("mixed", None, 1.0), ("mixed", "", None)]
+    predictions = spark.createDataFrame(rows, "kind string, external_id string, prediction_yen double")
+    listed = []
+    monkeypatch.setattr(error_median, "with_errors", lambda pairs: listed.append(pairs) or accuracy.with_errors(pairs))
+    medians = dict(map(tuple, error_median.median_errors(predictions, sales, ["kind"]).collect()))
+
+    errors = {}
+    for kind, listing, prices in predicted:
+        errors.setdefault(kind, []).append(np.abs(prices[:, None] - sold[listing]).ravel())
+    assert medians == {kind: np.median(np.concatenate(parts)) for kind, parts in errors.items()}
+    assert listed[0].count() <= 2 * error_median.LISTED_PER_PREDICTION * len(rows) < size**2 / 4
+
+
 def test_sales_up_to_a_deadline_are_measured_without_listing_their_pairs(spark):
     size = 5000
     sales = spark.range(size).selectExpr(

@@ -12,13 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.functions.labels import filter_choices
-from valuewatch.operators.accuracy import (
-    collapsed_pairs,
-    error_metrics,
-    measured_sales,
-    summed_pairs,
-    ward_errors,
-)
+from valuewatch.operators.accuracy import error_metrics, measured_sales, summed_pairs, ward_errors
+from valuewatch.operators.error_median import median_errors
 from valuewatch.operators.execution import run_together
 from valuewatch.operators.histogram import histograms
 from valuewatch.operators.quantiles import describe
@@ -137,12 +132,10 @@ def live_metrics(
     shown = read_log(spark, data_dir).date_range(first_date, last_date)
     shown = shown.select("external_id", *FILTERS, "prediction_yen")
     sales = measured_sales(read_table(spark, data_dir, "actuals"))
-    # The median needs every distinct error, but they only stream through its histograms and are never stored.
-    errors = _under_every_filter(collapsed_pairs(shown, sales.counted), FILTERS)
-    medians = describe(errors, FILTERS, "abs_error", {"median_error": 0.5}, weight="copies")
+    medians = median_errors(_under_every_filter(shown, FILTERS), sales, FILTERS)
     summed = _under_every_filter(summed_pairs(shown, sales), FILTERS)
     means = summed.groupBy(*FILTERS).agg(*error_metrics("n_matches", "mae", "rmse", "mape"))
-    return means.join(medians.select(*FILTERS, "median_error"), FILTERS)
+    return means.join(medians, FILTERS)
 
 
 def best_worst_wards(
