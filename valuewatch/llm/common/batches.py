@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -75,11 +76,32 @@ def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns.get(field.name, pa.nulls(n_rows, field.type)) for field in schema], schema=schema)
 
 
+@contextmanager
+def task_memory() -> Iterator[None]:
+    """Let Arrow allocate where NumPy does, so that each reuses what the other frees, and give that back at the end.
+
+    A Python worker outlives its task, and would otherwise keep the peak of each allocator through all later stages.
+    """
+    before, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(before)
+        shared.release_unused()
+        before.release_unused()
+
+
 def map_partitions(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """`mapInArrow` for a function that yields its columns by name, in any form that `to_batch` takes."""
     prepare_workers(rows.sparkSession)
     result = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (to_batch(columns, result) for columns in function(batches)), schema)
+
+    def run_task(batches: Batches) -> Iterator[pa.RecordBatch]:
+        with task_memory():
+            yield from (to_batch(columns, result) for columns in function(batches))
+
+    return rows.mapInArrow(run_task, schema)
 
 
 def in_portions(batches: Batches, column: str = "text", limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.llm.common.arrays import bounds_of, changes, row_numbers, to_lists
-from valuewatch.llm.common.batches import Columns, in_portions, map_texts, prepare_workers
+from valuewatch.llm.common.batches import Columns, in_portions, map_texts, prepare_workers, task_memory
 from valuewatch.llm.common.documents import document_bytes, unique_documents, whole_text
 from valuewatch.llm.filters.noisy_or import Bags, hazard, probability
 from valuewatch.llm.filters.sentences import Sentences
@@ -89,8 +89,9 @@ class ToxicityModel:
         """The documents that score below the threshold, with all their columns. No text is shuffled."""
 
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in in_portions(pa.record_batch([texts], ["text"]) for texts in batches):
-                yield pa.array(self._judge(batch["text"])[2])
+            with task_memory():
+                for batch in in_portions(pa.record_batch([texts], ["text"]) for texts in batches):
+                    yield pa.array(self._judge(batch["text"])[2])
 
         prepare_workers(docs.sparkSession)
         return unique_documents(docs).where(F.arrow_udf(scores, "double")(whole_text().cast("binary")) < threshold)
