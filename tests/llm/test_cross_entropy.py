@@ -13,9 +13,8 @@ from valuewatch.llm.selection.ngrams import ModelShape
 
 def plain_losses(texts, target_ids, shape):
     words = {doc_id: brute_force.split(text) for doc_id, text in texts.items()}
-    frequency, least = Counter(word for doc_id in target_ids for word in words[doc_id]), shape.min_count
-    while len(vocabulary := {word for word, count in frequency.items() if count >= least}) > shape.vocabulary_size:
-        least += 1
+    frequency = Counter(word for doc_id in target_ids for word in words[doc_id])
+    vocabulary = {word for word, count in frequency.items() if count >= shape.min_count}
     tokens = {key: ["end", *(word if word in vocabulary else "rare" for word in words[key]), "end"] for key in words}
 
     def gram(doc_id, at, order):
@@ -48,7 +47,7 @@ def plain_losses(texts, target_ids, shape):
 
 @pytest.mark.parametrize(
     ("shape", "target_ids"),
-    [(ModelShape(), range(0, 43, 2)), (ModelShape(3, 20, 1, 5.0), range(0, 43, 3)), (ModelShape(order=1), ())],
+    [(ModelShape(), range(0, 43, 2)), (ModelShape(3, 1, 5.0), range(0, 43, 3)), (ModelShape(order=1), ())],
 )
 def test_losses_follow_the_formula(spark, shape, target_ids):
     texts = {doc_id: prose(doc_id % 30, 5 * doc_id, vocabulary=10 + doc_id) for doc_id in range(40)}
@@ -61,6 +60,15 @@ def test_losses_follow_the_formula(spark, shape, target_ids):
         assert found == pytest.approx([target_loss, background_loss, target_loss - background_loss])
 
 
+def test_every_repeated_word_of_a_large_vocabulary_is_known(spark):
+    texts = {doc_id: " ".join(f"w{doc_id % 7}x{at}" for at in range(20_000)) for doc_id in range(14)}
+    texts |= {14: "w0x1 w0x2 once", 15: "w6x7 w6x8 once never"}
+    marked = frame(spark, [(doc_id,) for doc_id in range(15)], "doc_id long")
+    result = by_id(cross_entropy_difference(frame(spark, texts), marked), "target_loss", "background_loss")
+    for doc_id, losses in plain_losses(texts, range(15), ModelShape()).items():
+        assert result[doc_id] == pytest.approx(losses)
+
+
 def test_unmarked_documents_of_the_targets_kind_score_lowest(spark, everything_is_large):
     texts = {doc_id: prose(doc_id, 200, vocabulary=80, stem="ab"[doc_id % 2]) for doc_id in range(200)}
     marked = frame(spark, [(doc_id,) for doc_id in range(0, 100, 2)], "doc_id long")

@@ -2,13 +2,14 @@
 
 This is the method of Moore and Lewis (2010). The n-gram counts of the whole corpus are neither pruned nor broadcast.
 Each block of documents sends its distinct n-grams, packed, to the shards that own them; each shard adds up what it got
-and answers every block with the totals. However frequent an n-gram is, it travels once per block.
+and answers every block with the totals. However frequent an n-gram is, it travels once per block. A first such
+exchange, of single words, tells each block which of its words are in the vocabulary, so that is never gathered either.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -16,25 +17,16 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuewatch.llm.common.arrays import changes, mix
-from valuewatch.llm.common.batches import (
-    Batches,
-    Columns,
-    arrow_schema,
-    in_portions,
-    map_partitions,
-    map_texts,
-    to_batch,
-)
+from valuewatch.llm.common.batches import Batches, Columns, arrow_schema, in_portions, map_partitions, to_batch
 from valuewatch.llm.common.documents import document_bytes
 from valuewatch.llm.common.planes import PlaneCodec
 from valuewatch.llm.common.words import Words
-from valuewatch.llm.selection.ngrams import END, FIRST_WORD, Block, ModelShape
-from valuewatch.operators.execution import Workspace, spread, stage
+from valuewatch.llm.selection.ngrams import END, MARKS, UNKNOWN, Block, ModelShape, gram_keys
+from valuewatch.operators.execution import Materialized, Workspace, spread, stage
 from valuewatch.operators.joins import attach
 
 BLOCK_BYTES = 4 << 20
@@ -45,7 +37,8 @@ MAX_SHARDS = 4096
 _MERGE_ENTRIES = 1 << 20
 _SHARDS_PER_TASK = 4
 _BLOCKS = """block long, doc_ids array<long>, lengths array<long>, is_target array<boolean>, planes array<binary>,
-    n_target long, n_all long"""
+    words binary, n_target long, n_all long"""
+_KNOWN = "block long, is_known binary"
 _PARCELS = "block long, shard int, n_grams int, planes array<binary>"
 _LOSSES = "doc_id long, is_target boolean, n_tokens long, target_loss double, background_loss double"
 
@@ -65,63 +58,77 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, shape: Mode
     with Workspace(spark) as work:
         marks = work.stage(target_ids.select(F.col("doc_id").cast("long"), F.lit(True).alias("is_target")).distinct())
         texts = attach(spread(document_bytes(docs)), marks, ["doc_id"], "left").fillna({"is_target": False})
-        vocabulary = spark.sparkContext.broadcast(_vocabulary(texts.where("is_target"), shape, work))
-        encoded = map_partitions(texts, partial(_encode, vocabulary), _BLOCKS)
-        blocks = work.stage(encoded, target=F.zeroifnull(F.sum("n_target")), all=F.zeroifnull(F.sum("n_all")))
-        n_tokens = (blocks.metrics["target"], blocks.metrics["all"])
+        encoded = map_partitions(texts, _encode, _BLOCKS)
+        stored = work.stage(encoded, target=F.zeroifnull(F.sum("n_target")), all=F.zeroifnull(F.sum("n_all")))
+        n_tokens = (stored.metrics["target"], stored.metrics["all"])
         work.release_shuffles()
 
-        answers = _corpus_counts(blocks.rows, n_tokens[1], shape.order)
-        score = partial(_score, n_tokens, len(vocabulary.value) + FIRST_WORD, shape, arrow_schema(_LOSSES))
-        by_block = blocks.rows.toDF(*blocks.rows.columns).groupBy("block").cogroup(answers.groupBy("block"))
-        losses = by_block.applyInArrow(lambda block, parcels: score(block, parcels), _LOSSES)
+        n_ids = _count_vocabulary(stored.rows, shape.min_count) + len(MARKS)
+        word_counts, mark = _corpus_counts(stored.rows, n_tokens[1], 1), partial(_mark_known, shape.min_count)
+        known = _settled(_with_answers(stored.rows.select("block", "words"), word_counts, mark, _KNOWN), work)
+        blocks = attach(stored.rows, known, ["block"])
+
+        answers = _settled(_corpus_counts(blocks, n_tokens[1], shape.order), work).rows
+        losses = _with_answers(blocks, answers, partial(_score, n_tokens, n_ids, shape), _LOSSES)
         return stage(losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))).rows
 
 
-def _vocabulary(target: DataFrame, shape: ModelShape, work: Workspace) -> np.ndarray:
-    """The sorted hashes of the vocabulary's words."""
+def _settled(rows: DataFrame, work: Workspace) -> Materialized:
+    """Store the result of an exchange, and free the disks of its shuffles before the next one starts."""
+    stored = work.stage(rows)
+    # Spark can hold on to its latest query, and so to that query's shuffles, until another has run.
+    stored.rows.isEmpty()
+    work.release_shuffles()
+    return stored
+
+
+def _count_vocabulary(blocks: DataFrame, min_count: int) -> int:
+    """How many words the target has at least `min_count` times."""
 
-    def count_words(batch: pa.RecordBatch) -> Columns:
-        return dict(zip(("word", "count"), np.unique(_word_hashes(batch)[0], return_counts=True)))
+    def count_words(batches: Batches) -> Iterator[Columns]:
+        codec = PlaneCodec()
+        for row in _rows(batches):
+            block = _block_of(row, codec)
+            tokens = block.tokens[np.repeat(block.is_target, block.lengths)].view(np.int64)
+            yield dict(zip(("word", "count"), np.unique(tokens[tokens != END], return_counts=True)))
 
-    partial_counts = map_texts(target.select("text"), count_words, "word long, count long", BLOCK_BYTES)
-    counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
-    counts = work.stage(counts.where(F.col("count") >= shape.min_count)).rows
-    levels = counts.groupBy("count").agg(F.count("word").alias("n_words"))
-    levels = levels.orderBy(F.desc("count")).limit(shape.vocabulary_size).toArrow()
-    admitted = levels["count"].to_numpy()[np.cumsum(levels["n_words"].to_numpy()) <= shape.vocabulary_size]
-    least = int(admitted.min(initial=np.iinfo(np.int64).max))
-    return np.sort(counts.where(F.col("count") >= least).select("word").toArrow()["word"].to_numpy())
+    partial_counts = map_partitions(blocks.where("n_target > 0"), count_words, "word long, count long")
+    return partial_counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count).count()
 
 
 def _word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a batch's words, and the number of words of each text."""
     split = (Words.split(portion["text"]) for portion in in_portions([batch]))
-    hashes, n_words = zip(*((words.hashes().view(np.int64), np.diff(words.bounds)) for words in split))
+    hashes, n_words = zip(*((words.hashes(), np.diff(words.bounds)) for words in split))
     return np.concatenate(hashes), np.concatenate(n_words)
 
 
-def _encode(vocabulary: Broadcast[np.ndarray], batches: Batches) -> Iterator[Columns]:
-    """Turn texts into blocks of vocabulary ids. A block is named after its first document."""
-    known, codec = pd.Index(vocabulary.value), PlaneCodec(level=1)
+def _encode(batches: Batches) -> Iterator[Columns]:
+    """Turn texts into blocks, named after their first document: distinct `words`, and each token's place in them."""
+    codec = PlaneCodec(level=1)
     for batch in in_portions(batches, "text", BLOCK_BYTES):
         hashes, n_words = _word_hashes(batch)
-        # An unknown word has the index -1, which makes it the id before the first word's.
-        ids = np.insert(known.get_indexer(hashes) + FIRST_WORD, np.cumsum(n_words), END).astype(np.uint32)
+        ids, words = pd.factorize(np.insert(hashes, np.cumsum(n_words), END))
         doc_ids, is_target = batch["doc_id"].to_numpy(), batch["is_target"].to_numpy(zero_copy_only=False)
         yield {
             "block": doc_ids[:1],
             "doc_ids": [doc_ids],
             "lengths": [n_words + 1],
             "is_target": [is_target],
-            "planes": [codec.pack(ids)],
+            "planes": [codec.pack(ids.astype(np.uint32))],
+            "words": [words.tobytes()],
             "n_target": [(n_words + 1)[is_target].sum()],
             "n_all": [len(ids)],
         }
 
 
 def _block_of(row: dict, codec: PlaneCodec) -> Block:
-    return Block(codec.unpack(row["planes"], row["n_all"]), np.array(row["lengths"]), np.array(row["is_target"]))
+    """A stored block. Once it has the bits `is_known`, its other words become `UNKNOWN`."""
+    words = np.frombuffer(row["words"], np.uint64)
+    if "is_known" in row:
+        is_known = np.unpackbits(np.frombuffer(row["is_known"], np.uint8), count=len(words))
+        words = np.where(is_known, words, np.uint64(UNKNOWN))
+    return Block(words[codec.unpack(row["planes"], row["n_all"])], np.array(row["lengths"]), np.array(row["is_target"]))
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
@@ -208,15 +215,40 @@ def _add_up(tallies: Iterable[np.ndarray]) -> np.ndarray:
     return merged(parts)
 
 
-def _score(
-    n_tokens: tuple[int, int], n_ids: int, shape: ModelShape, schema: pa.Schema, stored: pa.Table, parcels: pa.Table
-) -> pa.Table:
-    codec, (row,) = PlaneCodec(), stored.to_pylist()
-    block, parcels = _block_of(row, codec), parcels.sort_by("shard").to_pylist()
+def _with_answers(
+    blocks: DataFrame, answers: DataFrame, function: Callable[[dict, list[dict]], Columns], schema: str
+) -> DataFrame:
+    """Apply a function to each block and the parcels that answer it, in the order of their shards."""
+    result = arrow_schema(schema)
+
+    def apply(stored: pa.Table, parcels: pa.Table) -> pa.Table:
+        (row,) = stored.to_pylist()
+        return pa.table(to_batch(function(row, parcels.sort_by("shard").to_pylist()), result))
+
+    by_block = blocks.toDF(*blocks.columns).groupBy("block").cogroup(answers.groupBy("block"))
+    return by_block.applyInArrow(lambda block, parcels: apply(block, parcels), schema)
+
+
+def _counts_of(keys: np.ndarray, parcels: list[dict]) -> np.ndarray:
+    """Two rows for a block's distinct n-grams in ascending order: their counts in the target, and in all documents."""
+    codec = PlaneCodec()
     answers = [codec.unpack(parcel["planes"], 2 * parcel["n_grams"], np.int64).reshape(2, -1) for parcel in parcels]
-    arranged, _ = _by_shard(block.tally(shape.order)[0], parcels[0]["n_shards"])
+    arranged, _ = _by_shard(keys, parcels[0]["n_shards"])
     counts = np.empty((2, len(arranged)), np.int64)
     counts[:, arranged] = np.concatenate(answers, axis=1)
+    return counts
+
+
+def _mark_known(min_count: int, row: dict, parcels: list[dict]) -> Columns:
+    words = np.frombuffer(row["words"], np.uint64)
+    keys, kinds = np.unique(gram_keys(words, 1), return_inverse=True)
+    is_known = (_counts_of(keys, parcels)[0, kinds] >= max(min_count, 1)) | (words == END)
+    return {"block": [row["block"]], "is_known": [np.packbits(is_known).tobytes()]}
+
+
+def _score(n_tokens: tuple[int, int], n_ids: int, shape: ModelShape, row: dict, parcels: list[dict]) -> Columns:
+    block = _block_of(row, PlaneCodec())
+    counts = _counts_of(block.tally(shape.order)[0], parcels)
     target_loss, background_loss = block.losses(counts, n_tokens, n_ids, shape)
     described = {"doc_id": row["doc_ids"], "is_target": block.is_target, "n_tokens": block.lengths}
-    return pa.table(to_batch({**described, "target_loss": target_loss, "background_loss": background_loss}, schema))
+    return {**described, "target_loss": target_loss, "background_loss": background_loss}

@@ -8,11 +8,13 @@ from functools import cached_property
 import numpy as np
 
 from valuewatch.errors import InvalidInputError
-from valuewatch.llm.common.arrays import bounds_of, changes, row_numbers
+from valuewatch.llm.common.arrays import GOLDEN, bounds_of, changes, mix, row_numbers
 
-END, UNKNOWN, FIRST_WORD = 0, 1, 2
+# What stands in the place of a word's hash for the end of a document, and for a word outside the vocabulary.
+MARKS = END, UNKNOWN = 0, 1
 
-_ID_BITS = 20
+# The bits of a key above these tell the n-gram's order.
+_HASH_BITS = 62
 _MAX_ORDER = 3
 
 
@@ -20,26 +22,25 @@ _MAX_ORDER = 3
 class ModelShape:
     """What the target and the background model have in common.
 
-    The vocabulary is the target's words with the least count, from `min_count` up, that leaves at most
-    `vocabulary_size` of them; every other word is counted and scored as unknown. Each order is smoothed by a Dirichlet
-    prior of `prior_strength` tokens on the order below (MacKay and Peto, 1995).
+    The vocabulary is all words that the target has at least `min_count` times; every other word is counted and scored
+    as unknown. Each order is smoothed by a Dirichlet prior of `prior_strength` tokens on the order below (MacKay and
+    Peto, 1995).
     """
 
     order: int = 2
-    vocabulary_size: int = 1 << 17
     min_count: int = 2
     prior_strength: float = 1000.0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= _MAX_ORDER or self.vocabulary_size + FIRST_WORD > 1 << _ID_BITS:
-            raise InvalidInputError(f"An n-gram must be 1 to {_MAX_ORDER} ids of {_ID_BITS} bits each.")
+        if not 1 <= self.order <= _MAX_ORDER:
+            raise InvalidInputError(f"An n-gram must be 1 to {_MAX_ORDER} tokens.")
 
 
 @dataclass(frozen=True)
 class Block:
-    """Documents as one array of vocabulary ids, each ending in `END`, which is also the context of its first word."""
+    """Documents as one array of word hashes, each ending in `END`, which is also the context of its first word."""
 
-    ids: np.ndarray
+    tokens: np.ndarray
     lengths: np.ndarray
     is_target: np.ndarray
 
@@ -48,13 +49,13 @@ class Block:
         return bounds_of(self.lengths)
 
     def keys(self, order: int) -> list[np.ndarray]:
-        """For each order from 1 up, the n-gram that ends at each token as a number, higher for a higher order."""
-        grams = [self.ids.astype(np.uint64)]
+        """For each order from 1 up, the n-gram that ends at each token as a hash, higher for a higher order."""
+        grams = [self.tokens]
         while len(grams) < order:
             context = np.roll(grams[-1], 1)
             context[self.bounds[:-1]] = END
-            grams.append(context << np.uint64(_ID_BITS) | grams[0])
-        return [gram | np.uint64(number << _ID_BITS * order) for number, gram in enumerate(grams)]
+            grams.append(mix(context * GOLDEN + self.tokens))
+        return [gram_keys(hashes, number) for number, hashes in enumerate(grams, 1)]
 
     def tally(self, order: int) -> np.ndarray:
         """Three rows: the distinct n-grams in ascending order, their counts in the target, and in all documents."""
@@ -93,6 +94,11 @@ class Block:
         return np.array([np.add.reduceat(-np.log2(chance), self.bounds[:-1]) / self.lengths for chance in chances])
 
 
+def gram_keys(hashes: np.ndarray, order: int) -> np.ndarray:
+    """The keys under which n-grams of one order are counted."""
+    return hashes & np.uint64((1 << _HASH_BITS) - 1) | np.uint64((order - 1) << _HASH_BITS)
+
+
 def _kinds_and_own_counts(keys: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rank of each key among the distinct ones, and how often it occurs in its own document."""
     order = np.argsort(keys, kind="stable")
