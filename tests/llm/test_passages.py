@@ -69,3 +69,48 @@ def test_recall_of_passages_at_the_threshold_and_none_below_it(spark):
     sources = by_id(remove_repeated_passages(frame(spark, texts)), "source_ids")
     recall = {kind: np.mean([sources[doc_id] == [-doc_id] for doc_id in ids[kind]]) for kind in changes}
     assert recall.pop("twice") == 0 and min(recall.values()) >= 0.9
+
+
+def nearly_repeated_words(texts):
+    """Compare all pairs of passages shingle by shingle, for texts that differ by replaced words only."""
+    earlier, result = {}, {}
+    for doc_id in sorted(texts):
+        parts, result[doc_id] = brute_force.split(texts[doc_id]), set()
+        shingles = [tuple(parts[at : at + 5]) for at in range(len(parts) - 4)]
+        for at in range(len(parts) - 49):
+            passage, others = set(shingles[at : at + 46]), earlier.setdefault((shingles[at], shingles[at + 45]), [])
+            if any(5 * len(passage & other) >= 4 * len(passage | other) for other in others):
+                result[doc_id].update(range(at, at + 50))
+            others.append(passage)
+    return result
+
+
+def test_near_repeats_are_found_as_well_behind_texts_that_hold_parts_of_them(spark):
+    pairs, parts = {}, {}
+    for case in range(60):
+        passage = words(case, 50)
+        changed = [*passage[:25], "new", *passage[26 if case < 40 else 25 : 50 if case < 40 else 49]]
+        pairs |= {1000 + case: " ".join(passage), 2000 + case: " ".join(changed)}
+        parts[case] = " ".join([*words(case, 8, stem="x"), *passage[:42]])
+        parts[100 + case] = " ".join([*passage[8:], *words(case, 8, stem="y")])
+    alone, behind = (by_id(remove_repeated_passages(frame(spark, texts))) for texts in (pairs, parts | pairs))
+    found, expected = {doc_id for doc_id in pairs if alone[doc_id]["spans"]}, nearly_repeated_words(parts | pairs)
+    assert len(found) >= 54 and all(behind[doc_id]["spans"] == alone[doc_id]["spans"] for doc_id in found)
+    without_insertions = (*parts, *range(1000, 1060), *found.intersection(range(2000, 2040)))
+    assert all(removed_words(behind[doc_id]) == expected[doc_id] for doc_id in without_insertions)
+
+
+def test_a_near_repeat_is_found_behind_many_texts_that_begin_and_end_like_it(spark, at_any_size):
+    texts = {}
+    for case in range(5):
+        passage = words(case, 50)
+        for other in range(70):
+            changed = {10 + other % 10: f"x{other}", 32 + other // 10: f"y{other}"}
+            texts[100 * case + other] = " ".join(changed.get(at, word) for at, word in enumerate(passage))
+        texts |= {1000 + case: " ".join(passage), 2000 + case: " ".join([*passage[:25], "new", *passage[26:]])}
+    result, expected = by_id(remove_repeated_passages(frame(spark, texts))), nearly_repeated_words(texts)
+    # A pair without a signature in common is missed with or without the other texts.
+    alone = by_id(remove_repeated_passages(frame(spark, {key: texts[key] for key in texts if key >= 1000})), "spans")
+    missed = {doc_id: set() for doc_id in range(2000, 2005) if not alone[doc_id]}
+    assert len(missed) <= 1 and {doc_id: removed_words(row) for doc_id, row in result.items()} == expected | missed
+    assert all(result[2000 + case]["source_ids"] == [1000 + case] for case in range(5) if 2000 + case not in missed)

@@ -9,28 +9,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuewatch.errors import InvalidInputError
 from valuewatch.llm.common import arrays
 from valuewatch.llm.common.arrays import bounds_of, changes, ranges, row_numbers, rows_at
-from valuewatch.llm.common.batches import Batches, Columns, in_portions, map_partitions, map_texts
+from valuewatch.llm.common.batches import Batches, Columns, in_portions, map_partitions, map_texts, whole_groups
 from valuewatch.llm.common.documents import document_bytes
 from valuewatch.llm.common.firsts import with_first_place
 from valuewatch.llm.common.spans import SPANS_TYPE, covered, cut_out, merge_spans, span_list
 from valuewatch.llm.common.words import Words, hash_runs
 from valuewatch.llm.dedup.compact_windows import band_signatures
 from valuewatch.llm.dedup.shingles import exact_threshold
-from valuewatch.operators.execution import Workspace, spread, stage
-from valuewatch.operators.joins import attach, salted_join
+from valuewatch.operators.execution import Materialized, Workspace, spread, stage
+from valuewatch.operators.joins import attach, lookup, salted_join
 
 _BLOCK_PASSAGES = 128
 _WORD_BYTES = 4
+# A passage tries so many further holders at first, and so many times more in each later step, until none is left.
+_FIRST_HOLDERS, _HOLDER_GROWTH = 4, 16
 _EXCERPT_WORDS_AT_ONCE = 1 << 19
 # The passages that begin at words [start, end) of `doc_id` are held against those `shift` words on in `source_id`.
 _STRETCH = "doc_id long, start long, end long, source_id long, shift long"
-_VERDICTS = f"{_STRETCH}, hash long, check int"
+_POSTINGS = "shingle long, doc_id long, position int, is_needed boolean, is_open boolean"
 
 
 @dataclass(frozen=True)
@@ -62,12 +64,17 @@ class PassageRule:
         """The most words by which insertions or deletions can move a shingle in a passage that is similar enough."""
         return math.floor(self.width * (1 / exact_threshold(self.similarity) - 1))
 
+    @property
+    def least_width(self) -> int:
+        """The fewest shingles of a text that a passage can repeat."""
+        return math.ceil(self.width * exact_threshold(self.similarity))
+
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut out each passage that repeats an earlier one: in a document with a smaller id, or earlier in the same.
 
     Words are separated by ASCII white space, with A to Z lower-cased. Every exact repeat is found. A near repeat is
-    found if it shares a signature with the passage it repeats, and that passage is the first to have it.
+    found if it shares a signature with the passage it repeats, whichever other passages have it too.
 
     Returns one row per document: `doc_id`, `n_words`, `n_removed` (words), `n_repeated` (these and the words that later
     text repeats), `spans` (the removed words, in order), `source_ids` (where they were seen before) and `text` (what
@@ -87,8 +94,7 @@ def _repeats(texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
     """Spans of words that repeat the words `shift` further on in `source_id`.
 
     Each passage is verified against the first holder of each of its signatures, so copies make a star and not all
-    pairs. Equal passages have the same first holders and so the same verdicts. Those that fail, because the first
-    holder only shares a part, are then matched with each other by a 96-bit hash of all their words.
+    pairs. Those that fail, as when the first holder only shares a part, go on to the other holders.
     """
     schema = "signature long, doc_id long, position int, before int, n_passages int"
     windows = work.stage(map_partitions(spread(texts), partial(_sign_passages, rule), schema)).rows
@@ -99,17 +105,149 @@ def _repeats(texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
     candidates = work.stage(merge_spans(followers, ["doc_id", "source_id", "shift"])).rows
     work.release_shuffles()
 
+    stretches = _verified(candidates, texts, rule, work)
+    for further in _from_other_holders(_postings(candidates, stretches, texts, rule, work), texts, rule, work):
+        stretches = stretches.union(further)
+    spans = stretches.withColumn("end", F.col("end") + rule.min_words - 1)
+    return work.stage(merge_spans(spans, ["doc_id", "source_id", "shift"])).rows
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
+    """The parts of stored stretches whose passages do repeat their source."""
     side_by_side = _with_words(candidates, texts, rule, work)
-    verdicts = work.stage(map_partitions(side_by_side, partial(_verify, rule), _VERDICTS)).rows
+    stretches = work.stage(map_partitions(side_by_side, partial(_verify, rule), _STRETCH)).rows
     work.release_shuffles()
+    return stretches
 
-    unproven = verdicts.where("hash IS NOT NULL").select("hash", "check", "doc_id", F.col("start").alias("position"))
-    equal = _after_first(unproven, ["hash", "check"], work).select(
-        "doc_id", F.col("position").alias("start"), (F.col("position") + 1).alias("end"), "source_id", "shift"
-    )
-    stretches = verdicts.where("hash IS NULL").select(equal.columns).union(equal)
-    spans = stretches.withColumn("end", F.col("end") + rule.min_words - 1)
-    return work.stage(merge_spans(spans, ["doc_id", "source_id", "shift"])).rows
+
+def _from_other_holders(
+    postings: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace
+) -> Iterator[DataFrame]:
+    """Stretches of open passages that repeat any earlier text of the postings. Each is tried until matched or refuted.
+
+    Only a text with the same first and last shingle can be a passage's source, and only if enough of the passage's
+    shingles occur earlier for a source of that width. So holders of a frequent line or template are not all paired.
+    """
+    seen = _after_first(postings, ["shingle"], work).where("is_needed").select(postings.columns).drop("is_needed")
+    ends, schema = ["first", "last"], "first long, last long, doc_id long, start long, widest int"
+    passages = work.stage(map_partitions(_in_text_order(seen), partial(_possible_repeats, rule), schema))
+    work.release_shuffles()
+    if not passages.n_rows:
+        return
+
+    holders = _holders(postings, work.stage(passages.rows.select(ends).distinct()), rule, work)
+    is_earlier = "source_id < doc_id OR (source_id = doc_id AND source_start < start)"
+    n_tried, n_reached = 0, _FIRST_HOLDERS
+    while passages.n_rows:
+        is_next = F.col("rank").between(n_tried + 1, n_reached)
+        met = lookup(passages.rows, holders.narrowed(lambda rows: rows.where(is_next)), ends)
+        pairs = met.where(is_earlier).where("width <= widest")
+        pairs = work.stage(pairs.withColumns({"end": F.col("start") + 1, "shift": F.expr("source_start - start")}))
+        if not pairs.n_rows:
+            return
+        candidates = work.stage(merge_spans(pairs.rows, ["doc_id", "source_id", "shift"])).rows
+        yield (stretches := _verified(candidates, texts, rule, work))
+
+        matched = stretches.select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("start"))
+        unfinished = pairs.rows.where(F.col("rank") == n_reached).select(passages.rows.columns).distinct()
+        passages = work.stage(unfinished.join(matched, ["doc_id", "start"], "left_anti"))
+        n_tried, n_reached = n_reached, n_reached * _HOLDER_GROWTH
+
+
+def _postings(
+    candidates: DataFrame, proven: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace
+) -> DataFrame:
+    """The shingles in and around the candidates, which are all holders of a signature but the first.
+
+    A shingle `is_open` if an unproven candidate begins with it, and `is_needed` if one contains it.
+    """
+    marked = candidates.withColumn("is_proven", F.lit(False)).unionByName(proven.withColumn("is_proven", F.lit(True)))
+    stretches = F.collect_list(F.struct("start", "end", "is_proven")).alias("stretches")
+    wanted = attach(texts, work.stage(marked.groupBy("doc_id").agg(stretches)), ["doc_id"])
+    return work.stage(map_partitions(wanted, partial(_list_shingles, rule), _POSTINGS)).rows
+
+
+def _list_shingles(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
+    for batch in in_portions(batches):
+        words, stretches = Words.split(batch["text"]), batch["stretches"]
+        shingles, bounds = hash_runs(words.hashes(), rule.shingle_words), words.bounds
+        rows, inside = row_numbers(stretches.value_lengths().to_numpy()), partial(_inside, len(shingles))
+        start, end, is_proven = (field.to_numpy(zero_copy_only=False) for field in stretches.flatten().flatten())
+        low, high = bounds[rows], bounds[rows + 1] - rule.shingle_words + 1
+        start, end = low + start, low + end
+        is_open = inside(start, end) & ~inside(start[is_proven], end[is_proven])
+        is_needed = inside(np.flatnonzero(is_open), np.flatnonzero(is_open) + rule.width)
+        around = np.maximum(start - rule.slack, low), np.minimum(end + rule.width - 1 + rule.slack, high)
+        at = np.flatnonzero(inside(*around))
+        owners = rows_at(bounds, at)
+        yield {
+            "shingle": shingles[at].view(np.int64),
+            "doc_id": batch["doc_id"].to_numpy()[owners],
+            "position": at - bounds[owners],
+            "is_needed": is_needed[at],
+            "is_open": is_open[at],
+        }
+
+
+def _inside(count: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each of `count` positions lies in any of the intervals."""
+    return np.cumsum(np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1))[:count] > 0
+
+
+def _in_text_order(postings: DataFrame) -> DataFrame:
+    return postings.repartition("doc_id").sortWithinPartitions("doc_id", "position")
+
+
+def _places(postings: pa.RecordBatch) -> np.ndarray:
+    """Ascending numbers for postings in text order, as far apart as in their document, and far between documents."""
+    return (np.cumsum(changes(postings["doc_id"].to_numpy())) << 32) + postings["position"].to_numpy()
+
+
+def _possible_repeats(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
+    """From the shingles that occur earlier, the open passages that may have a source, and the `widest` it can be."""
+    threshold = exact_threshold(rule.similarity)
+    for batch in whole_groups(batches, "doc_id"):
+        places, first = _places(batch), np.flatnonzero(batch["is_open"].to_numpy(zero_copy_only=False))
+        last = rows_at(places, places[first] + rule.width - 1)
+        common = last - first + 1
+        widest = common + common * threshold.denominator // threshold.numerator - rule.width
+        is_possible = (places[last] - places[first] == rule.width - 1) & (widest >= rule.least_width)
+        first, last = first[is_possible], last[is_possible]
+        yield {
+            "first": batch["shingle"].take(first),
+            "last": batch["shingle"].take(last),
+            "doc_id": batch["doc_id"].take(first),
+            "start": batch["position"].to_numpy()[first],
+            "widest": widest[is_possible],
+        }
+
+
+def _holders(postings: DataFrame, ends: Materialized, rule: PassageRule, work: Workspace) -> Materialized:
+    """The texts that run from a `first` to a `last` shingle of `ends`, ranked by place among those of their `width`."""
+    roles = ends.rows.select(F.posexplode(F.array("first", "last")).alias("role", "shingle")).groupBy("shingle")
+    roles = work.stage(roles.agg((F.min("role") == 0).alias("is_first"), (F.max("role") == 1).alias("is_last")))
+    found = _in_text_order(lookup(postings.drop("is_needed", "is_open"), roles, ["shingle"]))
+    schema = "first long, last long, source_id long, source_start long, width int"
+    holders = lookup(map_partitions(found, partial(_pair_ends, rule), schema), ends, ["first", "last"])
+    in_order = Window.partitionBy("first", "last", "width").orderBy("source_id", "source_start")
+    return work.stage(holders.withColumn("rank", F.row_number().over(in_order)))
+
+
+def _pair_ends(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
+    for batch in whole_groups(batches, "doc_id"):
+        places = _places(batch)
+        firsts, lasts = (np.flatnonzero(batch[name].to_numpy(zero_copy_only=False)) for name in ("is_first", "is_last"))
+        nearest = np.searchsorted(places[lasts], places[firsts] + rule.least_width - 1)
+        counts = np.searchsorted(places[lasts], places[firsts] + rule.width + rule.slack) - nearest
+        for part in arrays.portions(counts, _EXCERPT_WORDS_AT_ONCE):
+            first, last = np.repeat(firsts[part], counts[part]), lasts[ranges(nearest[part], counts[part])]
+            yield {
+                "first": batch["shingle"].take(first),
+                "last": batch["shingle"].take(last),
+                "source_id": batch["doc_id"].take(first),
+                "source_start": batch["position"].to_numpy()[first],
+                "width": places[last] - places[first] + 1,
+            }
 
 
 def _sign_passages(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
@@ -185,8 +323,7 @@ def _excerpts(tail: int, batches: Batches) -> Iterator[Columns]:
 
 
 def _verify(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
-    """Yield the stretches of passages that repeat their source, and each other passage with a hash of its words."""
-    multipliers = arrays.odd_multipliers(2)
+    """Yield the stretches of passages that repeat their source."""
     for batch in in_portions(batches, "words"):
         words, bounds = arrays.from_binary(batch["words"], np.uint32)
         counts = np.diff(bounds) - rule.min_words + 1
@@ -199,14 +336,6 @@ def _verify(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
         carried = {name: batch[name].take(rows[firsts]) for name in ("doc_id", "source_id", "shift")}
         yield {**carried, "start": starts[firsts], "end": starts[firsts] + lengths}
 
-        first_hash, second_hash = (hash_runs(words, rule.min_words, factor)[at[~is_repeat]] for factor in multipliers)
-        yield {
-            "doc_id": batch["doc_id"].take(rows[~is_repeat]),
-            "start": starts[~is_repeat],
-            "hash": first_hash.view(np.int64),
-            "check": second_hash.astype(np.uint32).view(np.int32),
-        }
-
 
 def _is_repeat(batch: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, rule: PassageRule) -> np.ndarray:
     """Whether the passage at each position of the batch's words is similar enough to the source of its row."""
