@@ -56,6 +56,25 @@ def test_mined_rules_are_the_shortest_that_have_support_and_confidence(spark):
     assert mined == expected and {("a", "b"), ("c", "d", "e")} <= set(mined)
 
 
+def test_tokens_that_are_weak_alone_combine_however_many_stronger_ones_stand_beside_them(spark, at_any_size):
+    draw, template, examples = random.Random(2), [f"t{number}" for number in range(40)], []
+    for at in range(900):
+        tokens, is_templated = set(draw.sample("abcdefghij", 4)), at % 4 > 0
+        is_bad = is_templated and ({"a", "b"} <= tokens or {"c", "d", "e"} <= tokens or draw.random() < 0.2)
+        examples.append(([*sorted(tokens), *template * is_templated], is_bad))
+    # The template's tokens occur together, so a shortest rule has at most one of them.
+    expected, sets = {}, [(set(present), is_bad) for present, is_bad in examples]
+    for letters in (letters for size in range(5) for letters in combinations("abcdefghij", size)):
+        fitting = [(present, is_bad) for present, is_bad in sets if present.issuperset(letters)]
+        for tokens in filter(None, (letters, *((*letters, token) for token in template))):
+            labels = [is_bad for present, is_bad in fitting if present.issuperset(tokens)]
+            if sum(labels) >= max(5, 0.6 * len(labels)) and not any(set(rule) < set(tokens) for rule in expected):
+                expected[tokens] = (sum(labels), sum(labels) / len(labels))
+    table = literal_table(spark, examples, "tokens array<string>, blocked boolean")
+    mined = {tuple(rule.antecedent): (rule.support, rule.confidence) for rule in mine_rules(table).collect()}
+    assert mined == expected and ("a", "b") in mined
+
+
 def test_mined_rules_judge_unseen_urls_unless_a_listed_rule_does(spark):
     draw, names = random.Random(1), ["free", "casino", "news", "shop", "blog", "wiki"]
     hosts = [draw.sample(names, 2) for _ in range(900)]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuewatch.llm.common.batches import map_partitions, partition_count
+from valuewatch.llm.filters.pattern_growth import grow_rules
 from valuewatch.operators.execution import Materialized, Workspace, stage
 from valuewatch.operators.joins import lookup
 from valuewatch.sources.tables import literal_table
@@ -21,21 +23,19 @@ class RuleLimits:
     """What a rule needs in order to be kept.
 
     Its *support*, the blocked examples it fits, must reach `min_examples` and the share `min_support` of them. Its
-    *confidence*, the share blocked among all examples it fits, must reach `min_confidence`. A blocked example proposes
-    combinations of its `max_tokens` most telling tokens, which bounds the candidates at 2^max_tokens / min_support
-    even if one long example is repeated. Support and confidence are then counted on all tokens of all examples.
+    *confidence*, the share blocked among all examples it fits, must reach `min_confidence`.
     """
 
     min_support: float = 0.01
     min_examples: int = 5
     min_confidence: float = 0.6
-    max_tokens: int = 8
 
 
 def mine_rules(examples: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFrame:
     """The rules that rows of distinct `tokens` and a boolean `blocked` support, without those a shorter one implies.
 
     A rule's `key` is its rarest token, under which `matching_rules` files it. Without blocked examples there are none.
+    All frequent tokens of every example take part, and the rules of each key are grown apart from the others'.
     """
     spark = examples.sparkSession
     with Workspace(spark) as work:
@@ -50,21 +50,22 @@ def mine_rules(examples: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFr
         evidence = (F.count_if("blocked").alias("support"), F.count(F.lit(1)).alias("n_fitting"))
         occurrences = stored.rows.select("example", "blocked", F.explode("tokens").alias("token"))
         frequent = work.stage(occurrences.groupBy("token").agg(*evidence).where(F.col("support") >= min_count))
-        telling = F.sort_array(F.collect_list(F.struct(F.col("support") / F.col("n_fitting"), "token")), asc=False)
-        baskets = lookup(occurrences.where("blocked"), frequent, ["token"]).groupBy("example")
-        baskets = work.stage(baskets.agg(F.slice(telling["token"], 1, limits.max_tokens).alias("items")))
-        if not baskets.n_rows:
-            return literal_table(spark, [], RULES)
-
-        min_share = (min_count - 0.5) / baskets.n_rows
-        growth = FPGrowth(minSupport=min_share, numPartitions=spark.sparkContext.defaultParallelism)
-        itemsets = work.stage(growth.fit(baskets.rows).freqItemsets.select(F.sort_array("items").alias("antecedent")))
-        members = lookup(itemsets.rows.withColumn("token", F.explode("antecedent")), frequent, ["token"])
-        candidates = members.groupBy("antecedent").agg(F.min_by("token", F.struct("n_fitting", "token")).alias("key"))
-
-        counted = matching_rules(stored.rows, work.stage(candidates)).groupBy("antecedent", "key").agg(*evidence)
-        rules = counted.withColumn("confidence", F.col("support") / F.col("n_fitting")).drop("n_fitting")
-        return stage(_most_general(work.stage(rules.where(F.col("confidence") >= limits.min_confidence)))).rows
+        confidence = F.col("support") / F.col("n_fitting")
+        is_rule = confidence >= limits.min_confidence
+        single = frequent.rows.where(is_rule).select(F.array("token"), "token", "support", confidence)
+        weak = lookup(occurrences, frequent.narrowed(lambda tokens: tokens.where(~is_rule)), ["token"])
+        bases = _pattern_bases(weak).repartition(partition_count(stored.rows), "key").sortWithinPartitions("key")
+        combined = map_partitions(bases, partial(grow_rules, min_count, limits.min_confidence), RULES)
+        return stage(_most_general(work.stage(combined.union(single)))).rows
+
+
+def _pattern_bases(occurrences: DataFrame) -> DataFrame:
+    """For each token as `key`, every distinct `path` of the commoner tokens beside it, with its numbers of examples."""
+    commonest_first = F.sort_array(F.collect_list(F.struct("n_fitting", "token")), asc=False)["token"]
+    baskets = occurrences.groupBy("example", "blocked").agg(commonest_first.alias("items"))
+    members = baskets.select("*", F.posexplode("items").alias("depth", "key"))
+    paths = members.groupBy("key", F.slice("items", 1, F.col("depth")).alias("path"))
+    return paths.agg(F.count_if("blocked").alias("n_blocked"), F.count_if(~F.col("blocked")).alias("n_allowed"))
 
 
 def matching_rules(rows: DataFrame, rules: Materialized) -> DataFrame:
