@@ -8,6 +8,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import by_id, edited, frame, prose, with_odd_rows, words
 from valuewatch.llm.dedup.compact_windows import compact_windows
 from valuewatch.llm.dedup.passages import remove_repeated_passages
+from valuewatch.operators.execution import Workspace
+from valuewatch.sources import storage
 
 
 @settings(database=None, deadline=None)
@@ -114,3 +116,23 @@ def test_a_near_repeat_is_found_behind_many_texts_that_begin_and_end_like_it(spa
     missed = {doc_id: set() for doc_id in range(2000, 2005) if not alone[doc_id]}
     assert len(missed) <= 1 and {doc_id: removed_words(row) for doc_id, row in result.items()} == expected | missed
     assert all(result[2000 + case]["source_ids"] == [1000 + case] for case in range(5) if 2000 + case not in missed)
+
+
+def test_runs_of_one_word_store_few_rows_and_each_step_frees_its_tables(spark, monkeypatch):
+    texts = {doc_id: " ".join(word for word in words(doc_id, 6) for _ in range(40)) for doc_id in range(5)}
+    texts |= {doc_id + 5 * copy: text for doc_id, text in texts.items() for copy in (1, 2, 3)}
+    stage, sizes, files, kept = Workspace.stage, [], {}, set()
+
+    def watched(work, rows, **metrics):
+        stored = stage(work, rows, **metrics)
+        sizes.append(stored.n_rows)
+        files.update(dict.fromkeys(stored.rows.inputFiles()[:1], rows.columns))
+        kept.clear()
+        kept.update(*(columns for path, columns in files.items() if storage.exists(spark, path)))
+        return stored
+
+    monkeypatch.setattr(Workspace, "stage", watched)
+    removed = by_id(remove_repeated_passages(frame(spark, texts)), "n_removed")
+    assert all(removed[doc_id] == 240 for doc_id in range(5, 20))
+    assert max(sizes) <= 3 * 240 * len(texts)
+    assert "shift" in kept and not kept & {"signature", "shingle", "words"}

@@ -33,6 +33,8 @@ _EXCERPT_WORDS_AT_ONCE = 1 << 19
 # The passages that begin at words [start, end) of `doc_id` are held against those `shift` words on in `source_id`.
 _STRETCH = "doc_id long, start long, end long, source_id long, shift long"
 _POSTINGS = "shingle long, doc_id long, position int, is_needed boolean, is_open boolean"
+_ENDS = ["first", "last"]
+_MAY_BE_SOURCE = "width <= widest AND (source_id < doc_id OR (source_id = doc_id AND source_start < start))"
 
 
 @dataclass(frozen=True)
@@ -96,64 +98,80 @@ def _repeats(texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
     Each passage is verified against the first holder of each of its signatures, so copies make a star and not all
     pairs. Those that fail, as when the first holder only shares a part, go on to the other holders.
     """
-    schema = "signature long, doc_id long, position int, before int, n_passages int"
-    windows = work.stage(map_partitions(spread(texts), partial(_sign_passages, rule), schema)).rows
-    start = F.col("position") - F.col("before")
-    followers = _after_first(windows, ["signature"], work).select(
-        "doc_id", start.alias("start"), (start + F.col("n_passages")).alias("end"), "source_id", "shift"
-    )
-    candidates = work.stage(merge_spans(followers, ["doc_id", "source_id", "shift"])).rows
-    work.release_shuffles()
-
+    candidates = _first_holders(texts, rule, work)
     stretches = _verified(candidates, texts, rule, work)
-    for further in _from_other_holders(_postings(candidates, stretches, texts, rule, work), texts, rule, work):
+    for further in _from_other_holders(candidates, stretches, texts, rule, work):
         stretches = stretches.union(further)
     spans = stretches.withColumn("end", F.col("end") + rule.min_words - 1)
     return work.stage(merge_spans(spans, ["doc_id", "source_id", "shift"])).rows
 
 
+def _first_holders(texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
+    """Stretches of passages, each facing the first holder of one of its signatures."""
+    schema = "signature long, doc_id long, position int, before int, n_passages int"
+    with Workspace(texts.sparkSession) as step:
+        windows = step.stage(map_partitions(spread(texts), partial(_sign_passages, rule), schema)).rows
+        start = F.col("position") - F.col("before")
+        followers = _after_first(windows, ["signature"], step).select(
+            "doc_id", start.alias("start"), (start + F.col("n_passages")).alias("end"), "source_id", "shift"
+        )
+        return work.stage(merge_spans(followers, ["doc_id", "source_id", "shift"])).rows
+
+
 def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
     """The parts of stored stretches whose passages do repeat their source."""
-    side_by_side = _with_words(candidates, texts, rule, work)
-    stretches = work.stage(map_partitions(side_by_side, partial(_verify, rule), _STRETCH)).rows
-    work.release_shuffles()
-    return stretches
+    with Workspace(texts.sparkSession) as step:
+        side_by_side = _with_words(candidates, texts, rule, step)
+        return work.stage(map_partitions(side_by_side, partial(_verify, rule), _STRETCH)).rows
 
 
 def _from_other_holders(
-    postings: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace
+    candidates: DataFrame, proven: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace
 ) -> Iterator[DataFrame]:
     """Stretches of open passages that repeat any earlier text of the postings. Each is tried until matched or refuted.
 
     Only a text with the same first and last shingle can be a passage's source, and only if enough of the passage's
     shingles occur earlier for a source of that width. So holders of a frequent line or template are not all paired.
     """
-    seen = _after_first(postings, ["shingle"], work).where("is_needed").select(postings.columns).drop("is_needed")
-    ends, schema = ["first", "last"], "first long, last long, doc_id long, start long, widest int"
-    passages = work.stage(map_partitions(_in_text_order(seen), partial(_possible_repeats, rule), schema))
-    work.release_shuffles()
-    if not passages.n_rows:
-        return
+    with Workspace(texts.sparkSession) as step:
+        postings = _postings(candidates, proven, texts, rule, step)
+        step.release_shuffles()
+        seen = _after_first(postings, ["shingle"], step).where("is_needed").select(postings.columns).drop("is_needed")
+        schema = "first long, last long, doc_id long, start long, widest int"
+        passages = work.stage(map_partitions(_in_text_order(seen), partial(_possible_repeats, rule), schema))
+        if not passages.n_rows:
+            return
+        step.release_shuffles()
+        holders = work.stage(_holders(postings, passages.rows, rule, step))
 
-    holders = _holders(postings, work.stage(passages.rows.select(ends).distinct()), rule, work)
-    is_earlier = "source_id < doc_id OR (source_id = doc_id AND source_start < start)"
+    # A source within the slack of a passage counts only if it is equal, and then all the shingles occur earlier.
+    may_count = f"source_id != doc_id OR start - source_start > {rule.slack} OR widest >= {rule.width + rule.slack}"
     n_tried, n_reached = 0, _FIRST_HOLDERS
     while passages.n_rows:
-        is_next = F.col("rank").between(n_tried + 1, n_reached)
-        met = lookup(passages.rows, holders.narrowed(lambda rows: rows.where(is_next)), ends)
-        pairs = met.where(is_earlier).where("width <= widest")
-        pairs = work.stage(pairs.withColumns({"end": F.col("start") + 1, "shift": F.expr("source_start - start")}))
-        if not pairs.n_rows:
-            return
-        candidates = work.stage(merge_spans(pairs.rows, ["doc_id", "source_id", "shift"])).rows
-        yield (stretches := _verified(candidates, texts, rule, work))
-
-        matched = stretches.select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("start"))
-        unfinished = pairs.rows.where(F.col("rank") == n_reached).select(passages.rows.columns).distinct()
-        passages = work.stage(unfinished.join(matched, ["doc_id", "start"], "left_anti"))
+        with Workspace(texts.sparkSession) as step:
+            pairs = _pairs(passages.rows, holders.rows, n_tried + 1, n_reached, step)
+            facing = pairs.where(may_count).selectExpr("*", "start + 1 AS end", "source_start - start AS shift")
+            further = step.stage(merge_spans(facing, ["doc_id", "source_id", "shift"]))
+            unfinished = pairs.where("last_width <= widest").select(passages.rows.columns).distinct()
+            stretches = _verified(further.rows, texts, rule, work)
+            matched = stretches.select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("start"))
+            passages = work.stage(unfinished.join(matched, ["doc_id", "start"], "left_anti"))
+        yield stretches
         n_tried, n_reached = n_reached, n_reached * _HOLDER_GROWTH
 
 
+def _pairs(passages: DataFrame, holders: DataFrame, first_rank: int, last_rank: int, work: Workspace) -> DataFrame:
+    """Each passage with each earlier place where a holder of these ranks begins that is narrow enough for it.
+
+    In repetitive text, holders of many widths begin at one place. It is paired once, with the least of them as `width`,
+    and as `last_width` the least in which further holders may follow.
+    """
+    places = holders.where(F.col("rank").between(first_rank, last_rank)).groupBy(*_ENDS, "source_id", "source_start")
+    last_width = F.min(F.when(F.col("rank") == last_rank, F.col("width"))).alias("last_width")
+    met = lookup(passages, work.stage(places.agg(F.min("width").alias("width"), last_width)), _ENDS)
+    return met.where(_MAY_BE_SOURCE)
+
+
 def _postings(
     candidates: DataFrame, proven: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace
 ) -> DataFrame:
@@ -222,15 +240,27 @@ def _possible_repeats(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
         }
 
 
-def _holders(postings: DataFrame, ends: Materialized, rule: PassageRule, work: Workspace) -> Materialized:
-    """The texts that run from a `first` to a `last` shingle of `ends`, ranked by place among those of their `width`."""
-    roles = ends.rows.select(F.posexplode(F.array("first", "last")).alias("role", "shingle")).groupBy("shingle")
-    roles = work.stage(roles.agg((F.min("role") == 0).alias("is_first"), (F.max("role") == 1).alias("is_last")))
-    found = _in_text_order(lookup(postings.drop("is_needed", "is_open"), roles, ["shingle"]))
+def _holders(postings: DataFrame, passages: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
+    """The texts that run from a passage's `first` to its `last` shingle, ranked by place among those of their `width`.
+
+    Texts that are wider or later than every passage with their ends allows can be no source, and are never listed.
+    """
+    ends = passages.groupBy(_ENDS).agg(F.expr("max(struct(doc_id, start)) AS latest"), F.max("widest").alias("widest"))
+    ends = work.stage(ends.select(*_ENDS, "latest.*", "widest"))
+    roles = ends.rows.select("*", F.posexplode(F.array(*_ENDS)).alias("role", "shingle")).groupBy("shingle")
+    roles = roles.agg(
+        F.expr("max(struct(doc_id, start AS position)) FILTER (WHERE role = 0) AS first_until"),
+        F.expr("max(struct(doc_id, start + widest - 1 AS position)) FILTER (WHERE role = 1) AS last_until"),
+    )
+    place = F.struct("doc_id", F.col("position").cast("long").alias("position"))
+    in_time = (F.coalesce(place < F.col(f"{end}_until"), F.lit(False)).alias(f"is_{end}") for end in _ENDS)
+    found = lookup(postings.drop("is_needed", "is_open"), work.stage(roles), ["shingle"])
+    found = _in_text_order(found.select("shingle", "doc_id", "position", *in_time).where("is_first OR is_last"))
     schema = "first long, last long, source_id long, source_start long, width int"
-    holders = lookup(map_partitions(found, partial(_pair_ends, rule), schema), ends, ["first", "last"])
-    in_order = Window.partitionBy("first", "last", "width").orderBy("source_id", "source_start")
-    return work.stage(holders.withColumn("rank", F.row_number().over(in_order)))
+    spanned = map_partitions(found, partial(_pair_ends, rule), schema)
+    holders = lookup(spanned, ends, _ENDS).where(_MAY_BE_SOURCE).select(spanned.columns)
+    in_order = Window.partitionBy(*_ENDS, "width").orderBy("source_id", "source_start")
+    return holders.withColumn("rank", F.row_number().over(in_order))
 
 
 def _pair_ends(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
