@@ -1,64 +1,34 @@
-"""Gradient-boosted regression trees for the sale price, fitted by MLlib."""
+"""Gradient-boosted regression trees for the sale price."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuewatch.errors import MissingInputError
 from valuewatch.functions.homes import MODEL_FEATURES, TARGET, Features
 from valuewatch.functions.numbers import finite
+from valuewatch.models.boosting import boost
 from valuewatch.models.encoding import attach_levels, explode_levels, read_levels
-from valuewatch.operators.execution import Materialized, checkpoint, measure
+from valuewatch.models.ensemble import to_ensemble
+from valuewatch.models.tree_growth import TreeSettings
+from valuewatch.operators.execution import Materialized, measure
 from valuewatch.sources import storage
 from valuewatch.sources.tables import literal_table
 
-BOOSTING_ROUNDS = 600
+BOOSTING_ROUNDS = TreeSettings().n_rounds
 PRIOR_ROWS = 5
 
-# Every tree level is one Spark job, whose overhead grows with its tasks and whose scan shrinks with them. The two
-# balance at the square root of the rows over the number that a task scans in the time it takes to schedule one.
-_ROWS_PER_TASK_OVERHEAD = 10_000
 # Sums differ in their last bits with the order of the rows, which must not decide a split.
 _LEVEL_DIGITS = 9
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """The settings of the booster."""
-
-    n_rounds: int = BOOSTING_ROUNDS
-    max_depth: int = 6
-    learning_rate: float = 0.05
-    min_leaf_rows: int = 4
-    row_sample: float = 0.9
-    feature_sample: float = 0.8
-    max_bins: int = 256
-    seed: int = 42
-
-    def estimator(self) -> GBTRegressor:
-        return GBTRegressor(
-            featuresCol="inputs",
-            labelCol=TARGET,
-            lossType="squared",
-            maxIter=self.n_rounds,
-            maxDepth=self.max_depth,
-            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
-            stepSize=self.learning_rate / 2,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_sample,
-            featureSubsetStrategy=str(self.feature_sample),
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
-
-
 @dataclass(frozen=True)
 class TreeInputs:
     """Turns each feature into exactly one number, whatever it holds.
@@ -113,15 +83,12 @@ class BoostedTrees:
     ) -> BoostedTrees:
         """Fit on rows that have a price. Raises `MissingInputError` without rows.
 
-        MLlib samples rows by their place, so they are dealt out and ordered by their content. The model then does not
-        depend on how the input is split or on the number of cores.
+        The model does not depend on how the input is split or on the number of cores.
         """
         inputs = TreeInputs.fit(train, features)
-        keyed = train.withColumn("row_key", F.xxhash64(*features.names, TARGET))
-        examples = measure(inputs.transform(keyed).select("row_key", "inputs", TARGET))
-        n_tasks = math.ceil(math.sqrt(examples.n_rows / _ROWS_PER_TASK_OVERHEAD))
-        arranged = checkpoint(examples.rows.repartition(n_tasks, "row_key").sortWithinPartitions("row_key"))
-        return cls(inputs, settings.estimator().fit(arranged), settings)
+        columns = vector_to_array(F.col("inputs")).alias("inputs"), F.col(TARGET).cast("double").alias("target")
+        trees, thresholds = boost(inputs.transform(train).select(*columns), settings)
+        return cls(inputs, to_ensemble(train.sparkSession, trees, thresholds), settings)
 
     def predict(self, rows: DataFrame, column: str = "prediction_yen") -> DataFrame:
         """Add the model's price."""
