@@ -5,10 +5,12 @@ import uuid
 import numpy as np
 import pytest
 
+from tests.support import add_rows, trade
 from valuewatch.errors import InvalidInputError
 from valuewatch.functions.homes import Features
 from valuewatch.models import boosting
 from valuewatch.models.trees import BoostedTrees, TreeSettings
+from valuewatch.plans.modelling import training
 from valuewatch.sources.tables import literal_table
 
 FEATURES = Features((), ("a", "b", "c"))
@@ -89,3 +91,12 @@ def test_each_tree_samples_nine_in_ten_even_of_equal_rows(spark):
 def test_a_row_without_a_price_is_refused(spark):
     with pytest.raises(InvalidInputError):
         boosting.boost(spark.range(2).selectExpr("array(1D) AS inputs", "nullif(1D, id) AS target"), TreeSettings(1))
+
+
+@pytest.mark.parametrize("job", [training.train_and_promote])
+def test_further_rounds_of_a_training_job_take_no_job_per_level(spark, data, job):
+    sizes = [{"total_floor_area": str(30 + n), "trade_price": str(10**7 + n * 10**5)} for n in range(200)]
+    trades = [trade(n) | size | {"period_raw": "20231" if n % 9 else "20244"} for n, size in enumerate(sizes)]
+    data_dir = add_rows(data, trades=trades)
+    few, many = (count_jobs(spark, lambda count=count: job(spark, data_dir, n_rounds=count)) for count in (2, 14))
+    assert many - few < 2 * 12
