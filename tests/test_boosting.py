@@ -10,6 +10,7 @@ from valuewatch.errors import InvalidInputError
 from valuewatch.functions.homes import Features
 from valuewatch.models import boosting
 from valuewatch.models.trees import BoostedTrees, TreeSettings
+from valuewatch.plans.end_to_end import end_to_end_run
 from valuewatch.plans.modelling import training
 from valuewatch.sources.tables import literal_table
 
@@ -93,7 +94,7 @@ def test_a_row_without_a_price_is_refused(spark):
         boosting.boost(spark.range(2).selectExpr("array(1D) AS inputs", "nullif(1D, id) AS target"), TreeSettings(1))
 
 
-@pytest.mark.parametrize("job", [training.train_and_promote, training.feature_importance])
+@pytest.mark.parametrize("job", [training.train_and_promote, training.feature_importance, end_to_end_run])
 def test_further_rounds_of_a_training_job_take_no_job_per_level(spark, data, job):
     sizes = [{"total_floor_area": str(30 + n), "trade_price": str(10**7 + n * 10**5)} for n in range(200)]
     trades = [trade(n) | size | {"period_raw": "20231" if n % 9 else "20244"} for n, size in enumerate(sizes)]
