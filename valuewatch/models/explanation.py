@@ -3,7 +3,8 @@ Feature Attribution for Tree Ensembles").
 
 A leaf adds its value to a price only if every feature on its path lies in the path's interval. When a feature is
 left out, its test is replaced by the share of training rows that passed it. A leaf's Shapley values therefore
-depend only on which of its few tests a row passes, and are tabulated once for every such pattern.
+depend only on which of its few tests a row passes, and are tabulated once for every such pattern. Neighbouring
+leaves share most of their tests, so their tables are added up and a row looks up a whole branch at once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from valuewatch.models.trees import BoostedTrees
 from valuewatch.sources import storage
 
+# A branch's table has a row for every outcome of up to so many tests. Only a single leaf may have more.
+BRANCH_TESTS = 8
+
 
 class _Test(NamedTuple):
     """What a path asks of one feature: a value above `low` and at most `high`, as `share` of the rows had."""
@@ -31,6 +35,25 @@ class _Test(NamedTuple):
     share: float = 1.0
 
 
+class _Split(NamedTuple):
+    """An inner node with the `n_splits` in its subtree. A child that is a leaf is its weighted value."""
+
+    feature: int
+    threshold: float
+    went_left: float
+    left: _Split | float
+    right: _Split | float
+    n_splits: int
+
+
+class _Tables(NamedTuple):
+    """A tree's tests as feature, low and high; which of them are each branch's `bits`; and each branch's table."""
+
+    tests: list[tuple[int, float, float]]
+    bits: np.ndarray
+    by_branch: list[np.ndarray]
+
+
 def explain(model: BoostedTrees, rows: DataFrame) -> DataFrame:
     """Add `prediction_yen`, `base_yen` (the mean price in training) and the struct `contributions`.
 
@@ -38,53 +61,99 @@ def explain(model: BoostedTrees, rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     names = list(model.inputs.features.names)
-    leaves = list(_leaves(spark, model))
-    base = sum(value * math.prod(test.share for test in tests.values()) for value, tests in leaves)
-    # Bounded by the settings: at most 2 ** max_depth leaves per tree, and as many patterns per leaf.
-    tables = spark.sparkContext.broadcast(
-        [
-            ([(feature, test.low, test.high) for feature, test in tests.items()], _shapley_table(value, tests))
-            for value, tests in leaves
-            if tests
-        ]
-    )
+    roots = _roots(spark, model)
+    base = sum(map(_mean, roots))
+    # Bounded by the settings: at most 2 ** max_depth branches per tree. Plain tuples need no library on the executors.
+    tables = spark.sparkContext.broadcast([tuple(_tables(root, len(names))) for root in roots if _n_splits(root)])
 
     @F.pandas_udf(", ".join(f"{name} double" for name in names))
     def contributions(inputs: pd.DataFrame) -> pd.DataFrame:
         values = np.ascontiguousarray(inputs.to_numpy().T)
-        totals = np.zeros_like(values)
-        for tests, table in tables.value:
-            passed = ((values[at] > low) & (values[at] <= high) for at, low, high in tests)
-            pattern = sum(passes * np.uint16(1 << bit) for bit, passes in enumerate(passed)).astype(np.intp)
-            for (at, _, _), by_pattern in zip(tests, table):
-                totals[at] += by_pattern.take(pattern)
-        return pd.DataFrame(totals.T, columns=names)
+        totals, found = np.zeros(inputs.shape), np.empty(inputs.shape)
+        for tests, bits, by_branch in tables.value:
+            passed = np.zeros((len(tests) + 1, len(inputs)), bool)
+            for passes, (at, low, high) in zip(passed, tests):
+                np.logical_and(values[at] > low, values[at] <= high, out=passes)
+            patterns = np.zeros((len(by_branch), len(inputs)), np.min_scalar_type(2 ** bits.shape[1] - 1))
+            for of_each_branch in bits.T[::-1]:
+                patterns += patterns + passed.view(np.uint8)[of_each_branch]
+            for pattern, table in zip(patterns, by_branch):
+                totals += table.take(pattern, axis=0, out=found, mode="clip")
+        return pd.DataFrame(totals, columns=names)
 
     priced = model.price_inputs(model.inputs.transform(rows)).withColumn("inputs", vector_to_array(F.col("inputs")))
     by_name = F.struct(*(F.col("inputs")[position].alias(name) for position, name in enumerate(names)))
     return priced.withColumns({"base_yen": F.lit(base), "contributions": contributions(by_name)}).drop("inputs")
 
 
-def _leaves(spark: SparkSession, model: BoostedTrees) -> Iterator[tuple[float, dict[int, _Test]]]:
-    """Every leaf's weighted value with the tests on its path. MLlib shows a tree's nodes only in its saved form."""
+def _roots(spark: SparkSession, model: BoostedTrees) -> list[_Split | float]:
+    """The root of every tree. MLlib shows a tree's nodes only in its saved form."""
     folder = f"{storage.scratch_folder(spark)}/ensemble"
     model.ensemble.save(folder)
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}
 
-    def descend(tree: int, node: Row, tests: dict[int, _Test]) -> Iterator[tuple[float, dict[int, _Test]]]:
+    def linked(tree: int, weight: float, node: Row) -> _Split | float:
         if node.leftChild < 0:
-            yield node.prediction, tests
-            return
+            return weight * node.prediction
         feature, threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
         left, right = nodes[tree, node.leftChild], nodes[tree, node.rightChild]
         went_left = left.rawCount / (left.rawCount + right.rawCount)
-        low, high, share = tests.get(feature, _Test())
-        yield from descend(tree, left, tests | {feature: _Test(low, min(high, threshold), share * went_left)})
-        yield from descend(tree, right, tests | {feature: _Test(max(low, threshold), high, share * (1 - went_left))})
+        children = linked(tree, weight, left), linked(tree, weight, right)
+        return _Split(feature, threshold, went_left, *children, 1 + sum(map(_n_splits, children)))
+
+    return [linked(tree, weight, nodes[tree, 0]) for tree, weight in enumerate(model.ensemble.treeWeights)]
+
+
+def _n_splits(node: _Split | float) -> int:
+    return node.n_splits if isinstance(node, _Split) else 0
+
+
+def _mean(node: _Split | float) -> float:
+    return node.went_left * _mean(node.left) + (1 - node.went_left) * _mean(node.right) if _n_splits(node) else node
+
+
+def _branches(node: _Split | float, path: dict[int, _Test]) -> Iterator[tuple[_Split | float, dict[int, _Test]]]:
+    """The largest subtrees that need at most `BRANCH_TESTS` tests, each with those on the path to it."""
+    if not _n_splits(node) or len(path) + node.n_splits <= BRANCH_TESTS:
+        yield node, path
+        return
+    feature, threshold, went_left, left, right, _ = node
+    low, high, share = path.get(feature, _Test())
+    yield from _branches(left, path | {feature: _Test(low, min(high, threshold), share * went_left)})
+    yield from _branches(right, path | {feature: _Test(max(low, threshold), high, share * (1 - went_left))})
+
+
+def _tables(root: _Split, n_features: int) -> _Tables:
+    """A tree's tables. The bits that a branch does not use name one further test, which no row passes."""
+    own_tests, by_branch = zip(*(_branch_table(*branch, n_features) for branch in _branches(root, {})))
+    numbers = {test: number for number, test in enumerate(dict.fromkeys(test for own in own_tests for test in own))}
+    bits = np.full((len(by_branch), max(map(len, own_tests))), len(numbers))
+    for row, own in zip(bits, own_tests):
+        row[: len(own)] = [numbers[test] for test in own]
+    return _Tables(list(numbers), bits, list(by_branch))
+
+
+def _branch_table(
+    top: _Split | float, path: dict[int, _Test], n_features: int
+) -> tuple[list[tuple[int, float, float]], np.ndarray]:
+    """A branch's tests, and what its leaves give each feature (columns) for each bit pattern of passed tests (rows)."""
+    tests = [(feature, test.low, test.high) for feature, test in path.items()]
+    n_bits = len(path) + _n_splits(top)
+    is_set = (np.arange(2**n_bits) >> np.arange(n_bits)[:, None]) & 1
+    table = np.zeros((n_features, 2**n_bits))
+
+    def add_leaves(node: _Split | float, shares: dict[int, float], passed: dict[int, np.ndarray]) -> None:
+        if not _n_splits(node):
+            pattern = sum(passes << bit for bit, passes in enumerate(passed.values()))
+            table[list(shares)] += _shapley_table(node, np.array(list(shares.values())))[:, pattern]
+            return
+        at, is_left = node.feature, is_set[len(tests)]
+        tests.append((at, -math.inf, node.threshold))
+        for child, share, goes in ((node.left, node.went_left, is_left), (node.right, 1 - node.went_left, 1 - is_left)):
+            add_leaves(child, shares | {at: shares.get(at, 1.0) * share}, passed | {at: passed.get(at, 1) & goes})
 
-    for tree, weight in enumerate(model.ensemble.treeWeights):
-        for value, tests in descend(tree, nodes[tree, 0], {}):
-            yield weight * value, tests
+    add_leaves(top, {feature: test.share for feature, test in path.items()}, dict(zip(path, is_set)))
+    return tests, np.ascontiguousarray(table.T)
 
 
 @cache
@@ -92,16 +161,15 @@ def _quadrature(n_points: int) -> tuple[np.ndarray, np.ndarray]:
     return np.polynomial.legendre.leggauss(n_points)
 
 
-def _shapley_table(value: float, tests: dict[int, _Test]) -> np.ndarray:
+def _shapley_table(value: float, shares: np.ndarray) -> np.ndarray:
     """A leaf's Shapley value for each of its tests (rows) and each bit pattern of passed tests (columns).
 
     The mean over coalitions equals the integral, over the chance that each other feature takes part, of a
     polynomial of low degree. Gauss-Legendre quadrature gives that integral exactly.
     """
-    count = len(tests)
-    shares = np.array([test.share for test in tests.values()])
+    count = len(shares)
     gains = ((np.arange(2**count)[:, None] >> np.arange(count)) & 1) - shares
     points, weights = _quadrature(count // 2 + 1)
     factors = shares + ((points + 1) / 2)[:, None, None] * gains
-    others = [weights / 2 @ np.delete(factors, position, axis=2).prod(axis=2) for position in range(count)]
-    return value * gains.T * np.array(others)
+    others = factors.prod(axis=2, keepdims=True) / factors
+    return value * gains.T * np.einsum("p,pct->tc", weights / 2, others)
