@@ -24,6 +24,7 @@ from tests.support import (
 )
 from tests.test_ridge import half_year_before, in_yen
 from tests.test_trade_jobs import PLACES
+from valuewatch.models.normal_equations import TrainingSums
 from valuewatch.models.registry import ModelRegistry
 from valuewatch.operators.responses import ENGLISH_NAMES, TRADE_FIELDS
 from valuewatch.plans.common_sql import AGE_BUCKET, IS_TOKYO, LOG
@@ -140,6 +141,27 @@ def test_each_request_is_priced_by_the_model_of_its_time(spark, data, out, stop_
     assert tuples(spark.read.parquet(f"{out}/quarantined_requests.parquet"), "request_id") == [(9,)]
 
 
+def test_a_monthly_run_neither_reads_the_whole_log_nor_sums_the_trades_again(spark, data, monkeypatch):
+    trades = [varied_trade(number) | {"period_raw": "20241" if number % 3 else "20244"} for number in range(45)]
+    log = [prediction(external_id=str(number)) for number in range(30)]
+    reports = [sale(str(month), 38e6, ts_utc=at(days=1), delivered_on=date(2025, month, 9)) for month in (3, 4)]
+    sent = [price_request(month, received_at=datetime(2025, month, 2, tzinfo=UTC)) for month in (4, 5)]
+    data_dir = add_rows(data, trades=trades, prediction_log=log, actuals=reports, price_requests=sent)
+    merge, sums_of, joined, summed = replay.merge_outcomes, TrainingSums.of, [], []
+
+    def counting(function, counts):
+        def counted(rows, *arguments, **options):
+            counts.append(rows.count())
+            return function(rows, *arguments, **options)
+
+        return counted
+
+    monkeypatch.setattr(replay, "merge_outcomes", counting(merge, joined))
+    monkeypatch.setattr(TrainingSums, "of", counting(sums_of, summed))
+    assert replay.retrain_and_serve(spark, data_dir).where("prediction_yen IS NOT NULL").count() == 2
+    assert joined == [1, 1] and sum(summed) == len(trades)
+
+
 def weekly_checks_by_sql(data_dir):
     times = [moment.replace(tzinfo=None) for (moment,) in tuples(run_sql(data_dir, f"WITH {LOG} SELECT ts FROM log"))]
     derived = f"{AGE_BUCKET} AS age_bucket, if(prefecture IS NULL, NULL, {IS_TOKYO})::DOUBLE AS is_tokyo"

@@ -32,6 +32,12 @@ def _number_pairs(features: Features) -> list[tuple[str, str]]:
     return [(first, second) for first, second in pairs if first != TARGET]
 
 
+def centres_of(rows: DataFrame, features: Features = MODEL_FEATURES) -> dict[str, float]:
+    """The means of the numeric features and the price."""
+    means = [f"zeroifnull(avg({name})) AS {name}" for name in (*features.numeric, TARGET)]
+    return rows.selectExpr(*means).first().asDict()
+
+
 @dataclass(frozen=True)
 class TrainingSums:
     """All that a linear fit needs: per combination of levels, the sum of the product of every two numbers.
@@ -45,10 +51,15 @@ class TrainingSums:
     cells: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Features = MODEL_FEATURES, by: Sequence[str] = ()) -> TrainingSums:
+    def of(
+        cls,
+        rows: DataFrame,
+        features: Features = MODEL_FEATURES,
+        by: Sequence[str] = (),
+        centres: dict[str, float] | None = None,
+    ) -> TrainingSums:
         """Sum rows that have a price and all numeric features, keeping apart the groups of `by`."""
-        means = [f"zeroifnull(avg({name})) AS {name}" for name in (*features.numeric, TARGET)]
-        centres = rows.selectExpr(*means).first().asDict()
+        centres = centres or centres_of(rows, features)
         centred = {name: f"({name} - double('{centre}'))" for name, centre in centres.items()} | {INTERCEPT: "1D"}
         sums = [f"sum({centred[a]} * {centred[b]}) AS {_sum_of(a, b)}" for a, b in _number_pairs(features)]
         ends = [f"{end}(double({name})) AS {end}_{name}" for name in features.numeric for end in ("min", "max")]
@@ -59,11 +70,20 @@ class TrainingSums:
         """The sums of the groups of `by` that meet a condition."""
         return replace(self, cells=self.cells.where(condition))
 
-    @cached_property
-    def _totals(self) -> Row:
+    def plus(self, rows: DataFrame) -> TrainingSums:
+        """These sums together with those of further rows. The groups of `by` are no longer kept apart."""
+        further = TrainingSums.of(rows, self.features, centres=self.centres).cells
+        both = self.cells.select(further.columns).union(further).groupBy(*self.features.categorical)
+        return replace(self, cells=checkpoint(both.agg(*self._added_up())))
+
+    def _added_up(self) -> list[Column]:
         sums = [f"sum({_sum_of(a, b)}) AS {_sum_of(a, b)}" for a, b in _number_pairs(self.features)]
         ends = [f"{end}({end}_{name}) AS {end}_{name}" for name in self.features.numeric for end in ("min", "max")]
-        return self.cells.selectExpr(*sums, *ends).first()
+        return list(map(F.expr, sums + ends))
+
+    @cached_property
+    def _totals(self) -> Row:
+        return self.cells.agg(*self._added_up()).first()
 
     @property
     def n_rows(self) -> int:

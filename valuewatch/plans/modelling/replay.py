@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuewatch.functions.homes import MODEL_FEATURES, TARGET
+from valuewatch.functions.homes import MODEL_FEATURES, REQUEST_FEATURES, TARGET
 from valuewatch.functions.times import format_stamp, parse_stamp
 from valuewatch.models.encoding import complete_rows, is_complete
+from valuewatch.models.normal_equations import TrainingSums, centres_of
 from valuewatch.models.registry import ModelRegistry, Run
 from valuewatch.models.ridge import RidgeModel
 from valuewatch.operators import requests
-from valuewatch.operators.execution import measure, run_together, stage, where_parsed
+from valuewatch.operators.execution import checkpoint, measure, run_together, stage, where_parsed
 from valuewatch.operators.joins import lookup
 from valuewatch.operators.trades import TEST_MONTHS, SplitTrades, clean, parse_registry_trades
 from valuewatch.plans.modelling.scoring import LOG_TABLE, ServedModel, log_predictions
@@ -45,35 +47,81 @@ def retrain_and_serve(spark: SparkSession, data_dir: str, output_dir: str | None
     checked, trades = run_together(
         spark,
         lambda: measure(requests.validate(read_table(spark, data_dir, "price_requests")), months=F.collect_set(month)),
-        lambda: stage(where_parsed(cleaned, is_complete())).rows,
+        lambda: _Trades(stage(where_parsed(cleaned, is_complete())).rows),
     )
     progress = storage.read_json(spark, f"{folder}/replay.json") or {"finished": [], "promoted": {}}
+    days = sorted(day for day in checked.metrics["months"] if day > max(progress["finished"], default=""))
     actuals, predictions = read_table(spark, data_dir, "actuals"), read_log(spark, data_dir).rows
-    for day in sorted(day for day in checked.metrics["months"] if day > max(progress["finished"], default="")):
+    for day, reported in zip(days, _predictions_by_run(predictions, actuals, days)):
         delivered, actuals = actuals.where(F.col("delivered_on") < day), actuals.where(F.col("delivered_on") >= day)
         changed = merge_deliveries(delivered, folder).join(delivered.select("external_id"), "external_id", "left_semi")
-        outcomes = complete_rows(merge_outcomes(predictions, changed, folder)).select(_COLUMNS)
-        known = trades.union(outcomes).where(F.col("transaction_date") < day)
-        if metadata := _retrain(known, date.fromisoformat(day), ModelRegistry(spark, folder)):
+        outcomes = complete_rows(merge_outcomes(reported, changed, folder)).select(_COLUMNS)
+        if metadata := _retrain(trades, outcomes, date.fromisoformat(day), ModelRegistry(spark, folder)):
             progress["promoted"][day] = metadata
         progress["finished"].append(day)
         storage.write_json(spark, f"{folder}/replay.json", progress)
     return _serve(checked.rows, progress["promoted"], folder)
 
 
-def _retrain(known: DataFrame, day: date, registry: ModelRegistry) -> dict[str, Any] | None:
+@dataclass(frozen=True)
+class _Trades:
+    """The registry's trades, which no run changes. They are counted and summed by date once, for all runs."""
+
+    rows: DataFrame
+
+    @cached_property
+    def contents(self) -> DataFrame:
+        return checkpoint(_contents(self.rows))
+
+    @cached_property
+    def first_date(self) -> str | None:
+        return self.contents.agg(F.min("transaction_date").cast("string")).first()[0]
+
+    @cached_property
+    def sums(self) -> TrainingSums:
+        # The earliest trades are train rows whenever any are, so that no test row has a part in the centres.
+        centres = centres_of(self.rows.where(F.col("transaction_date") == self.first_date))
+        return TrainingSums.of(self.rows, by=["transaction_date"], centres=centres)
+
+    def fit_with(self, outcomes: DataFrame, iso_cutoff: str) -> RidgeModel:
+        """The ridge model of the trades and the outcomes up to a date."""
+        is_train = F.col("transaction_date") <= iso_cutoff
+        if self.contents.where(is_train).isEmpty():
+            return RidgeModel.fit(outcomes.where(is_train))
+        return RidgeModel.from_sums(self.sums.where(is_train).plus(outcomes.where(is_train)))
+
+
+def _contents(rows: DataFrame) -> DataFrame:
+    """The number of each date's rows, and the sum of their hashes."""
+    content = F.sum(F.xxhash64(F.to_json(F.struct(*_COLUMNS))).cast("decimal(20, 0)"))
+    return rows.groupBy("transaction_date").agg(F.count("*").alias("n_rows"), content.alias("content"))
+
+
+def _predictions_by_run(predictions: DataFrame, actuals: DataFrame, days: list[str]) -> list[DataFrame]:
+    """For each day's run, the predictions of the listings that its deliveries report. One join serves all runs."""
+    if not days:
+        return []
+    run = F.coalesce(*(F.when(F.col("delivered_on") < day, number) for number, day in enumerate(days)))
+    listings = actuals.where(run.isNotNull()).groupBy("external_id").agg(F.collect_set(run).alias("runs"))
+    needed = predictions.select("external_id", "ts_utc", *REQUEST_FEATURES.names)
+    reported = stage(lookup(needed, listings, ["external_id"])).rows
+    return [reported.where(F.array_contains("runs", number)) for number in range(len(days))]
+
+
+def _retrain(trades: _Trades, outcomes: DataFrame, day: date, registry: ModelRegistry) -> dict[str, Any] | None:
     """Record the day's run, unless a call that was stopped already has. Returns its metadata if it is promoted."""
     stamp = format_stamp(datetime.combine(day, time(), UTC))
     metadata = next((run for run in registry.runs() if run["saved_at_utc"] == stamp), None)
     if metadata is None:
         cutoff = F.add_months(F.max("transaction_date"), -TEST_MONTHS)
-        content = F.sum(F.xxhash64(F.to_json(F.struct(*_COLUMNS))).cast("decimal(20, 0)")).cast("string")
-        figures = known.agg(F.min("transaction_date") <= cutoff, cutoff.cast("string"), F.count("*"), content)
+        is_known = F.col("transaction_date") < day.isoformat()
+        contents, content = trades.contents.union(_contents(outcomes)).where(is_known), F.sum("content").cast("string")
+        figures = contents.agg(F.min("transaction_date") <= cutoff, cutoff.cast("string"), F.sum("n_rows"), content)
         has_train_rows, iso_cutoff, n_rows, fingerprint = figures.first()
         if not has_train_rows:
             return None
-        split = SplitTrades.at(known, iso_cutoff, n_rows)
-        run = Run.train(lambda: RidgeModel.fit(split.train), split.test)
+        split = SplitTrades.at(trades.rows.union(outcomes).where(is_known), iso_cutoff, n_rows)
+        run = Run.train(lambda: trades.fit_with(outcomes, iso_cutoff), split.test)
         details = {"saved_at_utc": stamp, "n_train": run.model.n_train, "fingerprint": fingerprint}
         # The same rows give the same errors but for rounding, which must not promote a model.
         if (production := registry.production()) and production.get("fingerprint") == fingerprint:
