@@ -33,7 +33,7 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 4_000_000
 # Tasks subtract the latest trees from the stored residuals in every pass, until there are so many.
 TREES_PER_STORE = 16
 
-_BATCHES_PER_BLOCK = 6
+_BATCHES_PER_BLOCK = 12
 _MIN_THRESHOLD_SAMPLE = 10_000
 _JOINT_BINS = 512
 _MAX_FETCHED_HISTOGRAMS = 64
@@ -149,9 +149,9 @@ def _blocks(batches: Iterator[Row]) -> Iterator[_Block]:
 
 
 def _corrected(trees: Sequence[Tree], block: _Block) -> _Block:
-    residuals = block.residuals.copy()
+    residuals, sides = block.residuals.copy(), {}
     for tree in trees:
-        residuals -= tree.correction(block.bins)
+        residuals -= tree.correction(block.bins, sides)
     return block._replace(residuals=residuals)
 
 

@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# For a feature and a cut, which of some rows go right, as packed bits.
+Sides = dict[tuple[int, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -58,23 +61,28 @@ class Tree:
         factor, offset = self._random(0).integers(2**32, size=2, dtype=np.uint32)
         return draws * (factor | 1) + offset < math.ceil(self.settings.row_sample * 2**32)
 
-    def nodes(self, bins: np.ndarray) -> np.ndarray:
-        """The node below the last level that each row reaches. `bins` has a column for each row."""
-        nodes = np.zeros(bins.shape[1], np.min_scalar_type(self.n_nodes))
+    def nodes(self, bins: np.ndarray, sides: Sides | None = None) -> np.ndarray:
+        """The node below the last level that each row reaches. `bins` has a column for each row.
+
+        Neighbouring trees repeat many splits. `sides` keeps those that were already applied to these rows.
+        """
+        nodes, sides = np.zeros(bins.shape[1], np.min_scalar_type(self.n_nodes)), {} if sides is None else sides
         rows_by_node = {0: np.packbits(nodes == 0)}
         for level in self.levels:
             goes_right, below = np.zeros_like(rows_by_node[0]), {2 * node: rows for node, rows in rows_by_node.items()}
             for node, (feature, cut, _) in level.items():
-                below[2 * node + 1] = right = rows_by_node[node] & np.packbits(bins[feature] > cut)
+                if (feature, cut) not in sides:
+                    sides[feature, cut] = np.packbits(bins[feature] > cut)
+                below[2 * node + 1] = right = rows_by_node[node] & sides[feature, cut]
                 below[2 * node] ^= right
                 goes_right |= right
             nodes += nodes + np.unpackbits(goes_right, count=len(nodes))
             rows_by_node = below
         return nodes
 
-    def correction(self, bins: np.ndarray) -> np.ndarray:
+    def correction(self, bins: np.ndarray, sides: Sides | None = None) -> np.ndarray:
         """What this tree adds to each row's prediction."""
-        return (self.weight * self.sums / np.maximum(self.counts, 1)).take(self.nodes(bins))
+        return (self.weight * self.sums / np.maximum(self.counts, 1)).take(self.nodes(bins, sides))
 
     def deepened(self, histograms: list[np.ndarray]) -> Tree:
         """Split each node where that gains most.
