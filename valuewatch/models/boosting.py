@@ -8,11 +8,10 @@ fit the residuals of all earlier trees. That takes about one job per tree instea
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice
 from operator import add
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from valuewatch.errors import InvalidInputError
 from valuewatch.functions.numbers import finite
+from valuewatch.models.residual_sums import Block, corrected, histograms
 from valuewatch.models.tree_growth import Tree, TreeSettings
 from valuewatch.operators.execution import Materialized, Workspace
 from valuewatch.operators.workers import ship_library
@@ -35,18 +35,9 @@ TREES_PER_STORE = 16
 
 _BATCHES_PER_BLOCK = 12
 _MIN_THRESHOLD_SAMPLE = 10_000
-_JOINT_BINS = 512
 _MAX_FETCHED_HISTOGRAMS = 64
 
 
-class _Block(NamedTuple):
-    """Some rows: the bins of their inputs by feature, their fixed random numbers, and what is left to explain."""
-
-    bins: np.ndarray
-    draws: np.ndarray
-    residuals: np.ndarray
-
-
 def boost(examples: DataFrame, settings: TreeSettings) -> tuple[list[Tree], list[np.ndarray]]:
     """Fit trees to a `target` from an array of finite `inputs`. Also returns the thresholds between each input's bins.
 
@@ -87,7 +78,7 @@ def _grow(
         while len(finished) < settings.n_rounds:
             if len(finished) - n_subtracted >= TREES_PER_STORE:
                 old_blocks, old_folder = blocks, folder
-                blocks, folder = _stored(spark, blocks.map(partial(_corrected, finished[n_subtracted:])), path)
+                blocks, folder = _stored(spark, blocks.map(partial(corrected, finished[n_subtracted:])), path)
                 n_subtracted = len(finished)
                 old_blocks.unpersist()
                 old_folder.remove()
@@ -95,7 +86,7 @@ def _grow(
             if n_begun < settings.n_rounds and sum(tree.weight for tree in growing) <= MAX_UNFINISHED_WEIGHT:
                 growing.append(Tree(n_begun, settings))
 
-            parts = blocks.mapPartitions(partial(_histograms, finished[n_subtracted:], growing, sizes, unit))
+            parts = blocks.mapPartitions(partial(histograms, finished[n_subtracted:], growing, sizes, unit))
             summed = parts.reduce(add) if parts.getNumPartitions() <= _MAX_FETCHED_HISTOGRAMS else parts.treeReduce(add)
             by_tree = np.vsplit(summed, np.cumsum([tree.n_nodes for tree in growing])[:-1])
             growing = [tree.deepened(np.hsplit(own, np.cumsum(sizes)[:-1])) for tree, own in zip(growing, by_tree)]
@@ -140,56 +131,9 @@ def _binned(thresholds: list[np.ndarray], batches: Iterable[pa.RecordBatch]) ->
         yield pa.record_batch([[values.tobytes()] for values in packed], ["bins", "draws", "targets"])
 
 
-def _blocks(batches: Iterator[Row]) -> Iterator[_Block]:
+def _blocks(batches: Iterator[Row]) -> Iterator[Block]:
     while group := list(islice(batches, _BATCHES_PER_BLOCK)):
         targets = [np.frombuffer(batch.targets) for batch in group]
         draws = np.hstack([np.frombuffer(batch.draws, np.uint32) for batch in group])
         bins = np.hstack([np.frombuffer(row.bins, np.uint32).reshape(-1, len(own)) for row, own in zip(group, targets)])
-        yield _Block(bins.astype(np.min_scalar_type(bins.max())), draws, np.hstack(targets))
-
-
-def _corrected(trees: Sequence[Tree], block: _Block) -> _Block:
-    residuals, sides = block.residuals.copy(), {}
-    for tree in trees:
-        residuals -= tree.correction(block.bins, sides)
-    return block._replace(residuals=residuals)
-
-
-def _bundles(sizes: Sequence[int]) -> list[list[int]]:
-    """Groups of features with so few combinations of bins that one joint histogram serves them all."""
-    bundles: list[list[int]] = []
-    for feature in sorted(range(len(sizes)), key=lambda feature: -sizes[feature]):
-        fitting = (own for own in bundles if math.prod(sizes[other] for other in (*own, feature)) <= _JOINT_BINS)
-        if (bundle := next(fitting, None)) is None:
-            bundles.append(bundle := [])
-        bundle.append(feature)
-    return bundles
-
-
-def _histograms(
-    latest: Sequence[Tree], growing: Sequence[Tree], sizes: Sequence[int], unit: float, blocks: Iterable[_Block]
-) -> Iterator[np.ndarray]:
-    """A task's histograms for `Tree.deepened`: the trees' nodes below each other, the features' bins side by side."""
-    bundles, width = _bundles(sizes), max(_JOINT_BINS, *sizes)
-    # Each tree has a spare first node for the rows that it does not sample.
-    joint = [np.zeros((len(bundles), tree.n_nodes + 1, width), complex) for tree in growing]
-    cell_type = np.min_scalar_type(max(tables[0].size for tables in joint))
-    for bins, draws, residuals in map(partial(_corrected, latest), blocks):
-        counted = np.rint(residuals / unit) * unit + 1j
-        codes = np.zeros((len(bundles), len(counted)), cell_type)
-        for code, bundle in zip(codes, bundles):
-            for feature in bundle:
-                code *= sizes[feature]
-                code += bins[feature]
-        for tree, tables in zip(growing, joint):
-            offsets = ((tree.nodes(bins) + 1) * tree.samples(draws)).astype(cell_type) * width
-            for code, table in zip(codes, tables):
-                np.add.at(table.reshape(-1), (offsets + code).astype(np.intp), counted)
-
-    by_feature = {}
-    for bundle, table in zip(bundles, np.concatenate([tables[:, 1:] for tables in joint], axis=1)):
-        shape = [sizes[feature] for feature in bundle]
-        cube = table[:, : math.prod(shape)].reshape(-1, *shape)
-        for axis, feature in enumerate(bundle, 1):
-            by_feature[feature] = np.einsum(cube, range(cube.ndim), [0, axis])
-    yield np.hstack([by_feature[feature] for feature in range(len(sizes))])
+        yield Block(bins.astype(np.min_scalar_type(bins.max())), draws, np.hstack(targets))
