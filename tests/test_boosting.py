@@ -101,3 +101,21 @@ def test_further_rounds_of_a_training_job_take_no_job_per_level(spark, data, job
     data_dir = add_rows(data, trades=trades)
     few, many = (count_jobs(spark, lambda count=count: job(spark, data_dir, n_rounds=count)) for count in (2, 14))
     assert many - few < 2 * 12
+
+
+def test_a_short_fit_writes_its_rows_once_and_leaves_nothing_cached(spark, monkeypatch):
+    *_, rows = random_homes(spark)
+    examples = rows.selectExpr("array(a, b, c) AS inputs", "sale_price_yen AS target")
+    store, stored = boosting._stored, []
+
+    def counting(*arguments):
+        stored.append(store(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(boosting, "_stored", counting)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    trees, _ = boosting.boost(examples, TreeSettings(22))
+    assert len(stored) == 1 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    monkeypatch.setattr(boosting, "TREES_PER_STORE", 15)
+    with_a_store, _ = boosting.boost(examples, TreeSettings(22))
+    assert len(stored) == 3 and [tree.levels for tree in with_a_store] == [tree.levels for tree in trees]

@@ -30,8 +30,10 @@ from valuewatch.sources import storage
 # A tree is begun only while the weights of the unfinished ones add up to no more. At 0, each waits for the one before.
 MAX_UNFINISHED_WEIGHT = 0.3
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 4_000_000
-# Tasks subtract the latest trees from the stored residuals in every pass, until there are so many.
-TREES_PER_STORE = 16
+# Tasks subtract the latest trees from the cached residuals in every pass, until there are so many.
+TREES_PER_CACHE = 10
+# The residuals go to the shared folder after so many trees, which bounds the work that a lost executor causes.
+TREES_PER_STORE = 100
 
 _BATCHES_PER_BLOCK = 12
 _MIN_THRESHOLD_SAMPLE = 10_000
@@ -72,27 +74,35 @@ def _grow(
     spark: SparkSession, blocks: RDD, sizes: list[int], unit: float, settings: TreeSettings, path: str
 ) -> list[Tree]:
     """Pass over the blocks until all trees are finished. Cached blocks that are lost are read again from `path`."""
-    finished, growing, n_subtracted = [], [], 0
+    finished, growing, n_subtracted, n_stored = [], [], 0, 0
     blocks, folder = _stored(spark, blocks, path)
+    cached = blocks
     try:
         while len(finished) < settings.n_rounds:
-            if len(finished) - n_subtracted >= TREES_PER_STORE:
-                old_blocks, old_folder = blocks, folder
-                blocks, folder = _stored(spark, blocks.map(partial(corrected, finished[n_subtracted:])), path)
-                n_subtracted = len(finished)
-                old_blocks.unpersist()
+            subtract = partial(corrected, finished[n_subtracted:])
+            if len(finished) - n_stored >= TREES_PER_STORE:
+                old_folder = folder
+                blocks, folder = _stored(spark, blocks.map(subtract), path)
+                n_subtracted = n_stored = len(finished)
                 old_folder.remove()
+            elif len(finished) - n_subtracted >= TREES_PER_CACHE:
+                blocks, n_subtracted = blocks.map(subtract).persist(StorageLevel.MEMORY_AND_DISK_DESER), len(finished)
             n_begun = len(finished) + len(growing)
             if n_begun < settings.n_rounds and sum(tree.weight for tree in growing) <= MAX_UNFINISHED_WEIGHT:
                 growing.append(Tree(n_begun, settings))
 
             parts = blocks.mapPartitions(partial(histograms, finished[n_subtracted:], growing, sizes, unit))
             summed = parts.reduce(add) if parts.getNumPartitions() <= _MAX_FETCHED_HISTOGRAMS else parts.treeReduce(add)
+            # It is the pass that fills a new cache from the old one.
+            if cached is not blocks:
+                cached.unpersist()
+                cached = blocks
             by_tree = np.vsplit(summed, np.cumsum([tree.n_nodes for tree in growing])[:-1])
             growing = [tree.deepened(np.hsplit(own, np.cumsum(sizes)[:-1])) for tree, own in zip(growing, by_tree)]
             if len(growing[0].levels) >= settings.max_depth:
                 finished.append(growing.pop(0))
     finally:
+        cached.unpersist()
         blocks.unpersist()
     return finished
 

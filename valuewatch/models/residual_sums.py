@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +38,7 @@ def histograms(
     latest: Sequence[Tree], growing: Sequence[Tree], sizes: Sequence[int], unit: float, blocks: Iterable[Block]
 ) -> Iterator[np.ndarray]:
     """A task's histograms for `Tree.deepened`: the trees' nodes below each other, the features' bins side by side."""
+    _freeze_modules()
     bundles = _bundles(sizes, _JOINT_BINS)
     shapes = [[sizes[feature] for feature in bundle] for bundle in bundles]
     *starts, width = np.cumsum([0, *map(math.prod, shapes)]).tolist()
@@ -133,3 +136,9 @@ def _bundles(sizes: Sequence[int], limit: int) -> list[list[int]]:
             bundles.append(bundle := [])
         bundle.append(column)
     return bundles
+
+
+@cache
+def _freeze_modules() -> None:
+    """A Python worker collects garbage after every task, and walking its loaded modules takes as long as a pass."""
+    gc.freeze()
