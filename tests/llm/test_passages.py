@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, edited, frame, prose, with_odd_rows, words
+from valuewatch.llm.dedup import passages
 from valuewatch.llm.dedup.compact_windows import compact_windows
 from valuewatch.llm.dedup.passages import remove_repeated_passages
 from valuewatch.operators.execution import Workspace
@@ -118,6 +119,41 @@ def test_a_near_repeat_is_found_behind_many_texts_that_begin_and_end_like_it(spa
     assert all(result[2000 + case]["source_ids"] == [1000 + case] for case in range(5) if 2000 + case not in missed)
 
 
+def recurring_edits(count):
+    """Copies of a passage with four words replaced. Each replacement recurs, but any two copies differ twice."""
+    passage, choices = words(1, 50), (divmod(doc_id, round(count**0.5)) for doc_id in range(count))
+    edits = ({15: f"x{one}", 25: f"x{one}", 35: f"y{other}", 42: f"y{other}"} for one, other in choices)
+    return {doc_id: " ".join(map(changed.get, range(50), passage)) for doc_id, changed in enumerate(edits)}
+
+
+def test_rows_stored_for_copies_with_recurring_edits_grow_like_the_copies(spark, monkeypatch):
+    stage, sizes, largest = Workspace.stage, [], []
+
+    def watched(work, rows, **metrics):
+        stored = stage(work, rows, **metrics)
+        sizes.append(stored.n_rows)
+        return stored
+
+    monkeypatch.setattr(Workspace, "stage", watched)
+    for texts in (recurring_edits(100), recurring_edits(400)):
+        result = by_id(remove_repeated_passages(frame(spark, texts)))
+        assert {doc_id: removed_words(row) for doc_id, row in result.items()} == nearly_repeated_words(texts)
+        largest.append(max(sizes))
+    assert largest[1] <= 5 * largest[0]
+
+
+def test_small_pages_and_tiles_give_the_same_rows(spark, monkeypatch):
+    texts = recurring_edits(100)
+    texts |= {1000 + key: texts[key].replace(f" {words(1, 50)[7]} ", f" new{key} ") for key in range(0, 100, 7)}
+    texts |= {2000 + key: f"{prose(2, 14)} x{key} y{key} {prose(3, 14)} " * 40 for key in range(3)}
+    whole = by_id(remove_repeated_passages(frame(spark, texts)))
+    # Text 63 has no signature in common with its copy.
+    assert all(whole[1000 + key]["source_ids"] == ([] if key == 63 else [key]) for key in range(0, 100, 7))
+    monkeypatch.setattr(passages, "PAGE_HOLDERS", 4)
+    monkeypatch.setattr(passages, "TILE_PASSAGES", 16)
+    assert by_id(remove_repeated_passages(frame(spark, texts))) == whole
+
+
 def test_runs_of_one_word_store_few_rows_and_each_step_frees_its_tables(spark, monkeypatch):
     texts = {doc_id: " ".join(word for word in words(doc_id, 6) for _ in range(40)) for doc_id in range(5)}
     texts |= {doc_id + 5 * copy: text for doc_id, text in texts.items() for copy in (1, 2, 3)}

@@ -28,14 +28,16 @@ def compact_windows(values: np.ndarray, low: np.ndarray, high: np.ndarray, width
     The Cartesian trees of all ranges are built together from the top, one level per step, and only as deep as subtrees
     are wide enough. Equal minima, which form a chain of right children, are taken in one step.
     """
-    levels = [np.empty((3, 0), np.int64)]
+    levels, nodes = [np.empty((3, 0), np.int64)], _possible_minima(values, width)
+    values = values[nodes]
     while (is_wide := high - low >= width).any():
         low, high = low[is_wide], high[is_wide]
-        bounds = bounds_of(high - low)
-        inside = values[ranges(low, high - low)]
-        minima = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, bounds[:-1]), high - low))
+        first = np.searchsorted(nodes, low)
+        counts = np.searchsorted(nodes, high) - first
+        bounds, inside = bounds_of(counts), values[ranges(first, counts)]
+        minima = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, bounds[:-1]), counts))
         tree = rows_at(bounds, minima)
-        centre, is_leftmost = low[tree] + minima - bounds[tree], changes(tree)
+        centre, is_leftmost = nodes[first[tree] + minima - bounds[tree]], changes(tree)
         left = np.where(is_leftmost, low[tree], np.roll(centre, 1) + 1)
         levels.append([np.maximum(left, centre - width + 1), np.minimum(centre, high[tree] - width) + 1, centre])
         low, high = np.append(left, centre[np.roll(is_leftmost, -1)] + 1), np.append(centre, high)
@@ -44,6 +46,16 @@ def compact_windows(values: np.ndarray, low: np.ndarray, high: np.ndarray, width
     return Windows(*windows[:, np.argsort(windows[0])])
 
 
+def _possible_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The positions of the values that can be least in a passage. The others have no subtree wide enough.
+
+    A passage reaches an edge of each block of `width` values that it touches, so its minimum is least up to that edge.
+    """
+    blocks = np.pad(values, (0, -len(values) % width)).reshape(-1, width)
+    from_left, from_right = (np.minimum.accumulate(blocks[:, ::step], axis=1)[:, ::step] for step in (1, -1))
+    return np.flatnonzero(((blocks == from_left) | (blocks == from_right)).ravel()[: len(values)])
+
+
 def band_signatures(
     shingles: np.ndarray, low: np.ndarray, high: np.ndarray, width: int, multipliers: np.ndarray
 ) -> tuple[Windows, np.ndarray]:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +22,19 @@ from valuewatch.llm.common.firsts import with_first_place
 from valuewatch.llm.common.spans import SPANS_TYPE, covered, cut_out, merge_spans, span_list
 from valuewatch.llm.common.words import Words, hash_runs
 from valuewatch.llm.dedup.compact_windows import band_signatures
+from valuewatch.llm.dedup.passage_index import pairs_by_rarest
 from valuewatch.llm.dedup.shingles import exact_threshold
-from valuewatch.operators.execution import Materialized, Workspace, spread, stage
-from valuewatch.operators.joins import attach, lookup, salted_join
+from valuewatch.operators.execution import Workspace, spread, stage
+from valuewatch.operators.joins import attach, lookup, pruned, salted_join
 
 _BLOCK_PASSAGES = 128
 _WORD_BYTES = 4
-# A passage tries so many further holders at first, and so many times more in each later step, until none is left.
+# A passage tries so many further holders at first, and so many times more in each later tier, until none is left.
 _FIRST_HOLDERS, _HOLDER_GROWTH = 4, 16
+_TIER_ENDS = [_FIRST_HOLDERS * _HOLDER_GROWTH**tier for tier in range(8)]
+# A tile is a page of so many holders of each width, which must be the end of a tier, and about so many passages.
+PAGE_HOLDERS, TILE_PASSAGES = _TIER_ENDS[2], 1024
+_NO_TIER = -1
 _EXCERPT_WORDS_AT_ONCE = 1 << 19
 # The passages that begin at words [start, end) of `doc_id` are held against those `shift` words on in `source_id`.
 _STRETCH = "doc_id long, start long, end long, source_id long, shift long"
@@ -71,6 +77,16 @@ class PassageRule:
         """The fewest shingles of a text that a passage can repeat."""
         return math.ceil(self.width * exact_threshold(self.similarity))
 
+    @property
+    def moves(self) -> list[int]:
+        """By how many words a shingle may have moved, from the least to the most."""
+        return sorted(range(-self.slack, self.slack + 1), key=abs)
+
+    def widest(self, common: np.ndarray) -> np.ndarray:
+        """The most shingles of a text that a passage can repeat if the two have `common` shingles in common."""
+        threshold = exact_threshold(self.similarity)
+        return common + common * threshold.denominator // threshold.numerator - self.width
+
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut out each passage that repeats an earlier one: in a document with a smaller id, or earlier in the same.
@@ -132,44 +148,129 @@ def _from_other_holders(
 
     Only a text with the same first and last shingle can be a passage's source, and only if enough of the passage's
     shingles occur earlier for a source of that width. So holders of a frequent line or template are not all paired.
+    Nor are edited copies of one text: passages meet whole pages of holders, and search those by their rarest shingles.
     """
     with Workspace(texts.sparkSession) as step:
         postings = _postings(candidates, proven, texts, rule, step)
         step.release_shuffles()
         seen = _after_first(postings, ["shingle"], step).where("is_needed").select(postings.columns).drop("is_needed")
         schema = "first long, last long, doc_id long, start long, widest int"
-        passages = work.stage(map_partitions(_in_text_order(seen), partial(_possible_repeats, rule), schema))
+        passages = work.stage(map_partitions(_by_document(seen), partial(_possible_repeats, rule), schema))
         if not passages.n_rows:
             return
         step.release_shuffles()
-        holders = work.stage(_holders(postings, passages.rows, rule, step))
+        places = work.stage(_paged(_holders(postings, passages.rows, rule, step)), last_page=F.max("page"))
 
-    # A source within the slack of a passage counts only if it is equal, and then all the shingles occur earlier.
-    may_count = f"source_id != doc_id OR start - source_start > {rule.slack} OR widest >= {rule.width + rule.slack}"
-    n_tried, n_reached = 0, _FIRST_HOLDERS
-    while passages.n_rows:
+    unmatched, first_page, n_pages = passages.rows, 0, 1
+    while places.n_rows and first_page <= places.metrics["last_page"]:
         with Workspace(texts.sparkSession) as step:
-            pairs = _pairs(passages.rows, holders.rows, n_tried + 1, n_reached, step)
-            facing = pairs.where(may_count).selectExpr("*", "start + 1 AS end", "source_start - start AS shift")
-            further = step.stage(merge_spans(facing, ["doc_id", "source_id", "shift"]))
-            unfinished = pairs.where("last_width <= widest").select(passages.rows.columns).distinct()
-            stretches = _verified(further.rows, texts, rule, work)
-            matched = stretches.select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("start"))
-            passages = work.stage(unfinished.join(matched, ["doc_id", "start"], "left_anti"))
-        yield stretches
-        n_tried, n_reached = n_reached, n_reached * _HOLDER_GROWTH
-
-
-def _pairs(passages: DataFrame, holders: DataFrame, first_rank: int, last_rank: int, work: Workspace) -> DataFrame:
-    """Each passage with each earlier place where a holder of these ranks begins that is narrow enough for it.
-
-    In repetitive text, holders of many widths begin at one place. It is paired once, with the least of them as `width`,
-    and as `last_width` the least in which further holders may follow.
+            on_pages = places.rows.where(F.col("page").between(first_page, n_pages - 1))
+            asking = work.stage(_with_pages(unmatched, on_pages, step))
+            if not asking.n_rows:
+                return
+            tiles = _tiles(asking.rows, on_pages, texts, rule, step)
+            found = work.stage(map_partitions(tiles, partial(_search_tiles, rule), _STRETCH)).rows
+        yield found
+        # Later pages hold later and no narrower texts, so a passage that needs any of them has asked for the first.
+        unmatched = asking.rows.where(F.col("page") == first_page).join(found, ["doc_id", "start"], "left_anti")
+        unmatched, first_page, n_pages = unmatched.drop("page"), n_pages, n_pages * _HOLDER_GROWTH
+
+
+def _paged(holders: DataFrame) -> DataFrame:
+    """The places where holders begin, with the `tier` and `page` of their rank.
+
+    In repetitive text, holders of many widths begin at one place. It is listed once per tier and page, with the least.
+    """
+    tier = sum((F.col("rank") > end).cast("int") for end in _TIER_ENDS)
+    paged = holders.withColumns({"tier": tier, "page": F.floor((F.col("rank") - 1) / PAGE_HOLDERS)})
+    return paged.groupBy(*_ENDS, "page", "tier", "source_id", "source_start").agg(F.min("width").alias("width"))
+
+
+def _with_pages(passages: DataFrame, places: DataFrame, work: Workspace) -> DataFrame:
+    """Each passage with each `page` of places that begins before it and has a holder narrow enough for it."""
+    earliest = F.min(F.struct("source_id", "source_start")).alias("earliest")
+    pages = places.groupBy(*_ENDS, "page").agg(F.min("width").alias("width"), earliest)
+    pages = work.stage(pages.select(*_ENDS, "page", "width", "earliest.*"))
+    return lookup(passages, pages, _ENDS).where(_MAY_BE_SOURCE).select(*passages.columns, "page")
+
+
+def _tiles(passages: DataFrame, places: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
+    """Passages and places with their `words`, sorted by `tile`. A page is repeated if many passages ask for it.
+
+    A passage has no tier, and its `width` is the widest it can repeat. A place's `start` and `words` include the slack.
     """
-    places = holders.where(F.col("rank").between(first_rank, last_rank)).groupBy(*_ENDS, "source_id", "source_start")
-    last_width = F.min(F.when(F.col("rank") == last_rank, F.col("width"))).alias("last_width")
-    met = lookup(passages, work.stage(places.agg(F.min("width").alias("width"), last_width)), _ENDS)
-    return met.where(_MAY_BE_SOURCE)
+    keys, start = [*_ENDS, "page"], F.col("start")
+    tile = F.xxhash64(*keys, "slice").alias("tile")
+    asked = work.stage(passages.groupBy(keys).agg(F.ceil(F.count(F.lit(1)) / TILE_PASSAGES).alias("n_slices")))
+    own = lookup(passages, asked, keys).withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), "n_slices"))
+    own = own.withColumns({"end": start + 1, "tier": F.lit(_NO_TIER), "width": F.col("widest")})
+    held = lookup(places, asked, keys).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    held = held.withColumnsRenamed({"source_id": "doc_id", "source_start": "start"})
+    held = held.withColumns({"start": start - rule.slack, "end": start + 1 + rule.slack})
+    request = F.struct("start", "end", tile, "tier", "width").alias("request")
+    wanted = own.select("doc_id", request).union(held.select("doc_id", request)).groupBy("doc_id")
+    schema = "tile long, doc_id long, start long, tier int, width int, words binary"
+    excerpts = _read_excerpts(wanted.agg(F.collect_list("request").alias("requests")), texts, rule, schema, work)
+    tiles = excerpts.repartition("tile").sortWithinPartitions("tile")
+    return tiles.withColumn("wording", F.xxhash64("tile", "doc_id", "width", "words"))
+
+
+def _search_tiles(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
+    """Yield each passage with the places that it repeats in the first tier that has any.
+
+    Where a document has one `wording` many times, its first place and its last passage meet all the others. That marks
+    the same words and names the same sources as all pairs would.
+    """
+    for batch in whole_groups(batches, "tile"):
+        doc_id, start, tier, wording = (batch[name].to_numpy() for name in ("doc_id", "start", "tier", "wording"))
+        in_order, is_open = np.lexsort((start, wording)), tier == _NO_TIER
+        for number in np.unique(tier[~is_open]):
+            passages, places = in_order[is_open[in_order]], in_order[tier[in_order] == number]
+            is_last, is_first = np.roll(changes(wording[passages]), -1), changes(wording[places])
+            for sides in ((passages, places[is_first]), (passages[is_last], places[~is_first])):
+                for own, source in _repeating_pairs(batch, *sides, rule):
+                    is_open[own] = False
+                    yield {
+                        "doc_id": doc_id[own],
+                        "start": start[own],
+                        "end": start[own] + 1,
+                        "source_id": doc_id[source],
+                        "shift": start[source] + rule.slack - start[own],
+                    }
+
+
+def _repeating_pairs(
+    batch: pa.RecordBatch, passages: np.ndarray, places: np.ndarray, rule: PassageRule
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of these rows, the pairs of a passage and an earlier place in its tile that `_is_repeat` would accept."""
+    tile, doc_id, start, width = (batch[name].to_numpy() for name in ("tile", "doc_id", "start", "width"))
+    passages, places = passages[np.isin(tile[passages], tile[places])], places[np.isin(tile[places], tile[passages])]
+    if not len(passages):
+        return
+    shingles, around = _shingle_rows(batch.take(passages), rule), _shingle_rows(batch.take(places), rule)
+    last = np.take_along_axis(around, rule.slack + width[places, None] - 1, axis=1)
+    widths = rule.width + np.array(rule.moves)
+    widths = widths[np.argmax(around[:, rule.slack + widths - 1] == last, axis=1)]
+    reach = rule.widest(np.arange(rule.width, rule.least_width - 1, -1))
+    for left, right in pairs_by_rarest(shingles, around, widths, reach):
+        own, source = passages[left], places[right]
+        is_within, distance = doc_id[own] == doc_id[source], start[own] - start[source] - rule.slack
+        is_earlier = np.where(is_within, distance > 0, doc_id[source] < doc_id[own])
+        at = np.flatnonzero(is_earlier & (tile[own] == tile[source]) & (width[source] <= width[own]))
+        mine, facing, source_width = shingles[left[at]].T.copy(), around[right[at]].T.copy(), widths[right[at]]
+        fits = [mine == facing[rule.slack + move :][: rule.width] for move in rule.moves]
+        is_similar = source_width <= rule.widest(np.minimum(reduce(np.logical_or, fits).sum(axis=0), source_width))
+        is_close = is_within[at] & (distance[at] <= rule.slack)
+        at = at[fits[0].all(axis=0) | (is_similar & ~is_close)]
+        if len(at):
+            yield own[at], source[at]
+
+
+def _shingle_rows(batch: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
+    """The shingles of excerpts of one length, a row for each. Those of different tiles differ."""
+    words, bounds = arrays.from_binary(batch["words"], np.uint32)
+    windows = sliding_window_view(hash_runs(words, rule.shingle_words), bounds[1] - rule.shingle_words + 1)
+    return windows[:: bounds[1]] + batch["tile"].to_numpy().view(np.uint64)[:, None]
 
 
 def _postings(
@@ -181,10 +282,16 @@ def _postings(
     """
     marked = candidates.withColumn("is_proven", F.lit(False)).unionByName(proven.withColumn("is_proven", F.lit(True)))
     stretches = F.collect_list(F.struct("start", "end", "is_proven")).alias("stretches")
-    wanted = attach(texts, work.stage(marked.groupBy("doc_id").agg(stretches)), ["doc_id"])
+    wanted = _with_texts(marked.groupBy("doc_id").agg(stretches), texts, work)
     return work.stage(map_partitions(wanted, partial(_list_shingles, rule), _POSTINGS)).rows
 
 
+def _with_texts(by_document: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """Add the `text` to rows that name a document each."""
+    wanted = work.stage(by_document)
+    return attach(pruned(texts, wanted, "doc_id"), wanted, ["doc_id"])
+
+
 def _list_shingles(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
     for batch in in_portions(batches):
         words, stretches = Words.split(batch["text"]), batch["stretches"]
@@ -212,23 +319,25 @@ def _inside(count: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1))[:count] > 0
 
 
-def _in_text_order(postings: DataFrame) -> DataFrame:
-    return postings.repartition("doc_id").sortWithinPartitions("doc_id", "position")
+def _by_document(postings: DataFrame) -> DataFrame:
+    """Spark sorts by one number much faster than by two, so the positions are left to `_in_text_order`."""
+    return postings.repartition("doc_id").sortWithinPartitions("doc_id")
 
 
-def _places(postings: pa.RecordBatch) -> np.ndarray:
-    """Ascending numbers for postings in text order, as far apart as in their document, and far between documents."""
-    return (np.cumsum(changes(postings["doc_id"].to_numpy())) << 32) + postings["position"].to_numpy()
+def _in_text_order(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Whole documents' postings with ascending numbers, as far apart as in the document, and far between documents."""
+    for batch in whole_groups(batches, "doc_id"):
+        places = (np.cumsum(changes(batch["doc_id"].to_numpy())) << 32) + batch["position"].to_numpy()
+        order = np.argsort(places)
+        yield batch.take(order), places[order]
 
 
 def _possible_repeats(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
     """From the shingles that occur earlier, the open passages that may have a source, and the `widest` it can be."""
-    threshold = exact_threshold(rule.similarity)
-    for batch in whole_groups(batches, "doc_id"):
-        places, first = _places(batch), np.flatnonzero(batch["is_open"].to_numpy(zero_copy_only=False))
+    for batch, places in _in_text_order(batches):
+        first = np.flatnonzero(batch["is_open"].to_numpy(zero_copy_only=False))
         last = rows_at(places, places[first] + rule.width - 1)
-        common = last - first + 1
-        widest = common + common * threshold.denominator // threshold.numerator - rule.width
+        widest = rule.widest(last - first + 1)
         is_possible = (places[last] - places[first] == rule.width - 1) & (widest >= rule.least_width)
         first, last = first[is_possible], last[is_possible]
         yield {
@@ -251,26 +360,31 @@ def _holders(postings: DataFrame, passages: DataFrame, rule: PassageRule, work:
     roles = roles.agg(
         F.expr("max(struct(doc_id, start AS position)) FILTER (WHERE role = 0) AS first_until"),
         F.expr("max(struct(doc_id, start + widest - 1 AS position)) FILTER (WHERE role = 1) AS last_until"),
+        F.expr("bit_or(shiftleft(1L, int(last & 63))) FILTER (WHERE role = 0) AS last_bits"),
     )
     place = F.struct("doc_id", F.col("position").cast("long").alias("position"))
     in_time = (F.coalesce(place < F.col(f"{end}_until"), F.lit(False)).alias(f"is_{end}") for end in _ENDS)
-    found = lookup(postings.drop("is_needed", "is_open"), work.stage(roles), ["shingle"])
-    found = _in_text_order(found.select("shingle", "doc_id", "position", *in_time).where("is_first OR is_last"))
+    roles = work.stage(roles)
+    found = lookup(pruned(postings.drop("is_needed", "is_open"), roles, "shingle"), roles, ["shingle"])
+    found = found.select("shingle", "doc_id", "position", "last_bits", *in_time).where("is_first OR is_last")
     schema = "first long, last long, source_id long, source_start long, width int"
-    spanned = map_partitions(found, partial(_pair_ends, rule), schema)
+    spanned = map_partitions(_by_document(found), partial(_pair_ends, rule), schema)
     holders = lookup(spanned, ends, _ENDS).where(_MAY_BE_SOURCE).select(spanned.columns)
     in_order = Window.partitionBy(*_ENDS, "width").orderBy("source_id", "source_start")
     return holders.withColumn("rank", F.row_number().over(in_order))
 
 
 def _pair_ends(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
-    for batch in whole_groups(batches, "doc_id"):
-        places = _places(batch)
+    """Pair each first shingle with the last ones in reach whose lowest six bits select one of its `last_bits`."""
+    for batch, places in _in_text_order(batches):
+        last_bits, bit = batch["last_bits"].fill_null(0).to_numpy(), 1 << (batch["shingle"].to_numpy() & 63)
         firsts, lasts = (np.flatnonzero(batch[name].to_numpy(zero_copy_only=False)) for name in ("is_first", "is_last"))
         nearest = np.searchsorted(places[lasts], places[firsts] + rule.least_width - 1)
         counts = np.searchsorted(places[lasts], places[firsts] + rule.width + rule.slack) - nearest
         for part in arrays.portions(counts, _EXCERPT_WORDS_AT_ONCE):
             first, last = np.repeat(firsts[part], counts[part]), lasts[ranges(nearest[part], counts[part])]
+            asked = np.flatnonzero(last_bits[first] & bit[last])
+            first, last = first[asked], last[asked]
             yield {
                 "first": batch["shingle"].take(first),
                 "last": batch["shingle"].take(last),
@@ -310,7 +424,7 @@ def _with_words(candidates: DataFrame, texts: DataFrame, rule: PassageRule, work
 
     A source is read once per block, however many copies it has.
     """
-    size, tail, shift = _BLOCK_PASSAGES, rule.min_words - 1, F.col("shift")
+    size, shift = _BLOCK_PASSAGES, F.col("shift")
     blocks = F.sequence(F.floor((F.col("start") + shift) / size), F.floor((F.col("end") - 1 + shift) / size))
     block_start = F.col("block") * size
     own = candidates.withColumn("block", F.explode(blocks)).withColumns(
@@ -320,9 +434,8 @@ def _with_words(candidates: DataFrame, texts: DataFrame, rule: PassageRule, work
     sources = sources.withColumns({"start": block_start - rule.slack, "end": block_start + size + rule.slack})
     request = F.struct("start", "end", "source_id", "shift", "block")
     wanted = own.unionByName(sources, allowMissingColumns=True).groupBy("doc_id")
-    wanted = work.stage(wanted.agg(F.collect_list(request).alias("requests")))
-    schema = f"{_STRETCH}, block long, words binary"
-    excerpts = work.stage(map_partitions(attach(texts, wanted, ["doc_id"]), partial(_excerpts, tail), schema)).rows
+    wanted = wanted.agg(F.collect_list(request).alias("requests"))
+    excerpts = work.stage(_read_excerpts(wanted, texts, rule, f"{_STRETCH}, block long, words binary", work)).rows
     work.release_shuffles()
 
     of_sources = excerpts.where("source_id IS NULL").select("doc_id", "block", "words")
@@ -332,6 +445,11 @@ def _with_words(candidates: DataFrame, texts: DataFrame, rule: PassageRule, work
     return met.withColumn("source", F.substring("source", offset, F.length("words") + 2 * rule.slack * _WORD_BYTES))
 
 
+def _read_excerpts(wanted: DataFrame, texts: DataFrame, rule: PassageRule, schema: str, work: Workspace) -> DataFrame:
+    """A row for each of every document's `requests`, with the `words` of its passages."""
+    return map_partitions(_with_texts(wanted, texts, work), partial(_excerpts, rule.min_words - 1), schema)
+
+
 def _excerpts(tail: int, batches: Batches) -> Iterator[Columns]:
     """The word hashes from each request's `start` to `tail` words past its `end`; zero outside the document."""
     for batch in in_portions(batches):
@@ -375,7 +493,7 @@ def _is_repeat(batch: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, rule: Pa
     n_shingles = np.diff(bounds) - rule.shingle_words + 1
     unmatched, facing = ranges(bounds[:-1], n_shingles), ranges(source_bounds[:-1] + rule.slack, n_shingles)
     is_matched, moved = np.zeros(len(words), bool), np.zeros(len(words), np.int64)
-    for move in sorted(range(-rule.slack, rule.slack + 1), key=abs):
+    for move in rule.moves:
         fits = shingles[unmatched] == source_shingles[facing + move]
         is_matched[unmatched[fits]], moved[unmatched[fits]] = True, move
         unmatched, facing = unmatched[~fits], facing[~fits]
@@ -384,10 +502,9 @@ def _is_repeat(batch: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, rule: Pa
         running = bounds_of(flags)
         return running[at + rule.width] - running[at]
 
-    last, threshold = at + rule.width - 1, exact_threshold(rule.similarity)
+    last = at + rule.width - 1
     source_width = rule.width + moved[last] - moved[at]
-    common = np.minimum(count_in_passage(is_matched), source_width)
-    is_similar = common * threshold.denominator >= (rule.width + source_width - common) * threshold.numerator
+    is_similar = source_width <= rule.widest(np.minimum(count_in_passage(is_matched), source_width))
     # A source within the slack of the passage itself would let the passage match its own shingles.
     doc_id, source_id, shift = (batch[name].to_numpy() for name in ("doc_id", "source_id", "shift"))
     is_close = (doc_id == source_id) & (-shift <= rule.slack)
