@@ -172,3 +172,32 @@ def test_runs_of_one_word_store_few_rows_and_each_step_frees_its_tables(spark, m
     assert all(removed[doc_id] == 240 for doc_id in range(5, 20))
     assert max(sizes) <= 3 * 240 * len(texts)
     assert "shift" in kept and not kept & {"signature", "shingle", "words"}
+
+
+def test_rows_stored_follow_the_repeats_and_not_the_words(spark, monkeypatch):
+    texts = {doc_id: prose(doc_id, 3000) for doc_id in range(20)}
+    texts |= {100 + doc_id: edited(texts[doc_id], doc_id, 1) for doc_id in range(5)}
+    stage, sizes = Workspace.stage, []
+
+    def watched(work, rows, **metrics):
+        stored = stage(work, rows, **metrics)
+        sizes.append(stored.n_rows)
+        return stored
+
+    monkeypatch.setattr(Workspace, "stage", watched)
+    sources = by_id(remove_repeated_passages(frame(spark, texts)), "source_ids")
+    assert sources == {doc_id: [doc_id - 100] if doc_id >= 100 else [] for doc_id in texts}
+    assert sum(sizes) <= 3000 * len(texts) / 100
+
+
+def test_holders_are_ranked_alike_however_their_batches_are_cut(spark):
+    texts = recurring_edits(100)
+    texts |= {1000 + key: texts[key].replace(f" {words(1, 50)[7]} ", f" new{key} ") for key in range(0, 100, 7)}
+    texts |= {2000 + key: edited("la " * 70, key, 3) for key in range(40)}
+    whole = by_id(remove_repeated_passages(frame(spark, texts)))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 3)
+    try:
+        assert by_id(remove_repeated_passages(frame(spark, texts))) == whole
+    finally:
+        spark.conf.unset(setting)

@@ -1,39 +1,137 @@
-"""The first place in a corpus where each key occurs, however often it does."""
+"""The first place in a corpus where each key occurs, however often it does.
+
+A corpus has many occurrences of a few bytes each. They travel in packs: from a block of whole documents to the buckets
+of their keys, and back to the block if the key recurs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valuewatch.operators.execution import Workspace
-from valuewatch.operators.joins import lookup
+from valuewatch.llm.common.arrays import changes, mix
+from valuewatch.llm.common.batches import Batches, Columns, in_portions, map_partitions
+from valuewatch.llm.common.packs import each_group, fields, pack, to_records, unpack
 
 HOT_KEY_ROWS = 100_000
+# A block holds about so many occurrences, and so does a bucket.
+GROUP_RECORDS = 1 << 18
+
+# The fields that every occurrence has.
+OCCURRENCE = [("key", "i8"), ("doc_id", "i8"), ("position", "i4")]
+
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_HOT = [("is_hot", "?")]
+_SOURCE = [("source_id", "i8"), ("source_position", "i4")]
 
-# How many rows of a key that is just hot the sample needs to see.
-_SAMPLED_ROWS = 100
 
+def with_first_place(
+    texts: DataFrame,
+    occurrences: Callable[[pa.RecordBatch], np.ndarray],
+    kind: np.dtype,
+    n_expected: float,
+    function: Callable[[np.ndarray], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Apply `function` to the occurrences of all keys that occur more than once, some whole documents at a time.
 
-def with_first_place(rows: DataFrame, keys: Sequence[str], work: Workspace) -> DataFrame:
-    """Add the least `doc_id` and `position` of each stored row's key as `source_id` and `source_position`.
+    `occurrences` lists those in a batch of `texts` as records of this `kind`. They reach `function` in no order, with
+    the least `doc_id` and `position` of their key as `source_id` and `source_position`.
 
-    One sort settles the ordinary keys. Those with over `HOT_KEY_ROWS` rows never meet in a task: their first place is
-    aggregated and joined back. A sample tells the two kinds apart, which affects the balance and never the result.
+    No key brings much over `HOT_KEY_ROWS` records to its bucket. A block with more than its share of those sends only
+    the first there, and learns from it the place for the others. `n_expected` is a rough count of all occurrences,
+    which affects the size of the buckets and never the result.
     """
-    in_order = Window.partitionBy(*keys).orderBy("doc_id", "position").rowsBetween(Window.unboundedPreceding, 0)
-    place = {"source_id": "doc_id", "source_position": "position"}
-    by_sorting = {name: F.first(column).over(in_order) for name, column in place.items()}
-
-    share = min(_SAMPLED_ROWS / HOT_KEY_ROWS, 1.0)
-    frequent = rows.select(*keys).sample(share, 0).groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS * share)
-    hot = work.stage(frequent.select(*keys, F.lit(True).alias("is_hot")))
-    if not hot.n_rows:
-        return rows.withColumns(by_sorting)
-
-    marked = lookup(rows, hot, keys, "left")
-    crowds, others = marked.where("is_hot").drop("is_hot"), marked.where("is_hot IS NULL").drop("is_hot")
-    first = F.min(F.struct(*(F.col(column).alias(name) for name, column in place.items())))
-    firsts = work.stage(crowds.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*"))
-    return others.withColumns(by_sorting).unionByName(lookup(crowds, firsts, keys))
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = n_partitions * max(math.ceil(n_expected / GROUP_RECORDS / n_partitions), 1)
+    sent, returned = np.dtype(kind.descr + _HOT), np.dtype(kind.descr + _HOT + _SOURCE)
+    share, size = max(HOT_KEY_ROWS // n_buckets, 1), GROUP_RECORDS
+
+    def to_buckets(batches: Batches) -> Iterator[Columns]:
+        listed = map(occurrences, in_portions(batches, limit=_TEXT_BYTES_AT_ONCE))
+        for block in _blocks((to_records(sent, **fields(part), is_hot=False) for part in listed), size):
+            yield from _to_buckets(block, n_buckets, share)
+
+    def in_blocks(batches: Batches) -> Iterator[Columns]:
+        for block in each_group(batches):
+            yield from function(_with_hot_keys_settled(unpack(block, returned)[0]))
+
+    # A task that runs again must cut the same blocks.
+    asked = map_partitions(texts.sortWithinPartitions("doc_id"), to_buckets, "group long, block long, records binary")
+    buckets = asked.repartitionById(n_partitions, F.col("group").cast("int")).sortWithinPartitions("group")
+    answered = map_partitions(buckets, partial(_to_blocks, sent, returned), "group long, records binary")
+    return map_partitions(answered.repartition("group").sortWithinPartitions("group"), in_blocks, schema)
+
+
+def _blocks(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Join whole parts until they hold `size` records. NumPy copies bytes faster than fields."""
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part.view(np.uint8))
+        count += len(part)
+        if count >= size:
+            block, waiting, count = np.concatenate(waiting).view(part.dtype), [], 0
+            yield block
+    if count:
+        yield np.concatenate(waiting).view(part.dtype)
+
+
+def _to_buckets(block: np.ndarray, n_buckets: int, share: int) -> Iterator[Columns]:
+    """Pack a block by bucket. Of a key with more than its `share`, all records but the first are dealt evenly."""
+    keys = block["key"].copy()
+    hot = _frequent(keys, share)
+    hot = hot[np.lexsort((block["position"][hot], block["doc_id"][hot], keys[hot]))]
+    block["is_hot"][hot] = True
+    followers = hot[~changes(keys[hot])]
+    keys[followers] += followers
+    buckets = (mix(keys.view(np.uint64)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    for packs in pack(block, buckets):
+        yield {**packs, "block": np.full(len(packs["group"]), block["doc_id"][0])}
+
+
+def _frequent(keys: np.ndarray, most: int) -> np.ndarray:
+    """The positions of the keys that occur more than `most` times."""
+    in_order = np.sort(keys)
+    frequent = np.unique(in_order[most:][in_order[most:] == in_order[:-most]])
+    if not len(frequent):
+        return np.empty(0, np.int64)
+    return np.flatnonzero(frequent[np.searchsorted(frequent[:-1], keys)] == keys)
+
+
+def _to_blocks(sent: np.dtype, returned: np.dtype, batches: Batches) -> Iterator[Columns]:
+    """Pack each bucket's records of recurring keys by their block, with the first place that the bucket has seen."""
+    for bucket in each_group(batches):
+        records, counts = unpack(bucket, sent)
+        keys = records["key"].copy()
+        order = np.argsort(keys)
+        is_new = changes(keys[order])
+        order = order[~(is_new & np.roll(is_new, -1)) | records["is_hot"].copy()[order]]
+        records = records.take(order)
+        first = _least_places(records["key"], records["doc_id"], records["position"])
+        senders = np.repeat(np.arange(len(counts), dtype=np.min_scalar_type(len(counts))), counts)
+        for packs in pack(to_records(returned, **fields(records), **first), senders[order]):
+            yield {**packs, "group": bucket["block"].take(packs["group"])}
+
+
+def _with_hot_keys_settled(records: np.ndarray) -> np.ndarray:
+    """Give all of a block's records of a hot key the least place that any of them came back with."""
+    records, hot = records.copy(), np.flatnonzero(records["is_hot"])
+    hot = hot[np.argsort(records["key"][hot])]
+    for name, least in _least_places(*(records[name][hot] for name in ("key", "source_id", "source_position"))).items():
+        records[name][hot] = least
+    return records
+
+
+def _least_places(keys: np.ndarray, doc_id: np.ndarray, position: np.ndarray) -> dict[str, np.ndarray]:
+    """For each of the sorted `keys`, the least of the places with that key."""
+    starts = np.flatnonzero(changes(keys))
+    counts = np.diff(starts, append=len(keys))
+    source_id = np.repeat(np.minimum.reduceat(doc_id, starts), counts)
+    in_source = np.where(doc_id == source_id, position, np.iinfo(position.dtype).max)
+    return {"source_id": source_id, "source_position": np.repeat(np.minimum.reduceat(in_source, starts), counts)}

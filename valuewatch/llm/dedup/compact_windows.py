@@ -38,9 +38,9 @@ def compact_windows(values: np.ndarray, low: np.ndarray, high: np.ndarray, width
         minima = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, bounds[:-1]), counts))
         tree = rows_at(bounds, minima)
         centre, is_leftmost = nodes[first[tree] + minima - bounds[tree]], changes(tree)
-        left = np.where(is_leftmost, low[tree], np.roll(centre, 1) + 1)
+        left = np.where(is_leftmost, low[tree], np.append(0, centre[:-1]) + 1)
         levels.append([np.maximum(left, centre - width + 1), np.minimum(centre, high[tree] - width) + 1, centre])
-        low, high = np.append(left, centre[np.roll(is_leftmost, -1)] + 1), np.append(centre, high)
+        low, high = np.append(left, centre[np.append(is_leftmost[1:], True)] + 1), np.append(centre, high)
     windows = np.concatenate(levels, axis=1)
     windows = windows[:, windows[0] < windows[1]]
     return Windows(*windows[:, np.argsort(windows[0])])
@@ -49,11 +49,15 @@ def compact_windows(values: np.ndarray, low: np.ndarray, high: np.ndarray, width
 def _possible_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The positions of the values that can be least in a passage. The others have no subtree wide enough.
 
-    A passage reaches an edge of each block of `width` values that it touches, so its minimum is least up to that edge.
+    Half of a passage lies on one side of its minimum, which thus begins or ends a half in which it is least.
     """
-    blocks = np.pad(values, (0, -len(values) % width)).reshape(-1, width)
-    from_left, from_right = (np.minimum.accumulate(blocks[:, ::step], axis=1)[:, ::step] for step in (1, -1))
-    return np.flatnonzero(((blocks == from_left) | (blocks == from_right)).ravel()[: len(values)])
+    half, reach, least = (width + 1) // 2, 1, values
+    while step := min(reach, half - reach):
+        reach, least = reach + step, np.minimum(least[:-step], least[step:])
+    is_possible = np.zeros(len(values), bool)
+    is_possible[: len(least)] = values[: len(least)] == least
+    is_possible[half - 1 :] |= values[half - 1 :] == least
+    return np.flatnonzero(is_possible)
 
 
 def band_signatures(
@@ -70,7 +74,8 @@ def band_signatures(
     ]
     start = np.sort(np.concatenate([windows.start for windows in by_function]))
     start = start[changes(start)]
-    met = [Windows(*(column[rows_at(windows.start, start)] for column in windows)) for windows in by_function]
+    rows = [rows_at(windows.start, start) for windows in by_function]
+    met = [Windows(start, windows.end[at], windows.centre[at]) for windows, at in zip(by_function, rows)]
     signature = np.full(len(start), multipliers[0])
     for windows in met:
         signature = mix(signature + shingles[windows.centre])

@@ -14,6 +14,7 @@ import numpy as np
 from valuewatch.llm.common.arrays import changes, portions, ranges, row_numbers
 
 _ENTRIES_AT_ONCE = 1 << 14
+_SHINGLES_PER_SLOT = 2
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -26,12 +27,9 @@ def pairs_by_rarest(
     be similar only if `reach` has an entry `n`, and if its entry in `widths` is no greater.
     """
     by_width = np.argsort(widths, kind="stable")
-    index = _distinct(_keys(places)[by_width] | np.arange(len(places))[:, None])
-    firsts = np.flatnonzero(changes(_keys(index)))
-    listed, n_places, keys = _keys(index[firsts]), np.diff(firsts, append=len(index)), _keys(passages)
-    at = np.searchsorted(listed[:-1], keys)
-    rarest = np.argsort(np.where(listed[at] == keys, n_places[at], 0), axis=1)[:, : len(reach)]
-    keys = np.take_along_axis(keys, rarest, axis=1)
+    rarest, held = _rarest(passages, places.ravel(), len(reach))
+    index = _distinct(_keys(places.ravel()[held]) | np.argsort(by_width)[held // places.shape[1]])
+    keys = _keys(rarest)
     low = np.searchsorted(index, keys)
     counts = np.searchsorted(index, keys | np.searchsorted(widths[by_width], reach, side="right")) - low
     totals = counts.sum(axis=1)
@@ -41,9 +39,24 @@ def pairs_by_rarest(
         yield part.start + (pairs >> 32), by_width[pairs & _LOW_HALF]
 
 
+def _rarest(passages: np.ndarray, shingles: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `count` of each passage that are rarest among the `shingles`, and the positions that may hold any of these.
+
+    Shingles are counted by some bits of each half. A rare one seems common only if both collide, and loses no pair.
+    """
+    n_slots = 1 << (len(shingles) // _SHINGLES_PER_SLOT).bit_length()
+    slots, own = shingles.view(np.int64) & n_slots - 1, passages.view(np.int64) & n_slots - 1
+    high_slots, high_own = (hashes.view(np.int64) >> 32 & n_slots - 1 for hashes in (shingles, passages))
+    by_low, by_high = np.bincount(slots, minlength=n_slots)[own], np.bincount(high_slots, minlength=n_slots)[high_own]
+    rarest = np.argsort(np.minimum(by_low, by_high), axis=1)[:, :count]
+    is_asked = np.zeros(n_slots, bool)
+    is_asked[np.take_along_axis(own, rarest, axis=1)] = True
+    return np.take_along_axis(passages, rarest, axis=1), np.flatnonzero(is_asked[slots])
+
+
 def _keys(shingles: np.ndarray) -> np.ndarray:
-    """The high half of each hash, which leaves the low half to a row number."""
-    return shingles.view(np.int64) & ~_LOW_HALF
+    """Half of each hash as the high half of a key, which leaves the low half to a row number."""
+    return shingles.view(np.int64) << 32
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuewatch.errors import InvalidInputError
@@ -18,9 +18,10 @@ from valuewatch.llm.common import arrays
 from valuewatch.llm.common.arrays import bounds_of, changes, ranges, row_numbers, rows_at
 from valuewatch.llm.common.batches import Batches, Columns, in_portions, map_partitions, map_texts, whole_groups
 from valuewatch.llm.common.documents import document_bytes
-from valuewatch.llm.common.firsts import with_first_place
-from valuewatch.llm.common.spans import SPANS_TYPE, covered, cut_out, merge_spans, span_list
-from valuewatch.llm.common.words import Words, hash_runs
+from valuewatch.llm.common.firsts import OCCURRENCE, with_first_place
+from valuewatch.llm.common.packs import fields, pack, to_records, unpack
+from valuewatch.llm.common.spans import SPANS_TYPE, cut_out, united
+from valuewatch.llm.common.words import Words, fold_runs, hash_runs
 from valuewatch.llm.dedup.compact_windows import band_signatures
 from valuewatch.llm.dedup.passage_index import pairs_by_rarest
 from valuewatch.llm.dedup.shingles import exact_threshold
@@ -29,6 +30,7 @@ from valuewatch.operators.joins import attach, lookup, pruned, salted_join
 
 _BLOCK_PASSAGES = 128
 _WORD_BYTES = 4
+_TEXT_BYTES_PER_WORD = 6
 # A passage tries so many further holders at first, and so many times more in each later tier, until none is left.
 _FIRST_HOLDERS, _HOLDER_GROWTH = 4, 16
 _TIER_ENDS = [_FIRST_HOLDERS * _HOLDER_GROWTH**tier for tier in range(8)]
@@ -38,7 +40,7 @@ _NO_TIER = -1
 _EXCERPT_WORDS_AT_ONCE = 1 << 19
 # The passages that begin at words [start, end) of `doc_id` are held against those `shift` words on in `source_id`.
 _STRETCH = "doc_id long, start long, end long, source_id long, shift long"
-_POSTINGS = "shingle long, doc_id long, position int, is_needed boolean, is_open boolean"
+_POSTING = np.dtype([*OCCURRENCE, ("is_needed", "?"), ("is_open", "?")])
 _ENDS = ["first", "last"]
 _MAY_BE_SOURCE = "width <= widest AND (source_id < doc_id OR (source_id = doc_id AND source_start < start))"
 
@@ -67,7 +69,7 @@ class PassageRule:
         """The shingles of a passage."""
         return self.min_words - self.shingle_words + 1
 
-    @property
+    @cached_property
     def slack(self) -> int:
         """The most words by which insertions or deletions can move a shingle in a passage that is similar enough."""
         return math.floor(self.width * (1 / exact_threshold(self.similarity) - 1))
@@ -82,11 +84,20 @@ class PassageRule:
         """By how many words a shingle may have moved, from the least to the most."""
         return sorted(range(-self.slack, self.slack + 1), key=abs)
 
+    @property
+    def width_type(self) -> np.dtype:
+        """The smallest type that counts the shingles of any text that a passage can repeat."""
+        return np.min_scalar_type(self.width + self.slack)
+
     def widest(self, common: np.ndarray) -> np.ndarray:
         """The most shingles of a text that a passage can repeat if the two have `common` shingles in common."""
         threshold = exact_threshold(self.similarity)
         return common + common * threshold.denominator // threshold.numerator - self.width
 
+    def is_similar(self, common: np.ndarray, source_width: np.ndarray) -> np.ndarray:
+        """Whether a passage is similar enough to a text of `source_width` shingles that has `common` of its own."""
+        return source_width <= self.widest(np.minimum(common, source_width))
+
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut out each passage that repeats an earlier one: in a document with a smaller id, or earlier in the same.
@@ -114,24 +125,31 @@ def _repeats(texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
     Each passage is verified against the first holder of each of its signatures, so copies make a star and not all
     pairs. Those that fail, as when the first holder only shares a part, go on to the other holders.
     """
-    candidates = _first_holders(texts, rule, work)
+    n_words = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / _TEXT_BYTES_PER_WORD
+    candidates = _first_holders(texts, n_words, rule, work)
     stretches = _verified(candidates, texts, rule, work)
-    for further in _from_other_holders(candidates, stretches, texts, rule, work):
+    for further in _from_other_holders(candidates, stretches, texts, n_words, rule, work):
         stretches = stretches.union(further)
-    spans = stretches.withColumn("end", F.col("end") + rule.min_words - 1)
-    return work.stage(merge_spans(spans, ["doc_id", "source_id", "shift"])).rows
+    return stretches.withColumn("end", F.col("end") + rule.min_words - 1)
 
 
-def _first_holders(texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
-    """Stretches of passages, each facing the first holder of one of its signatures."""
-    schema = "signature long, doc_id long, position int, before int, n_passages int"
-    with Workspace(texts.sparkSession) as step:
-        windows = step.stage(map_partitions(spread(texts), partial(_sign_passages, rule), schema)).rows
-        start = F.col("position") - F.col("before")
-        followers = _after_first(windows, ["signature"], step).select(
-            "doc_id", start.alias("start"), (start + F.col("n_passages")).alias("end"), "source_id", "shift"
-        )
-        return work.stage(merge_spans(followers, ["doc_id", "source_id", "shift"])).rows
+def _first_holders(texts: DataFrame, n_words: float, rule: PassageRule, work: Workspace) -> DataFrame:
+    """Stretches of passages, each facing the first holder of one of its signatures. `n_words` is a rough count."""
+    kind = np.dtype([*OCCURRENCE, ("before", rule.width_type), ("n_passages", rule.width_type)])
+    n_windows = n_words * rule.n_bands * min(2 * rule.band_hashes / rule.width, 1)
+    sign = partial(_sign_passages, rule, kind)
+    candidates = work.stage(with_first_place(spread(texts), sign, kind, n_windows, _facing_first, _STRETCH)).rows
+    work.release_shuffles()
+    return candidates
+
+
+def _facing_first(windows: np.ndarray) -> Iterator[Columns]:
+    """Unite the windows that follow the first holder of their signature into stretches."""
+    windows = windows.compress(_is_after_first(windows))
+    position = windows["position"].astype(np.int64)
+    start, shift = position - windows["before"], windows["source_position"] - position
+    end = start + windows["n_passages"]
+    yield united(start, end, doc_id=windows["doc_id"], source_id=windows["source_id"], shift=shift)
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
@@ -142,7 +160,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule, work:
 
 
 def _from_other_holders(
-    candidates: DataFrame, proven: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace
+    candidates: DataFrame, proven: DataFrame, texts: DataFrame, n_words: float, rule: PassageRule, work: Workspace
 ) -> Iterator[DataFrame]:
     """Stretches of open passages that repeat any earlier text of the postings. Each is tried until matched or refuted.
 
@@ -151,15 +169,13 @@ def _from_other_holders(
     Nor are edited copies of one text: passages meet whole pages of holders, and search those by their rarest shingles.
     """
     with Workspace(texts.sparkSession) as step:
-        postings = _postings(candidates, proven, texts, rule, step)
+        postings = _postings(candidates, proven, texts, n_words, rule, step)
         step.release_shuffles()
-        seen = _after_first(postings, ["shingle"], step).where("is_needed").select(postings.columns).drop("is_needed")
         schema = "first long, last long, doc_id long, start long, widest int"
-        passages = work.stage(map_partitions(_by_document(seen), partial(_possible_repeats, rule), schema))
+        passages = work.stage(map_partitions(postings, partial(_possible_repeats, rule), schema))
         if not passages.n_rows:
             return
-        step.release_shuffles()
-        places = work.stage(_paged(_holders(postings, passages.rows, rule, step)), last_page=F.max("page"))
+        places = work.stage(_paged(_holders(postings, passages.rows, rule, step), rule), last_page=F.max("page"))
 
     unmatched, first_page, n_pages = passages.rows, 0, 1
     while places.n_rows and first_page <= places.metrics["last_page"]:
@@ -176,14 +192,42 @@ def _from_other_holders(
         unmatched, first_page, n_pages = unmatched.drop("page"), n_pages, n_pages * _HOLDER_GROWTH
 
 
-def _paged(holders: DataFrame) -> DataFrame:
-    """The places where holders begin, with the `tier` and `page` of their rank.
+def _paged(holders: DataFrame, rule: PassageRule) -> DataFrame:
+    """The places where holders begin, with the `tier` and `page` of their rank among those of the same ends and width.
 
     In repetitive text, holders of many widths begin at one place. It is listed once per tier and page, with the least.
     """
-    tier = sum((F.col("rank") > end).cast("int") for end in _TIER_ENDS)
-    paged = holders.withColumns({"tier": tier, "page": F.floor((F.col("rank") - 1) / PAGE_HOLDERS)})
-    return paged.groupBy(*_ENDS, "page", "tier", "source_id", "source_start").agg(F.min("width").alias("width"))
+    in_order = holders.repartition(*_ENDS).sortWithinPartitions(*_ENDS, "source_id", "source_start")
+    schema = "first long, last long, page long, tier int, source_id long, source_start long, width int"
+    return map_partitions(in_order.drop("width"), partial(_list_pages, rule, PAGE_HOLDERS), schema)
+
+
+def _list_pages(rule: PassageRule, page_holders: int, batches: Batches) -> Iterator[Columns]:
+    for batch, rows, widths, n_earlier in _ranked(rule, batches):
+        tier, page = np.searchsorted(_TIER_ENDS, n_earlier, side="right"), n_earlier // page_holders
+        # Tier and page both grow with the rank, so their sum tells their pairs apart.
+        _, least = np.unique((rows << 32) + tier + page, return_index=True)
+        place = {name: batch[name].take(rows[least]) for name in (*_ENDS, "source_id", "source_start")}
+        yield {**place, "page": page[least], "tier": tier[least], "width": widths[least]}
+
+
+def _ranked(rule: PassageRule, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of sorted places, with each holder's row, its width, and how many with its ends and width came before."""
+    last_ends, so_far = None, np.zeros(rule.width + rule.slack + 1, np.int64)
+    for batch in filter(len, batches):
+        first, last, widest = (batch[name].to_numpy() for name in (*_ENDS, "widest"))
+        widths, bounds = arrays.from_binary(batch["widths"], rule.width_type)
+        rows = row_numbers(np.diff(bounds))
+        is_narrow = widths <= widest[rows]
+        rows, widths = rows[is_narrow], widths[is_narrow]
+        group, by_width = np.cumsum(changes(first, last))[rows], np.argsort(widths, kind="stable")
+        counts = np.diff(np.flatnonzero(changes(widths[by_width], group[by_width])), append=len(rows))
+        is_continued = (group == 1) & ((first[0], last[0]) == last_ends)
+        n_earlier = so_far[widths] * is_continued
+        n_earlier[by_width] += ranges(0, counts)
+        so_far = so_far * is_continued[-1] + np.bincount(widths[group == group[-1]], minlength=len(so_far))
+        last_ends = first[-1], last[-1]
+        yield batch, rows, widths, n_earlier
 
 
 def _with_pages(passages: DataFrame, places: DataFrame, work: Workspace) -> DataFrame:
@@ -208,9 +252,9 @@ def _tiles(passages: DataFrame, places: DataFrame, texts: DataFrame, rule: Passa
     held = held.withColumnsRenamed({"source_id": "doc_id", "source_start": "start"})
     held = held.withColumns({"start": start - rule.slack, "end": start + 1 + rule.slack})
     request = F.struct("start", "end", tile, "tier", "width").alias("request")
-    wanted = own.select("doc_id", request).union(held.select("doc_id", request)).groupBy("doc_id")
+    wanted = own.select("doc_id", request).union(held.select("doc_id", request))
     schema = "tile long, doc_id long, start long, tier int, width int, words binary"
-    excerpts = _read_excerpts(wanted.agg(F.collect_list("request").alias("requests")), texts, rule, schema, work)
+    excerpts = _read_excerpts(wanted, texts, rule, schema, work)
     tiles = excerpts.repartition("tile").sortWithinPartitions("tile")
     return tiles.withColumn("wording", F.xxhash64("tile", "doc_id", "width", "words"))
 
@@ -242,7 +286,10 @@ def _search_tiles(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
 def _repeating_pairs(
     batch: pa.RecordBatch, passages: np.ndarray, places: np.ndarray, rule: PassageRule
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Of these rows, the pairs of a passage and an earlier place in its tile that `_is_repeat` would accept."""
+    """Of these rows, the pairs of a passage and an earlier place in its tile that `_is_repeat` would accept.
+
+    One byte of each shingle refutes most pairs. Of the others, most have enough shingles in common without any move.
+    """
     tile, doc_id, start, width = (batch[name].to_numpy() for name in ("tile", "doc_id", "start", "width"))
     passages, places = passages[np.isin(tile[passages], tile[places])], places[np.isin(tile[places], tile[passages])]
     if not len(passages):
@@ -252,16 +299,20 @@ def _repeating_pairs(
     widths = rule.width + np.array(rule.moves)
     widths = widths[np.argmax(around[:, rule.slack + widths - 1] == last, axis=1)]
     reach = rule.widest(np.arange(rule.width, rule.least_width - 1, -1))
+    own_bytes, place_bytes = shingles.astype(np.uint8), around.astype(np.uint8)
     for left, right in pairs_by_rarest(shingles, around, widths, reach):
         own, source = passages[left], places[right]
         is_within, distance = doc_id[own] == doc_id[source], start[own] - start[source] - rule.slack
         is_earlier = np.where(is_within, distance > 0, doc_id[source] < doc_id[own])
         at = np.flatnonzero(is_earlier & (tile[own] == tile[source]) & (width[source] <= width[own]))
-        mine, facing, source_width = shingles[left[at]].T.copy(), around[right[at]].T.copy(), widths[right[at]]
-        fits = [mine == facing[rule.slack + move :][: rule.width] for move in rule.moves]
-        is_similar = source_width <= rule.widest(np.minimum(reduce(np.logical_or, fits).sum(axis=0), source_width))
-        is_close = is_within[at] & (distance[at] <= rule.slack)
-        at = at[fits[0].all(axis=0) | (is_similar & ~is_close)]
+        at_most = _n_common(own_bytes.take(left[at], axis=0), place_bytes.take(right[at], axis=0), rule)
+        at = at[rule.is_similar(at_most, widths[right[at]]) | (at_most == rule.width)]
+        mine, facing, source_width = shingles.take(left[at], axis=0), around.take(right[at], axis=0), widths[right[at]]
+        common = np.count_nonzero(mine == facing[:, rule.slack :][:, : rule.width], axis=1)
+        is_equal, is_close = common == rule.width, is_within[at] & (distance[at] <= rule.slack)
+        short = np.flatnonzero(~rule.is_similar(common, source_width))
+        common[short] = _n_common(mine[short], facing[short], rule)
+        at = at[is_equal | (rule.is_similar(common, source_width) & ~is_close)]
         if len(at):
             yield own[at], source[at]
 
@@ -269,48 +320,75 @@ def _repeating_pairs(
 def _shingle_rows(batch: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
     """The shingles of excerpts of one length, a row for each. Those of different tiles differ."""
     words, bounds = arrays.from_binary(batch["words"], np.uint32)
-    windows = sliding_window_view(hash_runs(words, rule.shingle_words), bounds[1] - rule.shingle_words + 1)
+    windows = sliding_window_view(fold_runs(words, rule.shingle_words), bounds[1] - rule.shingle_words + 1)
     return windows[:: bounds[1]] + batch["tile"].to_numpy().view(np.uint64)[:, None]
 
 
+def _n_common(passages: np.ndarray, places: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """How many of each passage's shingles the place in the same row has within the slack."""
+    mine, facing = passages.T.copy(), places.T.copy()
+    fits = (mine == facing[rule.slack + move :][: rule.width] for move in rule.moves)
+    return reduce(np.logical_or, fits).sum(axis=0, dtype=rule.width_type).astype(np.int64)
+
+
 def _postings(
-    candidates: DataFrame, proven: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace
+    candidates: DataFrame, proven: DataFrame, texts: DataFrame, n_words: float, rule: PassageRule, work: Workspace
 ) -> DataFrame:
-    """The shingles in and around the candidates, which are all holders of a signature but the first.
+    """The shingles that recur in and around the candidates, which are all holders of a signature but the first.
 
-    A shingle `is_open` if an unproven candidate begins with it, and `is_needed` if one contains it.
+    Each document has one pack of them, in order. A shingle `is_open` if an unproven candidate begins with it, and
+    `is_needed` if one contains it and it occurs earlier. One that occurs once is no end of a repeat or of its source.
     """
     marked = candidates.withColumn("is_proven", F.lit(False)).unionByName(proven.withColumn("is_proven", F.lit(True)))
-    stretches = F.collect_list(F.struct("start", "end", "is_proven")).alias("stretches")
-    wanted = _with_texts(marked.groupBy("doc_id").agg(stretches), texts, work)
-    return work.stage(map_partitions(wanted, partial(_list_shingles, rule), _POSTINGS)).rows
+    wanted = _with_texts(marked.select("doc_id", F.struct("start", "end", "is_proven").alias("request")), texts, work)
+    shingles, schema = partial(_list_shingles, rule), "records binary"
+    return work.stage(with_first_place(wanted, shingles, _POSTING, n_words, _pack_documents, schema)).rows
+
+
+def _with_texts(wanted: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """From rows with a `request` each, a row per document with its `requests` and its `text`."""
+    named = work.stage(wanted.select("doc_id").distinct())
+    by_document = wanted.groupBy("doc_id").agg(F.collect_list("request").alias("requests"))
+    return attach(texts, named, ["doc_id"], "left_semi").join(by_document.hint("merge"), "doc_id")
+
+
+def _list_shingles(rule: PassageRule, batch: pa.RecordBatch) -> np.ndarray:
+    words, stretches = Words.split(batch["text"]), batch["requests"]
+    shingles, bounds = hash_runs(words.hashes(), rule.shingle_words), words.bounds
+    rows, inside = row_numbers(stretches.value_lengths().to_numpy()), partial(_inside, len(shingles))
+    start, end, is_proven = (field.to_numpy(zero_copy_only=False) for field in stretches.flatten().flatten())
+    low, high = bounds[rows], bounds[rows + 1] - rule.shingle_words + 1
+    start, end = low + start, low + end
+    is_open = inside(start, end) & ~inside(start[is_proven], end[is_proven])
+    is_needed = inside(np.flatnonzero(is_open), np.flatnonzero(is_open) + rule.width)
+    around = np.maximum(start - rule.slack, low), np.minimum(end + rule.width - 1 + rule.slack, high)
+    at = np.flatnonzero(inside(*around))
+    owners = rows_at(bounds, at)
+    return to_records(
+        _POSTING,
+        key=shingles[at].view(np.int64),
+        doc_id=batch["doc_id"].to_numpy()[owners],
+        position=at - bounds[owners],
+        is_needed=is_needed[at],
+        is_open=is_open[at],
+    )
 
 
-def _with_texts(by_document: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-    """Add the `text` to rows that name a document each."""
-    wanted = work.stage(by_document)
-    return attach(pruned(texts, wanted, "doc_id"), wanted, ["doc_id"])
+def _pack_documents(recurring: np.ndarray) -> Iterator[Columns]:
+    columns = fields(recurring) | {"is_needed": recurring["is_needed"] & _is_after_first(recurring)}
+    postings = to_records(_POSTING, **columns)
+    doc_id = postings["doc_id"].copy()
+    postings = postings.take(np.argsort((np.searchsorted(np.unique(doc_id), doc_id) << 32) + postings["position"]))
+    return pack(postings, postings["doc_id"])
 
 
-def _list_shingles(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
-    for batch in in_portions(batches):
-        words, stretches = Words.split(batch["text"]), batch["stretches"]
-        shingles, bounds = hash_runs(words.hashes(), rule.shingle_words), words.bounds
-        rows, inside = row_numbers(stretches.value_lengths().to_numpy()), partial(_inside, len(shingles))
-        start, end, is_proven = (field.to_numpy(zero_copy_only=False) for field in stretches.flatten().flatten())
-        low, high = bounds[rows], bounds[rows + 1] - rule.shingle_words + 1
-        start, end = low + start, low + end
-        is_open = inside(start, end) & ~inside(start[is_proven], end[is_proven])
-        is_needed = inside(np.flatnonzero(is_open), np.flatnonzero(is_open) + rule.width)
-        around = np.maximum(start - rule.slack, low), np.minimum(end + rule.width - 1 + rule.slack, high)
-        at = np.flatnonzero(inside(*around))
-        owners = rows_at(bounds, at)
+def _unpack_places(batches: Batches) -> Iterator[Columns]:
+    for batch in in_portions(batches, "records"):
+        postings, _ = unpack(batch, _POSTING)
         yield {
-            "shingle": shingles[at].view(np.int64),
-            "doc_id": batch["doc_id"].to_numpy()[owners],
-            "position": at - bounds[owners],
-            "is_needed": is_needed[at],
-            "is_open": is_open[at],
+            "shingle": postings["key"].copy(),
+            "doc_id": postings["doc_id"].copy(),
+            "position": postings["position"].copy(),
         }
 
 
@@ -319,9 +397,9 @@ def _inside(count: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1))[:count] > 0
 
 
-def _by_document(postings: DataFrame) -> DataFrame:
-    """Spark sorts by one number much faster than by two, so the positions are left to `_in_text_order`."""
-    return postings.repartition("doc_id").sortWithinPartitions("doc_id")
+def _by_document(rows: DataFrame) -> DataFrame:
+    """Spark sorts by one number much faster than by two, so the order inside a document is left to NumPy."""
+    return rows.repartition("doc_id").sortWithinPartitions("doc_id")
 
 
 def _in_text_order(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -334,25 +412,28 @@ def _in_text_order(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarra
 
 def _possible_repeats(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
     """From the shingles that occur earlier, the open passages that may have a source, and the `widest` it can be."""
-    for batch, places in _in_text_order(batches):
-        first = np.flatnonzero(batch["is_open"].to_numpy(zero_copy_only=False))
+    for batch in in_portions(batches, "records"):
+        postings, _ = unpack(batch, _POSTING)
+        seen = postings.compress(postings["is_needed"])
+        places = (np.cumsum(changes(seen["doc_id"])) << 32) + seen["position"]
+        first = np.flatnonzero(seen["is_open"])
         last = rows_at(places, places[first] + rule.width - 1)
         widest = rule.widest(last - first + 1)
         is_possible = (places[last] - places[first] == rule.width - 1) & (widest >= rule.least_width)
         first, last = first[is_possible], last[is_possible]
         yield {
-            "first": batch["shingle"].take(first),
-            "last": batch["shingle"].take(last),
-            "doc_id": batch["doc_id"].take(first),
-            "start": batch["position"].to_numpy()[first],
+            "first": seen["key"][first],
+            "last": seen["key"][last],
+            "doc_id": seen["doc_id"][first],
+            "start": seen["position"][first],
             "widest": widest[is_possible],
         }
 
 
 def _holders(postings: DataFrame, passages: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
-    """The texts that run from a passage's `first` to its `last` shingle, ranked by place among those of their `width`.
+    """The places where texts run from a passage's `first` to its `last` shingle, with the `widths` of those texts.
 
-    Texts that are wider or later than every passage with their ends allows can be no source, and are never listed.
+    Texts that are later than every passage with their ends, or wider than the `widest` these allow, can be no source.
     """
     ends = passages.groupBy(_ENDS).agg(F.expr("max(struct(doc_id, start)) AS latest"), F.max("widest").alias("widest"))
     ends = work.stage(ends.select(*_ENDS, "latest.*", "widest"))
@@ -365,58 +446,67 @@ def _holders(postings: DataFrame, passages: DataFrame, rule: PassageRule, work:
     place = F.struct("doc_id", F.col("position").cast("long").alias("position"))
     in_time = (F.coalesce(place < F.col(f"{end}_until"), F.lit(False)).alias(f"is_{end}") for end in _ENDS)
     roles = work.stage(roles)
-    found = lookup(pruned(postings.drop("is_needed", "is_open"), roles, "shingle"), roles, ["shingle"])
+    listed = map_partitions(postings, _unpack_places, "shingle long, doc_id long, position int")
+    found = lookup(pruned(listed, roles, "shingle"), roles, ["shingle"])
     found = found.select("shingle", "doc_id", "position", "last_bits", *in_time).where("is_first OR is_last")
-    schema = "first long, last long, source_id long, source_start long, width int"
+    schema = "first long, last long, source_id long, source_start long, width int, widths binary"
     spanned = map_partitions(_by_document(found), partial(_pair_ends, rule), schema)
-    holders = lookup(spanned, ends, _ENDS).where(_MAY_BE_SOURCE).select(spanned.columns)
-    in_order = Window.partitionBy(*_ENDS, "width").orderBy("source_id", "source_start")
-    return holders.withColumn("rank", F.row_number().over(in_order))
+    return lookup(spanned, ends, _ENDS).where(_MAY_BE_SOURCE).select(*spanned.columns, "widest")
 
 
 def _pair_ends(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
-    """Pair each first shingle with the last ones in reach whose lowest six bits select one of its `last_bits`."""
+    """Pair each first shingle with the last ones in reach whose lowest six bits select one of its `last_bits`.
+
+    Equal last shingles share a row, which has their ascending `widths` and the least of them as `width`.
+    """
     for batch, places in _in_text_order(batches):
-        last_bits, bit = batch["last_bits"].fill_null(0).to_numpy(), 1 << (batch["shingle"].to_numpy() & 63)
+        shingles, last_bits = batch["shingle"].to_numpy(), batch["last_bits"].fill_null(0).to_numpy()
+        bit, number = 1 << (shingles & 63), np.unique(shingles, return_inverse=True)[1]
         firsts, lasts = (np.flatnonzero(batch[name].to_numpy(zero_copy_only=False)) for name in ("is_first", "is_last"))
         nearest = np.searchsorted(places[lasts], places[firsts] + rule.least_width - 1)
         counts = np.searchsorted(places[lasts], places[firsts] + rule.width + rule.slack) - nearest
         for part in arrays.portions(counts, _EXCERPT_WORDS_AT_ONCE):
             first, last = np.repeat(firsts[part], counts[part]), lasts[ranges(nearest[part], counts[part])]
             asked = np.flatnonzero(last_bits[first] & bit[last])
+            asked = asked[np.argsort((first[asked] << 32) + number[last[asked]], kind="stable")]
             first, last = first[asked], last[asked]
+            widths, rows = places[last] - places[first] + 1, np.flatnonzero(changes(first, number[last]))
+            first, last = first[rows], last[rows]
             yield {
-                "first": batch["shingle"].take(first),
-                "last": batch["shingle"].take(last),
+                "first": shingles[first],
+                "last": shingles[last],
                 "source_id": batch["doc_id"].take(first),
                 "source_start": batch["position"].to_numpy()[first],
-                "width": places[last] - places[first] + 1,
+                "width": widths[rows],
+                "widths": arrays.to_binary(widths.astype(rule.width_type), np.append(rows, len(widths))),
             }
 
 
-def _sign_passages(rule: PassageRule, batches: Batches) -> Iterator[Columns]:
+def _sign_passages(rule: PassageRule, kind: np.dtype, batch: pa.RecordBatch) -> np.ndarray:
     """Each signature with the position of its first min-hash, and the passages that have it, from `before` that on."""
+    words = Words.split(batch["text"])
+    shingles, bounds = hash_runs(words.hashes(), rule.shingle_words), words.bounds
+    low, high = bounds[:-1], bounds[1:] - rule.shingle_words + 1
+
+    def signed(band: np.ndarray) -> np.ndarray:
+        windows, signature = band_signatures(shingles, low, high, rule.width, band)
+        rows = row_numbers(np.diff(np.searchsorted(windows.start, bounds)))
+        return to_records(
+            kind,
+            key=signature.view(np.int64),
+            doc_id=batch["doc_id"].to_numpy()[rows],
+            position=windows.centre - bounds[rows],
+            before=windows.centre - windows.start,
+            n_passages=windows.end - windows.start,
+        )
+
     bands = arrays.odd_multipliers(rule.n_bands * rule.band_hashes).reshape(rule.n_bands, -1)
-    for batch in in_portions(batches):
-        words = Words.split(batch["text"])
-        shingles, bounds = hash_runs(words.hashes(), rule.shingle_words), words.bounds
-        low, high = bounds[:-1], bounds[1:] - rule.shingle_words + 1
-        for band in bands:
-            windows, signature = band_signatures(shingles, low, high, rule.width, band)
-            rows = rows_at(bounds, windows.start)
-            yield {
-                "signature": signature.view(np.int64),
-                "doc_id": batch["doc_id"].to_numpy()[rows],
-                "position": windows.centre - bounds[rows],
-                "before": windows.centre - windows.start,
-                "n_passages": windows.end - windows.start,
-            }
+    return np.concatenate([signed(band) for band in bands])
 
 
-def _after_first(rows: DataFrame, keys: Sequence[str], work: Workspace) -> DataFrame:
-    """The rows that are not at the first `doc_id` and `position` of their key, with that as `source_id` and `shift`."""
-    shift = (F.col("source_position") - F.col("position")).cast("long")
-    return with_first_place(rows, keys, work).withColumn("shift", shift).where("source_id != doc_id OR shift != 0")
+def _is_after_first(records: np.ndarray) -> np.ndarray:
+    """Whether each record lies after the first place of its key."""
+    return (records["source_id"] != records["doc_id"]) | (records["source_position"] != records["position"])
 
 
 def _with_words(candidates: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
@@ -432,9 +522,8 @@ def _with_words(candidates: DataFrame, texts: DataFrame, rule: PassageRule, work
     )
     sources = own.select(F.col("source_id").alias("doc_id"), "block").distinct()
     sources = sources.withColumns({"start": block_start - rule.slack, "end": block_start + size + rule.slack})
-    request = F.struct("start", "end", "source_id", "shift", "block")
-    wanted = own.unionByName(sources, allowMissingColumns=True).groupBy("doc_id")
-    wanted = wanted.agg(F.collect_list(request).alias("requests"))
+    request = F.struct("start", "end", "source_id", "shift", "block").alias("request")
+    wanted = own.unionByName(sources, allowMissingColumns=True).select("doc_id", request)
     excerpts = work.stage(_read_excerpts(wanted, texts, rule, f"{_STRETCH}, block long, words binary", work)).rows
     work.release_shuffles()
 
@@ -446,7 +535,7 @@ def _with_words(candidates: DataFrame, texts: DataFrame, rule: PassageRule, work
 
 
 def _read_excerpts(wanted: DataFrame, texts: DataFrame, rule: PassageRule, schema: str, work: Workspace) -> DataFrame:
-    """A row for each of every document's `requests`, with the `words` of its passages."""
+    """A row for each `request` to a document, with the `words` of its passages."""
     return map_partitions(_with_texts(wanted, texts, work), partial(_excerpts, rule.min_words - 1), schema)
 
 
@@ -454,15 +543,15 @@ def _excerpts(tail: int, batches: Batches) -> Iterator[Columns]:
     """The word hashes from each request's `start` to `tail` words past its `end`; zero outside the document."""
     for batch in in_portions(batches):
         words, requests = Words.split(batch["text"]), batch["requests"]
-        hashes, bounds = np.append(words.hashes().astype(np.uint32), np.uint32(0)), words.bounds
-        rows = row_numbers(requests.value_lengths().to_numpy())
+        rows, n_words = row_numbers(requests.value_lengths().to_numpy()), np.diff(words.bounds)
         requests = pa.RecordBatch.from_struct_array(requests.flatten())
-        starts = requests["start"].to_numpy()
-        counts = requests["end"].to_numpy() + tail - starts
+        starts, ends = requests["start"].to_numpy(), requests["end"].to_numpy() + tail
+        margin, counts = np.maximum(-starts, ends - n_words[rows]).max(initial=0), ends - starts
+        bounds = margin + bounds_of(n_words + margin)
+        hashes = np.zeros(bounds[-1], np.uint32)
+        hashes[ranges(bounds[:-1], n_words)] = words.hashes().astype(np.uint32)
         for part in arrays.portions(counts, _EXCERPT_WORDS_AT_ONCE):
-            row = np.repeat(rows[part], counts[part])
-            at = ranges(bounds[rows[part]] + starts[part], counts[part])
-            excerpt = hashes[np.where((at >= bounds[row]) & (at < bounds[row + 1]), at, -1)]
+            excerpt = hashes[ranges(bounds[rows[part]] + starts[part], counts[part])]
             yield {
                 **dict(zip(requests.column_names, requests[part].columns)),
                 "doc_id": batch["doc_id"].to_numpy()[rows[part]],
@@ -489,14 +578,17 @@ def _is_repeat(batch: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, rule: Pa
     """Whether the passage at each position of the batch's words is similar enough to the source of its row."""
     words, bounds = arrays.from_binary(batch["words"], np.uint32)
     source, source_bounds = arrays.from_binary(batch["source"], np.uint32)
-    shingles, source_shingles = hash_runs(words, rule.shingle_words), hash_runs(source, rule.shingle_words)
+    shingles, source_shingles = fold_runs(words, rule.shingle_words), fold_runs(source, rule.shingle_words)
     n_shingles = np.diff(bounds) - rule.shingle_words + 1
-    unmatched, facing = ranges(bounds[:-1], n_shingles), ranges(source_bounds[:-1] + rule.slack, n_shingles)
+    own, facing = ranges(bounds[:-1], n_shingles), ranges(source_bounds[:-1], n_shingles)
     is_matched, moved = np.zeros(len(words), bool), np.zeros(len(words), np.int64)
-    for move in rule.moves:
-        fits = shingles[unmatched] == source_shingles[facing + move]
-        is_matched[unmatched[fits]], moved[unmatched[fits]] = True, move
-        unmatched, facing = unmatched[~fits], facing[~fits]
+    is_matched[own] = in_place = shingles[own] == source_shingles[rule.slack :][facing]
+    own, facing = own[~in_place], facing[~in_place]
+    sought = shingles[own]
+    # The least move counts, so it comes last.
+    for move in reversed(rule.moves[1:]):
+        found = own[sought == source_shingles[rule.slack + move :][facing]]
+        is_matched[found], moved[found] = True, move
 
     def count_in_passage(flags: np.ndarray) -> np.ndarray:
         running = bounds_of(flags)
@@ -504,7 +596,7 @@ def _is_repeat(batch: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, rule: Pa
 
     last = at + rule.width - 1
     source_width = rule.width + moved[last] - moved[at]
-    is_similar = source_width <= rule.widest(np.minimum(count_in_passage(is_matched), source_width))
+    is_similar = rule.is_similar(count_in_passage(is_matched), source_width)
     # A source within the slack of the passage itself would let the passage match its own shingles.
     doc_id, source_id, shift = (batch[name].to_numpy() for name in ("doc_id", "source_id", "shift"))
     is_close = (doc_id == source_id) & (-shift <= rule.slack)
@@ -514,14 +606,35 @@ def _is_repeat(batch: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, rule: Pa
 
 def _summarize(repeats: DataFrame) -> DataFrame:
     """The counts, spans and sources of every document that repeats or is repeated."""
-    removed = merge_spans(repeats, source_ids=F.collect_set("source_id")).groupBy("doc_id")
-    source_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("source_ids"))))
-    removed = removed.agg(covered().alias("n_removed"), span_list().alias("spans"), source_ids.alias("source_ids"))
     # One span per start bounds a source's spans by its length, however many copies it has.
     source_start = F.greatest(F.col("start") + F.col("shift"), F.lit(0)).alias("start")
     originals = repeats.groupBy("source_id", source_start).agg(F.max(F.col("end") + F.col("shift")))
-    shared = merge_spans(repeats.select("doc_id", "start", "end").union(originals))
-    return shared.groupBy("doc_id").agg(covered().alias("n_repeated")).join(removed, "doc_id", "left")
+    spans = repeats.drop("shift").unionByName(originals.toDF("doc_id", "start", "end"), allowMissingColumns=True)
+    schema = f"doc_id long, n_repeated long, n_removed long, spans {SPANS_TYPE}, source_ids array<long>"
+    return map_partitions(_by_document(spans), _sum_up_documents, schema)
+
+
+def _sum_up_documents(batches: Batches) -> Iterator[Columns]:
+    """Spans with a `source_id` are removed. Later text repeats the others."""
+    for batch in whole_groups(batches, "doc_id"):
+        doc_id, start, end = (batch[name].to_numpy() for name in ("doc_id", "start", "end"))
+        own = np.flatnonzero(batch["source_id"].is_valid().to_numpy(zero_copy_only=False))
+        shared, removed = united(start, end, doc_id=doc_id), united(start[own], end[own], doc_id=doc_id[own])
+        source_id, ids = batch["source_id"].drop_null().to_numpy(), doc_id[changes(doc_id)]
+        source_id = source_id[np.lexsort((source_id, doc_id[own]))]
+        is_new = changes(doc_id[own], source_id)
+        of_shared, of_removed, of_sources = (
+            np.append(np.searchsorted(owners, ids), len(owners))
+            for owners in (shared["doc_id"], removed["doc_id"], doc_id[own][is_new])
+        )
+        spans = pa.StructArray.from_arrays([removed["start"], removed["end"]], ["start", "end"])
+        yield {
+            "doc_id": ids,
+            "n_repeated": np.diff(bounds_of(shared["end"] - shared["start"])[of_shared]),
+            "n_removed": np.diff(bounds_of(removed["end"] - removed["start"])[of_removed]),
+            "spans": arrays.to_lists(spans, of_removed),
+            "source_ids": arrays.to_lists(source_id[is_new], of_sources),
+        }
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:
